@@ -1,0 +1,127 @@
+"""The questions of ``Graphs`` for graphs too large for one task, answered one level per join.
+
+Every level is written to a scratch table, so a lost executor costs at most that level.
+"""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlens.operators.relational import lookup, union_all
+from ledgerlens.sources.scratch import materialize
+
+
+def depths(edges: DataFrame) -> DataFrame:
+    """Peel off the edges into nodes that have no parents left (Kahn, 1962). What remains hangs on a cycle."""
+    peeled, size = [], edges.count()
+    for depth in count(1):
+        peeled.append(edges.select("graph", F.col("child").alias("node"), F.lit(depth).alias("depth")))
+        edges = materialize(_continuing(edges, "parent", "child"))
+        size, previous_size = edges.count(), size
+        if size in (0, previous_size):
+            break
+    deepest = union_all(peeled).groupBy("graph", "node").agg(F.max("depth").alias("depth"))
+    return union_all([deepest, edges.select("graph").distinct()])
+
+
+def dependents(edges: DataFrame) -> DataFrame:
+    """Search outwards from all nodes at once. The work follows the number of dependencies found."""
+    pair = ["graph", "node", "child"]
+    frontier = edges.withColumnRenamed("parent", "node")
+    found = []
+    for distance in count(1):
+        found.append(frontier.withColumn("distance", F.lit(distance)))
+        further = frontier.withColumnRenamed("child", "parent").join(edges, ["graph", "parent"])
+        others = further.where(F.col("child") != F.col("node")).select(*pair).distinct()
+        frontier = materialize(others.join(union_all(found), pair, "left_anti"))
+        if frontier.isEmpty():
+            break
+    return (
+        union_all(found)
+        .groupBy("graph", "node")
+        .agg(
+            F.count_if(F.col("distance") == 1).alias("direct_dependents"),
+            F.count("*").alias("all_dependents"),
+            F.max("distance").alias("max_distance"),
+        )
+    )
+
+
+def cycles(edges: DataFrame) -> DataFrame:
+    """Search from each graph's first node on a cycle, keeping the first path by name to every node."""
+    edges = _edges_on_cycles(edges)
+    summary = edges.groupBy("graph").agg(
+        F.count_distinct("child").alias("nodes_on_cycles"), F.min("child").alias("child")
+    )
+    frontier = summary.select("graph", "child", F.array("child").alias("path"))
+    is_closed = F.col("child") == F.col("path")[0]
+    levels = []
+    while True:
+        level = (
+            frontier.join(edges, ["graph", "child"])
+            .groupBy("graph", F.col("parent").alias("child"))
+            .agg(F.min(F.array_append("path", F.col("parent"))).alias("path"))
+        )
+        if levels:
+            level = level.join(union_all(levels), ["graph", "child"], "left_anti")
+        levels.append(materialize(level))
+        frontier = levels[-1].join(levels[-1].where(is_closed), "graph", "left_anti")
+        if frontier.isEmpty():
+            break
+    return union_all(levels).where(is_closed).join(summary, "graph").select("graph", "nodes_on_cycles", "path")
+
+
+def _continuing(edges: DataFrame, end: str, other_end: str) -> DataFrame:
+    """The edges whose ``end`` is the ``other_end`` of some edge."""
+    nodes = edges.select("graph", F.col(other_end).alias(end)).distinct()
+    return lookup(edges, nodes, ["graph", end], "left_semi")
+
+
+def _edges_on_cycles(edges: DataFrame) -> DataFrame:
+    """Drop edges whose ends differ in the least node they reach, or are reached from, until none does.
+
+    The ends of an edge on a cycle never differ. Once no ends do, the least node of each connected
+    part reaches all of it and is reached by all of it, so every remaining edge lies on a cycle.
+    """
+    size = edges.count()
+    while size:
+        edges = _without_dead_ends(edges)
+        for end, other_end in (("parent", "child"), ("child", "parent")):
+            least = _least_reachable(edges, end, other_end)
+            labelled = edges.join(least.toDF("graph", "child", "least"), ["graph", "child"])
+            alike = labelled.join(least.toDF("graph", "parent", "least"), ["graph", "parent", "least"], "left_semi")
+            edges = materialize(alike.drop("least"))
+        size, previous_size = edges.count(), size
+        if size == previous_size:
+            break
+    return edges
+
+
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    size = edges.count()
+    while True:
+        edges = materialize(_continuing(_continuing(edges, "parent", "child"), "child", "parent"))
+        size, previous_size = edges.count(), size
+        if size in (0, previous_size):
+            return edges
+
+
+def _least_reachable(edges: DataFrame, end: str, other_end: str) -> DataFrame:
+    """Each node with the least node that it reaches by walking towards ``end``.
+
+    Nodes compare by a hash first. Names that rise along a chain would otherwise split off one per pass.
+    """
+    nodes = edges.select("graph", F.explode(F.array("child", "parent")).alias("node")).distinct()
+    labels = changed = nodes.withColumn("least", F.struct(F.xxhash64("node").alias("hash"), "node"))
+    while not changed.isEmpty():
+        offers = edges.join(changed.withColumnRenamed("node", end), ["graph", end]).select(
+            "graph", F.col(other_end).alias("node"), "least"
+        )
+        labels = materialize(
+            union_all([offers, labels.withColumn("own", F.col("least"))])
+            .groupBy("graph", "node")
+            .agg(F.min("least").alias("least"), F.min("own").alias("own"))
+        )
+        changed = labels.where(F.col("least") != F.col("own"))
+    return labels.select("graph", "node", "least")

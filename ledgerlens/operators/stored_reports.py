@@ -1,0 +1,63 @@
+"""Reports that are kept in a store, so that readers needn't recompute them."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlens.functions.times import moment
+from ledgerlens.operators.products import product_sales, top_products
+from ledgerlens.operators.relational import upsert
+from ledgerlens.operators.revenue import REPORT_KEY, monthly_revenue
+from ledgerlens.sources.scratch import materialize
+from ledgerlens.sources.store import Store
+
+
+class RevenueView:
+    """The table ``monthly_revenue``. A refresh never deletes a row, so archived months stay in it."""
+
+    _TABLE = "monthly_revenue"
+
+    def __init__(self, store: Store):
+        self._store = store
+
+    def refresh(
+        self,
+        orders: DataFrame,
+        items: DataFrame,
+        products: DataFrame,
+        categories: DataFrame,
+        refresh_no: int | None = None,
+    ) -> None:
+        """Replace or add the rows of these tables' months. A ``refresh_no`` that is already done is skipped."""
+        done = self._store.properties.get("refresh_no", 0)
+        refresh_no = done + 1 if refresh_no is None else refresh_no
+        if refresh_no <= done:
+            return
+        revenue = monthly_revenue(orders, items, products, categories)
+        rows = revenue.select(*REPORT_KEY, "revenue", F.lit(refresh_no).alias("refresh_no"))
+        if self._TABLE in self._store:
+            rows = upsert(self.read(), materialize(rows), REPORT_KEY)
+        with self._store.commit(refresh_no=refresh_no) as commit:
+            commit.replace(self._TABLE, rows)
+
+    def read(self) -> DataFrame:
+        return self._store.read(self._TABLE)
+
+
+class TopProductLists:
+    """One stored list per metric and size, served until it is more than ``max_age`` old."""
+
+    def __init__(self, store: Store, max_age: timedelta):
+        self._store = store
+        self._max_age = max_age
+
+    def get(self, products: DataFrame, items: DataFrame, metric: str, count: int, now: datetime) -> DataFrame:
+        """The list with its ``refreshed_at``. Reading a fresh list neither renews it nor touches the inputs."""
+        name = f"top_{count}_by_{metric}"
+        refreshed_at = self._store.properties.get(name)
+        if refreshed_at is None or now - datetime.fromisoformat(refreshed_at) > self._max_age:
+            best = top_products(products, product_sales(items), metric, count)
+            with self._store.commit(**{name: now.isoformat()}) as commit:
+                commit.replace(name, best.withColumn("refreshed_at", moment(now)))
+        return self._store.read(name)
