@@ -19,6 +19,14 @@ from ledgerlens.operators.timelines import Timelines, earlier_value, number_rows
 
 IMAGE = ["group_id", "name", "c_val"]
 ROSTER_COLUMNS = [*ROW_KEY, *IMAGE]
+AUDIT_COLUMNS = [
+    "audit_id",
+    "entity",
+    "operation_type",
+    "operation_timestamp",
+    "db_user",
+    *(f"{side}_{value}" for side in ("old", "new") for value in ("id", *IMAGE)),
+]
 LOG_ORDER = ["operation_timestamp", "audit_id"]
 
 

@@ -62,7 +62,9 @@ def apply_statements(rows: DataFrame, changes: DataFrame) -> AppliedBatch:
     judged_students = materialize(judge_changes(students, with_cascades, "row_id", STUDENT_VALUES))
     student_effects = judged_students.where(took_effect())
 
-    group_steps = materialize(group_history(groups, membership_moves(student_effects), group_effects))
+    # A cascade moves no counter: its group is already gone.
+    moves = membership_moves(student_effects.where(F.col("step").isNull()))
+    group_steps = materialize(group_history(groups, moves, group_effects))
     counter_step = F.when(F.col("delta") < 0, 1).when(F.col("delta") > 0, 2)
 
     new_rows = _of_both(

@@ -28,5 +28,5 @@ def schema_sync_script(
         statements = commit.replace("statements", script_statements(plan, objects.select("pair_id").distinct()))
         # One file needs one writer. It streams the pair's sorted statements and never holds them all.
         in_order = statements.repartition("pair_id").sortWithinPartitions("pair_id", "statement_no")
-        commit.replace("scripts", in_order.select("pair_id", "statement"), Layout("text", partition_by="pair_id"))
+        commit.export("scripts", in_order.select("pair_id", "statement"), Layout("text", partition_by="pair_id"))
     return statements

@@ -5,7 +5,7 @@ WITH entries (index_key, member, score) AS (
     UNION ALL
     SELECT 'products:by_sales', product_id, coalesce(sum(quantity), 0)::BIGINT FROM shop_order_items GROUP BY product_id
     UNION ALL
-    SELECT 'products:by_revenue', product_id, coalesce(sum(quantity * price), 0)
+    SELECT 'products:by_revenue', product_id, coalesce(sum(quantity::BIGINT * price), 0)
     FROM shop_order_items GROUP BY product_id
     UNION ALL
     SELECT 'orders:by_time', order_id, epoch(date_trunc('second', created_at))::BIGINT

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.changes import apply_changes, took_effect
 from ledgerlens.operators.constraints import STUDENT, cascade_fates, is_entity
 from ledgerlens.operators.counters import group_history, membership_moves
-from ledgerlens.operators.history import audit_images, number_records
+from ledgerlens.operators.history import AUDIT_COLUMNS, audit_images, number_records
 from ledgerlens.operators.roster import (
     STUDENT_VALUES,
     apply_statements,
@@ -95,7 +95,7 @@ def roster_changes_apply(spark: SparkSession, data_dir: str, output: str | None
         commit.replace("roster_rows", batch.rows)
         commit.append("failed_changes", batch.failed)
         numbered = number_records(batch.audit, ["seq", "step", "old_id"], _last_audit_id(store, "roster_audit"))
-        commit.append("roster_audit", numbered.drop("step"))
+        commit.append("roster_audit", numbered.select(*AUDIT_COLUMNS, "seq"))
 
     _apply_pending(store, data_dir, apply)
     return store.read("roster_rows")

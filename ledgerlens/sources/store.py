@@ -111,7 +111,8 @@ class Commit:
         self.tables = tables
         self.properties = properties
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
+    def export(self, name: str, rows: DataFrame, layout: Layout) -> None:
+        """Replace a table whose files are meant for another system, without opening them again."""
         folder = f"{name}/v{self.version}-{uuid4().hex[:8]}"
         path = f"{self._store.root}/{folder}"
         rows.write.options(**layout.options).save(path, layout.format, partitionBy=layout.partition_by)
@@ -121,6 +122,9 @@ class Commit:
             "options": dict(layout.options),
             "schema": rows.schema.jsonValue(),
         }
+
+    def replace(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
+        self.export(name, rows, layout)
         return self._store._load(self.tables[name])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
