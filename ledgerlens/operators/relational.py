@@ -24,6 +24,13 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str =
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def salted(rows: DataFrame, key: str, spread_by: str, part_size: int, name: str) -> DataFrame:
+    """Add a column that divides each key's rows into parts of about ``part_size``. It is 0 for smaller keys."""
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / part_size).alias("_parts"))
+    salt = F.coalesce(F.pmod(F.xxhash64(spread_by), "_parts"), F.lit(0))
+    return lookup(rows, sizes.where(F.col("_parts") > 1), key).withColumn(name, salt).drop("_parts")
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key isn't among those of ``others``. Null is a key value like any other."""
     taken = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))

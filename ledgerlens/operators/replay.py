@@ -82,7 +82,7 @@ def replay_slices(
     openings = first_openings
     opened = events.sliced if openings is None else union_all([events.sliced, openings])
     first_results = materialize(walk_slices(opened))
-    if events.cuts is None:
+    if not events.cuts.count:
         return first_results
 
     cut_events = materialize(events.sliced.where(events.is_cut))

@@ -2,6 +2,7 @@
 
 from functools import reduce
 from operator import and_
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ TASK_COLUMNS = ["task_id", "task_type", *PAYLOAD_COLUMNS]
 
 MALFORMED, INVALID_PAYLOAD, UNKNOWN_TYPE = "malformed", "invalid_payload", "unknown_type"
 
+_END_MARK = token_hex(8)
+
 
 def encode_tasks(tasks: DataFrame) -> DataFrame:
     """One ``message`` with a fresh id for each row of ``task_type`` and that type's payload columns."""
@@ -47,7 +50,7 @@ def decode_tasks(messages: DataFrame) -> DataFrame:
         )
     )
     is_task = _is_one_object(F.col("_wrapped"), F.col("message")) & _is_text("_id") & _is_text("_type")
-    has_payload = F.is_variant_null("_payload") | _is_object(F.col("_payload"), "$")
+    has_payload = F.is_variant_null("_payload") | _is_object("_payload")
     route = F.when(~is_task, MALFORMED)
     for task_type, payload in PAYLOADS.items():
         is_sound = reduce(and_, map(_is_text, payload.values()), has_payload)
@@ -81,20 +84,20 @@ def hourly_backlog(queue_log: DataFrame) -> DataFrame:
 
 
 def _parse_wrapped(message: Column) -> Column:
-    """Parse ``[message, "checksum"]``.
+    """Parse ``[message, end mark]``.
 
-    Spark's parser stops after the first value and would accept trailing text. Inside an array, that
-    text either breaks the parse or displaces the checksum, which a message can't supply for itself.
+    Spark's parser stops after the first value and would accept trailing text. Inside an array, such
+    text either breaks the parse or displaces the mark, which is random so that no message holds it.
     """
-    return F.try_parse_json(F.concat(F.lit("["), message, F.lit(',"'), F.md5(message), F.lit('"]')))
+    return F.try_parse_json(F.concat(F.lit("["), message, F.lit(f',"{_END_MARK}"]')))
 
 
 def _is_one_object(wrapped: Column, message: Column) -> Column:
-    return F.try_variant_get(wrapped, "$[1]", "string").eqNullSafe(F.md5(message)) & _is_object(wrapped, "$[0]")
+    return F.try_variant_get(wrapped, "$[1]", "string").eqNullSafe(_END_MARK) & message.rlike(r"\A\s*\{")
 
 
-def _is_object(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, path, "map<string, variant>").isNotNull()
+def _is_object(column: str) -> Column:
+    return F.try_variant_get(column, "$", "map<string, variant>").isNotNull()
 
 
 def _member(column: str, path: str) -> Column:

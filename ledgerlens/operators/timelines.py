@@ -12,13 +12,15 @@ retried task puts each row in the same slice. If no key is hot, the plan is a pl
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import pairwise
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ledgerlens.operators.relational import Order, union_all
+from ledgerlens.session import task_count
 
 SLICE = "_slice"
 
@@ -65,6 +67,23 @@ def earlier_value(value: Column) -> Earlier:
     )
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """A sorted literal array of ``count`` points, each a key with a position in its order."""
+
+    points: Column
+    count: int
+
+    def assign(self, rows: DataFrame, point: Column) -> DataFrame:
+        """Add ``SLICE``: the number of cuts at or before each row, by a binary search unrolled into projections."""
+        rows = rows.withColumns({"_point": point, SLICE: F.lit(0)})
+        for bit in reversed(range(self.count.bit_length())):
+            stride = 1 << bit
+            is_past = F.get(self.points, F.col(SLICE) + (stride - 1)) <= F.col("_point")
+            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(is_past, stride).otherwise(0))
+        return rows.drop("_point")
+
+
 @dataclass(frozen=True)
 class Timelines:
     """Rows in one order per key, with the slice of each row in the column ``SLICE``.
@@ -75,30 +94,22 @@ class Timelines:
     sliced: DataFrame
     keys: Sequence[str]
     order: Order
-    cuts: Column | None
-    slice_of_row: Column
+    cuts: Cuts
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Order, min_slice_rows: int | None = None
-    ) -> "Timelines":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order, min_slice_rows: int | None = None) -> "Timelines":
         """Slice ``rows``, which are read more than once: materialize them first if they are costly.
 
         ``order`` sorts ascending with nulls first, and must tell the rows of a key apart.
         """
-        point = F.struct(_key_of(keys).alias("key"), _tuple_of(order).alias("position"))
-        points = rows.select(point.alias("point"))
-        found = _find_cuts(points, min_slice_rows or MIN_SLICE_ROWS)
-        cuts, slice_of_row = None, F.lit(0)
-        if found:
-            cuts_type = ArrayType(points.schema["point"].dataType)
-            cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(found)}]"), cuts_type, _FULL_PRECISION))
-            slice_of_row = _count_up_to(point, cuts, len(found))
-        return cls(rows.withColumn(SLICE, slice_of_row), keys, order, cuts, slice_of_row)
+        point = _point_of(keys, order)
+        cuts = _find_cuts(rows.select(point.alias("point")), min_slice_rows or MIN_SLICE_ROWS)
+        return cls(cuts.assign(rows, point), keys, order, cuts)
 
     def including(self, rows: DataFrame) -> "Timelines":
         """Add rows that needn't be sampled because there are few per key, such as starting values."""
-        return replace(self, sliced=union_all([self.sliced, rows.withColumn(SLICE, self.slice_of_row)]))
+        added = self.cuts.assign(rows, _point_of(self.keys, self.order))
+        return replace(self, sliced=union_all([self.sliced, added]))
 
     @property
     def rows(self) -> DataFrame:
@@ -107,17 +118,13 @@ class Timelines:
     @property
     def is_cut(self) -> Column:
         """Whether the row's key has several slices."""
-        if self.cuts is None:
-            return F.lit(False)
-        return F.array_contains(F.array_distinct(self.cuts["key"]), _key_of(self.keys))
+        return F.array_contains(F.array_distinct(self.cuts.points["key"]), _key_of(self.keys))
 
     @property
     def last_slice(self) -> Column:
         """The number of the last slice of the row's key."""
-        if self.cuts is None:
-            return F.col(SLICE)
-        cuts_so_far = F.filter(self.cuts["key"], lambda key: key <= _key_of(self.keys))
-        return F.when(self.is_cut, F.size(cuts_so_far)).otherwise(F.col(SLICE))
+        from_the_end = F.array_position(F.reverse(self.cuts.points["key"]), _key_of(self.keys)).cast("int")
+        return F.when(self.is_cut, self.cuts.count + 1 - from_the_end).otherwise(F.col(SLICE))
 
     def look_back(self, **columns: Earlier) -> "Timelines":
         """Add columns that aggregate the earlier rows of each row's key. Chained calls share a shuffle."""
@@ -126,7 +133,7 @@ class Timelines:
             {name: column.over_rows(column.value).over(before) for name, column in columns.items()}
         )
         carried = {name: F.lit(None) for name in columns}
-        if self.cuts is not None:
+        if self.cuts.count:
             parts = [*self.keys, SLICE]
             same_slice = reduce(and_, (F.col(part).eqNullSafe(F.col("_carried")[part]) for part in parts))
             rows = rows.join(F.broadcast(self._carried_into_slices(columns)), same_slice, "left")
@@ -158,7 +165,7 @@ def descending(number: Column) -> list[Column]:
     return [number.isNull(), F.bitwise_not(number)]
 
 
-def _rows_before(keys: Sequence[str], order: Order):
+def _rows_before(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -171,34 +178,26 @@ def _key_of(keys: Sequence[str]) -> Column:
     return _tuple_of(keys or [F.lit(0)])
 
 
-def _find_cuts(points: DataFrame, min_slice_rows: int) -> list[str]:
-    """Sampled points, as JSON, that each have about a slice's worth of their own key before them."""
-    spark = points.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def _point_of(keys: Sequence[str], order: Order) -> Column:
+    return F.struct(_key_of(keys).alias("key"), _tuple_of(order).alias("position"))
+
+
+def _find_cuts(points: DataFrame, min_slice_rows: int) -> Cuts:
+    """Cut at each evenly spaced mark that has the same key as the mark before it."""
+    marks = _even_marks(points, min_slice_rows)
+    found = [mark.point for previous, mark in pairwise(marks) if previous.key == mark.key]
+    parsed = F.from_json(F.lit(f"[{','.join(found)}]"), ArrayType(points.schema["point"].dataType), _FULL_PRECISION)
+    return Cuts(F.sort_array(parsed), len(found))
+
+
+def _even_marks(points: DataFrame, min_slice_rows: int) -> list[Row]:
+    """Sampled points, as JSON, that lie about one task's share of the rows apart."""
     total = points.count()
-    slices = min(tasks, MAX_SLICES, total // min_slice_rows)
+    slices = min(task_count(points.sparkSession), MAX_SLICES, total // min_slice_rows)
     if slices < 2:
         return []
     wanted = slices * SAMPLES_PER_SLICE
-    sample = (
-        points.sample(min(1.0, wanted / total), seed=0)
-        .orderBy("point")
-        .limit(2 * wanted)
-        .select(
-            F.to_json("point.key", _FULL_PRECISION).alias("key"),
-            F.to_json("point", _FULL_PRECISION).alias("point"),
-        )
-        .collect()
-    )
-    marks = sample[:: max(1, len(sample) // slices)]
-    return [mark.point for previous, mark in zip(marks, marks[1:]) if previous.key == mark.key]
-
-
-def _count_up_to(point: Column, cuts: Column, size: int) -> Column:
-    """How many of the sorted cuts are at or before ``point``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda count, stride: count + F.when(F.get(cuts, count + stride - 1) <= point, stride).otherwise(0),
-    )
+    as_json = [F.to_json("point.key", _FULL_PRECISION).alias("key"), F.to_json("point", _FULL_PRECISION).alias("point")]
+    drawn = points.sample(min(1.0, wanted / total), seed=0).orderBy("point").limit(2 * wanted)
+    sample = drawn.select(*as_json).collect()
+    return sample[:: max(1, len(sample) // slices)]

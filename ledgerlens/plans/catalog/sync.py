@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.sync import script_statements, sync_plan
+from ledgerlens.session import task_count
 from ledgerlens.sources.store import Layout, Store
 from ledgerlens.sources.tables import read_table
 
@@ -27,6 +28,7 @@ def schema_sync_script(
         plan = commit.replace("plan", sync_plan(objects))
         statements = commit.replace("statements", script_statements(plan, objects.select("pair_id").distinct()))
         # One file needs one writer. It streams the pair's sorted statements and never holds them all.
-        in_order = statements.repartition("pair_id").sortWithinPartitions("pair_id", "statement_no")
+        by_pair = statements.repartition(task_count(spark), "pair_id")
+        in_order = by_pair.sortWithinPartitions("pair_id", "statement_no")
         commit.export("scripts", in_order.select("pair_id", "statement"), Layout("text", partition_by="pair_id"))
     return statements

@@ -22,3 +22,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         conf.setMaster(master)
     return SparkSession.builder.appName("ledgerlens").config(conf=conf).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a large stage."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -38,7 +38,7 @@ def events(spark):
 def test_sliced_windows_equal_plain_ones(events, tiny_slices, keys):
     order, value = ["amount", "at", "id"], F.col("value")
     timelines = Timelines.of(events, keys, order)
-    assert timelines.cuts is not None
+    assert timelines.cuts.count > 1
 
     before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     plain = events.select(
