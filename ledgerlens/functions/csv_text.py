@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from ledgerlens.schemas import ID, PRICE, QUANTITY, TEXT, TIME
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_FIELD_CONTENT = r',"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)"?+'
+_FIELD_CONTENT = rf',"?+((?<="){_INSIDE_QUOTES}|[^",]*+)"?+'
+_LEFT_OPEN = rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}'
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _SPELLINGS = {
@@ -30,6 +32,21 @@ def split_record(text: Column) -> Column:
     return F.when(text.rlike(_RECORD), unescaped)
 
 
+def opens_record(line: Column) -> Column:
+    """Whether the line starts a record and ends inside a quoted field."""
+    return line.rlike(rf"\A{_LEFT_OPEN}\z")
+
+
+def stays_in_record(line: Column) -> Column:
+    """Whether the line, if it starts inside a quoted field, also ends inside one."""
+    return line.rlike(rf'\A{_INSIDE_QUOTES}(?:",{_LEFT_OPEN})?\z')
+
+
+def closes_record(line: Column) -> Column:
+    """Whether the line, if it starts inside a quoted field, completes its record."""
+    return line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?\z')
+
+
 def is_spelled_as(text: Column, value_type: str) -> Column:
     """Whether ``text`` has the form of the type, whatever its magnitude."""
     return text.rlike(_SPELLINGS[value_type])

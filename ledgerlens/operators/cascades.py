@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.changes import DELETE, INSERT, as_first_inserts, is_op
+from ledgerlens.operators.changes import DELETE, INSERT, as_first_inserts
 from ledgerlens.operators.relational import lookup, union_all
 from ledgerlens.operators.replay import replay_slices, slice_for_replay
 from ledgerlens.operators.timelines import SLICE, Timelines, descending, earlier_value

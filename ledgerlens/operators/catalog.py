@@ -72,7 +72,9 @@ def altered_tables(objects: DataFrame) -> DataFrame:
         return ddl.alter_column(F.col("object_name"), match["dev"], exists=match["prod"].isNotNull())
 
     prod = on_side(objects, PROD, TABLE).select(
-        *OBJECT_KEY, F.col("table_columns").alias("prod_columns"), F.col("table_columns.column_name").alias("prod_names")
+        *OBJECT_KEY,
+        F.col("table_columns").alias("prod_columns"),
+        F.col("table_columns.column_name").alias("prod_names"),
     )
     return (
         on_side(objects, DEV, TABLE)

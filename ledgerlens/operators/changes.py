@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.relational import last_per_key
+from ledgerlens.operators.relational import last_per_key, union_all
 from ledgerlens.operators.timelines import Timelines, earlier_value, number_rows
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
@@ -33,8 +33,7 @@ def judge_changes(table: DataFrame, changes: DataFrame, key: str, values: Sequen
     No replay is needed: after an INSERT the key is held and after a DELETE it is free, whether or
     not the statement succeeded. The nearest earlier one of those two therefore decides.
     """
-    has_key = F.col(key).isNotNull()
-    is_held = has_key & F.coalesce("held", F.lit(False))
+    has_key, is_held = F.col(key).isNotNull(), F.coalesce("held", F.lit(False))
     outcome = (
         F.when(is_op(INSERT) & has_key, F.when(is_held, "already_exists").otherwise("inserted"))
         .when(is_op(UPDATE, DELETE) & ~is_held, "not_found")
@@ -43,16 +42,15 @@ def judge_changes(table: DataFrame, changes: DataFrame, key: str, values: Sequen
         .otherwise("error")
     )
     touched_rows = table.select(key, *values).join(changes.select(key).distinct(), key, "left_semi")
-    judged = (
-        Timelines.of(changes, [key], ["seq"])
+    histories = (
+        Timelines.of(changes.where(has_key), [key], ["seq"])
         .including(as_first_inserts(touched_rows))
         .look_back(held=earlier_value(F.when(is_op(INSERT, DELETE), is_op(INSERT))))
         .look_back(written=earlier_value(F.when(outcome.isin("inserted", "updated"), F.struct(*values))))
-        .rows.where(F.col("seq").isNotNull())
-        .withColumn("outcome", outcome)
     )
+    judged = union_all([histories.rows.where(F.col("seq").isNotNull()), changes.where(~has_key)])
     old = F.when(F.col("outcome").isin("updated", "deleted"), F.col("written"))
-    return judged.select(*changes.columns, "outcome", old.alias("old"))
+    return judged.withColumn("outcome", outcome).select(*changes.columns, "outcome", old.alias("old"))
 
 
 def last_effects(applied: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

@@ -66,7 +66,7 @@ def cascade_fates(rows: DataFrame, changes: DataFrame) -> DataFrame:
     deleted = rows.where(is_entity(GROUP)).join(named, "row_id", "left_semi").select(F.col("row_id").alias("gone"))
     depends_on = F.when(is_entity(GROUP), F.col("row_id")).when(is_entity(STUDENT), F.col("group_id"))
     fate = F.when(F.col("gone").isNull(), "kept").when(is_entity(GROUP), "deleted").otherwise("cascaded")
-    return rows.join(deleted, depends_on == F.col("gone"), "left").select(*rows.columns, fate.alias("fate"))
+    return lookup(rows, deleted, depends_on == F.col("gone")).select(*rows.columns, fate.alias("fate"))
 
 
 def _clash(with_table: Column, within_batch: Column, code: ErrorCode) -> list[Column]:

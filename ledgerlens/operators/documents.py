@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.relational import row_counts
+from ledgerlens.operators.relational import row_counts, union_all
 from ledgerlens.schemas import ORDER_ITEMS, ORDERS, PRICE, USERS, Entity
 
 
@@ -19,6 +19,15 @@ def as_documents(rows: DataFrame, entity: Entity) -> DataFrame:
     return rows.select(F.col(entity.key).alias("_id"), *members)
 
 
+def stacked_documents(collections: Mapping[Entity, DataFrame]) -> DataFrame:
+    """All documents in one frame, each with its ``collection_name``."""
+    documents = union_all(
+        rows.withColumn("collection_name", F.lit(entity.collection)) for entity, rows in collections.items()
+    )
+    texts, ids = ["name", "email", "createdAt", "status"], ["userId", "categoryId", "orderId", "productId"]
+    return documents.select("collection_name", "_id", *texts, *ids, "quantity", F.col("price").cast("double"))
+
+
 def integrity_report(collections: Mapping[Entity, DataFrame], expensive_above: int) -> DataFrame:
     """The size of each collection, and the numbers of orders without a user and above a total."""
     orders = collections[ORDERS]
@@ -37,8 +46,8 @@ def _camel_case(name: str) -> str:
 
 
 def _exact_number(column: str) -> Column:
-    """A variant that is written as a JSON number with its decimal digits, where a double would round."""
-    digits = F.regexp_replace(F.col(column).cast("string"), r"^\+?(-?)0*(?=[0-9])", "$1")
+    """A variant that is written as a JSON number with all its decimal digits, which a double would lose."""
+    digits = F.regexp_replace(column, r"^\+?(-?)0*(?=[0-9])", "$1")
     return F.coalesce(F.try_parse_json(digits), F.col(column).cast("double").cast("variant"))
 
 

@@ -7,6 +7,7 @@ checked: a small one is walked inside a task, and a large one is solved by repea
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 
 from pyspark.sql import DataFrame
@@ -72,14 +73,22 @@ def _levels(neighbours: dict[str, list[str]], start: str) -> Iterator[dict[str,
         level = reached
 
 
-def _walk_depths(edges: Iterator[tuple]) -> Iterator[tuple]:
-    parents, depths = _neighbours(edges), {}
-    try:
-        for node in TopologicalSorter(parents).static_order():
+def _peeled(parents: dict[str, list[str]]) -> dict[str, int]:
+    """The depth of each node that doesn't hang on a cycle."""
+    sorter, depths = TopologicalSorter(parents), {}
+    with suppress(CycleError):
+        sorter.prepare()
+    while sorter.is_active():
+        for node in sorter.get_ready():
             depths[node] = max((depths[parent] + 1 for parent in parents.get(node, ())), default=0)
-    except CycleError:
-        yield None, None
-    yield from depths.items()
+            sorter.done(node)
+    return depths
+
+
+def _walk_depths(edges: Iterator[tuple]) -> Iterator[tuple]:
+    parents = _neighbours(edges)
+    depths = _peeled(parents)
+    yield from depths.items() if parents.keys() <= depths.keys() else [(None, None)]
 
 
 def _walk_dependents(edges: Iterator[tuple]) -> Iterator[tuple]:
@@ -91,7 +100,7 @@ def _walk_dependents(edges: Iterator[tuple]) -> Iterator[tuple]:
 
 def _walk_cycles(edges: Iterator[tuple]) -> Iterator[tuple]:
     parents = _neighbours(edges)
-    cycles = filter(None, (_shortest_cycle(parents, node) for node in parents))
+    cycles = filter(None, (_shortest_cycle(parents, node) for node in sorted(parents.keys() - _peeled(parents))))
     if first := next(cycles, None):
         yield 1 + sum(1 for _ in cycles), first
 

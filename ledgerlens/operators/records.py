@@ -1,7 +1,7 @@
 """Raw CSV records of the shop's five sources, judged by the rules of each kind of store.
 
 A relational load checks types and both kinds of key, and a key's first good record wins. A document
-load checks only numbers. A key-value load checks nothing, and a key's last record wins.
+load checks only numbers and primary keys. A key-value load checks nothing, and the last record wins.
 """
 
 from collections.abc import Callable
@@ -13,41 +13,60 @@ from ledgerlens.functions.csv_text import is_spelled_as, parse_value, split_reco
 from ledgerlens.operators.relational import last_per_key, lookup, union_all
 from ledgerlens.schemas import ID, PRICE, QUANTITY, SHOP_ENTITIES, Entity
 
-LOADED = "loaded"
-REJECT_COLUMNS = ["record_no", "source_name", "record_text", "verdict"]
+LOADED, MALFORMED = "loaded", "malformed"
 
+# A field name has the same type in every source that has it.
+_FIELD_TYPES = {field.name: field.type for entity in SHOP_ENTITIES for field in entity.fields}
+_SOURCE_KEY = ["source_name", "row_key"]
 
-def split_records(records: DataFrame) -> DataFrame:
+
+def split_records(raw: DataFrame) -> DataFrame:
     """Add ``fields`` to the records after each source's header. It is null for a malformed record."""
-    known = records.where(F.col("source_name").isin([entity.name for entity in SHOP_ENTITIES]))
+    known = raw.where(F.col("source_name").isin([entity.name for entity in SHOP_ENTITIES]))
     # One row for each of the five sources.
     headers = F.broadcast(known.groupBy("source_name").agg(F.min("record_no").alias("header_no")))
     body = known.join(headers, "source_name").where(F.col("record_no") > F.col("header_no"))
-    split = body.select(*records.columns, split_record(F.col("record_text")).alias("fields"))
+    split = body.select(*raw.columns, split_record(F.col("record_text")).alias("fields"))
     is_complete = F.size("fields") == _by_source(lambda entity: len(entity.fields))
     return split.withColumn("fields", F.when(is_complete, F.col("fields")))
 
 
-def judge_as_rows(split: DataFrame) -> DataFrame:
-    """Each record with its typed values, ``row_key`` and ``verdict`` under a relational load."""
-    judged, loaded_keys = [], {}
+def typed_as_rows(split: DataFrame) -> DataFrame:
+    """Give each record a column per field, and either its ``row_key`` or the ``flaw`` it has by itself."""
+    return _typed(split, parse_value)
+
+
+def typed_as_documents(split: DataFrame) -> DataFrame:
+    """Like ``typed_as_rows``, but times and prices stay text and a quantity may use 64 bits."""
+    return _typed(split, _document_value)
+
+
+def orphaned(typed: DataFrame) -> DataFrame:
+    """The ``record_no`` of each flawless record that names a parent that won't be loaded."""
+    loaded_keys, found = {}, []
     for entity in SHOP_ENTITIES:
-        rows = _typed(split, entity, parse_value)
+        rows = typed.where((F.col("source_name") == entity.name) & F.col("row_key").isNotNull())
         is_orphan = F.lit(False)
         for field in entity.foreign_keys:
-            parents = loaded_keys[field.parent].toDF(field.name, field.parent)
-            rows = lookup(rows, parents, field.name)
+            rows = lookup(rows, loaded_keys[field.parent], F.col(field.name) == F.col(field.parent))
             is_orphan |= F.col(field.name).isNotNull() & F.col(field.parent).isNull()
-        rows, loaded_keys[entity.name] = _keep_first(rows, entity, is_orphan)
-        judged.append(rows)
-    return union_all(judged)
+        loaded_keys[entity.name] = rows.where(~is_orphan).select(F.col("row_key").alias(entity.name)).distinct()
+        found.append(rows.where(is_orphan).select("record_no"))
+    return union_all(found)
 
 
-def judge_as_documents(split: DataFrame) -> DataFrame:
-    """Each record with its values, ``row_key`` and ``verdict`` under a document load. Prices stay text."""
-    return union_all(
-        _keep_first(_typed(split, entity, _document_value), entity, F.lit(False))[0] for entity in SHOP_ENTITIES
-    )
+def refusals(typed: DataFrame, orphans: DataFrame | None = None) -> DataFrame:
+    """The ``record_no`` and ``verdict`` of each flawless record that a key refuses. Only keys are shuffled."""
+    keys = typed.where(F.col("row_key").isNotNull()).select("record_no", *_SOURCE_KEY)
+    orphans = keys.select("record_no").limit(0) if orphans is None else orphans
+    marked = keys.join(orphans.withColumn("verdict", F.lit("missing_parent")), "record_no", "left")
+    winners = marked.where(F.col("verdict").isNull()).groupBy(*_SOURCE_KEY).agg(F.min("record_no").alias("winner"))
+    verdict = F.when(F.col("record_no") > F.col("winner"), "duplicate_key").otherwise(F.col("verdict"))
+    return lookup(marked, winners, _SOURCE_KEY).select("record_no", verdict.alias("verdict")).dropna()
+
+
+def with_verdicts(typed: DataFrame, refused: DataFrame) -> DataFrame:
+    return typed.join(refused, "record_no", "left").withColumn("verdict", F.coalesce("flaw", "verdict", F.lit(LOADED)))
 
 
 def loaded(judged: DataFrame, entity: Entity) -> DataFrame:
@@ -56,46 +75,50 @@ def loaded(judged: DataFrame, entity: Entity) -> DataFrame:
 
 
 def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") != LOADED).select(*REJECT_COLUMNS)
+    return judged.where(F.col("verdict") != LOADED).select("record_no", "source_name", "record_text", "verdict")
 
 
 def malformed(split: DataFrame) -> DataFrame:
-    return rejected(split.where(F.col("fields").isNull()).withColumn("verdict", F.lit("malformed")))
+    return rejected(split.where(F.col("fields").isNull()).withColumn("verdict", F.lit(MALFORMED)))
 
 
 def key_value_records(split: DataFrame) -> DataFrame:
     """One row per ``entity_key``, such as ``user:7``, with the map of its last record's ``fields``."""
-    latest = last_per_key(_keyed_by_text(split), ["source_name", "row_key"], ["record_no"])
-    return latest.select(
+    return last_per_key(_keyed_by_text(split), _SOURCE_KEY, ["record_no"]).select(
         F.concat_ws(":", _by_source(lambda entity: entity.key_prefix), "row_key").alias("entity_key"),
-        F.map_from_arrays(_by_source(lambda entity: entity.columns), "fields").alias("fields"),
+        F.map_from_arrays(_field_names(), "fields").alias("fields"),
     )
 
 
 def first_and_last_differences(split: DataFrame) -> DataFrame:
     """The fields in which a key's first and last records differ."""
-    ends = (
-        _keyed_by_text(split)
-        .groupBy("source_name", "row_key")
-        .agg(
-            F.min_by("fields", "record_no").alias("first_text"),
-            F.max_by("fields", "record_no").alias("last_text"),
-        )
-    )
     differ = F.col("first_text") != F.col("last_text")
     return (
-        ends.where(differ)
-        .withColumn("field_name", _by_source(lambda entity: entity.columns))
-        .select("source_name", "row_key", F.inline(F.arrays_zip("field_name", "first_text", "last_text")))
+        _keyed_by_text(split)
+        .groupBy(*_SOURCE_KEY)
+        .agg(F.min_by("fields", "record_no").alias("first_text"), F.max_by("fields", "record_no").alias("last_text"))
+        .where(differ)
+        .withColumn("field_name", _field_names())
+        .select(*_SOURCE_KEY, F.inline(F.arrays_zip("field_name", "first_text", "last_text")))
         .where(differ)
     )
 
 
 def _by_source(value_of: Callable[[Entity], object]) -> Column:
-    entries = (F.lit(part) for entity in SHOP_ENTITIES for part in (entity.name, value_of(entity)))
+    """The value for the record's source, null where ``value_of`` gives None."""
+    values = {entity.name: value_of(entity) for entity in SHOP_ENTITIES}
+    entries = (F.lit(part) for entry in values.items() if entry[1] is not None for part in entry)
     return F.create_map(*entries)[F.col("source_name")]
 
 
+def _field_names() -> Column:
+    return _by_source(lambda entity: entity.columns)
+
+
+def _field_text(name: str) -> Column:
+    return F.get("fields", _by_source(lambda entity: entity.columns.index(name) if name in entity.columns else None))
+
+
 def _keyed_by_text(split: DataFrame) -> DataFrame:
     # Exploding drops the malformed records. A filter would be pushed down and split each record twice.
     whole = F.explode(F.when(F.col("fields").isNotNull(), F.array("fields"))).alias("fields")
@@ -108,28 +131,13 @@ def _document_value(text: Column, value_type: str) -> Column:
     return parse_value(text, ID) if value_type in (ID, QUANTITY) else text
 
 
-def _typed(split: DataFrame, entity: Entity, parse: Callable[[Column, str], Column]) -> DataFrame:
-    """The entity's records with a column per field, and the ``flaw`` that a record has by itself."""
-    texts = {field: F.col("fields")[position] for position, field in enumerate(entity.fields)}
-    rows = split.where(F.col("source_name") == entity.name).withColumns(
-        {field.name: parse(text, field.type) for field, text in texts.items()}
-    )
-    is_unfit = F.col(entity.key).isNull()
-    for field, text in texts.items():
-        is_unfit |= F.col(field.name).isNull() & (text != "")
-    return rows.withColumn("flaw", F.when(F.col("fields").isNull(), "malformed").when(is_unfit, "bad_value"))
-
-
-def _keep_first(rows: DataFrame, entity: Entity, is_orphan: Column) -> tuple[DataFrame, DataFrame]:
-    """The judged records, and each loaded key with the number of its record."""
-    is_sound = F.col("flaw").isNull()
-    keyed = rows.withColumn("row_key", F.when(is_sound, F.col(entity.key)))
-    winners = keyed.where(is_sound & ~is_orphan).groupBy("row_key").agg(F.min("record_no").alias("winner"))
-    verdict = (
-        F.when(~is_sound, F.col("flaw"))
-        .when(F.col("record_no") > F.col("winner"), "duplicate_key")
-        .when(is_orphan, "missing_parent")
-        .otherwise(LOADED)
-    )
-    judged = lookup(keyed, winners, "row_key").withColumn("verdict", verdict)
-    return judged.select(*REJECT_COLUMNS, "row_key", *entity.columns), winners
+def _typed(split: DataFrame, parse: Callable[[Column, str], Column]) -> DataFrame:
+    texts = split.withColumns({f"{name}_text": _field_text(name) for name in _FIELD_TYPES})
+    values = {name: parse(F.col(f"{name}_text"), value_type) for name, value_type in _FIELD_TYPES.items()}
+    parsed = texts.withColumns({**values, "row_key": parse(F.get("fields", 0), ID)})
+    is_unfit = F.col("row_key").isNull()
+    for name in _FIELD_TYPES:
+        is_unfit |= F.col(name).isNull() & (F.col(f"{name}_text") != "")
+    flawed = parsed.withColumn("flaw", F.when(F.col("fields").isNull(), MALFORMED).when(is_unfit, "bad_value"))
+    row_key = F.when(F.col("flaw").isNull(), F.col("row_key")).alias("row_key")
+    return flawed.select("record_no", "source_name", "record_text", "flaw", row_key, *_FIELD_TYPES)

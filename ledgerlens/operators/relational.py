@@ -15,7 +15,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
     """Join rows, among which a key may be hot, to an aggregate on that key.
 
     Adaptive execution splits a skewed join only if both sides come straight out of a shuffle. An

@@ -22,13 +22,13 @@ from ledgerlens.sources.scratch import materialize
 GROUP_VALUES = ["name", "c_val"]
 STUDENT_VALUES = ["group_id", "name"]
 
+# Within a statement, ``step`` puts its own row first, then a cascade or a leave, then an entry.
+AUDIT_ORDER = ["seq", "step", "old_id"]
+
 
 @dataclass(frozen=True)
 class AppliedBatch:
-    """The new ``rows``, the ``failed`` statements, and one unnumbered ``audit`` record per changed row.
-
-    Within a statement, ``step`` puts its own row first, then a cascade or a leave, then an entry.
-    """
+    """The new ``rows``, the ``failed`` statements, and one unnumbered ``audit`` record per changed row."""
 
     rows: DataFrame
     failed: DataFrame
@@ -47,6 +47,15 @@ def judge_student_changes(students: DataFrame, changes: DataFrame) -> DataFrame:
     return judge_changes(students, changes.where(is_entity(STUDENT)), "row_id", STUDENT_VALUES)
 
 
+def recounted_groups(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The groups with their counters after the student statements alone."""
+    # An INSERT without an id adds a student whom no other statement can name.
+    is_newcomer = is_op(INSERT) & F.col("row_id").isNull()
+    applied = judge_student_changes(students_of(rows), changes).where(took_effect() | is_newcomer)
+    steps = materialize(group_history(groups_of(rows), materialize(membership_moves(applied))))
+    return apply_changes(groups_of(rows), steps, "row_id")
+
+
 def apply_statements(rows: DataFrame, changes: DataFrame) -> AppliedBatch:
     """What running the statements one by one would do. Unknown entities and ops are ignored."""
     groups, students = groups_of(rows), students_of(rows)

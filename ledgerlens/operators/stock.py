@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.times import floor_divide
 from ledgerlens.operators.relational import last_per_key, lookup, union_all
 from ledgerlens.operators.timelines import Timelines, earlier_sum, number_rows
-from ledgerlens.sources.store import Store
 
 SET, TRANSFER, BUY = "SET", "TRANSFER", "BUY"
 SOLD, OUT_OF_STOCK = "sold", "out_of_stock"
@@ -61,7 +60,7 @@ def latest_counts(counted: DataFrame) -> DataFrame:
     return last_per_key(counted, STOCK_KEY, COMMAND_ORDER)
 
 
-def merge_counts(inventory: DataFrame, batch: DataFrame) -> DataFrame:
+def with_counts(inventory: DataFrame, batch: DataFrame) -> DataFrame:
     """The inventory with the batch's quantities, and whether each row was kept, inserted or replaced."""
     stored, counted = F.col("stored"), F.col("counted")
     both = inventory.select(*STOCK_KEY, F.col("quantity").alias("stored")).join(
@@ -71,12 +70,6 @@ def merge_counts(inventory: DataFrame, batch: DataFrame) -> DataFrame:
     return both.select(*STOCK_KEY, F.coalesce(counted, stored).alias("quantity"), outcome.alias("outcome"))
 
 
-def merge_counts_into(store: Store, commands: DataFrame) -> DataFrame:
-    """Merge the commands' latest counts into the store's ``inventory``, which may not exist yet."""
-    batch = latest_counts(counts(commands))
-    return store.publish("inventory", merge_counts(store.read("inventory", batch.limit(0)), batch))
-
-
 def movements(moved: DataFrame) -> DataFrame:
     """What the transfers took into and out of each warehouse."""
     totals = _legs(moved).groupBy(*STOCK_KEY).agg(*(F.sum(end).alias(end) for end in ("moved_in", "moved_out")))

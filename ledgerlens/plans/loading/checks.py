@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import relational
 from ledgerlens.operators.roster import groups_of, students_of
-from ledgerlens.schemas import TABLE_SCHEMAS
-from ledgerlens.sources.tables import read_table, read_tables
+from ledgerlens.sources.store import Store
+from ledgerlens.sources.tables import present_tables, read_table, read_tables
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in each input table."""
-    return relational.row_counts({name: read_table(spark, data_dir, name) for name in TABLE_SCHEMAS})
+    """The number of rows in each input table that the folder holds."""
+    return relational.row_counts({name: read_table(spark, data_dir, name) for name in present_tables(spark, data_dir)})
+
+
+def stored_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table that a job has stored, without recomputing it. ``data_dir`` is that job's output folder."""
+    return Store(spark, data_dir).read(table)
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""The typed shop tables as folders of quoted CSV files."""
+"""The shop's tables as folders of quoted CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators.relational import row_counts
+from ledgerlens.operators.csv_lines import assemble_records
+from ledgerlens.operators.relational import row_counts, union_all
 from ledgerlens.operators.shop_tables import stacked
-from ledgerlens.schemas import TYPED_SHOP_ENTITIES
-from ledgerlens.sources.csv_files import read_csv, write_csv
+from ledgerlens.schemas import SHOP_ENTITIES, TYPED_SHOP_ENTITIES
+from ledgerlens.sources.csv_files import read_csv, read_lines, write_csv
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import read_table
 
@@ -26,3 +27,13 @@ def csv_import(spark: SparkSession, data_dir: str, output: str | None = None) ->
     with Store(spark, output).commit() as commit:
         stored = commit.replace_all(files)
     return stacked({entity: stored[entity.table] for entity in TYPED_SHOP_ENTITIES})
+
+
+def csv_records_import(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Turn possibly damaged CSV files into the new table ``shop_csv_records``, the input of the checked loads.
+
+    Each of the five sources is a file or a folder ``<data_dir>/<source>.csv``.
+    """
+    lines = union_all(read_lines(spark, f"{data_dir}/{entity.name}.csv", entity.name) for entity in SHOP_ENTITIES)
+    assemble_records(lines).write.parquet(f"{output}/shop_csv_records.parquet")
+    return read_table(spark, output, "shop_csv_records")

@@ -1,95 +1,50 @@
-"""The shop's raw CSV records, loaded the way each kind of store wants them.
-
-Every load is a full refresh: its tables, its ``rejected`` records and its ``row_counts`` replace the
-earlier ones together.
-"""
-
-import logging
-from collections.abc import Mapping
+"""The shop's raw CSV records, loaded the way each kind of store wants them. Every load is a full refresh."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import records
-from ledgerlens.operators.documents import as_documents, integrity_report
-from ledgerlens.operators.relational import row_counts, union_all
+from ledgerlens.maintenance.shop_loads import load_collections, load_key_values, load_tables
+from ledgerlens.operators.documents import integrity_report, stacked_documents
+from ledgerlens.operators.records import first_and_last_differences, split_records
 from ledgerlens.schemas import SHOP_ENTITIES, Entity
-from ledgerlens.sources.scratch import materialize
-from ledgerlens.sources.store import JSON_LINES, Commit, Store
+from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def shop_checked_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the five typed tables, enforcing types and keys, and return the verdict on every record."""
-    judged = materialize(records.judge_as_rows(_split_by_source(spark, data_dir)), "source_name")
-    tables = {entity.name: records.loaded(judged, entity) for entity in SHOP_ENTITIES}
-    with Store(spark, output).commit() as commit:
-        _report_counts(commit, commit.replace_all({**tables, "rejected": records.rejected(judged)}))
-    return judged.select("record_no", "source_name", "row_key", "verdict")
+    return load_tables(Store(spark, output), _raw_records(spark, data_dir))
 
 
 def shop_document_migration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write five collections of JSON documents keyed by ``_id``, and return the documents read back."""
-    stored = _load_collections(spark, data_dir, output)
-    documents = union_all(
-        rows.withColumn("collection_name", F.lit(entity.collection)) for entity, rows in stored.items()
-    )
-    return documents.select(
-        "collection_name",
-        "_id",
-        "name",
-        "email",
-        "createdAt",
-        "status",
-        "userId",
-        "categoryId",
-        "orderId",
-        "productId",
-        "quantity",
-        F.col("price").cast("double"),
-    )
+    return stacked_documents(_loaded_collections(spark, data_dir, output))
 
 
 def shop_integrity_report(
     spark: SparkSession, data_dir: str, output: str | None = None, expensive_above: int = 1000
 ) -> DataFrame:
     """Load the collections, then count their documents, the orders without a user and the expensive ones."""
-    return integrity_report(_load_collections(spark, data_dir, output), expensive_above)
+    return integrity_report(_loaded_collections(spark, data_dir, output), expensive_above)
 
 
 def shop_keyvalue_migration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write ``entities``, one JSON record per key with its map of text fields, and return one row per field."""
-    split = _split_by_source(spark, data_dir)
-    with Store(spark, output).commit() as commit:
-        entities = commit.replace("entities", records.key_value_records(split), JSON_LINES)
-        by_kind = {
-            entity.name: entities.where(F.col("entity_key").startswith(f"{entity.key_prefix}:"))
-            for entity in SHOP_ENTITIES
-        }
-        _report_counts(commit, {**by_kind, "rejected": commit.replace("rejected", records.malformed(split))})
-    return entities.select("entity_key", F.explode("fields").alias("field_name", "field_value"))
+    """Write one key-value record per entity, and return one row for each of its fields."""
+    store = Store(spark, output)
+    load_key_values(store, _raw_records(spark, data_dir))
+    return store.read("entities").select("entity_key", F.explode("fields").alias("field_name", "field_value"))
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields on which a store that keeps a key's first record and one that keeps its last would differ."""
-    return records.first_and_last_differences(records.split_records(read_table(spark, data_dir, "shop_csv_records")))
-
-
-def _split_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(records.split_records(read_table(spark, data_dir, "shop_csv_records")), "source_name")
+    return first_and_last_differences(split_records(_raw_records(spark, data_dir)))
 
 
-def _load_collections(spark: SparkSession, data_dir: str, output: str | None) -> dict[Entity, DataFrame]:
-    judged = materialize(records.judge_as_documents(_split_by_source(spark, data_dir)), "source_name")
-    documents = {entity.collection: as_documents(records.loaded(judged, entity), entity) for entity in SHOP_ENTITIES}
-    with Store(spark, output).commit() as commit:
-        stored = commit.replace_all(documents, JSON_LINES)
-        _report_counts(commit, {**stored, "rejected": commit.replace("rejected", records.rejected(judged))})
-    return {entity: stored[entity.collection] for entity in SHOP_ENTITIES}
+def _raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "shop_csv_records")
 
 
-def _report_counts(commit: Commit, tables: Mapping[str, DataFrame]) -> None:
-    commit.properties["row_counts"] = dict(row_counts(tables).collect())
-    log.info("rows written: %s", commit.properties["row_counts"])
+def _loaded_collections(spark: SparkSession, data_dir: str, output: str | None) -> dict[Entity, DataFrame]:
+    store = Store(spark, output)
+    load_collections(store, _raw_records(spark, data_dir))
+    return {entity: store.read(entity.collection) for entity in SHOP_ENTITIES}

@@ -1,106 +1,58 @@
-"""Applying the pending statements to the roster.
-
-The first run into an output folder starts from ``roster_rows``, and later runs from what is stored.
-Each commit notes the last ``seq`` that it covers, so running a job again applies only newer ones.
-"""
-
-from collections.abc import Callable
+"""Applying the pending statements to the roster."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.changes import apply_changes, took_effect
+from ledgerlens.maintenance.roster import audit_students, change_roster, change_students
 from ledgerlens.operators.constraints import STUDENT, cascade_fates, is_entity
-from ledgerlens.operators.counters import group_history, membership_moves
-from ledgerlens.operators.history import AUDIT_COLUMNS, audit_images, number_records
-from ledgerlens.operators.roster import (
-    STUDENT_VALUES,
-    apply_statements,
-    groups_of,
-    judge_student_changes,
-    students_of,
-)
-from ledgerlens.sources.scratch import materialize
-from ledgerlens.sources.store import Commit, Store
+from ledgerlens.operators.roster import groups_of, recounted_groups, students_of
+from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import read_table, read_tables, stream_table
 from ledgerlens.streaming.batches import drain
 from ledgerlens.streaming.roster import LiveTable
 
+_INPUTS = ("roster_rows", "roster_changes")
 
-def keyed_changes_apply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the student statements in order, and return what became of each.
 
-    Writes ``students`` and appends to ``outcomes``.
-    """
+def keyed_changes_apply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the new student statements to the stored students in order, and return what became of each."""
     store = Store(spark, output)
-    students = store.read("students", students_of(read_table(spark, data_dir, "roster_rows")))
-
-    def apply(changes: DataFrame, commit: Commit) -> None:
-        judged = commit.append("outcomes", judge_student_changes(students, changes).drop("old"))
-        commit.replace("students", apply_changes(students, judged.where(took_effect()), "row_id"))
-
-    _apply_pending(store, data_dir, apply)
+    rows, changes = read_tables(spark, data_dir, *_INPUTS)
+    change_students(store, students_of(rows), changes)
     return store.read("outcomes").select("seq", "op", "row_id", "outcome")
 
 
 def audit_log_capture(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Log the old and new image of every student that the statements change.
-
-    Writes ``students`` and appends to ``audit``.
-    """
+    """Log the old and new image of every student that the new statements change, and return the log."""
     store = Store(spark, output)
-    students = store.read("students", students_of(read_table(spark, data_dir, "roster_rows")))
+    rows, changes = read_tables(spark, data_dir, *_INPUTS)
+    audit_students(store, students_of(rows), changes)
+    return store.read("student_audit")
 
-    def apply(changes: DataFrame, commit: Commit) -> None:
-        applied = materialize(judge_student_changes(students, changes).where(took_effect()))
-        records = applied.select(*audit_images(STUDENT_VALUES))
-        commit.append("audit", number_records(records, ["seq"], _last_audit_id(store)))
-        commit.replace("students", apply_changes(students, applied, "row_id"))
 
-    _apply_pending(store, data_dir, apply)
-    return store.read("audit")
+def roster_changes_apply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all new statements with automatic ids, unique ids and names, cascades, counters and auditing."""
+    store = Store(spark, output)
+    change_roster(store, *read_tables(spark, data_dir, *_INPUTS))
+    return store.read("roster_rows")
 
 
 def group_counters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each group's stored student count before and after the student statements. Writes ``groups``."""
-    rows, changes = read_tables(spark, data_dir, "roster_rows", "roster_changes")
-    groups = groups_of(rows)
-    # An INSERT without an id adds a student whom no other statement can name.
-    is_newcomer = (F.col("op") == "INSERT") & F.col("row_id").isNull()
-    applied = judge_student_changes(students_of(rows), changes).where(took_effect() | is_newcomer)
-    steps = group_history(groups, materialize(membership_moves(applied)))
-    stored = Store(spark, output).publish("groups", apply_changes(groups, steps, "row_id"))
-    before = groups.select(F.col("row_id").alias("group_id"), F.col("c_val").alias("c_val_before"))
+    """Each group's stored student count before and after all student statements. Writes ``groups``."""
+    rows, changes = read_tables(spark, data_dir, *_INPUTS)
+    stored = Store(spark, output).publish("groups", recounted_groups(rows, changes))
+    before = groups_of(rows).select(F.col("row_id").alias("group_id"), F.col("c_val").alias("c_val_before"))
     after = stored.select(F.col("row_id").alias("group_id"), F.col("c_val").alias("c_val_after"))
     return before.join(after, "group_id")
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete the groups that the statements name, with their students. Writes the rest as ``roster_rows``."""
-    fates = cascade_fates(*read_tables(spark, data_dir, "roster_rows", "roster_changes"))
+    fates = cascade_fates(*read_tables(spark, data_dir, *_INPUTS))
     Store(spark, output).publish("roster_rows", fates.where(F.col("fate") == "kept").drop("fate"))
     return fates.select("entity", "row_id", "group_id", "fate")
 
 
-def roster_changes_apply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all statements with automatic ids, unique ids and names, cascades, counters and auditing.
-
-    Writes ``roster_rows`` and appends to ``roster_audit`` and ``failed_changes``, all in one commit.
-    """
-    store = Store(spark, output)
-    rows = store.read("roster_rows", read_table(spark, data_dir, "roster_rows"))
-
-    def apply(changes: DataFrame, commit: Commit) -> None:
-        batch = apply_statements(rows, changes)
-        commit.replace("roster_rows", batch.rows)
-        commit.append("failed_changes", batch.failed)
-        numbered = number_records(batch.audit, ["seq", "step", "old_id"], _last_audit_id(store, "roster_audit"))
-        commit.append("roster_audit", numbered.select(*AUDIT_COLUMNS, "seq"))
-
-    _apply_pending(store, data_dir, apply)
-    return store.read("roster_rows")
-
-
 def keyed_changes_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -110,18 +62,3 @@ def keyed_changes_stream(
     changes = stream_table(spark, data_dir, "roster_changes", files_per_batch)
     drain(students.follow(changes.where(is_entity(STUDENT))))
     return students.read()
-
-
-def _apply_pending(store: Store, data_dir: str, apply: Callable[[DataFrame, Commit], None]) -> None:
-    changes = read_table(store.spark, data_dir, "roster_changes")
-    applied_up_to = store.properties.get("last_seq")
-    if applied_up_to is not None:
-        changes = changes.where(F.col("seq") > applied_up_to)
-    last_seq = changes.agg(F.max("seq")).first()[0]
-    if last_seq is not None or store.version == 0:
-        with store.commit(last_seq=last_seq) as commit:
-            apply(changes, commit)
-
-
-def _last_audit_id(store: Store, table: str = "audit") -> int:
-    return (store.read(table).agg(F.max("audit_id")).first()[0] or 0) if table in store else 0

@@ -4,7 +4,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators.stored_reports import RevenueView, TopProductLists
+from ledgerlens.maintenance.reports import RevenueView, TopProductLists
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import read_tables
 

@@ -1,15 +1,10 @@
-"""Keeping the inventory from the stock commands.
-
-A job that is run again on the same output recognizes the commands it has seen by their ``op_id``. Its
-input may hold the whole log again or only the new commands.
-"""
+"""Keeping the inventory from the log of stock commands."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.maintenance.inventory import merge_counts, record_transfers, sell
 from ledgerlens.operators import stock
-from ledgerlens.operators.relational import upsert
 from ledgerlens.operators.stock_ledger import replay_ledger
-from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import read_table, stream_table
 from ledgerlens.streaming.batches import drain
@@ -17,30 +12,10 @@ from ledgerlens.streaming.stock import LimitedSale, TransferTotals
 
 
 def stock_transfers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the counts and transfers in time order, and return each warehouse's quantity.
-
-    Upserts ``inventory`` and appends to ``counts``, ``transfer_history`` and ``skipped``. A product
-    with new commands is recomputed from its history, so a late command lands where its time puts it.
-    """
+    """Apply the counts and transfers in time order, record each transfer, and return the inventory."""
     store = Store(spark, output)
-    commands = read_table(spark, data_dir, "stock_ops")
-    logs = {
-        "counts": stock.counts(commands).distinct(),
-        "transfer_history": stock.transfers(commands),
-        "skipped": stock.incomplete(commands),
-    }
-    with store.commit() as commit:
-        new = {name: commit.append(name, _unseen(rows, store, name)) for name, rows in logs.items()}
-        counted, moved = new["counts"], new["transfer_history"]
-        if "inventory" not in store:
-            return commit.replace("inventory", stock.balances(counted, moved))
-        affected = counted.select("product_id").union(moved.select("product_id")).distinct()
-        counted, moved = (
-            store.read(name).join(affected, "product_id", "left_semi").unionByName(new[name])
-            for name in ("counts", "transfer_history")
-        )
-        merged = upsert(store.read("inventory"), stock.balances(counted, moved), stock.STOCK_KEY)
-        return commit.replace("inventory", merged)
+    record_transfers(store, read_table(spark, data_dir, "stock_ops"))
+    return store.read("inventory")
 
 
 def transfer_history(spark: SparkSession, data_dir: str, product_id: int | None = None) -> DataFrame:
@@ -49,26 +24,16 @@ def transfer_history(spark: SparkSession, data_dir: str, product_id: int | None
 
 
 def stock_count_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the latest counts into the stored ``inventory``, and say which rows were kept, inserted or replaced."""
-    return stock.merge_counts_into(Store(spark, output), read_table(spark, data_dir, "stock_ops"))
+    """Merge the latest counts into the stored inventory, and say which rows were kept, inserted or replaced."""
+    store = Store(spark, output)
+    merge_counts(store, read_table(spark, data_dir, "stock_ops"))
+    return store.read("inventory")
 
 
 def stock_allocation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Serve the purchases in time order from the latest counts, never selling more than is in stock.
-
-    Writes the remaining ``inventory`` and appends to ``outcomes``.
-    """
+    """Serve the purchases in time order from the latest counts, never selling more than is in stock."""
     store = Store(spark, output)
-    commands = read_table(spark, data_dir, "stock_ops")
-    counted = stock.counts(commands)
-    if "inventory" in store:
-        # A stored row carries the id and time of its count, and gives way only to a later count.
-        counted = _unseen(counted, store, "inventory").unionByName(store.read("inventory"))
-    inventory = materialize(stock.latest_counts(counted))
-    wanted = materialize(_unseen(stock.purchases(commands), store, "outcomes"))
-    with store.commit() as commit:
-        outcomes = commit.append("outcomes", stock.allocate(inventory, wanted))
-        commit.replace("inventory", stock.after_sales(inventory, outcomes))
+    sell(store, read_table(spark, data_dir, "stock_ops"))
     return store.read("outcomes")
 
 

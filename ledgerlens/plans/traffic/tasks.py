@@ -1,14 +1,29 @@
-"""Working off the task queue, and watching its length."""
+"""Filling the task queue, working it off and watching its length."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators.tasks import TASK_COLUMNS, hourly_backlog
+from ledgerlens.operators.tasks import TASK_COLUMNS, encode_tasks, hourly_backlog
+from ledgerlens.sources.queues import QueueFolder
 from ledgerlens.sources.scratch import new_folder
 from ledgerlens.sources.tables import read_table, stream_table
 from ledgerlens.streaming.batches import drain
 from ledgerlens.streaming.tasks import TaskWorker
 
 
+def task_push(spark: SparkSession, data_dir: str, output: str, queue: str = "default") -> DataFrame:
+    """Append each row of ``outgoing_tasks`` to the folder ``<output>/<queue>`` as JSON, and return that queue."""
+    folder = QueueFolder(spark, output, queue)
+    folder.push(encode_tasks(read_table(spark, data_dir, "outgoing_tasks")))
+    return folder.read()
+
+
+def queue_worker_stream(spark: SparkSession, data_dir: str, output: str, queue: str = "default") -> DataFrame:
+    """Consume the new messages of the queue folder ``<data_dir>/<queue>``, and return all tasks handled so far."""
+    worker = TaskWorker(QueueFolder(spark, data_dir, queue).stream(), output)
+    drain(worker.writer())
+    return worker.read()
+
+
 def task_worker_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

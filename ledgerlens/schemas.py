@@ -124,4 +124,7 @@ TABLE_SCHEMAS = {
     "task_queue": """
         message_no bigint, queue_name string, message string, pushed_at timestamp_ntz,
         popped_at timestamp_ntz""",
+    "outgoing_tasks": """
+        task_type string, recipient string, subject string, body string, log_level string, log_message string""",
+    "payroll": "employee_id bigint, month_salary decimal(12,2), bonus_percent decimal(6,2)",
 }

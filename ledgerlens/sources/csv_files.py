@@ -1,6 +1,7 @@
 """Quoted CSV files that carry every value unchanged."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A field may hold line breaks, so a reader can't split a file. Many files give it parallel work.
 _RECORDS_PER_FILE = 1_000_000
@@ -28,3 +29,14 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     the schema fails the read rather than turning into nulls.
     """
     return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path, schema).fillna("")
+
+
+def read_lines(spark: SparkSession, path: str, source_name: str) -> DataFrame:
+    """The ``text`` of each line, however damaged. ``file``, ``block`` and ``position`` give the lines' order."""
+    return spark.read.text(path, lineSep="\n").select(
+        F.lit(source_name).alias("source_name"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("text"),
+    )

@@ -91,6 +91,11 @@ class Store:
         with self.commit() as commit:
             return commit.replace(name, rows, layout)
 
+    def obsolete_folders(self, name: str) -> list[str]:
+        """The table's folders from earlier or unfinished commits, for a retention job to clear while no job runs."""
+        written = {f"{self.root}/{name}/{folder}" for folder in Folder(self.spark, f"{self.root}/{name}").names()}
+        return sorted(written.difference(self.folders(name) if name in self else []))
+
     def _entry(self, name: str) -> dict:
         if name not in self:
             raise LookupError(f"{self.root} holds no table {name!r}")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens.schemas import TABLE_SCHEMAS
+from ledgerlens.sources.files import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, **equal_to: object) -> DataFrame:
@@ -16,6 +17,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, **equal_to: object
     return rows
 
 
+def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of the known tables that the folder holds."""
+    files = Folder(spark, data_dir).names()
+    return [name for name in TABLE_SCHEMAS if f"{name}.parquet" in files]
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema)

@@ -20,7 +20,7 @@ class Roster:
 
     def apply(self, changes):
         ids = [*self.rows, *((change.entity, change.row_id) for change in changes if change.row_id is not None)]
-        last_id = {kind: max((row_id for entity, row_id in ids if entity == kind), default=0) for kind in ("GROUP", "STUDENT")}
+        last_id = {kind: max((key[1] for key in ids if key[0] == kind), default=0) for kind in ("GROUP", "STUDENT")}
         for change in sorted(changes, key=attrgetter("seq")):
             if change.entity not in last_id or change.op not in ("INSERT", "UPDATE", "DELETE"):
                 continue
@@ -43,7 +43,8 @@ class Roster:
                 self._count(change, entered, lambda value: value + 1)
         elif change.op == "DELETE":
             self._write(change, key, None)
-            for member in sorted(other for other, row in self.rows.items() if other[0] == "STUDENT" and row[0] == key[1]):
+            members = [other for other, row in self.rows.items() if other[0] == "STUDENT" and row[0] == key[1]]
+            for member in sorted(members):
                 self._write(change, member, None)
         elif change.name is not None and any(
             other[0] == "GROUP" and other != key and row[1] == change.name for other, row in self.rows.items()
@@ -82,8 +83,8 @@ def stock_ledger(commands):
             else:
                 shelves[warehouse] -= 1
                 sold[command.product_id, warehouse] += 1
-    inventory = [(product, name, left, sold[product, name]) for product in stock for name, left in stock[product].items()]
-    return inventory, failed
+    rows = [(product, name, left, sold[product, name]) for product in stock for name, left in stock[product].items()]
+    return rows, failed
 
 
 def shortest_paths(edges, start):
@@ -101,7 +102,8 @@ def csv_load(records, relational):
     for entity in SHOP_ENTITIES:
         own = sorted((record for record in records if record.source_name == entity.name), key=attrgetter("record_no"))
         for record in own[1:]:
-            verdicts.append((record.record_no, entity.name, *_load_record(record.record_text, entity, loaded, relational)))
+            key, verdict = _load_record(record.record_text, entity, loaded, relational)
+            verdicts.append((record.record_no, entity.name, key, verdict))
     return verdicts, loaded
 
 

@@ -81,7 +81,8 @@ def roster_audit(random):
         row_id = _key(random, 30)
         old_id, new_id = random.choice([(row_id, row_id), (None, row_id), (row_id, None), (row_id, _key(random, 30))])
         time = datetime(2025, 6, 15, 12) + timedelta(minutes=random.randint(-4, 4))
-        rows.append((audit_id, random.choice(["GROUP", *["STUDENT"] * 5]), "UPDATE", time, "ann", *image(old_id), *image(new_id)))
+        entity = random.choice(["GROUP", *["STUDENT"] * 5])
+        rows.append((audit_id, entity, "UPDATE", time, "ann", *image(old_id), *image(new_id)))
     return rows
 
 
@@ -125,11 +126,13 @@ def task_queue(random):
     rows = []
     for number in range(300):
         payload = some(to=value(), subject=value(), body=value(), level=value(), message=value(), To=1)
-        task = some(id=value(), type=pick(["email", "log"] * 4 + ["Email", value()]), payload=pick([payload] * 5 + [value()]))
+        task_type = pick(["email", "log"] * 4 + ["Email", value()])
+        task = some(id=value(), type=task_type, payload=pick([payload] * 5 + [value()]))
         text = json.dumps(task, ensure_ascii=pick([True, False]))
-        message = pick([text] * 12 + [text[:-1], f" {text}\n", f"{text}}}", f"{text},{text}", f"[{text}]", f"{text}]", "null", ""])
+        damaged = [text[:-1], f"{text}}}", f"{text},{text}", f"[{text}]", f"{text}]", "null", ""]
         pushed = datetime(2024, 3, 10, 1) + timedelta(minutes=30 * random.randint(0, 8))
-        rows.append((number, pick(["q", "q", "Q"]), message, pushed, pick([None, pushed + timedelta(minutes=pick([-90, 0, 30, 200]))])))
+        popped = pick([None, pushed + timedelta(minutes=pick([-90, 0, 30, 200]))])
+        rows.append((number, pick(["q", "q", "Q"]), pick([text] * 12 + [f" {text}\n"] + damaged), pushed, popped))
     return rows
 
 
@@ -137,10 +140,12 @@ def csv_records(random):
     pick = random.choice
 
     def whole():
-        return pick([str(_key(random, 25) or "")] * 12 + ["007", "+7", "-1", " 7", "7.0", "٧", "7\n", "2147483648", "9" * 19])
+        unusual = ["007", "+7", "-1", " 7", "7.0", "٧", "7\n", "2147483648", "9" * 19]
+        return pick([str(_key(random, 25) or "")] * 30 + unusual)
 
     def price():
-        return pick(["600.5", "0.005", "+001.50", "-3", "99999999.994"] * 3 + ["99999999.995", "", "1.", ".5", "1e3", "1,5"])
+        unusual = ["99999999.995", "", "1.", ".5", "1e3", "1,5"]
+        return pick(["600.5", "0.005", "+001.50", "-3", "99999999.994"] * 3 + unusual)
 
     def time():
         return pick(["2024-03-10 02:30:00"] * 9 + ["", "2023-02-29 00:00:00", "2024-01-01", "2024-01-01 24:00:00"])
@@ -166,35 +171,54 @@ def csv_records(random):
 
 
 def schema_objects(random):
-    pick = random.choice
-
-    def several(make, most):
-        return pick([None] + [[make() for _ in range(random.randint(0, most))]] * 9)
-
-    def column():
-        data_type = pick(["NUMBER", "NUMBER", "VARCHAR2", "NCHAR", "DATE", None])
-        return pick(["ID", "id", "ИМЯ"]), data_type, pick([None, 22, 22, 50]), pick([None, 10]), pick([None, -1, 0, 2]), pick(["Y", "Y", "N", None])
-
+    """Pair 0 is large, 1 and 2 may have cycles, 4 has no PROD side and 5 no DEV side."""
     rows = []
     for pair_id, size in enumerate([40, 8, 8, 5, 3, 3]):
         for side in {4: ["DEV"], 5: ["PROD"]}.get(pair_id, ["DEV", "PROD"]):
             owner = f"app_{side}"
-            for number in random.sample(range(size), size * 4 // 5):
-                # Pairs 1 and 2 may point forwards, which makes cycles.
-                parents = [f"SYS_C{parent}" for parent in range(size if pair_id in (1, 2) else number + 1)]
-                names = several(lambda: pick(["A", "b c", None]), 2)
-                keys = [(f"SYS_C{number}", pick("PPU"), names, None, None), (pick(["SYS", "PK", None]), pick("PC"), names, None, None)]
-                keys += [(pick(["FK", None]), "R", names, pick([owner] * 6 + ["other", None]), pick([*parents, None])) for _ in range(3)]
-                rows.append((pair_id, side, owner, "TABLE", f"T{number}", several(column, 3), pick([None] + [keys] * 12)))
-            for name in random.sample(["SYS", "SYSX", "SYS_1", "sys_1", "I 1", "И", "T1"], 4):
-                table = pick([None, f"T{random.randrange(size)}"])
-                rows.append((pair_id, side, owner, "INDEX", name, None, None, table, pick(["UNIQUE", "unique", None]), names))
-                source = pick([None, f'CREATE NONEDITIONABLE EDITIONABLE "{owner.upper()}"."{owner}".x;'])
-                kind = pick(["PACKAGE", "PROCEDURE", "FUNCTION", "VIEW"])
-                rows.append((pair_id, side, owner, kind, name, None, None, None, None, None, source))
+            objects = [*_tables(random, owner, size, pair_id in (1, 2)), *_other_objects(random, owner, size)]
+            rows += [(pair_id, side, owner, *values) for values in objects]
     return rows
 
 
+def _tables(random, owner, size, may_point_forwards):
+    pick = random.choice
+
+    def column():
+        name, data_type = pick(["ID", "id", "ИМЯ"]), pick(["NUMBER", "NUMBER", "VARCHAR2", "NCHAR", "DATE", None])
+        sizes = pick([None, 22, 22, 50]), pick([None, 10]), pick([None, -1, 0, 2])
+        return name, data_type, *sizes, pick(["Y", "Y", "N", None])
+
+    def foreign_key(parents):
+        target = pick([None, *(f"SYS_C{parent}" for parent in parents)])
+        return pick(["FK", None]), "R", _column_names(random), pick([owner] * 6 + ["other", None]), target
+
+    for number in random.sample(range(size), size * 4 // 5):
+        keys = [
+            (f"SYS_C{number}", pick("PPU"), _column_names(random), None, None),
+            (pick(["SYS", "PK", None]), pick("PC"), _column_names(random), None, None),
+            *(foreign_key(range(size if may_point_forwards else number + 1)) for _ in range(3)),
+        ]
+        yield "TABLE", f"T{number}", _some_or_null(random, column), pick([None] + [keys] * 12)
+
+
+def _other_objects(random, owner, size):
+    pick = random.choice
+    for name in random.sample(["SYS", "SYSX", "SYS_1", "sys_1", "I 1", "И", "T1"], 4):
+        table = pick([None, f"T{random.randrange(size)}"])
+        yield "INDEX", name, None, None, table, pick(["UNIQUE", "unique", None]), _column_names(random)
+        source = pick([None, f'CREATE NONEDITIONABLE EDITIONABLE "{owner.upper()}"."{owner}".x;'])
+        yield pick(["PACKAGE", "PROCEDURE", "FUNCTION", "VIEW"]), name, None, None, None, None, None, source
+
+
+def _column_names(random):
+    return _some_or_null(random, lambda: random.choice(["A", "b c", None]))
+
+
+def _some_or_null(random, make):
+    return [make() for _ in range(random.randint(0, 3))] if random.random() < 0.9 else None
+
+
 def _key(random, size):
     """Key 1 a third of the time, and now and then null."""
     return random.choices([1, None, random.randint(0, size)], [7, 1, 12])[0]

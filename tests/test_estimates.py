@@ -35,7 +35,8 @@ def measures_of(data_dir):
         spend[order.user_id] += (item.quantity or 0) * (item.price or 0)
     last_days = {user: max(filter(None, own)).date() for user, own in times.items() if any(own)}
     today = max(last_days.values())
-    return {user: ((today - day).days, len(times[user]), spend[user]) for user, day in last_days.items() if user is not None}
+    last_days.pop(None, None)
+    return {user: ((today - day).days, len(times[user]), spend[user]) for user, day in last_days.items()}
 
 
 def assert_close(estimates, truth):
@@ -62,8 +63,10 @@ def test_monthly_buyers(spark, data_dir):
     for order, item in lines_of(data_dir):
         if order.created_at and item.product_id in name_of:
             month, name = f"{order.created_at:%Y-%m}", name_of[item.product_id]
-            for key in [("month_category", month, name), ("month", month, None), ("category", None, name), ("all", None, None)]:
-                users[key].append(order.user_id)
+            users["month_category", month, name].append(order.user_id)
+            users["month", month, None].append(order.user_id)
+            users["category", None, name].append(order.user_id)
+            users["all", None, None].append(order.user_id)
 
     rows = monthly_buyers_approx(spark, data_dir).collect()
     assert bag(row[:4] for row in rows) == bag((*key, len(own)) for key, own in users.items())
@@ -71,12 +74,14 @@ def test_monthly_buyers(spark, data_dir):
 
 
 def test_band_boundaries_are_within_a_percentage_point(spark, data_dir):
-    values = dict(zip(["recency_days", "frequency", "monetary"], np.array(list(measures_of(data_dir).values()), float).T))
+    per_user = np.array(list(measures_of(data_dir).values()), float)
+    values = dict(zip(["recency_days", "frequency", "monetary"], per_user.T))
     rows = rfm_quantiles_approx(spark, data_dir).collect()
     assert bag(row[:2] for row in rows) == bag((measure, percent) for measure in values for percent in (20, 40, 60, 80))
     for measure, percent, boundary in rows:
         assert boundary in values[measure]
-        assert 100 * np.mean(values[measure] < boundary) - 1 <= percent <= 100 * np.mean(values[measure] <= boundary) + 1
+        assert 100 * np.mean(values[measure] < boundary) <= percent + 1
+        assert 100 * np.mean(values[measure] <= boundary) >= percent - 1
 
 
 def test_segments_are_tighter_than_spend_bands_and_can_be_reassigned(spark, data_dir, output):
@@ -89,7 +94,8 @@ def test_segments_are_tighter_than_spend_bands_and_can_be_reassigned(spark, data
     points = (logs - logs.mean(0)) / logs.std(0)
     centres = np.array([points[labels == segment].mean(0) for segment in range(5)])
     assert np.mean(((points[:, None] - centres) ** 2).sum(2).argmin(1) == labels) >= 0.95
-    assert ((points - centres[labels]) ** 2).sum() <= sum(len(band) * band.var(0).sum() for band in np.array_split(points, 5))
+    spread_of_bands = sum(len(band) * band.var(0).sum() for band in np.array_split(points, 5))
+    assert ((points - centres[labels]) ** 2).sum() <= spread_of_bands
     assert all(np.diff([values[labels == segment, 2].mean() for segment in range(5)]) >= 0)
 
     model = SegmentModel(**Store(spark, output).properties["model"])
@@ -137,5 +143,5 @@ def test_later_orders_do_not_influence_the_model(spark, odd_dir, tables):
         return [tuple(vars(row).values()) for row in records(odd_dir, name)]
 
     earlier = [order for order in copy("shop_orders") if order[2] and order[2] < CUTOFF]
-    trimmed = tables(shop_orders=earlier, shop_order_items=copy("shop_order_items"), shop_products=copy("shop_products"))
+    trimmed = tables(shop_orders=earlier, **{name: copy(name) for name in ("shop_order_items", "shop_products")})
     assert bag(learned_recommendations(spark, trimmed)) == bag(learned_recommendations(spark, odd_dir))

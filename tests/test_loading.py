@@ -12,7 +12,7 @@ from statistics import correlation, mean
 import pytest
 
 from ledgerlens.plans.loading.bulk import delete_first_n, random_table
-from ledgerlens.plans.loading.csv_tables import csv_export, csv_import
+from ledgerlens.plans.loading.csv_tables import csv_export, csv_import, csv_records_import
 from ledgerlens.plans.loading.exports import insert_statements
 from ledgerlens.plans.loading.migrations import (
     shop_checked_load,
@@ -101,12 +101,11 @@ def test_a_new_export_replaces_the_old_one_and_keeps_long_fields_whole(spark, ta
     assert bag(shop_keyvalue_migration(spark, data_dir, output)) == bag(
         [("category:007", "category_id", "007"), ("category:007", "name", long_name)]
     )
-    counts = Store(spark, output).properties["row_counts"]
-    assert (counts["users"], counts["categories"], counts["rejected"]) == (0, 1, 1)
+    assert Store(spark, output).properties["row_counts"] == {"category": 1, "rejected": 1}
 
 
 def test_csv_files_keep_every_short_mix_of_special_characters(spark, output):
-    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\0", "#", "﻿", "я"]
+    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\0", "#", "\ufeff", "я"]
     names = ["".join(letters) for length in range(4) for letters in product(alphabet, repeat=length)]
     rows = list(enumerate([*names, "null", "x" * 100_000]))
     write_csv(spark.createDataFrame(rows, CATEGORIES.schema), output)
@@ -128,10 +127,26 @@ def test_csv_import_twice_gives_the_exported_tables_once(spark, odd_dir, tmp_pat
         )
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_damaged_lines_do_not_garble_the_records_after_them(spark, tmp_path, output, tiny_slices, line_end):
+    body = ['"1","cut', '"2","two\n\nbreaks"', "3,plain", '4","stray"', '"5\n","""both""\r\n"', "", '"6","x"y"'] * 5
+    for entity in SHOP_ENTITIES:
+        (tmp_path / f"{entity.name}.csv").mkdir()
+        for name in ("a", "b"):
+            (tmp_path / f"{entity.name}.csv" / name).write_bytes(line_end.join(["header", *body, ""]).encode())
+    small_blocks = spark.newSession()
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", 150)
+
+    imported = sorted(csv_records_import(small_blocks, str(tmp_path), output).collect())
+    for entity in SHOP_ENTITIES:
+        assert [row.record_text for row in imported if row.source_name == entity.name] == ["header", *body, *body]
+
+
 def test_insert_statements_recreate_the_students(spark, odd_dir, output):
     insert_statements(spark, odd_dir, output)
     database = sqlite3.connect(":memory:")
-    database.executescript("CREATE TABLE STUDENTS (id, group_id, name);" + file_text(Store(spark, output), "statements"))
+    database.execute("CREATE TABLE STUDENTS (id, group_id, name)")
+    database.executescript(file_text(Store(spark, output), "statements"))
     students = [row for row in records(odd_dir, "roster_rows") if row.entity == "STUDENT"]
     assert bag(database.execute("SELECT * FROM STUDENTS")) == bag((s.row_id, s.group_id, s.name) for s in students)
     database.close()

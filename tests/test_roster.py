@@ -99,8 +99,9 @@ def test_counters_equal_one_by_one(spark, data_dir):
 
 
 def test_counter_is_floored_at_each_step(spark, tables):
+    groups = [(1, "GROUP", None, "a", 0), (2, "GROUP", None, "b", -5), (3, "GROUP", None, "c", None)]
     data_dir = tables(
-        roster_rows=[(1, "GROUP", None, "a", 0), (2, "GROUP", None, "b", -5), (3, "GROUP", None, "c", None), (1, "STUDENT", 1)],
+        roster_rows=[*groups, (1, "STUDENT", 1)],
         roster_changes=statements(("STUDENT", "UPDATE", 1, 2, None, None), ("STUDENT", "INSERT", None, 1, None, None)),
     )
     assert bag(group_counters(spark, data_dir)) == bag([(1, 0, 1), (2, -5, -4), (3, None, None)])

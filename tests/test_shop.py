@@ -7,7 +7,8 @@ from itertools import groupby
 import pytest
 
 from ledgerlens.functions.times import Period
-from ledgerlens.operators.payroll import with_awards
+from ledgerlens.plans.loading.checks import stored_table
+from ledgerlens.plans.payroll.awards import payroll_awards
 from ledgerlens.plans.shop import baskets, customers, orders, products, recommendations, revenue, views
 from ledgerlens.sources.store import Store
 from tests.support import bag, column, physical_plan, records, stopped_at_commit, write_tables
@@ -46,12 +47,16 @@ NOON = datetime(2025, 7, 1, 12)
 
 def shop_tables(placed=ORDERS):
     prices = {product: Decimal(cents) / 100 for listed in CATALOG.values() for product, cents in listed.items()}
-    lines = [(order_id, *line, prices[line[0]]) for order_id, order in enumerate(placed, 1) for line in order[3].items()]
+    heads, items = [], []
+    for order_id, (user_id, time, status, quantities) in enumerate(placed, 1):
+        heads.append((order_id, user_id, datetime.fromisoformat(time), status))
+        for product, quantity in quantities.items():
+            items.append((len(items) + 1, order_id, product, quantity, prices[product]))
     return {
         "shop_categories": [(number, f"category {number}") for number in CATALOG],
         "shop_products": [(p, f"product {p}", number, prices[p]) for number in CATALOG for p in CATALOG[number]],
-        "shop_orders": [(n, user, datetime.fromisoformat(at), status) for n, (user, at, status, _) in enumerate(placed, 1)],
-        "shop_order_items": [(number, *line) for number, line in enumerate(lines, 1)],
+        "shop_orders": heads,
+        "shop_order_items": items,
     }
 
 
@@ -117,7 +122,7 @@ def test_view_keeps_archived_months_and_survives_a_stopped_refresh(spark, tables
     without_march = tables(**shop_tables(ORDERS[3:]))
     with stopped_at_commit():
         views.monthly_revenue_view(spark, without_march, output)
-    assert bag(Store(spark, output).read("monthly_revenue")) == before
+    assert bag(stored_table(spark, output, "monthly_revenue")) == before
 
     view = views.monthly_revenue_view(spark, without_march, output).collect()
     assert sum(row.revenue for row in view) == Decimal("9818.66")
@@ -148,7 +153,7 @@ def test_clustered_files_hold_unbroken_stretches(spark, odd_dir, output):
     assert "EqualTo(user_id,7)" in physical_plan(Store(spark, output).read("orders").where("user_id = 7"))
 
 
-def test_awards_and_the_order_of_their_errors(spark):
+def test_awards_and_the_order_of_their_errors(spark, tables):
     cases = [
         ("5000", "10", None, "66000"),
         ("0.01", "1", None, "0.1212"),
@@ -158,6 +163,8 @@ def test_awards_and_the_order_of_their_errors(spark):
         ("0", "10", -20002, None),
         (None, None, -20002, None),
     ]
-    rows = [[Decimal(cell) if isinstance(cell, str) else cell for cell in case] for case in cases]
-    payroll = spark.createDataFrame([row[:2] for row in rows], "month_salary decimal(12,2), bonus_percent decimal(6,2)")
-    assert bag(with_awards(payroll)) == bag(rows)
+    rows = [
+        [employee_id, *(Decimal(cell) if isinstance(cell, str) else cell for cell in case)]
+        for employee_id, case in enumerate(cases)
+    ]
+    assert bag(payroll_awards(spark, tables(payroll=[row[:3] for row in rows]))) == bag(rows)

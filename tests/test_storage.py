@@ -31,6 +31,7 @@ def test_append_keeps_and_replace_supersedes_without_disturbing_a_reader(spark,
     assert store.read("rows").count() == 3
     store.publish("rows", spark.range(0))
     assert (store.read("rows").count(), earlier.count()) == (0, 1)
+    assert spark.read.parquet(*store.obsolete_folders("rows")).count() == 3
 
 
 def test_a_second_writer_is_refused(spark, output):

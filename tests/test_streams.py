@@ -71,7 +71,8 @@ def test_limiter_waits_forgets_and_judges_stragglers_once(spark, tables, output)
         return request_id, "ann", NOON + timedelta(minutes=minute), NOON + timedelta(minutes=minute)
 
     def verdicts(**options):
-        return bag(sliding_window_limit_stream(spark, data_dir, output, quota=1, **options).select("request_id", "verdict"))
+        judged = sliding_window_limit_stream(spark, data_dir, output, quota=1, **options)
+        return bag(judged.select("request_id", "verdict"))
 
     data_dir = tables(api_requests=[request(1, 0), request(2, 0), request(3, 60)])
     assert verdicts(more_to_come=True) == bag([(1, "allowed"), (2, "denied")])

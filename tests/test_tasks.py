@@ -5,15 +5,12 @@ from uuid import UUID
 
 import pytest
 
-from ledgerlens.operators.tasks import PAYLOAD_COLUMNS, TASK_COLUMNS, decode_tasks, encode_tasks
-from ledgerlens.plans.traffic.tasks import task_worker_stream
+from ledgerlens.operators.tasks import TASK_COLUMNS, decode_tasks
+from ledgerlens.plans.traffic.tasks import queue_worker_stream, task_push, task_worker_stream
 from ledgerlens.sources.queues import QueueFolder
-from ledgerlens.streaming.batches import drain
-from ledgerlens.streaming.tasks import TaskWorker
 from tests.models import route_task
 from tests.support import bag, records
 
-TASK_SCHEMA = ", ".join(f"{name} string" for name in ["task_type", *PAYLOAD_COLUMNS])
 EMAIL = ("email", "ann@shop.example", 'say "hi"', "two\nlines", None, None)
 LOG = ("log", None, None, None, "WARN", "Чай")
 
@@ -40,29 +37,29 @@ def test_lenient_spellings_of_json_are_malformed(spark):
         '{"ID": 1, "type": "log", "payload": null}',
         '{"type": "log", "payload": "{}"}',
         '"{}"',
-        "﻿{}",
+        "\ufeff{}",
     ]
     decoded = decode_tasks(spark.createDataFrame(zip(messages), "message string"))
     assert bag(decoded) == bag((message, *route_task(message)) for message in messages)
 
 
-def test_pushed_tasks_reach_a_restarted_worker_once(spark, tmp_path, output):
-    queue = QueueFolder(spark, str(tmp_path), "default")
-    queue.push(encode_tasks(spark.createDataFrame([EMAIL, LOG], TASK_SCHEMA)))
-    drain(TaskWorker(queue.stream(), output).writer())
-    assert all(list(json.loads(row.message)) == ["id", "type", "payload"] for row in queue.read().collect())
+def test_pushed_tasks_reach_a_restarted_worker_once(spark, tables, tmp_path, output):
+    queues = str(tmp_path / "queues")
+    pushed = task_push(spark, tables(outgoing_tasks=[EMAIL, LOG]), queues)
+    assert [list(json.loads(row.message)) for row in pushed.collect()] == [["id", "type", "payload"]] * 2
+    queue_worker_stream(spark, queues, output)
 
-    queue.push(encode_tasks(spark.createDataFrame([EMAIL], TASK_SCHEMA)))
-    queue.push(spark.createDataFrame([("{cut",)], "message string"))
-    worker = TaskWorker(queue.stream(), output)
-    drain(worker.writer())
+    task_push(spark, tables(outgoing_tasks=[EMAIL]), queues)
+    QueueFolder(spark, queues, "default").push(spark.createDataFrame([("{cut",)], "message string"))
+    routed = queue_worker_stream(spark, queues, output)
 
-    handled = worker.read().where("message IS NULL").select(*TASK_COLUMNS).collect()
+    handled = routed.where("message IS NULL").select(*TASK_COLUMNS).collect()
     assert bag(task[1:] for task in handled) == bag([EMAIL, LOG, EMAIL])
     assert len({UUID(task.task_id) for task in handled}) == 3
-    assert bag(worker.read().where("message IS NOT NULL").select("route", "message")) == bag([("malformed", "{cut")])
+    assert bag(routed.where("message IS NOT NULL").select("route", "message")) == bag([("malformed", "{cut")])
 
 
-def test_a_task_of_unknown_type_is_not_pushed(spark):
+def test_a_task_of_unknown_type_is_not_pushed(spark, tables, output):
     with pytest.raises(Exception, match="no payload is defined for task type sms"):
-        encode_tasks(spark.createDataFrame([("sms", *EMAIL[1:])], TASK_SCHEMA)).collect()
+        task_push(spark, tables(outgoing_tasks=[EMAIL, ("sms",)]), output)
+    assert QueueFolder(spark, output, "default").read().isEmpty()
