@@ -26,6 +26,7 @@ def basket_members(orders: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("order_id", "product_id")
         .agg(F.count("*").alias("lines"))
     )
+    # Counting through ``lines`` keeps both uses of ``members`` alike, so that they share one shuffle.
     sizes = members.groupBy("order_id").agg(F.count_if(F.col("lines") > 0).alias("basket_size"))
     return materialize(lookup(members, sizes.join(orders.select("order_id"), "order_id"), "order_id", "inner"))
 
@@ -62,17 +63,12 @@ def association_rules(members: DataFrame, min_baskets: int) -> DataFrame:
         .where(F.col("basket_count") >= min_baskets)
     )
     baskets = members.agg(F.count_distinct("order_id")).scalar()
-
-    def rule(given: str, support: str, also: str) -> Column:
-        confidence = (F.col("basket_count") / F.col(support)).alias("confidence")
-        return F.struct(F.col(given).alias("product_id"), F.col(also).alias("also_product_id"), confidence)
-
-    directions = F.array(
-        rule("product_id", "support", "other_id"), rule("other_id", "other_support", "product_id")
-    )
-    lift = F.col("basket_count") / F.col("support") * baskets / F.col("other_support")
-    return pairs.select(F.inline(directions), "basket_count", lift.alias("lift")).select(
-        "product_id", "also_product_id", "basket_count", "confidence", "lift"
+    lift = F.col("basket_count").cast("double") * baskets / (F.col("support").cast("double") * F.col("other_support"))
+    both_ways = F.stack(F.lit(2), "product_id", "other_id", "support", "other_id", "product_id", "other_support")
+    return (
+        pairs.select(both_ways.alias("product_id", "also_product_id", "support"), "basket_count", lift.alias("lift"))
+        .withColumn("confidence", F.col("basket_count") / F.col("support"))
+        .select("product_id", "also_product_id", "basket_count", "confidence", "lift")
     )
 
 

@@ -5,7 +5,7 @@ WITH baskets AS (
 ),
 members AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS support FROM baskets)
 SELECT a.product_id, b.product_id AS also_product_id, count(*) AS basket_count, count(*) / a.support AS confidence,
-       count(*) / a.support * (SELECT count(DISTINCT order_id) FROM baskets) / b.support AS lift
+       count(*) * (SELECT count(DISTINCT order_id) FROM baskets) / (a.support * b.support) AS lift
 FROM members a JOIN members b USING (order_id)
 WHERE a.product_id <> b.product_id
 GROUP BY a.product_id, b.product_id, a.support, b.support

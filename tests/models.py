@@ -89,9 +89,11 @@ def stock_ledger(commands):
 
 def shortest_paths(edges, start):
     """For each node that ``start`` reaches, itself included if it is on a cycle, the first shortest path."""
-    best, paths = {}, [[start]]
+    best, paths, parents = {}, [[start]], defaultdict(list)
+    for child, parent in edges:
+        parents[child].append(parent)
     while paths:
-        longer = sorted(path + [parent] for path in paths for child, parent in edges if child == path[-1])
+        longer = sorted(path + [parent] for path in paths for parent in parents[path[-1]])
         paths = [path for path in longer if best.setdefault(path[-1], path) is path]
     return best
 
