@@ -8,6 +8,10 @@ from ledgerlens.functions.sql_text import text_of
 # The character types, which are declared with their length.
 _SIZED_TYPES = ["VARCHAR2", "CHAR", "NVARCHAR2", "NCHAR"]
 
+# How a routine without source begins, and how a foreign key with an unknown parent ends.
+NO_SOURCE = "-- Error getting DDL for "
+UNRESOLVED_PARENT = 'REFERENCES "" ()'
+
 
 def is_system_name(name: Column) -> Column:
     """Whether the database made the name up. Such names differ from one schema to the next."""
@@ -57,7 +61,7 @@ def drop_object(object_type: Column, name: Column) -> Column:
 def portable_source(object_type: Column, name: Column, owner: Column, source: Column) -> Column:
     """A routine's source without what ties it to its schema, or a comment if it couldn't be exported."""
     unqualified = F.replace(source, text_of(_quoted(F.upper(owner)), "."))
-    unavailable = text_of("-- Error getting DDL for ", object_type, " ", _quoted(name))
+    unavailable = text_of(NO_SOURCE, object_type, " ", _quoted(name))
     return F.coalesce(F.replace(unqualified, F.lit("EDITIONABLE ")), unavailable)
 
 

@@ -23,7 +23,7 @@ def load_tables(store: Store, raw: DataFrame) -> DataFrame:
     typed = materialize(records.typed_as_rows(records.split_records(raw)), partition_by="source_name")
     orphans = materialize(records.orphaned(typed))
     judged = records.with_verdicts(typed, materialize(records.refusals(typed, orphans)))
-    tables = {entity.name: records.loaded(judged, entity) for entity in SHOP_ENTITIES}
+    tables = {entity.table: records.loaded(judged, entity) for entity in SHOP_ENTITIES}
     with store.commit() as commit:
         stored = commit.replace_all({**tables, "rejected": records.rejected(judged)})
         _report_counts(commit, row_counts(stored))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ddl import NO_SOURCE, UNRESOLVED_PARENT
 from ledgerlens.functions.sql_text import text_of
 from ledgerlens.operators import catalog
 from ledgerlens.operators.catalog import COMPARED_TYPES, DIFFERENT, EXTRA, MISSING, OBJECT_KEY, ROUTINE_TYPES, TABLE
@@ -18,6 +19,8 @@ _CYCLE_ROW = {"object_type": "ERROR", "object_name": "!!! CIRCULAR DEPENDENCY !!
 _BAND = 10_000
 _FIRST_DROP_BAND = 100_000
 
+_UNRESOLVED_WARNING = "-- Complete by hand: a foreign key of this table points to something outside the export."
+
 
 def sync_plan(objects: DataFrame) -> DataFrame:
     """One row per difference with its ``status``, ``details``, ``ddl`` and ``sort_order``."""
@@ -47,22 +50,26 @@ def script_statements(plan: DataFrame, pairs: DataFrame) -> DataFrame:
     Every pair gets a heading, so a pair that is already in step still has a script. A pair with a
     cycle gets only a comment that names it.
     """
-    is_routine = F.col("object_type").isin(*ROUTINE_TYPES) & ~F.col("ddl").startswith("-- Error getting DDL")
-    cycle_comment = text_of("-- ", F.regexp_replace("details", r"[\r\n]", " "))
-    # A routine holds semicolons of its own, so a slash on a line by itself has to end it.
-    statement = (
-        F.when(F.col("status") == _CYCLE_ROW["status"], cycle_comment)
-        .when(is_routine, text_of(F.col("ddl"), "\n/"))
-        .otherwise(F.col("ddl"))
-    )
     heading = text_of("-- Brings PROD in step with DEV for schema pair ", F.col("pair_id"))
-    pieces = union_all([plan.withColumn("statement", statement), pairs.withColumn("statement", heading)])
+    pieces = union_all([plan.withColumn("statement", _script_text()), pairs.withColumn("statement", heading)])
     # Sorting by type first keeps the order right even if a type has more objects than fit in its band.
     run_order = [F.col("status") == EXTRA, _position_in(COMPARED_TYPES, "object_type"), "sort_order", "object_name"]
     numbered = number_rows(pieces.where(F.col("statement").isNotNull()), ["pair_id"], run_order, "statement_no")
     return numbered.select("pair_id", "statement_no", "object_type", "object_name", "statement")
 
 
+def _script_text() -> Column:
+    ddl = F.col("ddl")
+    is_routine = F.col("object_type").isin(*ROUTINE_TYPES) & (F.col("status") == MISSING)
+    return (
+        F.when(F.col("status") == _CYCLE_ROW["status"], text_of("-- ", F.regexp_replace("details", r"[\r\n]", " ")))
+        # A routine's source holds semicolons of its own, so a slash on a line by itself has to end it.
+        .when(is_routine & ~ddl.startswith(NO_SOURCE), text_of(ddl, "\n/"))
+        .when(ddl.contains(UNRESOLVED_PARENT), text_of(_UNRESOLVED_WARNING, "\n", ddl))
+        .otherwise(ddl)
+    )
+
+
 def _differences(objects: DataFrame) -> DataFrame:
     created = union_all(
         [catalog.created_tables(objects), catalog.created_indexes(objects), catalog.created_routines(objects)]

@@ -76,12 +76,15 @@ class Cuts:
 
     def assign(self, rows: DataFrame, point: Column) -> DataFrame:
         """Add ``SLICE``: the number of cuts at or before each row, by a binary search unrolled into projections."""
-        rows = rows.withColumns({"_point": point, SLICE: F.lit(0)})
+        if not self.count:
+            return rows.withColumn(SLICE, F.lit(0))
+        search, passed = rows.withColumns({"_point": point, "_passed": F.lit(0)}), F.col("_passed")
         for bit in reversed(range(self.count.bit_length())):
             stride = 1 << bit
-            is_past = F.get(self.points, F.col(SLICE) + (stride - 1)) <= F.col("_point")
-            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(is_past, stride).otherwise(0))
-        return rows.drop("_point")
+            is_past = F.get(self.points, passed + (stride - 1)) <= F.col("_point")
+            search = search.withColumn("_passed", passed + F.when(is_past, stride).otherwise(0))
+        # The generator stops a filter on the slice from being pushed through the search, doubling at each step.
+        return search.select(*rows.columns, F.explode(F.array(passed)).alias(SLICE))
 
 
 @dataclass(frozen=True)
@@ -128,7 +131,7 @@ class Timelines:
 
     def look_back(self, **columns: Earlier) -> "Timelines":
         """Add columns that aggregate the earlier rows of each row's key. Chained calls share a shuffle."""
-        before = _rows_before([*self.keys, SLICE], self.order)
+        before = rows_before([*self.keys, SLICE], self.order)
         rows = self.sliced.withColumns(
             {name: column.over_rows(column.value).over(before) for name, column in columns.items()}
         )
@@ -149,7 +152,7 @@ class Timelines:
             .groupBy(*self.keys, SLICE)
             .agg(*(column.over_slice(column.value, position).alias(name) for name, column in columns.items()))
         )
-        before = _rows_before(self.keys, [SLICE])
+        before = rows_before(self.keys, [SLICE])
         carried = [column.over_rows(F.col(name)).over(before).alias(name) for name, column in columns.items()]
         return totals.select(F.struct(*self.keys, SLICE, *carried).alias("_carried"))
 
@@ -165,7 +168,7 @@ def descending(number: Column) -> list[Column]:
     return [number.isNull(), F.bitwise_not(number)]
 
 
-def _rows_before(keys: Sequence[str], order: Order) -> WindowSpec:
+def rows_before(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -8,13 +8,13 @@ cut into stretches of ``seq``, which stay even in size however popular one name
 from collections import Counter
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.changes import DELETE, INSERT, UPDATE, as_first_inserts, is_op
-from ledgerlens.operators.relational import last_per_key, lookup, union_all
+from ledgerlens.operators.relational import lookup, union_all
 from ledgerlens.operators.replay import replay_slices, slice_for_replay
-from ledgerlens.operators.timelines import SLICE
+from ledgerlens.operators.timelines import SLICE, rows_before
 from ledgerlens.sources.scratch import materialize
 
 # The kinds of row that open a slice: a row that exists with its name, and a name's number of holders.
@@ -70,12 +70,12 @@ def _openings(statements: DataFrame, effects: DataFrame) -> DataFrame:
 
     Everything is first reduced to one row per slice, so a window sees at most that many for one key.
     """
-    closing = last_per_key(effects.select("row_id", SLICE, "seq", "op", "name"), ["row_id", SLICE], ["seq"])
+    changed = effects.select("row_id", SLICE, F.struct("seq", "op", "name").alias("after"))
     states = (
-        statements.select("row_id", SLICE)
-        .distinct()
-        .join(closing.select("row_id", SLICE, F.struct("op", "name").alias("after")), ["row_id", SLICE], "full")
-        .withColumn("before", F.last("after", ignorenulls=True).over(_earlier_slices("row_id")))
+        union_all([changed, statements.select("row_id", SLICE)])
+        .groupBy("row_id", SLICE)
+        .agg(F.max("after").alias("after"))
+        .withColumn("before", F.last("after", ignorenulls=True).over(rows_before(["row_id"], [SLICE])))
     )
     existing = states.where(F.col("before.op") != DELETE)
 
@@ -90,7 +90,7 @@ def _openings(statements: DataFrame, effects: DataFrame) -> DataFrame:
         shifts.where(F.col("name").isNotNull())
         .groupBy("name", SLICE)
         .agg(F.sum("shift").alias("shift"), F.max("wanted").alias("wanted"))
-        .withColumn("holders", F.sum("shift").over(_earlier_slices("name")))
+        .withColumn("holders", F.sum("shift").over(rows_before(["name"], [SLICE])))
         .where(F.col("wanted") & (F.col("holders") > 0))
     )
     return union_all(
@@ -99,7 +99,3 @@ def _openings(statements: DataFrame, effects: DataFrame) -> DataFrame:
             held.select(SLICE, F.lit(_HOLDERS).alias("op"), "name", "holders"),
         ]
     )
-
-
-def _earlier_slices(key: str):
-    return Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

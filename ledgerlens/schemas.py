@@ -95,12 +95,12 @@ ORDER_ITEMS = Entity(
     ),
 )
 
-# Both list parents before their children. Users exist only in the raw CSV records.
+# Both list parents before their children. The typed input has no table of users.
 SHOP_ENTITIES = (USERS, CATEGORIES, PRODUCTS, ORDERS, ORDER_ITEMS)
 TYPED_SHOP_ENTITIES = (CATEGORIES, PRODUCTS, ORDERS, ORDER_ITEMS)
 
 TABLE_SCHEMAS = {
-    **{entity.table: entity.schema for entity in TYPED_SHOP_ENTITIES},
+    **{entity.table: entity.schema for entity in SHOP_ENTITIES},
     "shop_csv_records": "record_no bigint, source_name string, record_text string",
     "stock_ops": """
         op_id bigint, op string, product_id bigint, warehouse string, to_warehouse string,

@@ -1,4 +1,7 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each one file or a folder of files."""
+"""The input tables: ``<data_dir>/<name>.parquet``, each one file or a folder of files.
+
+For batch reads, ``data_dir`` may also be another job's output folder that holds tables of those names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +9,14 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.schemas import TABLE_SCHEMAS
 from ledgerlens.sources.files import Folder
+from ledgerlens.sources.store import Store
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, **equal_to: object) -> DataFrame:
     """The table, narrowed to the rows with the given column values. A value of None narrows nothing."""
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    store = Store(spark, data_dir)
+    paths = store.folders(name) if name in store else [f"{data_dir}/{name}.parquet"]
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
     for column, value in equal_to.items():
         if value is not None:
             rows = rows.where(F.col(column) == value)
@@ -19,14 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, **equal_to: object
 
 def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of the known tables that the folder holds."""
-    files = Folder(spark, data_dir).names()
-    return [name for name in TABLE_SCHEMAS if f"{name}.parquet" in files]
+    store, files = Store(spark, data_dir), Folder(spark, data_dir).names()
+    return [name for name in TABLE_SCHEMAS if name in store or f"{name}.parquet" in files]
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema)
-    return spark.range(0).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+    return spark.range(1).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -30,8 +30,8 @@ def index(side, name, table_name):
     return 1, side, side, "INDEX", name, None, None, table_name, "NONUNIQUE", ["ID"]
 
 
-def routine(kind, name):
-    return 1, "DEV", "DEV", kind, name, *[None] * 5, f'CREATE EDITIONABLE {kind} "DEV"."{name}" AS END;'
+def routine(kind, name, side="DEV"):
+    return 1, side, side, kind, name, *[None] * 5, f'CREATE EDITIONABLE {kind} "DEV"."{name}" AS END;'
 
 
 UNIVERSITY = [
@@ -48,6 +48,7 @@ UNIVERSITY = [
     routine("PACKAGE", "CAMPUS"),
     routine("PROCEDURE", "HEAD_COUNT"),
     routine("FUNCTION", "EMAIL_OF"),
+    routine("FUNCTION", "RETIRED", "PROD"),
     table(2, "DEV", "HEN", ["EGG"]),
     table(2, "DEV", "EGG", ["HEN"]),
     *(table(3, side, "IN_STEP", ["IN_STEP"]) for side in ("DEV", "PROD")),
@@ -117,6 +118,7 @@ def test_plan_of_a_named_pair(spark, tables):
         ("EMAIL_OF", "MISSING", 40009),
         ("LEGACY", "EXTRA_IN_PROD", 100000),
         ("BY_LEGACY", "EXTRA_IN_PROD", 110000),
+        ("RETIRED", "EXTRA_IN_PROD", 140000),
     ]
 
 
@@ -140,6 +142,12 @@ def test_every_pair_gets_one_script_in_run_order(spark, tables, output):
         'CREATE FUNCTION "EMAIL_OF" AS END;',
         "/",
         'DROP TABLE "LEGACY" CASCADE CONSTRAINTS;',
+        'DROP FUNCTION "RETIRED";',
     ]
     assert cyclic == ["-- Circular dependency detected: EGG -> HEN -> EGG"]
     assert in_step == []
+
+
+def test_script_warns_of_a_foreign_key_that_leaves_the_export(spark, tables):
+    statements = schema_sync_script(spark, tables(schema_objects=[table(1, "DEV", "CHILD", ["ELSEWHERE"])]))
+    assert statements.where("object_name = 'CHILD'").first().statement.startswith("-- Complete by hand")

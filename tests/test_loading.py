@@ -42,8 +42,8 @@ def test_checked_load_equals_one_by_one(spark, data_dir, output):
 
     store = Store(spark, output)
     for entity in SHOP_ENTITIES:
-        assert bag(store.read(entity.name)) == bag(loaded[entity.name].values())
-        assert store.properties["row_counts"][entity.name] == len(loaded[entity.name])
+        assert bag(store.read(entity.table)) == bag(loaded[entity.name].values())
+        assert store.properties["row_counts"][entity.table] == len(loaded[entity.name])
     texts = {record.record_no: record.record_text for record in records(data_dir, "shop_csv_records")}
     assert bag(store.read("rejected")) == bag(
         (number, source, texts[number], verdict) for number, source, _, verdict in verdicts if verdict != "loaded"

@@ -1,13 +1,17 @@
-"""Every job that SQL can state returns what DuckDB makes of that SQL."""
+"""Every job that SQL can state returns what DuckDB makes of that SQL, without a cross join or a row UDF."""
+
+import re
 
 import pytest
 
 from ledgerlens.plans import all_jobs, plain_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_equals_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), plain_sql(JOBS[name]), data_dir)
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, plain_sql(JOBS[name]), data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))

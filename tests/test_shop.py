@@ -1,5 +1,6 @@
 """Answers worked out by hand for a shop of fifteen orders."""
 
+import csv
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import groupby
@@ -8,8 +9,11 @@ import pytest
 
 from ledgerlens.functions.times import Period
 from ledgerlens.plans.loading.checks import stored_table
+from ledgerlens.plans.loading.csv_tables import csv_records_import
+from ledgerlens.plans.loading.migrations import shop_checked_load
 from ledgerlens.plans.payroll.awards import payroll_awards
 from ledgerlens.plans.shop import baskets, customers, orders, products, recommendations, revenue, views
+from ledgerlens.schemas import SHOP_ENTITIES
 from ledgerlens.sources.store import Store
 from tests.support import bag, column, physical_plan, records, stopped_at_commit, write_tables
 
@@ -73,6 +77,17 @@ def test_monthly_revenue(shop):
     assert list(map(str, march)) == ["2899.97", "139.96", "59.99", "45.99"]
 
 
+def test_from_csv_files_through_a_checked_load_to_the_report(spark, shop, tmp_path, output):
+    rows = shop_tables() | {"shop_users": [(user, "Made Up", "made.up@shop.example", NOON) for user in range(1, 11)]}
+    for entity in SHOP_ENTITIES:
+        with open(tmp_path / f"{entity.name}.csv", "w", newline="") as file:
+            csv.writer(file, quoting=csv.QUOTE_ALL).writerows([entity.columns, *rows[entity.table]])
+
+    csv_records_import(spark, str(tmp_path), str(tmp_path / "raw"))
+    shop_checked_load(spark, str(tmp_path / "raw"), output)
+    assert bag(revenue.monthly_category_revenue(spark, output)) == bag(revenue.monthly_category_revenue(*shop))
+
+
 def test_leaderboards(shop):
     assert column(products.top_products_by_sales(*shop), "product_id") == [6, 15, 5, 3, 1]
     assert column(products.top_products_by_revenue(*shop), "product_id") == [3, 1, 2, 17, 4]

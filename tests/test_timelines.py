@@ -57,6 +57,13 @@ def test_a_key_with_half_of_the_rows_and_a_tied_order_is_spread(spark):
     assert sizes.agg(F.max("count")).first()[0] < 15_000
 
 
+def test_a_thousand_slices_can_be_planned_and_filtered(spark, tiny_slices):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 1000)
+    timelines = Timelines.of(wide.range(10_000), [], ["id"])
+    assert bag(timelines.sliced.where(F.col(SLICE) == 700).select("id")) == bag(zip(range(7000, 7010)))
+
+
 def test_without_a_hot_key_the_plan_is_one_window(spark):
     plan = physical_plan(number_rows(spark.range(60_000).selectExpr("id", "id % 999 AS key"), ["key"], ["id"]))
     assert (plan.count("Exchange"), plan.count("Join")) == (1, 0)
