@@ -11,6 +11,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.numbers import floor_divide
+
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
@@ -40,11 +42,6 @@ def since_epoch(time: str, unit: timedelta = MICROSECOND) -> Column:
     return micros if unit == MICROSECOND else floor_divide(micros, unit // MICROSECOND)
 
 
-def floor_divide(number: Column, divisor: int) -> Column:
-    """Integer division towards minus infinity, exact over the whole range of a bigint."""
-    return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("int")
-
-
 def floor_time(time: str, unit: timedelta) -> Column:
     """The start of the epoch-aligned interval of length ``unit`` that holds ``time``."""
     return moment(EPOCH) + duration(unit) * since_epoch(time, unit)

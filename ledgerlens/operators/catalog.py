@@ -83,7 +83,7 @@ def altered_tables(objects: DataFrame) -> DataFrame:
         .where(F.array_size("drift") > 0)
         .select(
             *OBJECT_KEY,
-            F.array_size(F.array_distinct("drift.dev.column_name")).cast("bigint").alias("drift_count"),
+            F.size(F.array_distinct(F.array_compact("drift.dev.column_name"))).cast("bigint").alias("drift_count"),
             text_of("Structure mismatch: ", F.array_join(F.transform("drift", described), ", ")).alias("details"),
             F.array_join(F.transform("drift", statement), "\n").alias("ddl"),
         )

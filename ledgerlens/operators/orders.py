@@ -9,6 +9,7 @@ from ledgerlens.functions.money import MONEY, line_total, money_or_zero, total_r
 from ledgerlens.functions.times import Period, since_epoch
 from ledgerlens.operators.relational import nest, top, top_per_key, unnest
 from ledgerlens.operators.timelines import descending, number_rows
+from ledgerlens.sources.scratch import materialize
 
 EXPENSIVE_ORDER_TOTAL = Decimal(1000)
 UNKNOWN_PRODUCT = "Unknown Product"
@@ -39,7 +40,7 @@ def cluster_by_user(orders: DataFrame) -> DataFrame:
 
 def status_counts(orders: DataFrame, period: Period) -> DataFrame:
     counts = orders.where(period.holds("created_at")).groupBy("status").agg(F.count("*").alias("order_count"))
-    ranked = number_rows(counts, [], [-F.col("order_count"), F.col("status").isNull(), "status"])
+    ranked = number_rows(materialize(counts), [], [-F.col("order_count"), F.col("status").isNull(), "status"])
     return ranked.withColumn("place", F.col("place").cast("int"))
 
 
@@ -102,7 +103,7 @@ def order_details(orders: DataFrame, items: DataFrame, products: DataFrame) -> D
         F.array_compact("order_items.line_total"),
         F.lit(0).cast(MONEY),
         # Adding at a lower precision leaves Spark room for a carry without giving up decimals.
-        lambda so_far, line: (so_far.cast("decimal(37,2)") + line.cast("decimal(37,2)")),
+        lambda so_far, line: so_far.cast("decimal(37,2)") + line.cast("decimal(37,2)"),
     )
     return order_documents(orders, lines).withColumn("order_total", total)
 

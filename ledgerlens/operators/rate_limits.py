@@ -1,5 +1,6 @@
 """Rate limits replayed over a log of ``request_id``, ``user_id`` and ``requested_at``."""
 
+from abc import ABC, abstractmethod
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -8,7 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.times import HOUR, MICROSECOND, MILLISECOND, SECOND, floor_divide, since_epoch
+from ledgerlens.functions.numbers import floor_divide
+from ledgerlens.functions.times import HOUR, MICROSECOND, MILLISECOND, SECOND, since_epoch
 from ledgerlens.operators.relational import top_per_key
 from ledgerlens.operators.replay import walk_keys
 
@@ -20,7 +22,7 @@ _BLOCK = 10 * SECOND
 
 
 @dataclass(frozen=True)
-class RateLimit:
+class RateLimit(ABC):
     """At most ``quota`` requests of one user per ``window``."""
 
     quota: int
@@ -30,9 +32,9 @@ class RateLimit:
         if self.quota < 1 or self.window < MILLISECOND or self.window % MILLISECOND:
             raise ValueError("a limit needs a positive quota and a window of whole milliseconds")
 
+    @abstractmethod
     def admitted(self, requests: DataFrame) -> DataFrame:
         """Rows with the ``request_id`` of each admitted request. ``requests`` must hold no copies."""
-        raise NotImplementedError
 
 
 class FixedWindow(RateLimit):

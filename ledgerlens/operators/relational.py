@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,11 +30,14 @@ def salted(rows: DataFrame, key: str, spread_by: str, part_size: int, name: str)
     return lookup(rows, sizes.where(F.col("_parts") > 1), key).withColumn(name, salt).drop("_parts")
 
 
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is among those of ``others``. Null is a key value like any other."""
+    return _match_keys(rows, others, keys, "left_semi")
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key isn't among those of ``others``. Null is a key value like any other."""
-    taken = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys))
-    return rows.join(taken, same_key, "left_anti")
+    """The rows that ``with_keys`` leaves out."""
+    return _match_keys(rows, others, keys, "left_anti")
 
 
 def upsert(table: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -120,3 +122,8 @@ def parity_majority(rows: DataFrame, column: str) -> DataFrame:
 
 def _values(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*(column for column in rows.columns if column not in keys))
+
+
+def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)

@@ -22,8 +22,8 @@ from ledgerlens.sources.scratch import materialize
 # Steps travel to the executors with their tasks, so the package needn't be installed there.
 cloudpickle.register_pickle_by_value(ledgerlens)
 
-# Below this many rows, one more pass over a key costs more than sharing its work saves.
-MIN_REPLAY_SLICE_ROWS = 25_000
+# Cutting a key costs at least one more pass over it, so slices are far larger than those of a window.
+MIN_REPLAY_SLICE_ROWS = 5_000
 _OUTPUT_BATCH_ROWS = 10_000
 
 Walk = Callable[[Iterator[tuple]], Iterable[tuple]]

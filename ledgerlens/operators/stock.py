@@ -7,7 +7,7 @@ from the first warehouse by name that has any. A retried command repeats its ``o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.times import floor_divide
+from ledgerlens.functions.numbers import floor_divide
 from ledgerlens.operators.relational import last_per_key, lookup, union_all
 from ledgerlens.operators.timelines import Timelines, earlier_sum, number_rows
 

@@ -11,9 +11,8 @@ retried task puts each row in the same slice. If no key is hot, the plan is a pl
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -137,8 +136,7 @@ class Timelines:
         )
         carried = {name: F.lit(None) for name in columns}
         if self.cuts.count:
-            parts = [*self.keys, SLICE]
-            same_slice = reduce(and_, (F.col(part).eqNullSafe(F.col("_carried")[part]) for part in parts))
+            same_slice = [F.col(part).eqNullSafe(F.col("_carried")[part]) for part in [*self.keys, SLICE]]
             rows = rows.join(F.broadcast(self._carried_into_slices(columns)), same_slice, "left")
             carried = {name: F.col("_carried")[name] for name in columns}
         whole = {name: column.combine(F.col(name), carried[name]) for name, column in columns.items()}
@@ -203,4 +201,5 @@ def _even_marks(points: DataFrame, min_slice_rows: int) -> list[Row]:
     as_json = [F.to_json("point.key", _FULL_PRECISION).alias("key"), F.to_json("point", _FULL_PRECISION).alias("point")]
     drawn = points.sample(min(1.0, wanted / total), seed=0).orderBy("point").limit(2 * wanted)
     sample = drawn.select(*as_json).collect()
-    return sample[:: max(1, len(sample) // slices)]
+    marks = min(slices, len(sample))
+    return [sample[mark * len(sample) // marks] for mark in range(marks)]

@@ -11,7 +11,12 @@ from ledgerlens.sources.tables import read_table
 def schema_sync_plan(
     spark: SparkSession, data_dir: str, output: str | None = None, pair_id: int | None = None
 ) -> DataFrame:
-    """What to create, alter and drop in PROD, in run order. The stored ``plan`` adds descriptions and DDL."""
+    """What to create, alter and drop in PROD, in run order. The stored ``plan`` adds descriptions and DDL.
+
+    An object is MISSING from PROD, DIFFERENT there, or EXTRA_IN_PROD. Tables come first, parents before
+    children, then indexes, packages, procedures and functions, and last the drops. A pair whose foreign
+    keys form a cycle has no such order and gets one CRITICAL row that names the cycle.
+    """
     objects = read_table(spark, data_dir, "schema_objects", pair_id=pair_id)
     return Store(spark, output).publish("plan", sync_plan(objects)).drop("details", "ddl")
 

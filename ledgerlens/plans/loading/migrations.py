@@ -12,24 +12,43 @@ from ledgerlens.sources.tables import read_table
 
 
 def shop_checked_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the five typed tables, enforcing types and keys, and return the verdict on every record."""
+    """Rebuild the five typed tables, enforcing types and keys, and return the verdict on every record.
+
+    Sources load parents first, each in ``record_no`` order after its header. The verdict is the first that
+    applies: ``malformed`` (not one RFC 4180 record with the source's fields), ``bad_value`` (no key, or a
+    field that doesn't fit its type), ``duplicate_key`` (an earlier record was loaded under the key),
+    ``missing_parent``, ``loaded``. Nothing is trimmed or repaired.
+
+    Writes ``shop_users`` and the four other tables, and the refused records to ``rejected``.
+    """
     return load_tables(Store(spark, output), _raw_records(spark, data_dir))
 
 
 def shop_document_migration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write five collections of JSON documents keyed by ``_id``, and return the documents read back."""
+    """Write five collections of JSON documents keyed by ``_id``, and return the documents read back.
+
+    Only numbers are checked: times stay text and parents needn't exist. A key's first good record wins, and
+    all other records go to ``rejected``.
+    """
     return stacked_documents(_loaded_collections(spark, data_dir, output))
 
 
 def shop_integrity_report(
     spark: SparkSession, data_dir: str, output: str | None = None, expensive_above: int = 1000
 ) -> DataFrame:
-    """Load the collections, then count their documents, the orders without a user and the expensive ones."""
+    """Load the collections, then count their documents, the orders without a user and the expensive ones.
+
+    A document store enforces no foreign keys, so this is where a load's broken links show up.
+    """
     return integrity_report(_loaded_collections(spark, data_dir, output), expensive_above)
 
 
 def shop_keyvalue_migration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write one key-value record per entity, and return one row for each of its fields."""
+    """Write one key-value record per entity, and return one row for each of its fields.
+
+    Nothing is typed, so ``user:007`` and ``user:7`` are different keys. A key's last record wins as a
+    whole. Writes ``entities``, and the malformed records to ``rejected``.
+    """
     store = Store(spark, output)
     load_key_values(store, _raw_records(spark, data_dir))
     return store.read("entities").select("entity_key", F.explode("fields").alias("field_name", "field_value"))

@@ -15,7 +15,12 @@ _INPUTS = ("roster_rows", "roster_changes")
 
 
 def keyed_changes_apply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the new student statements to the stored students in order, and return what became of each."""
+    """Apply the new student statements to the stored students in order, and return what became of each.
+
+    Each statement sees the effect of those before it. Its outcome is ``inserted``, ``updated`` or
+    ``deleted``, or else ``already_exists``, ``not_found``, or ``error`` for an unknown op or an INSERT
+    without an id. Groups play no part. Writes ``students`` and appends to ``outcomes``.
+    """
     store = Store(spark, output)
     rows, changes = read_tables(spark, data_dir, *_INPUTS)
     change_students(store, students_of(rows), changes)
@@ -23,7 +28,11 @@ def keyed_changes_apply(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def audit_log_capture(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Log the old and new image of every student that the new statements change, and return the log."""
+    """Log the old and new image of every student that the new statements change, and return the log.
+
+    A statement that fails leaves no record, while an update that alters nothing does. Writes ``students``
+    and appends to ``student_audit``.
+    """
     store = Store(spark, output)
     rows, changes = read_tables(spark, data_dir, *_INPUTS)
     audit_students(store, students_of(rows), changes)
@@ -31,7 +40,16 @@ def audit_log_capture(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def roster_changes_apply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all new statements with automatic ids, unique ids and names, cascades, counters and auditing."""
+    """Apply all new statements with automatic ids, unique ids and names, cascades, counters and auditing.
+
+    The result is that of running them one by one in ``seq`` order. An INSERT without an id gets the next
+    free one. A statement fails if its id is already taken (-20004) or absent, or if another group holds its
+    name (-20005). Deleting a group deletes the students then in it. A student who enters or leaves an
+    existing group moves its ``c_val`` by one, and leaving never takes it below 0.
+
+    Writes ``roster_rows`` and appends to ``failed_changes`` and ``roster_audit``, which also logs the
+    cascades and the counter updates.
+    """
     store = Store(spark, output)
     change_roster(store, *read_tables(spark, data_dir, *_INPUTS))
     return store.read("roster_rows")
@@ -47,7 +65,11 @@ def group_counters(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Delete the groups that the statements name, with their students. Writes the rest as ``roster_rows``."""
+    """Delete the groups that the statements name, with their students. Writes the rest as ``roster_rows``.
+
+    Returns every row as ``deleted``, ``cascaded`` or ``kept``. A student whose group was already missing is
+    kept.
+    """
     fates = cascade_fates(*read_tables(spark, data_dir, *_INPUTS))
     Store(spark, output).publish("roster_rows", fates.where(F.col("fate") == "kept").drop("fate"))
     return fates.select("entity", "row_id", "group_id", "fate")
@@ -56,7 +78,10 @@ def cascade_delete(spark: SparkSession, data_dir: str, output: str | None = None
 def keyed_changes_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the stored table ``students`` current from the stream of statements."""
+    """Keep the stored table ``students`` current from the stream of statements.
+
+    Set ``files_per_batch`` only if the files follow each other in ``seq`` order.
+    """
     initial = students_of(read_table(spark, data_dir, "roster_rows"))
     students = LiveTable(Store(spark, output), "students", "row_id", initial)
     changes = stream_table(spark, data_dir, "roster_changes", files_per_batch)

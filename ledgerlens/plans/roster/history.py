@@ -21,7 +21,11 @@ def roster_restore(
     offset: timedelta | None = None,
     clock: datetime | None = None,
 ) -> DataFrame:
-    """Write ``roster_rows`` as they were at a time, or an offset before the clock. Give exactly one of the two."""
+    """Write ``roster_rows`` as they were at a time, or an offset before the clock. Give exactly one of the two.
+
+    Every audit record strictly after that moment is undone. No cascade, counter or uniqueness rule fires,
+    because the log already holds their effects. The clock defaults to the log's latest record.
+    """
     rows, audit = read_tables(spark, data_dir, *_INPUTS)
     target = history.restore_point(audit, time, offset, clock)
     with Store(spark, output).commit(restored_to=target.isoformat()) as commit:
@@ -43,7 +47,11 @@ def roster_restore_by_offset(
     clock: datetime | None = None,
     time: datetime | None = None,
 ) -> DataFrame:
-    """Roll groups and students back by an offset, and return only the rows that this changes."""
+    """Roll groups and students back by an offset, and return only the rows that this changes.
+
+    Each is ``removed``, ``reinserted`` or ``reverted``. The whole restored roster is written to
+    ``roster_rows``.
+    """
     rows, audit = read_tables(spark, data_dir, *_INPUTS)
     target = history.restore_point(audit, time, offset, clock)
     roster_restore(spark, data_dir, output, time=target)

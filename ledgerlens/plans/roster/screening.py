@@ -20,12 +20,18 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the inserts for ids that the roster or an earlier insert already has."""
+    """Screen the inserts for ids that the roster or an earlier insert already has.
+
+    The screen runs before anything is applied, so a delete in the batch frees no id.
+    """
     return constraints.id_clashes(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def unique_name_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the group inserts and renames for names that another group has or asked for first."""
+    """Screen the group inserts and renames for names that another group has or asked for first.
+
+    The screen runs before anything is applied, so a rename or delete frees no name. Null names never clash.
+    """
     rows, changes = read_tables(spark, data_dir, *_INPUTS)
     return constraints.value_clashes(groups_of(rows), changes.where(is_entity(GROUP)), "name")
 

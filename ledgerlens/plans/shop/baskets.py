@@ -7,12 +7,19 @@ from ledgerlens.sources.tables import read_tables
 
 
 def basket_pairs(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The pairs of products most often found on two lines of one order."""
+    """The pairs of products most often found on two lines of one order.
+
+    Lines are counted, not orders, so a product that is on two lines counts twice with each other line.
+    """
     return baskets.top_pairs(_members(spark, data_dir), count)
 
 
 def basket_rules(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
-    """Rules of the form "bought this, also bought that", with confidence and lift."""
+    """Rules of the form "bought this, also bought that", with confidence and lift.
+
+    Confidence is the share of the first product's baskets that hold the second. Lift compares that with the
+    second product's share of all baskets. A pair needs ``min_baskets`` baskets to make a rule.
+    """
     return baskets.association_rules(_members(spark, data_dir), min_baskets)
 
 

@@ -61,7 +61,10 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str, count: int = 5)
 
 
 def top_sellers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The products with the highest revenue, with their units sold and names."""
+    """The products with the highest revenue, with their units sold and names.
+
+    Names are looked up after the cut, so a product that isn't in the catalog leaves a gap in ``place``.
+    """
     products = read_table(spark, data_dir, "shop_products")
     return catalog.top_sellers(products, product_sales(spark, data_dir), count)
 

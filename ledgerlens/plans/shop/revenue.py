@@ -12,7 +12,11 @@ _INPUTS = ("shop_orders", "shop_order_items", "shop_products", "shop_categories"
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per month and category name, numbered from the strongest category of each month."""
+    """Revenue per month and category name, numbered from the strongest category of each month.
+
+    Revenue is quantity times sale price over the items whose order, product and category exist. Categories
+    that share a name merge, and undated orders form a month of their own.
+    """
     totals = revenue.monthly_revenue(*read_tables(spark, data_dir, *_INPUTS))
     return revenue.rank_within_month(totals.drop("line_count"))
 

@@ -12,7 +12,12 @@ from ledgerlens.streaming.stock import LimitedSale, TransferTotals
 
 
 def stock_transfers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the counts and transfers in time order, record each transfer, and return the inventory."""
+    """Apply the counts and transfers in time order, record each transfer, and return the inventory.
+
+    A count sets a warehouse's quantity. A transfer creates missing rows at 0 and may leave its source
+    negative. Purchases are ignored. Keeps ``inventory``, ``transfer_history``, ``counts``, and ``skipped``
+    for the commands that lack a field.
+    """
     store = Store(spark, output)
     record_transfers(store, read_table(spark, data_dir, "stock_ops"))
     return store.read("inventory")
@@ -31,7 +36,11 @@ def stock_count_merge(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def stock_allocation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Serve the purchases in time order from the latest counts, never selling more than is in stock."""
+    """Serve the purchases in time order from the latest counts, never selling more than is in stock.
+
+    Each purchase takes one unit from the first warehouse by name that has any left, or is ``out_of_stock``.
+    Transfers are ignored. Keeps ``outcomes`` and the remaining ``inventory``.
+    """
     store = Store(spark, output)
     sell(store, read_table(spark, data_dir, "stock_ops"))
     return store.read("outcomes")

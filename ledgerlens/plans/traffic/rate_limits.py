@@ -17,7 +17,12 @@ MAX_DELAY = timedelta(minutes=10)
 
 
 def limit_comparison(spark: SparkSession, data_dir: str, quota: int = QUOTA, window: timedelta = WINDOW) -> DataFrame:
-    """Each request of the log with its verdict under the fixed and under the sliding limit."""
+    """Each request of the log with its verdict under the fixed and under the sliding limit.
+
+    The fixed limit admits the first requests of each window, so up to twice the quota can pass around a
+    window's edge. The sliding limit looks back one window from each request, and counts only those it
+    admitted.
+    """
     requests = distinct_requests(read_table(spark, data_dir, "api_requests"))
     return with_verdicts(
         requests, fixed_allowed=FixedWindow(quota, window), sliding_allowed=SlidingWindow(quota, window)
@@ -41,7 +46,9 @@ def fixed_window_limit_stream(
 ) -> DataFrame:
     """Limit the stream of requests to a quota per user and fixed window.
 
-    With ``more_to_come``, the newest requests keep waiting for the next run instead of being judged.
+    A request is ``allowed``, ``denied``, or ``late`` if it was logged more than ``max_delay`` after it was made.
+    Set ``files_per_batch`` only if the files follow each other in ``logged_at`` order. With ``more_to_come``,
+    the newest requests wait for the next run instead of being judged now.
     """
     gate = RequestGate(Store(spark, output), FixedWindow(quota, window), max_delay)
     verdicts = _judge(gate, stream_table(spark, data_dir, "api_requests", files_per_batch), more_to_come)
@@ -61,7 +68,9 @@ def sliding_window_limit_stream(
 ) -> DataFrame:
     """Limit the stream of requests so that no user has more than a quota admitted in any window's length.
 
-    With ``more_to_come``, the newest requests keep waiting for the next run instead of being judged.
+    A request is ``allowed``, ``denied``, or ``late`` if it was logged more than ``max_delay`` after it was made.
+    Set ``files_per_batch`` only if the files follow each other in ``logged_at`` order. With ``more_to_come``,
+    the newest requests wait for the next run instead of being judged now.
     """
     gate = RequestGate(Store(spark, output), SlidingWindow(quota, window), max_delay)
     return _judge(gate, stream_table(spark, data_dir, "api_requests", files_per_batch), more_to_come)

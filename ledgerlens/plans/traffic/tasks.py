@@ -27,7 +27,11 @@ def queue_worker_stream(spark: SparkSession, data_dir: str, output: str, queue:
 def task_worker_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Consume the queue as a stream: decode each task, file it by type, and set bad messages aside."""
+    """Consume the queue as a stream: decode each task, file it by type, and set bad messages aside.
+
+    The route is ``email`` or ``log`` for a sound task of that type, ``unknown_type``, ``invalid_payload``,
+    or ``malformed`` if the message isn't one strict JSON object with a textual id and type.
+    """
     messages = stream_table(spark, data_dir, "task_queue", files_per_batch).drop("popped_at")
     worker = TaskWorker(messages, output or new_folder(spark, "output"))
     drain(worker.writer())

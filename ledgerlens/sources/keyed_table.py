@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.relational import last_per_key, without_keys
+from ledgerlens.operators.relational import last_per_key, with_keys, without_keys
+from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.store import Commit, Store
 from ledgerlens.sources.tables import empty_table
 
@@ -41,17 +42,19 @@ class KeyedTable:
         if self._name not in self._store:
             commit.replace(self._name, self._present(upserts))
         elif self._pending in self._store and len(self._store.folders(self._pending)) >= MAX_PENDING_UPSERTS:
-            commit.replace(self._name, self._merge(self.read(), upserts))
+            commit.replace(self._name, self._merge(self.read(), materialize(upserts)))
             commit.drop(self._pending)
         else:
             commit.append(self._pending, upserts)
 
     def add(self, commit: Commit, amounts: DataFrame) -> None:
-        """Add ``amounts`` to the stored totals, column by column. A new key starts from 0."""
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"added.{key}")) for key in self._keys]
-        touched = self.read().alias("stored").join(amounts.alias("added"), same_key, "left_semi")
-        totals = (F.sum(name).alias(name) for name in self._empty.columns if name not in self._keys)
-        self.upsert(commit, amounts.unionByName(touched).groupBy(*self._keys).agg(*totals))
+        """Add ``amounts``, one row per key, to the stored totals. A new key starts from 0."""
+        if self._name in self._store:
+            amounts = materialize(amounts)
+            totals = (F.sum(name).alias(name) for name in self._empty.columns if name not in self._keys)
+            touched = with_keys(self.read(), amounts, self._keys)
+            amounts = amounts.unionByName(touched).groupBy(*self._keys).agg(*totals)
+        self.upsert(commit, amounts)
 
     def _merge(self, table: DataFrame, upserts: DataFrame) -> DataFrame:
         latest = last_per_key(upserts, self._keys, [_VERSION])

@@ -75,7 +75,7 @@ class Store:
         """The table, or ``default`` if it has never been written."""
         if name not in self and default is not None:
             return default
-        return self._load(self._entry(name))
+        return _load(self, self._entry(name))
 
     @contextmanager
     def commit(self, **properties: Any) -> Iterator["Commit"]:
@@ -101,11 +101,6 @@ class Store:
             raise LookupError(f"{self.root} holds no table {name!r}")
         return self._manifest["tables"][name]
 
-    def _load(self, entry: dict) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in entry["folders"]]
-        schema = StructType.fromJson(entry["schema"])
-        return self.spark.read.load(paths, entry["format"], schema, **entry["options"])
-
 
 class Commit:
     """The next state of a store. Each call writes at once and returns the rows that it wrote."""
@@ -130,7 +125,7 @@ class Commit:
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         self.export(name, rows, layout)
-        return self._store._load(self.tables[name])
+        return _load(self._store, self.tables[name])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         earlier = self.tables[name]["folders"] if name in self.tables else []
@@ -147,3 +142,8 @@ class Commit:
 
     def drop(self, name: str) -> None:
         self.tables.pop(name, None)
+
+
+def _load(store: Store, entry: dict) -> DataFrame:
+    paths = [f"{store.root}/{folder}" for folder in entry["folders"]]
+    return store.spark.read.load(paths, entry["format"], StructType.fromJson(entry["schema"]), **entry["options"])
