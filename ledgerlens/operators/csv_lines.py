@@ -18,24 +18,26 @@ def assemble_records(lines: DataFrame) -> DataFrame:
 
     A source keeps the header of its first file only.
     """
-    text, file, last_edge = F.col("text"), F.col("file"), F.col("last_edge")
+    lines = materialize(_with_record_starts(materialize(lines)))
+    spans = Timelines.of(lines, [], [-F.col("line_no")]).look_back(next_start=earlier_value(F.col("start"))).rows
+    # A line belongs to the next record that closes if that began no later, and otherwise to itself.
+    first_line = F.coalesce("start", F.least("next_start", "line_no"))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
+    return spans.groupBy((first_line + 1).alias("record_no"), "source_name").agg(
+        F.regexp_replace(joined, r"\r\z", "").alias("record_text")
+    )
+
+
+def _with_record_starts(lines: DataFrame) -> DataFrame:
+    """Number the lines. One that closes a record of several lines gets the number of its first as ``start``."""
+    text, file, edge = F.col("text"), F.col("file"), F.col("edge")
+    as_edge = F.when(~stays_in_record(text), F.struct("line_no", "file", opens_record(text).alias("opens")))
     numbered = (
-        Timelines.of(materialize(lines), [], ["source_name", "file", "block", "position"])
+        Timelines.of(lines, [], ["source_name", "file", "block", "position"])
         .look_back(line_no=earlier_sum(F.lit(1)), previous=earlier_value(F.struct("source_name", "file")))
-        .look_back(
-            last_edge=earlier_value(
-                F.when(~stays_in_record(text), F.struct("line_no", "file", opens_record(text).alias("opens")))
-            )
-        )
+        .look_back(edge=earlier_value(as_edge))
         .rows
     )
     repeats_header = F.col("previous.source_name").eqNullSafe(F.col("source_name")) & (F.col("previous.file") != file)
-    start = F.when(last_edge["opens"] & (last_edge["file"] == file) & closes_record(text), last_edge["line_no"])
-    marked = materialize(numbered.where(~repeats_header).select("line_no", "source_name", text, start.alias("start")))
-
-    spans = Timelines.of(marked, [], [-F.col("line_no")]).look_back(next_start=earlier_value(F.col("start"))).rows
-    record_no = F.coalesce("start", F.least("next_start", "line_no")) + 1
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
-    return spans.groupBy(record_no.alias("record_no"), "source_name").agg(
-        F.regexp_replace(joined, r"\r\z", "").alias("record_text")
-    )
+    start = F.when(edge["opens"] & (edge["file"] == file) & closes_record(text), edge["line_no"])
+    return numbered.where(~repeats_header).select("line_no", "source_name", text, start.alias("start"))

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.money import MONEY, line_total, money_or_zero, total_revenue
+from ledgerlens.functions.money import line_total, money_or_zero, total_revenue
 from ledgerlens.functions.times import Period, since_epoch
 from ledgerlens.operators.relational import nest, top, top_per_key, unnest
 from ledgerlens.operators.timelines import descending, number_rows
@@ -99,13 +99,8 @@ def order_details(orders: DataFrame, items: DataFrame, products: DataFrame) -> D
         "price",
         line_total().alias("line_total"),
     )
-    total = F.aggregate(
-        F.array_compact("order_items.line_total"),
-        F.lit(0).cast(MONEY),
-        # Adding at a lower precision leaves Spark room for a carry without giving up decimals.
-        lambda so_far, line: so_far.cast("decimal(37,2)") + line.cast("decimal(37,2)"),
-    )
-    return order_documents(orders, lines).withColumn("order_total", total)
+    documents = nest(orders, lines, ["order_id"], "order_items", F.sum("line_total").alias("order_total"))
+    return documents.withColumn("order_total", money_or_zero("order_total"))
 
 
 def recent_orders(orders: DataFrame, items: DataFrame, products: DataFrame, count: int) -> DataFrame:

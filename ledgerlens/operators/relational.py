@@ -71,9 +71,13 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFram
     return rows.groupBy(*keys).agg(row.alias("row")).select(*keys, "row.*")
 
 
-def nest(parents: DataFrame, children: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Give each parent the list of its children, sorted by their first column and empty if it has none."""
-    lists = children.groupBy(*keys).agg(F.sort_array(F.collect_list(_values(children, keys))).alias(name))
+def nest(parents: DataFrame, children: DataFrame, keys: list[str], name: str, *totals: Column) -> DataFrame:
+    """Give each parent the list of its children, sorted by their first column and empty if it has none.
+
+    ``totals`` are further aggregates of the children, computed in the same pass.
+    """
+    listed = F.sort_array(F.collect_list(_values(children, keys))).alias(name)
+    lists = children.groupBy(*keys).agg(listed, *totals)
     return parents.join(lists, keys, "left").withColumn(name, F.coalesce(name, F.array()))
 
 

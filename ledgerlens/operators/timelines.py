@@ -12,7 +12,7 @@ retried task puts each row in the same slice. If no key is hot, the plan is a pl
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,7 +26,9 @@ SLICE = "_slice"
 # MAX_SLICES bounds the sample, the list of cuts and the broadcast summaries, whatever the input size.
 MAX_SLICES = 4096
 MIN_SLICE_ROWS = 256
-SAMPLES_PER_SLICE = 32
+SAMPLES_PER_SLICE = 16
+# Slices reach tasks by hash. With several for each task, the tasks' loads even out.
+SLICES_PER_TASK = 4
 
 _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -184,17 +186,17 @@ def _point_of(keys: Sequence[str], order: Order) -> Column:
 
 
 def _find_cuts(points: DataFrame, min_slice_rows: int) -> Cuts:
-    """Cut at each evenly spaced mark that has the same key as the mark before it."""
-    marks = _even_marks(points, min_slice_rows)
-    found = [mark.point for previous, mark in pairwise(marks) if previous.key == mark.key]
+    """Cut each key that has more than one task's share of the evenly spaced marks, at all but its first."""
+    tasks, total = task_count(points.sparkSession), points.count()
+    marks = _even_marks(points, total, min(tasks * SLICES_PER_TASK, MAX_SLICES, total // min_slice_rows))
+    by_key = (list(own) for _, own in groupby(marks, lambda mark: mark.key))
+    found = [mark.point for own in by_key if len(own) * tasks > len(marks) for mark in own[1:]]
     parsed = F.from_json(F.lit(f"[{','.join(found)}]"), ArrayType(points.schema["point"].dataType), _FULL_PRECISION)
     return Cuts(F.sort_array(parsed), len(found))
 
 
-def _even_marks(points: DataFrame, min_slice_rows: int) -> list[Row]:
-    """Sampled points, as JSON, that lie about one task's share of the rows apart."""
-    total = points.count()
-    slices = min(task_count(points.sparkSession), MAX_SLICES, total // min_slice_rows)
+def _even_marks(points: DataFrame, total: int, slices: int) -> list[Row]:
+    """Sampled points, as JSON, that divide the sorted rows into about equal slices."""
     if slices < 2:
         return []
     wanted = slices * SAMPLES_PER_SLICE

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.timelines import (
     SLICE,
+    SLICES_PER_TASK,
     Timelines,
     descending,
     earlier_max,
@@ -54,12 +55,12 @@ def test_sliced_windows_equal_plain_ones(events, tiny_slices, keys):
 def test_a_key_with_half_of_the_rows_and_a_tied_order_is_spread(spark):
     rows = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, -1, id % 999) AS key", "0 AS tied")
     sizes = Timelines.of(rows, ["key"], ["tied", "id"]).sliced.groupBy("key", SLICE).count()
-    assert sizes.agg(F.max("count")).first()[0] < 15_000
+    assert sizes.agg(F.max("count")).first()[0] < 5_000
 
 
 def test_a_thousand_slices_can_be_planned_and_filtered(spark, tiny_slices):
     wide = spark.newSession()
-    wide.conf.set("spark.sql.shuffle.partitions", 1000)
+    wide.conf.set("spark.sql.shuffle.partitions", 1000 // SLICES_PER_TASK)
     timelines = Timelines.of(wide.range(10_000), [], ["id"])
     assert bag(timelines.sliced.where(F.col(SLICE) == 700).select("id")) == bag(zip(range(7000, 7010)))
 
