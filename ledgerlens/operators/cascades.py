@@ -22,9 +22,10 @@ def cascaded_deletes(students: DataFrame, changes: DataFrame, group_deletes: Dat
     ``changes`` are the student statements, and ``group_deletes`` those deletes that took effect.
     """
     statements = union_all([changes.where(F.col("row_id").isNotNull()), as_first_inserts(students)])
-    dated = materialize(_with_doom(statements.select("row_id", "seq", "op", "group_id"), group_deletes))
-    endangered = dated.where(F.col("doom").isNotNull()).select("row_id").distinct()
-    lives = slice_for_replay(lookup(dated, endangered, "row_id", "left_semi"), ["row_id"], ["seq"])
+    doomed = materialize(_doomed(statements.select("row_id", "seq", "op", "group_id"), group_deletes))
+    of_endangered = lookup(statements, doomed.select("row_id").distinct(), "row_id", "left_semi")
+    dated = union_all([of_endangered, doomed]).groupBy("row_id", "seq", "op").agg(F.max("doom").alias("doom"))
+    lives = slice_for_replay(materialize(dated), ["row_id"], ["seq"])
     continues = F.col("survived") & (F.col(SLICE) < lives.last_slice)
 
     def survivors(walked: DataFrame) -> DataFrame:
@@ -36,13 +37,14 @@ def cascaded_deletes(students: DataFrame, changes: DataFrame, group_deletes: Dat
     return removed.join(group_deletes.select("seq", "op", "db_user", "changed_at"), "seq")
 
 
-def _with_doom(statements: DataFrame, group_deletes: DataFrame) -> DataFrame:
-    """Add ``doom``: the ``seq`` of the first later delete of the statement's group, if there is one."""
+def _doomed(statements: DataFrame, group_deletes: DataFrame) -> DataFrame:
+    """The statements whose group is deleted later on, with the ``seq`` of the first such delete as ``doom``."""
     deletes = group_deletes.select(F.col("row_id").alias("group_id"), "seq", F.col("seq").alias("deleted_at"))
+    exposed = lookup(statements, deletes.select("group_id").distinct(), "group_id", "left_semi")
     latest_first = [*descending(F.col("seq")), "row_id"]
-    timelines = Timelines.of(union_all([statements, deletes]), ["group_id"], latest_first)
+    timelines = Timelines.of(materialize(union_all([exposed, deletes])), ["group_id"], latest_first)
     dated = timelines.look_back(doom=earlier_value(F.col("deleted_at"))).rows
-    return dated.where(F.col("deleted_at").isNull()).select("row_id", "seq", "op", "doom")
+    return dated.dropna(subset=["row_id", "doom"]).select("row_id", "seq", "op", "doom")
 
 
 def _walk_life(statements: Iterator[tuple]) -> Iterator[tuple]:
