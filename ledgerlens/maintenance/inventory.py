@@ -5,6 +5,7 @@ again or only its new part.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import stock
 from ledgerlens.operators.relational import lookup, upsert
@@ -18,9 +19,9 @@ def record_transfers(store: Store, commands: DataFrame) -> None:
     A product with new commands is recomputed from its history, so a late one lands where its time puts it.
     """
     with store.commit() as commit:
-        counted = commit.append("counts", _unseen(stock.counts(commands).distinct(), store, "counts"))
-        moved = commit.append("transfer_history", _unseen(stock.transfers(commands), store, "transfer_history"))
-        commit.append("skipped", _unseen(stock.incomplete(commands), store, "skipped"))
+        counted = commit.append("counts", unseen(stock.counts(commands).distinct(), store, "counts"))
+        moved = commit.append("transfer_history", unseen(stock.transfers(commands), store, "transfer_history"))
+        commit.append("skipped", unseen(stock.incomplete(commands), store, "skipped"))
         if "counts" in store:
             affected = counted.select("product_id").union(moved.select("product_id")).distinct()
             counted = counted.unionByName(lookup(store.read("counts"), affected, "product_id", "left_semi"))
@@ -40,15 +41,17 @@ def sell(store: Store, commands: DataFrame) -> None:
     counted = stock.counts(commands)
     if "inventory" in store:
         # A stored row carries the id and time of its count, and gives way only to a later count.
-        counted = _unseen(counted, store, "inventory").unionByName(store.read("inventory"))
+        counted = unseen(counted, store, "inventory").unionByName(store.read("inventory"))
     inventory = materialize(stock.latest_counts(counted))
-    wanted = materialize(_unseen(stock.purchases(commands), store, "outcomes"))
+    wanted = materialize(unseen(stock.purchases(commands), store, "outcomes"))
     with store.commit() as commit:
         outcomes = commit.append("outcomes", stock.allocate(inventory, wanted))
         commit.replace("inventory", stock.after_sales(inventory, outcomes))
 
 
-def _unseen(commands: DataFrame, store: Store, table: str) -> DataFrame:
+def unseen(commands: DataFrame, store: Store, table: str) -> DataFrame:
+    """The commands that the stored table doesn't hold. Files with only lower ids are skipped by their statistics."""
     if table not in store:
         return commands
-    return commands.join(store.read(table), "op_id", "left_anti").select(*commands.columns)
+    seen = store.read(table).where(F.col("op_id") >= commands.agg(F.min("op_id")).first()[0])
+    return commands.join(seen, "op_id", "left_anti").select(*commands.columns)

@@ -39,14 +39,14 @@ def counts(commands: DataFrame) -> DataFrame:
 
 
 def transfers(commands: DataFrame) -> DataFrame:
-    """Each complete transfer once. Takes a stream too."""
+    """Each complete transfer once."""
     moved = commands.where(is_transfer()).withColumnRenamed("warehouse", "from_warehouse")
     columns = ["op_id", "product_id", "from_warehouse", "to_warehouse", "quantity", "requested_at"]
     return moved.select(*columns).dropDuplicates(["op_id"])
 
 
 def purchases(commands: DataFrame) -> DataFrame:
-    """Each purchase once. Takes a stream too."""
+    """Each purchase once."""
     wanted = commands.where(is_purchase()).select("op_id", "product_id", "buyer", "requested_at")
     return wanted.dropDuplicates(["op_id"])
 

@@ -73,9 +73,3 @@ def stock_allocation_stream(
     sale = LimitedSale(Store(spark, output), inventory)
     drain(sale.follow(stream_table(spark, data_dir, "stock_ops", files_per_batch)))
     return sale.read()
-
-
-def _unseen(commands: DataFrame, store: Store, table: str) -> DataFrame:
-    if table not in store:
-        return commands
-    return commands.join(store.read(table), "op_id", "left_anti").select(*commands.columns)

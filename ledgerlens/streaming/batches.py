@@ -22,11 +22,14 @@ def commit_each_batch(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        committed = store.properties.get("batch_id", -1)
+        if batch_id < committed:
+            raise RuntimeError(f"{store.root} is at batch {committed}, but its checkpoint is only at {batch_id}")
         with scratch_area(store.spark):
             # Even a repeated batch must be computed, or Spark's own state wouldn't advance. It is read
             # back through the store's session, where adaptive execution isn't switched off.
             rows = materialize(batch, spark=store.spark)
-            if batch_id > store.properties.get("batch_id", -1):
+            if batch_id > committed:
                 with store.commit(batch_id=batch_id) as commit:
                     apply_batch(rows, commit)
 

@@ -1,13 +1,14 @@
 """Inventory figures kept current from a stream of stock commands.
 
-A retry may come at any time, so Spark's state remembers every ``op_id`` and there is no watermark.
-For a large stream, choose the RocksDB state store, which keeps that state off the heap.
+A retry may come at any time, so no watermark could ever expire an ``op_id`` from stream state. Instead
+each batch is checked against the table that records the commands anyway.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerlens.maintenance.inventory import unseen
 from ledgerlens.operators import stock
 from ledgerlens.operators.timelines import number_rows
 from ledgerlens.sources.keyed_table import KeyedTable
@@ -25,13 +26,14 @@ class TransferTotals:
         self._movements = KeyedTable(store, "movements", stock.STOCK_KEY, schema)
 
     def follow(self, commands: DataFrame) -> DataStreamWriter:
-        return commit_each_batch(stock.transfers(commands), self._store, self._record)
+        return commit_each_batch(commands.where(stock.is_transfer()), self._store, self._record)
 
     def read(self) -> DataFrame:
         return self._movements.read()
 
-    def _record(self, transfers: DataFrame, commit: Commit) -> None:
-        commit.append("transfer_history", transfers)
+    def _record(self, commands: DataFrame, commit: Commit) -> None:
+        new = unseen(stock.transfers(commands), self._store, "transfer_history")
+        transfers = commit.append("transfer_history", new)
         self._movements.add(commit, stock.movements(transfers))
 
 
@@ -48,12 +50,13 @@ class LimitedSale:
             store.publish("opening_stock", stocked.groupBy("product_id").agg(F.sum("quantity").alias("opening")))
 
     def follow(self, commands: DataFrame) -> DataStreamWriter:
-        return commit_each_batch(stock.purchases(commands), self._store, self._sell)
+        return commit_each_batch(commands.where(stock.is_purchase()), self._store, self._sell)
 
     def read(self) -> DataFrame:
         return self._sales.read().withColumn("remaining", F.col("opening") - F.col("sold"))
 
-    def _sell(self, requests: DataFrame, commit: Commit) -> None:
+    def _sell(self, commands: DataFrame, commit: Commit) -> None:
+        requests = materialize(unseen(stock.purchases(commands), self._store, "outcomes"))
         standing = materialize(
             requests.groupBy("product_id")
             .agg(F.count("*").alias("demand"))

@@ -4,10 +4,11 @@ from datetime import datetime, timedelta
 from operator import itemgetter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ledgerlens.plans import all_jobs, plain_sql
 from ledgerlens.plans.roster.changes import keyed_changes_stream
-from ledgerlens.plans.stock.inventory import stock_allocation_stream
+from ledgerlens.plans.stock.inventory import stock_allocation_stream, stock_balance_stream
 from ledgerlens.plans.traffic.rate_limits import sliding_window_limit_stream
 from ledgerlens.sources import keyed_table
 from ledgerlens.sources.store import Store
@@ -44,6 +45,21 @@ def test_batches_and_stops_do_not_change_the_result(spark, tables, output, monke
     assert Store(spark, output).properties["batch_id"] == 4
 
 
+def test_a_store_that_lost_its_checkpoint_stops_the_stream(spark, odd_dir, output):
+    with Store(spark, output).commit(batch_id=7):
+        pass
+    with pytest.raises(StreamingQueryException, match="checkpoint is only at 0"):
+        stock_balance_stream(spark, odd_dir, output)
+
+
+def test_retried_transfers_enter_the_history_once(spark, tables, output):
+    first, second = ((op_id, "TRANSFER", 9, "Main", "Side", 5, None, NOON) for op_id in (1, 2))
+    data_dir = write_in_parts(tables(), "stock_ops", [second, second, first, second, first], parts=3)
+    totals = stock_balance_stream(spark, data_dir, output, files_per_batch=1)
+    assert bag(totals) == bag([(9, "Main", 0, 10, -10), (9, "Side", 10, 0, 10)])
+    assert bag(Store(spark, output).read("transfer_history").select("op_id")) == bag([(1,), (2,)])
+
+
 def test_resumed_sale_keeps_its_stock_and_its_outcomes(spark, tables, output):
     def buy(op_id):
         return op_id, "BUY", 9, None, None, None, "ann", NOON - timedelta(minutes=op_id)
