@@ -82,7 +82,9 @@ def balances(counted: DataFrame, moved: DataFrame) -> DataFrame:
     is_overruled = F.struct(*COMMAND_ORDER) < F.col("counted_at")
     change = F.when(is_overruled, 0).otherwise(F.col("moved_in") - F.col("moved_out"))
     changes = lookup(_legs(moved), latest, STOCK_KEY).select(*STOCK_KEY, change.alias("quantity"))
-    return union_all([latest, changes]).groupBy(*STOCK_KEY).agg(F.sum("quantity").alias("quantity"))
+    # Grouping by the bare columns would lean on the join's partitioning, and so keep a hot key from being split.
+    summed = union_all([latest, changes]).groupBy(F.struct(*STOCK_KEY).alias("key"))
+    return summed.agg(F.sum("quantity").alias("quantity")).select("key.*", "quantity")
 
 
 def allocate(inventory: DataFrame, wanted: DataFrame) -> DataFrame:
