@@ -26,7 +26,7 @@ def load_tables(store: Store, raw: DataFrame) -> DataFrame:
     tables = {entity.table: records.loaded(judged, entity) for entity in SHOP_ENTITIES}
     with store.commit() as commit:
         stored = commit.replace_all({**tables, "rejected": records.rejected(judged)})
-        _report_counts(commit, row_counts(stored))
+        _report_counts(commit, dict(row_counts(stored).collect()))
     return judged.select("record_no", "source_name", "row_key", "verdict")
 
 
@@ -37,7 +37,7 @@ def load_collections(store: Store, raw: DataFrame) -> None:
     documents = {entity.collection: as_documents(records.loaded(judged, entity), entity) for entity in SHOP_ENTITIES}
     with store.commit() as commit:
         stored = commit.replace_all({**documents, "rejected": records.rejected(judged)}, JSON_LINES)
-        _report_counts(commit, row_counts(stored))
+        _report_counts(commit, dict(row_counts(stored).collect()))
 
 
 def load_key_values(store: Store, raw: DataFrame) -> None:
@@ -46,11 +46,11 @@ def load_key_values(store: Store, raw: DataFrame) -> None:
     tables = {"entities": records.key_value_records(split), "rejected": records.malformed(split)}
     with store.commit() as commit:
         stored = commit.replace_all(tables, JSON_LINES)
-        by_prefix = stored["entities"].groupBy(F.substring_index("entity_key", ":", 1)).count()
-        _report_counts(commit, by_prefix.union(row_counts({"rejected": stored["rejected"]})))
+        counts = {entity.key_prefix: 0 for entity in SHOP_ENTITIES}
+        counts.update(stored["entities"].groupBy(F.substring_index("entity_key", ":", 1)).count().collect())
+        _report_counts(commit, {**counts, "rejected": stored["rejected"].count()})
 
 
-def _report_counts(commit: Commit, counts: DataFrame) -> None:
-    """``counts`` has a name and a number for each of the five sources, and for the rejects."""
-    commit.properties["row_counts"] = dict(counts.collect())
-    log.info("rows written: %s", commit.properties["row_counts"])
+def _report_counts(commit: Commit, counts: dict[str, int]) -> None:
+    commit.properties["row_counts"] = counts
+    log.info("rows written: %s", counts)

@@ -107,9 +107,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
 
 def _best_pairs(heavier: DataFrame, lighter: DataFrame, least_count: int, count: int) -> DataFrame:
     """Rank the pairs of a ``heavier`` and a ``lighter`` product whose weights allow for ``least_count``."""
-    others = lighter.withColumnsRenamed(
-        {"product_id": "other_id", "lines": "other_lines", "weight": "other_weight"}
-    )
+    others = lighter.withColumnsRenamed({"product_id": "other_id", "lines": "other_lines", "weight": "other_weight"})
     weight, other_weight = F.col("weight"), F.col("other_weight")
     once = (weight > other_weight) | ((weight == other_weight) & (F.col("product_id") < F.col("other_id")))
     promising = weight.cast("double") * other_weight >= least_count**2 * _ROUNDING_SLACK

@@ -44,9 +44,7 @@ def band_boundaries(measures: DataFrame, percents: Sequence[int]) -> DataFrame:
     """The estimated percentiles of each measure, from one pass with mergeable summaries."""
     shares = [percent / 100 for percent in percents]
     values = measures.select(*(F.col(name).cast("double") for name in MEASURES))
-    estimates = values.agg(
-        *(F.percentile_approx(name, shares, _PERCENTILE_ACCURACY).alias(name) for name in MEASURES)
-    )
+    estimates = values.agg(*(F.percentile_approx(name, shares, _PERCENTILE_ACCURACY).alias(name) for name in MEASURES))
     return (
         estimates.unpivot([], MEASURES, "measure", "boundaries")
         .select("measure", F.posexplode("boundaries").alias("index", "boundary"))

@@ -67,9 +67,7 @@ def order_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> Dat
 
 def with_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``item_count`` and ``order_total`` to each order, both 0 if it has no items."""
-    totals = items.groupBy("order_id").agg(
-        F.count("*").alias("item_count"), total_revenue().alias("order_total")
-    )
+    totals = items.groupBy("order_id").agg(F.count("*").alias("item_count"), total_revenue().alias("order_total"))
     return orders.join(totals, "order_id", "left").withColumns(
         {"item_count": F.coalesce("item_count", F.lit(0)), "order_total": money_or_zero("order_total")}
     )

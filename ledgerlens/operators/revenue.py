@@ -12,9 +12,7 @@ REPORT_KEY = ["order_month", "category_name"]
 _BUYER_SKETCH_BITS = 14
 
 
-def monthly_revenue(
-    orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
-) -> DataFrame:
+def monthly_revenue(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Revenue and ``line_count`` of the items whose order, product and category exist.
 
     Categories that share a name merge. Orders of every status count.
@@ -37,9 +35,7 @@ def rank_within_month(revenue: DataFrame) -> DataFrame:
     return revenue.withColumn("place", F.row_number().over(month))
 
 
-def monthly_buyers(
-    orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
-) -> DataFrame:
+def monthly_buyers(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Estimated distinct buyers per month and category name, per month, per name and overall.
 
     The lines are sketched once, at the finest grain. The coarser grains merge those sketches.

@@ -69,7 +69,5 @@ def _scaling(measures: DataFrame) -> tuple[list[float], list[float]]:
     """Mean and standard deviation of each logarithm. A constant measure gets a deviation of exactly 0."""
     values = [_logarithm(name) for name in MEASURES]
     means = F.array(*(F.coalesce(F.avg(value), F.lit(0.0)) for value in values))
-    deviations = F.array(
-        *(F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0) for value in values)
-    )
+    deviations = F.array(*(F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0) for value in values))
     return tuple(measures.agg(means, deviations).first())

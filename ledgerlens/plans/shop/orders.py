@@ -41,9 +41,7 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.order_lines(*tables)
 
 
-def order_totals(
-    spark: SparkSession, data_dir: str, threshold: Decimal = ordering.EXPENSIVE_ORDER_TOTAL
-) -> DataFrame:
+def order_totals(spark: SparkSession, data_dir: str, threshold: Decimal = ordering.EXPENSIVE_ORDER_TOTAL) -> DataFrame:
     """Every order's item count and total, flagged if the total is above a threshold."""
     totals = ordering.with_totals(*read_tables(spark, data_dir, "shop_orders", "shop_order_items"))
     is_expensive = (F.col("order_total") > threshold).alias("is_expensive")

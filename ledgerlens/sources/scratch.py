@@ -26,9 +26,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_open_area.get() or _shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(
-    rows: DataFrame, partition_by: str | None = None, spark: SparkSession | None = None
-) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and read it through ``spark`` or their own session."""
     spark = spark or rows.sparkSession
     path = new_folder(spark, "table")

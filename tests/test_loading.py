@@ -101,7 +101,8 @@ def test_a_new_export_replaces_the_old_one_and_keeps_long_fields_whole(spark, ta
     assert bag(shop_keyvalue_migration(spark, data_dir, output)) == bag(
         [("category:007", "category_id", "007"), ("category:007", "name", long_name)]
     )
-    assert Store(spark, output).properties["row_counts"] == {"category": 1, "rejected": 1}
+    counts = Store(spark, output).properties["row_counts"]
+    assert counts == {"user": 0, "category": 1, "product": 0, "order": 0, "order_item": 0, "rejected": 1}
 
 
 def test_csv_files_keep_every_short_mix_of_special_characters(spark, output):
