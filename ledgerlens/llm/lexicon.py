@@ -17,7 +17,7 @@ HOMOGLYPHS = {
 # Digits and symbols that stand in for letters within a word.
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i"}
 # The soft hyphen and the zero-width characters.
-INVISIBLES = "­​‌‍⁠﻿"
+INVISIBLES = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 _PLAIN_LETTERS = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs} | dict.fromkeys(INVISIBLES)
 _TO_PLAIN = str.maketrans(_PLAIN_LETTERS | STAND_INS)
@@ -55,10 +55,10 @@ class LexiconMatcher:
 
     def occurrences(self, words: list[str]) -> list[tuple[int, float, str]]:
         """The start, weight and term of every match among folded words that no exception covers."""
-        matches, exempt_until = [], {}
-        for end, (length, weight, term) in self._automaton.iter(" ".join(["", *words, ""])) if len(self._automaton) else ():
+        text, matches, exempt_until = " ".join(["", *words, ""]), [], {}
+        for end, (length, weight, term) in self._automaton.iter(text) if len(self._automaton) else ():
             if weight is None:
-                exempt_until.update(dict.fromkeys(range(end - length, end), end))
+                exempt_until.update(dict.fromkeys(range(end - length, end), text.index(" ", end)))
             else:
                 matches.append((end - length, end, weight, term))
         return [(start, weight, term) for start, end, weight, term in matches if exempt_until.get(start, -1) < end]
