@@ -146,7 +146,10 @@ def _examples(prose: Sequence[str], random: Random) -> list[tuple[str, str]]:
 
     sentences = {NO_LICENSE: LOOK_ALIKES, UNKNOWN: OTHER_NOTICES, **TEMPLATES}
     examples = [(varied(own[turn % len(own)]), name) for name, own in sentences.items() for turn in range(_EXAMPLES_PER_CLASS)]
-    examples += [(text, NO_LICENSE) for text in [*prose, *[""] * _EXAMPLES_PER_CLASS]]
+    # The notices' own words in random order show that single words prove nothing.
+    words = " ".join(sum(sentences.values(), ())).split()
+    jumbles = [" ".join(random.choices(words, k=random.randrange(16))) for _ in range(4 * _EXAMPLES_PER_CLASS)]
+    examples += [(text, NO_LICENSE) for text in [*prose, *jumbles]]
     return random.sample(examples, len(examples))
 
 
