@@ -1,3 +1,10 @@
 """Spark jobs for shop, stock, roster, database-catalog and request-log data."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Python code travels to the executors with its tasks, so the package needn't be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,20 +8,15 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import ledgerlens
 from ledgerlens.operators.relational import Order, union_all
 from ledgerlens.operators.timelines import SLICE, Timelines
 from ledgerlens.sources.scratch import materialize
 
-# Steps travel to the executors with their tasks, so the package needn't be installed there.
-cloudpickle.register_pickle_by_value(ledgerlens)
-
 # Cutting a key costs at least one more pass over it, so slices are far larger than those of a window.
 MIN_REPLAY_SLICE_ROWS = 5_000
 _OUTPUT_BATCH_ROWS = 10_000
