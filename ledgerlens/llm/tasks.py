@@ -12,12 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import ledgerlens
 from ledgerlens.llm.arrays import bounded_slices
 
-# Task code travels with the task, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(ledgerlens)
-
 # How much text is worked on at once. A longer text is taken whole and alone.
 SLICE_BYTES = 1 << 21
 
