@@ -15,6 +15,7 @@ would be quadratic, so shards are formed in a way that brings equal windows toge
 Hashes only route the bytes. Whether two windows are equal is always decided by comparing them.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -115,7 +116,7 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Col
 
 def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
     """Join each text's adjacent runs that have the same home, and cut their bytes out of the text."""
-    for part in (batch[rows] for batch in batches for rows in slices_by_bytes(batch["data"])):
+    for part in (batch[rows] for batch in map(_two_of_each, batches) for rows in slices_by_bytes(batch["data"])):
         keys, texts = part["text_key"].to_pylist(), part["data"].to_pylist()
         owners = np.repeat(np.arange(len(part)), part["runs"].value_lengths())
         starts, stops, homes = (field.to_numpy() for field in part["runs"].flatten().flatten())
@@ -129,6 +130,15 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Co
         yield list(zip(*passages))
 
 
+def _two_of_each(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Ranges are found per text and hold for all its copies, and two copies repeat all that more would."""
+    copies, wanted = Counter(), []
+    for key in batch["text_key"].to_pylist():
+        copies[key] += 1
+        wanted.append(copies[key] <= 2)
+    return batch.filter(wanted)
+
+
 def _cut_out(data: bytes, sorted_ranges: list[list[int]] | None) -> tuple[list[tuple[int, int]], bytes]:
     spans, kept, reached = [], [], 0
     for start, end in sorted_ranges or ():
