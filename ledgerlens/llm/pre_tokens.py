@@ -7,7 +7,11 @@ token, the tokenizer takes it apart as it would have in the whole text.
 """
 
 import os
+import re
+import string
 from array import array
+from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +22,27 @@ from ledgerlens.llm.arrays import Chunks, cut_into_chunks, flat_bytes
 ID_BYTES = 4
 
 _WHITESPACE = b" \t\n\r"
-_CLOSING_PUNCTUATION = b'.,;:!?)"'
-_SEPARATOR = " ~"
-_JOINED_AT_ONCE = 256
-_TRIAL_TEXTS = ["It's a  trial, isn't it?\n\n  Ünïcödé  ΟΔΟΣ 中文 3.14159 (x);\ty ", " a\r\nb"]
+_PUNCTUATION = b'!"#$%&()*+,-./:;=?'
+# Latin, Greek and Cyrillic letters that no normalization combines with their neighbours.
+_PLAIN_LETTERS = string.ascii_letters + "".join(
+    filter(str.isalpha, map(chr, [*range(0xC0, 0x100), *range(0x391, 0x3CF), *range(0x400, 0x460)]))
+)
+_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
+_ENCODED_AT_ONCE = 256
+_TRIAL_TEXTS = ["It's a  trial, isn't it?\n\n  Ünïcödé  ΟΔΟΣ 中文 3.14 (x);\ty-z ", " a\r\nb", f" {_PLAIN_LETTERS} ΟΔΟΣ"]
 
 
 def split_pre_tokens(texts: pa.Array) -> Chunks:
     """Cut before ASCII white space that follows no white space, and before punctuation that follows a letter."""
     data, offsets = flat_bytes(texts)
-    places = np.flatnonzero(data <= max(_CLOSING_PUNCTUATION))
+    places = np.flatnonzero(data <= max(_PUNCTUATION))
     here, last, second_last, third_last = (data[np.maximum(places - back, 0)] for back in range(4))
     # The white space beyond ASCII is among the characters whose UTF-8 begins with C2, E1, E2 or E3.
     may_follow_space = (last <= 0x20) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
     follows_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
     is_cut = np.zeros(len(data), bool)
     is_cut[places] = _is_among(here, _WHITESPACE) & ~may_follow_space
-    is_cut[places] |= _is_among(here, _CLOSING_PUNCTUATION) & follows_letter
+    is_cut[places] |= _is_among(here, _PUNCTUATION) & follows_letter
     return cut_into_chunks(data, offsets, is_cut)
 
 
@@ -51,11 +59,13 @@ class CachedEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        (self._separator_ids,) = self._encode_each([_SEPARATOR])
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _PLAIN_LETTERS}
+        self._spelling[ord(" ")] = self._as_the_model_sees(" a").removesuffix("a")
         self._cache_size = cache_size
         self._young: dict[bytes, bytes] = {}
         self._old: dict[bytes, bytes] = {}
-        if self.encode_texts(pa.array(_TRIAL_TEXTS))[0].tolist() != sum(self._encode_each(_TRIAL_TEXTS), []):
+        trials = _TRIAL_TEXTS + [f"a {token} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if self.encode_texts(pa.array(trials))[0].tolist() != sum(self._encode_any(trials), []):
             raise ValueError("this tokenizer's tokens depend on the neighbouring words, which isn't supported")
 
     @property
@@ -73,31 +83,30 @@ class CachedEncoder:
         """The ids of each of distinct pre-tokens, packed as unsigned 32-bit numbers."""
         if len(self._young) + len(pre_tokens) > self._cache_size:
             self._old, self._young = self._young, {}
-        young, old, misses = self._young, self._old, []
-        for pre_token in [pre_token for pre_token in pre_tokens if pre_token not in young]:
-            if (ids := old.pop(pre_token, None)) is None:
-                misses.append(pre_token.decode())
-            else:
+        young, old, words, others = self._young, self._old, [], []
+        for pre_token in filterfalse(young.__contains__, pre_tokens):
+            if (ids := old.pop(pre_token, None)) is not None:
                 young[pre_token] = ids
-        words, others = [], []
-        for miss in misses:
-            (words if miss[0] in " \n" and miss[-1].isalpha() else others).append(miss)
-        for texts, encode in ((words, self._encode_joined), (others, self._encode_each)):
-            for first in range(0, len(texts), _JOINED_AT_ONCE):
-                some = texts[first : first + _JOINED_AT_ONCE]
-                young.update(zip(map(str.encode, some), [array("I", ids).tobytes() for ids in encode(some)]))
+            else:
+                (words if _PLAIN_WORD.fullmatch(text := pre_token.decode()) else others).append(text)
+        for texts, encoded in ((words, self._encode_plain(words)), (others, self._encode_any(others))):
+            young.update(zip(map(str.encode, texts), [array("I", ids).tobytes() for ids in encoded]))
         return list(map(young.__getitem__, pre_tokens))
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_any(self, texts: list[str]) -> Iterator[list[int]]:
+        for first in range(0, len(texts), _ENCODED_AT_ONCE):
+            some = texts[first : first + _ENCODED_AT_ONCE]
+            yield from (encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
+
+    def _encode_plain(self, words: list[str]) -> Iterator[list[int]]:
+        """A plain word is one pre-token, so it can go straight to the tokenizer's model, at a third of the cost."""
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        return ([token.id for token in tokenize(word.translate(spelling))] for word in words)
 
-    def _encode_joined(self, words: list[str]) -> list[list[int]]:
-        """Encode words as one text, at half the cost, unless the separator's id also stands inside one of them."""
-        (ids,) = self._encode_each([_SEPARATOR.join(words) + _SEPARATOR])
-        if len(self._separator_ids) != 1 or ids.count(separator := self._separator_ids[0]) != len(words):
-            return self._encode_each(words)
-        ends = np.flatnonzero(np.array(ids) == separator).tolist()
-        return [ids[before + 1 : end] for before, end in zip([-1, *ends], ends)]
+    def _as_the_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(text))
 
 
 def _is_among(values: np.ndarray, choices: bytes) -> np.ndarray:
