@@ -87,7 +87,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, tile_size: int = T
     spread = meetings.repartition(task_count(fingerprints.sparkSession), "cell", "filed_tile", "probing_tile")
     verify = partial(_verified_pairs, max_distance=max_distance)
     stars = map_batches(spread, lambda batches: as_stars(verify(batches)), "node long, centre long")
-    return stars.where(F.col("node") != F.col("centre")).distinct()
+    # A task that is run again may choose other stars, so they are written before any shuffle could mix the two.
+    return staged(stars.where(F.col("node") != F.col("centre"))).distinct()
 
 
 def plan_search(fingerprints: DataFrame, max_distance: int) -> SearchPlan:

@@ -77,12 +77,13 @@ def _repeated_ranges(passages: DataFrame, window: int, shard_bytes: int) -> Data
     tasks = task_count(passages.sparkSession)
     sizes = passages.groupBy("home").agg(F.ceil(F.sum(F.length("data")) / shard_bytes).alias("shards"))
     large_homes = broadcast_if_small(staged(sizes.where(F.col("shards") > 1)))
+    # With a full order, a task that is run again packs the same shards, so the two attempts' outputs may be mixed.
     dealt = (
         passages.join(large_homes, "home", "left")
         .withColumn("buckets", F.coalesce(F.col("shards") * 2, F.lit(0)))
         .repartition(tasks, "home", F.pmod(F.xxhash64("serial"), "shards"))
         .select(*Passage._fields)
-        .sortWithinPartitions("buckets", "home")
+        .sortWithinPartitions("buckets", "home", "text_key", "start")
     )
     within = map_batches(dealt, partial(search_shards, window=window, shard_bytes=shard_bytes), FINDINGS)
     by_bucket = within.repartition(tasks, "home", "bucket", "text_key", "start").sortWithinPartitions("home", "bucket")
