@@ -4,7 +4,7 @@ No piece reaches from one word into the next, so a text's lattice is the chain o
 lattices, and the forward pass is done once for each distinct word of a batch.
 """
 
-import heapq
+from bisect import insort
 from collections.abc import Iterator, Sequence
 from itertools import count
 
@@ -175,27 +175,30 @@ class Lattice:
         ids, offsets = self._model.spell(pieces, self._characters[nodes])
         return ids, offsets[np.searchsorted(nodes, np.append(self._starts, len(is_on_path)))]
 
-    def paths(self, words: Sequence[int]) -> Iterator[tuple[float, list[list[int]]]]:
-        """All paths through a chain of words, best first: how far each is behind the best, and its ids per word.
+    def paths(self, words: Sequence[int], wanted: int) -> Iterator[tuple[float, list[list[int]]]]:
+        """The best paths through a chain of words, in order: how far each is behind the first, and its ids per word.
 
         A hypothesis is a path from some node to the end. The forward score of that node is exactly
-        the best that can still be added, so hypotheses complete in order and none is a dead end. Of
-        equals, the one nearest the start goes first, which keeps ties from widening the search.
+        the best that can still be added, so hypotheses complete in order, none is a dead end, and the
+        agenda needs no more of them than paths are wanted. Of equals, the one nearest the start goes
+        first, which keeps ties from widening the search.
         """
         starts, ends = self._starts[words].tolist(), self._ends[words].tolist()
         serials = count()
         agenda = [(0.0, len(words) - 1, ends[-1], next(serials), None)]
         while agenda:
-            deficit, word, node, _, suffix = heapq.heappop(agenda)
+            deficit, word, node, _, suffix = agenda.pop(0)
             if node == starts[word]:
                 if not word:
                     yield deficit, self._ids_per_word(suffix, len(words))
+                    wanted -= 1
                     continue
                 word, node = word - 1, ends[word - 1]
             best = self._forward.item(node)
             for piece, length, score in self._model.endings[self._longest.item(node)]:
                 loss = best - (self._forward.item(node - length) + score)
-                heapq.heappush(agenda, (deficit + loss, word, node - length, next(serials), (word, piece, node, suffix)))
+                insort(agenda, (deficit + loss, word, node - length, next(serials), (word, piece, node, suffix)))
+            del agenda[wanted:]
 
     def _ids_per_word(self, suffix: tuple | None, words: int) -> list[list[int]]:
         ids = [[] for _ in range(words)]

@@ -86,6 +86,6 @@ def _runners_up(
     best = [(start, ids[start:end].tolist()) for start, end in zip(bounds[places].tolist(), bounds[places + 1].tolist())]
     edited = (
         (deficit, [(start, len(old), new) for (start, old), new in zip(best, path) if new != old])
-        for deficit, path in lattice.paths(words[places])
+        for deficit, path in lattice.paths(words[places], count + 1)
     )
     return list(islice(((deficit, edits) for deficit, edits in edited if edits), count))

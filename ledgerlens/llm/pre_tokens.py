@@ -29,6 +29,7 @@ _PLAIN_LETTERS = string.ascii_letters + "".join(
 )
 _PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
 _ENCODED_AT_ONCE = 256
+_LONGEST_CACHED = 40
 _TRIAL_TEXTS = ["It's a  trial, isn't it?\n\n  Ünïcödé  ΟΔΟΣ 中文 3.14 (x);\ty-z ", " a\r\nb", f" {_PLAIN_LETTERS} ΟΔΟΣ"]
 
 
@@ -50,7 +51,7 @@ class CachedEncoder:
     """A tokenizer without truncation, padding or added tokens, which remembers the pre-tokens it saw lately.
 
     The cache has two generations of ``cache_size`` entries. When the young one is full, the old one
-    is dropped with all that wasn't used again.
+    is dropped with all that wasn't used again. Long pre-tokens aren't kept, so its bytes are bounded too.
     """
 
     def __init__(self, definition: bytes, cache_size: int = 330_000):
@@ -91,7 +92,10 @@ class CachedEncoder:
                 (words if _PLAIN_WORD.fullmatch(text := pre_token.decode()) else others).append(text)
         for texts, encoded in ((words, self._encode_plain(words)), (others, self._encode_any(others))):
             young.update(zip(map(str.encode, texts), [array("I", ids).tobytes() for ids in encoded]))
-        return list(map(young.__getitem__, pre_tokens))
+        found = list(map(young.__getitem__, pre_tokens))
+        for text in (text for text in words + others if len(text) > _LONGEST_CACHED):
+            del young[text.encode()]
+        return found
 
     def _encode_any(self, texts: list[str]) -> Iterator[list[int]]:
         for first in range(0, len(texts), _ENCODED_AT_ONCE):
