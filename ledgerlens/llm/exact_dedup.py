@@ -19,11 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlens.llm.frames import shuffles_released, staged, text_bytes
+from ledgerlens.llm.frames import by_key_range, shuffles_released, staged, text_bytes
 from ledgerlens.llm.hash_chains import HASH_BITS, Equality, collapse_copies, fill_buckets
 from ledgerlens.llm.hash_directory import Directory, local_depths
 from ledgerlens.llm.tasks import Columns, computed_fields, map_batches
-from ledgerlens.session import task_count
 from ledgerlens.sources.store import Layout, Store
 
 # The directory has at most 2 ** MAX_DEPTH slots. Beyond that buckets grow, which their streaming owners don't mind.
@@ -65,9 +64,7 @@ class TextIndex:
         entries = map_batches(arrivals, partial(collapse_copies, equality=self._equality), arrivals.schema.toNullable())
         if touched:
             entries = entries.unionByName(self._read(touched))
-        tasks = task_count(docs.sparkSession)
-        owner = F.shiftright(F.shiftright("hash", HASH_BITS - 31) * tasks, 31).cast("int")
-        ranges = entries.repartitionById(tasks, owner).sortWithinPartitions("hash", F.asc_nulls_last("link"))
+        ranges = by_key_range(entries, "hash").sortWithinPartitions("hash", F.asc_nulls_last("link"))
         pages = map_batches(ranges, partial(fill_buckets, equality=self._equality), entries.schema)
         bucket = F.when(F.col("members").isNull(), _bucket_of_hash(directory)).otherwise(_MEMBER_PAGES)
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import task_count
 from ledgerlens.sources.scratch import new_folder
 
 # A narrow table of up to this many rows is broadcast. A larger one is joined through a shuffle.
@@ -58,6 +59,26 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
+def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    """At most ``size`` distinct rows, drawn by hash.
+
+    A filter first leaves about twice that many, so that the final cut doesn't get ``size`` from every task.
+    """
+    draw = uniform(F.xxhash64(F.lit(seed), *rows.columns))
+    return rows.where(draw * rows.count() < 2 * size).distinct().orderBy(draw).limit(size)
+
+
+def uniform(hashed: Column) -> Column:
+    """A 64-bit hash as a number in [0, 1)."""
+    return F.shiftrightunsigned(hashed, 11) / float(1 << 53)
+
+
+def by_key_range(rows: DataFrame, key: str) -> DataFrame:
+    """Give each task one of equal, ascending ranges of a uniform 63-bit key. That takes no sampling pass."""
+    tasks = task_count(rows.sparkSession)
+    return rows.repartitionById(tasks, F.shiftright(F.shiftright(key, 32) * tasks, 31).cast("int"))
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of each write in the block as it ends, rather than at some later garbage collection."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import offsets_of
-from ledgerlens.llm.frames import whole_text, with_fields
+from ledgerlens.llm.frames import bounded_sample, whole_text, with_fields
 from ledgerlens.llm.license_model import (
     CLASSES,
     MIN_SIMILARITY,
@@ -32,11 +32,11 @@ _FINDINGS = (
 
 
 def learn_licenses(docs: DataFrame, max_paragraphs: int = 2000, seed: int = 0) -> LicenseModel:
-    """Train the classifier, with at most ``max_paragraphs`` of the corpus, drawn by hash, as its ordinary prose."""
-    paragraphs = docs.select("doc_id", F.explode(F.split(whole_text(), PARAGRAPH_BREAK)).alias("paragraph"))
-    short = paragraphs.where(F.length("paragraph") <= MAX_EXAMPLE_CHARS)
-    keyed = short.select(F.xxhash64("doc_id", "paragraph", F.lit(seed)).alias("draw"), "paragraph")
-    return train_license_model([row.paragraph for row in keyed.orderBy("draw").take(max_paragraphs)], seed)
+    """Train the classifier. Its ordinary prose is one paragraph each of at most ``max_paragraphs`` random texts."""
+    texts = bounded_sample(docs.select(whole_text().alias("text")), max_paragraphs, seed)
+    short = F.filter(F.split("text", PARAGRAPH_BREAK), lambda paragraph: F.length(paragraph) <= MAX_EXAMPLE_CHARS)
+    drawn = F.get(short, F.pmod(F.hash("text"), F.greatest(F.size(short), F.lit(1))))
+    return train_license_model(texts.select(drawn).toArrow()[0].drop_null().to_pylist(), seed)
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:

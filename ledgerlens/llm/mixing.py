@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import is_run_start
-from ledgerlens.llm.frames import broadcast_if_small, join_fields, staged, text_bytes, unused_name
+from ledgerlens.llm.frames import (
+    broadcast_if_small,
+    by_key_range,
+    join_fields,
+    staged,
+    text_bytes,
+    uniform,
+    unused_name,
+)
 from ledgerlens.llm.tasks import computed_fields
 from ledgerlens.session import task_count
 
@@ -66,18 +74,14 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     rated = join_fields(docs, F.col("source"), broadcast_if_small(rates), "inner")
     drawn = rated.withColumn("shuffle_key", identity).withColumn("n_copies", _poisson_draw("shuffle_key", "rate"))
 
-    tasks, first = task_count(docs.sparkSession), unused_name(drawn, "_first_copy")
-    last = F.col("n_copies") - 1
+    first, last = unused_name(drawn, "_first_copy"), F.col("n_copies") - 1
     blocks = drawn.withColumn(first, F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK)))))
     if not rates.where(F.col("rate") > COPIES_PER_BLOCK).isEmpty():
-        blocks = blocks.repartition(tasks, "shuffle_key", first)
+        blocks = blocks.repartition(task_count(docs.sparkSession), "shuffle_key", first)
     block = F.sequence(first, F.least(F.col(first) + (COPIES_PER_BLOCK - 1), last))
     copies = blocks.withColumn("copy", F.explode(block)).drop(first)
-
-    # Keys are uniform, so equal ranges of them are equal loads, and a sort needs no sampling pass.
     keyed = copies.withColumn("shuffle_key", F.shiftrightunsigned(F.xxhash64("shuffle_key", "copy"), 1))
-    owner = F.shiftright(F.shiftright("shuffle_key", 32) * tasks, 31).cast("int")
-    return keyed.repartitionById(tasks, owner).sortWithinPartitions("shuffle_key")
+    return by_key_range(keyed, "shuffle_key").sortWithinPartitions("shuffle_key")
 
 
 def poisson_quantiles(uniforms: np.ndarray, rate: float) -> np.ndarray:
@@ -101,5 +105,4 @@ def _poisson_draw(hashed: str, rate: str) -> Column:
             counts[rows] = poisson_quantiles(uniforms[rows], rates[rows[0]])
         return [counts]
 
-    uniform = F.shiftrightunsigned(hashed, 11) / float(1 << 53)
-    return computed_fields(draw, "count long", uniform, F.col(rate))["count"]
+    return computed_fields(draw, "count long", uniform(F.col(hashed)), F.col(rate))["count"]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import whole_text, with_fields
+from ledgerlens.llm.frames import bounded_sample, whole_text, with_fields
 from ledgerlens.llm.isolation_forest import IsolationForest
 from ledgerlens.llm.labels import best_threshold, labelled
 from ledgerlens.llm.tasks import Columns, PerWorker, computed_fields, fields_per_row
@@ -81,9 +81,9 @@ def learn_quality(
     """
     passed = measured.where(~F.col("base_failed"))
     good = labelled(passed, labels, "quality", _features()).where("is_positive").drop("is_positive")
-    pool = (passed.select(_features()) if good.isEmpty() else good).distinct()
-    drawn = pool.orderBy(F.xxhash64("features", F.lit(seed))).limit(trees * points_per_tree).toArrow()
-    model = QualityModel(IsolationForest.grow(_points(drawn[0].combine_chunks()), trees, points_per_tree, seed))
+    pool = bounded_sample(passed.select(_features()) if good.isEmpty() else good, trees * points_per_tree, seed)
+    points = _points(pool.toArrow()["features"].combine_chunks())
+    model = QualityModel(IsolationForest.grow(points, trees, points_per_tree, seed))
     scored = labelled(judge_quality(passed, model), labels, "quality", F.col("anomaly_score").alias("score"))
     threshold = best_threshold(scored.withColumn("is_positive", ~F.col("is_positive")))
     return replace(model, threshold=threshold or model.threshold)

@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import staged, whole_text, with_fields
+from ledgerlens.llm.frames import bounded_sample, staged, whole_text, with_fields
 from ledgerlens.llm.labels import best_threshold, labelled
 from ledgerlens.llm.lexicon import STEM_MARK, LexiconMatcher, folded_words
 from ledgerlens.llm.tasks import Columns, PerWorker, fields_per_row, map_batches, slices_by_bytes
+from ledgerlens.session import task_count
 
 # Everyday phrases in which a word that is also an insult is harmless.
 EXCEPTION_PHRASES = (
@@ -83,9 +84,8 @@ def learn_toxicity(
     if examples.select("is_positive").distinct().count() < 2:
         return ToxicityModel({}, exceptions)
     candidates = _candidate_weights(examples, max_candidates)
-    toxic = examples.where("is_positive").select("text", F.xxhash64("text").alias("draw"))
-    drawn = staged(toxic.select("draw").distinct().orderBy("draw").limit(max_examples))
-    chosen = _explaining_terms(toxic.join(F.broadcast(drawn), "draw"), candidates, exceptions)
+    toxic = staged(bounded_sample(examples.where("is_positive").select("text"), max_examples))
+    chosen = _explaining_terms(toxic.repartition(task_count(docs.sparkSession)), candidates, exceptions)
     model = ToxicityModel({term: candidates[term] for term in chosen}, exceptions)
     cut = best_threshold(score_toxicity(examples, model))
     return replace(model, threshold=model.threshold * cut / (1 - cut))
@@ -108,11 +108,13 @@ def _candidate_weights(examples: DataFrame, limit: int) -> dict[str, float]:
     """A word is used once per document that holds it, and a stem as often as the words that begin with it."""
     totals = [F.sum(kind).alias(kind) for kind in ("toxic", "clean")]
     words = map_batches(examples, _count_words, "word string, toxic long, clean long").groupBy("word").agg(*totals)
-    stems = (F.when(F.length("word") >= size, F.concat(F.left("word", F.lit(size)), F.lit(STEM_MARK))) for size in STEM_LENGTHS)
-    forms = words.select(F.explode(F.array("word", *stems)).alias("term"), "toxic", "clean").dropna()
+    word, mark = F.col("word"), F.lit(STEM_MARK)
+    stems = (F.when(F.length(word) >= size, F.concat(word.substr(1, size), mark)) for size in STEM_LENGTHS)
+    forms = words.select(F.explode(F.array(word, *stems)).alias("term"), "toxic", "clean").dropna()
     weight = (F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)).alias("weight")
     telling = forms.groupBy("term").agg(*totals).where(weight >= _MIN_PRECISION)
-    return dict(telling.orderBy(F.desc(F.col("toxic") * weight), "term").limit(limit).select("term", weight).collect())
+    best = telling.orderBy(F.desc(F.col("toxic") * weight), "term").limit(limit)
+    return dict(staged(best.select("term", weight)).collect())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -131,10 +133,10 @@ def _explaining_terms(toxic: DataFrame, candidates: dict[str, float], exceptions
         return (list(Counter(term for _, _, term in matcher.get().occurrences(folded_words(text))).items()),)
 
     counted = fields_per_row(count_terms, "uses array<struct<term string, n int>>", F.col("text"))["uses"]
-    uses = toxic.dropDuplicates(["draw"]).select("draw", F.inline(counted)).toArrow().to_pandas()
-    draws, examples = np.unique(uses["draw"], return_inverse=True)
+    uses = toxic.select(F.xxhash64("text").alias("example"), F.inline(counted)).toArrow().to_pandas()
+    distinct, examples = np.unique(uses["example"], return_inverse=True)
     remains = (1 - _EXPLAINED_PER_MATCH) ** np.minimum(uses["n"].to_numpy(), _TELLING_MATCHES)
-    unexplained = np.ones(len(draws))
+    unexplained = np.ones(len(distinct))
     rows_of = uses.groupby("term").indices
 
     def ranked(term: str) -> tuple[float, bool, int, str]:
