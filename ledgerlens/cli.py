@@ -3,7 +3,7 @@
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal, InvalidOperation
 from types import NoneType
@@ -17,8 +17,9 @@ from ledgerlens.session import build_session
 from ledgerlens.sources.scratch import scratch_area
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, which by default are those of ``ledgerlens.plans``."""
+    parser = build_parser(jobs)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger(ledgerlens.__name__).setLevel(logging.INFO)
@@ -42,10 +43,10 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
             result.show(arguments.show, truncate=60)
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> ArgumentParser:
     parser = ArgumentParser(prog="ledgerlens", description=ledgerlens.__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description, formatter_class=RawDescriptionHelpFormatter

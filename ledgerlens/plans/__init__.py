@@ -9,6 +9,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
 from pkgutil import walk_packages
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,9 +19,13 @@ Job = Callable[..., DataFrame]
 def all_jobs() -> dict[str, Job]:
     """Every job of this package, by name."""
     modules = [import_module(module.name) for module in walk_packages(__path__, f"{__name__}.")]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
