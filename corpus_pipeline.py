@@ -7,6 +7,7 @@ folder of the input tables. All but the last return the columns that they were g
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.cli import main
 from ledgerlens.llm.exact_dedup import TextIndex
 from ledgerlens.llm.frames import staged
 from ledgerlens.llm.labels import is_held_out
@@ -59,3 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = staged(stage(spark, docs, sf_dir))
     _, last_stage = STAGES[-1]
     return last_stage(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
