@@ -46,3 +46,7 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)

@@ -10,20 +10,22 @@ from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from tempfile import TemporaryDirectory
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ledgerlens.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _open_area: ContextVar[str | None] = ContextVar("scratch_area", default=None)
+_process_areas: dict[str, str] = {}
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach."""
-    return f"{_open_area.get() or _shared_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path that every executor can reach. It lasts until its ``scratch_area`` or the process ends."""
+    return f"{_open_area.get() or _process_area(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None, spark: SparkSession | None = None) -> DataFrame:
@@ -34,6 +36,13 @@ def materialize(rows: DataFrame, partition_by: str | None = None, spark: SparkSe
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows``, and take the named aggregates of them as they are written, without another pass."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return table, observation.get
+
+
 @contextmanager
 def scratch_area(spark: SparkSession) -> Iterator[None]:
     """Keep the scratch tables made inside the block in one new folder, and remove it afterwards."""
@@ -52,6 +61,15 @@ def local_folder() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="ledgerlens-", ignore_cleanup_errors=True)
 
 
+def _process_area(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _process_areas:
+        area = OwnFolder(spark, shared)
+        area.remove_at_exit()
+        _process_areas[shared] = area.path
+    return _process_areas[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
