@@ -38,7 +38,7 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
         merges = staged(rays.groupBy("node").agg(chosen))
         ends = rays.join(merges, "node").join(merges.toDF("centre", "other"), "centre")
         remaining = ends.where(F.col("merged") != F.col("other"))
-        pairs = remaining.select(F.greatest("merged", "other").alias("node"), F.least("merged", "other").alias("centre"))
+        pairs = remaining.select(F.greatest("merged", "other"), F.least("merged", "other")).toDF("node", "centre")
         links = staged(pairs.distinct())
         if attempt:
             renamed = components.join(merges.toDF("component", "merged"), "component", "left")

@@ -71,7 +71,7 @@ class TextIndex:
         table = f"pages_{self._store.version + 1}"
         written = set(directory.slots[directory.totals(loads) > 0].tolist())
         stored = self._tables
-        tables = {number: table if number in written else stored.get(number) for number in set(directory.slots.tolist())}
+        tables = {number: table if number in written else stored.get(number) for number in directory.slots.tolist()}
         batches = [*self._batches, table] if written else self._batches
         properties = {"buckets": sorted(tables.items()), "batches": batches, "schema": entries.schema.jsonValue()}
         with shuffles_released(docs.sparkSession), self._store.commit(**properties) as commit:

@@ -15,11 +15,13 @@ HOMOGLYPHS = {
     "v": "ν", "w": "ԝω", "x": "хχ", "y": "уγ", "z": "ζ",
 }
 # Digits and symbols that stand in for letters within a word.
-STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i"}
+STAND_INS = {
+    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i"
+}
 # The soft hyphen and the zero-width characters.
 INVISIBLES = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
-_PLAIN_LETTERS = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs} | dict.fromkeys(INVISIBLES)
+_PLAIN_LETTERS = {glyph: plain for plain, glyphs in {**HOMOGLYPHS, "": INVISIBLES}.items() for glyph in glyphs}
 _TO_PLAIN = str.maketrans(_PLAIN_LETTERS | STAND_INS)
 _DISGUISED_RUN = re.compile(f"[{''.join(_PLAIN_LETTERS)}]+")
 _STAND_IN_RUN = re.compile(f"[{''.join(STAND_INS)}]+")
@@ -47,7 +49,8 @@ class LexiconMatcher:
 
     def __init__(self, weights: Mapping[str, float], exceptions: Sequence[str] = ()):
         self._automaton = ahocorasick.Automaton()
-        for term, weight in [*sorted(weights.items(), key=lambda item: item[1]), *((term, None) for term in exceptions)]:
+        lightest_first = sorted(weights.items(), key=lambda item: item[1])
+        for term, weight in [*lightest_first, *((phrase, None) for phrase in exceptions)]:
             if words := folded_words(term):
                 pattern = " ".join(["", *words]) + ("" if term.endswith(STEM_MARK) else " ")
                 self._automaton.add_word(pattern, (len(pattern), weight, term))

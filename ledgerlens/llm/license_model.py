@@ -3,7 +3,7 @@
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import cycle, islice, pairwise
 from random import Random
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ LONGEST_NGRAM = 3
 # The share of a template's word pairs that a paragraph must hold to be confirmed by it.
 MIN_SIMILARITY = 0.6
 
-_EXAMPLES_PER_CLASS = 160
+_CLASS_EXAMPLES = 160
 _TRAINING_STEPS = 120
 _WEIGHT_DECAY = 2e-5
 _WORD_BYTES = bytes(byte if bytes([byte]).isalnum() or byte > 127 else 32 for byte in bytes(range(256)).lower())
@@ -37,7 +37,8 @@ class Features(NamedTuple):
     height: int
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        product, firsts = np.zeros((self.height, matrix.shape[1]), matrix.dtype), np.flatnonzero(is_run_start(self.rows))
+        product = np.zeros((self.height, matrix.shape[1]), matrix.dtype)
+        firsts = np.flatnonzero(is_run_start(self.rows))
         product[self.rows[firsts]] = np.add.reduceat(matrix.take(self.columns, axis=0), firsts)
         return product
 
@@ -121,7 +122,8 @@ def train_license_model(prose: Sequence[str], seed: int = 0) -> LicenseModel:
     weights, bias = _fit(index.features(texts[held:]), classes[held:], len(index))
 
     logits, truth = index.features(texts[:held]).times(weights) + bias, classes[:held]
-    sharpness = max(np.geomspace(0.5, 2, 21), key=lambda by: np.log(_softmax(logits * by)[np.arange(held), truth]).sum())
+    scales = np.geomspace(0.5, 2, 21)
+    sharpness = scales[np.argmax([np.log(_softmax(logits * scale)[np.arange(held), truth]).sum() for scale in scales])]
     false_claims = _softmax(logits * sharpness)[truth == CLASSES.index(UNKNOWN), 2:].max(axis=1)
     return LicenseModel(index, weights * sharpness, bias * sharpness, max(0.5, np.quantile(false_claims, 0.95).item()))
 
@@ -145,10 +147,12 @@ def _examples(prose: Sequence[str], random: Random) -> list[tuple[str, str]]:
         return " ".join([before, *words, after])
 
     sentences = {NO_LICENSE: LOOK_ALIKES, UNKNOWN: OTHER_NOTICES, **TEMPLATES}
-    examples = [(varied(own[turn % len(own)]), name) for name, own in sentences.items() for turn in range(_EXAMPLES_PER_CLASS)]
+    examples = [
+        (varied(sentence), name) for name, own in sentences.items() for sentence in islice(cycle(own), _CLASS_EXAMPLES)
+    ]
     # The notices' own words in random order show that single words prove nothing.
     words = " ".join(sum(sentences.values(), ())).split()
-    jumbles = [" ".join(random.choices(words, k=random.randrange(16))) for _ in range(4 * _EXAMPLES_PER_CLASS)]
+    jumbles = [" ".join(random.choices(words, k=random.randrange(16))) for _ in range(4 * _CLASS_EXAMPLES)]
     examples += [(text, NO_LICENSE) for text in [*prose, *jumbles]]
     return random.sample(examples, len(examples))
 

@@ -35,7 +35,8 @@ class PieceModel:
         self._processor = processor = SentencePieceProcessor(model_proto=model)
         ids = list(range(processor.get_piece_size()))
         pieces, is_byte = processor.id_to_piece(ids), processor.is_byte(ids)
-        is_special = np.any([is_byte, processor.is_control(ids), processor.is_unknown(ids), processor.is_unused(ids)], 0)
+        kinds = processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused
+        is_special = np.any([is_kind(ids) for is_kind in kinds], axis=0)
         self.ids = {pieces[id_]: id_ for id_ in np.flatnonzero(~is_special).tolist()}
         self.unknown_id = processor.unk_id()
         self.scores = self._log_probabilities(~is_special)

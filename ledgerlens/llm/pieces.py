@@ -47,7 +47,7 @@ def decode_pieces(rows: DataFrame, model: bytes, ids: Column) -> DataFrame:
 
 
 def segmentation(rank: int) -> Column:
-    """The ids of the segmentation at ``rank``, counted from 0, in a result of ``encode_pieces``. Null if it has none."""
+    """The ids of the segmentation at ``rank``, from 0, in a result of ``encode_pieces``. Null if it has none."""
 
     def apply(ids: Column, edit: Column) -> Column:
         rest = F.slice(ids, edit["start"] + edit["length"] + 1, F.size(ids))
@@ -83,7 +83,7 @@ def _runners_up(
     if not count or not len(words):
         return []
     places = np.sort(np.argsort(lattice.leads[words], kind="stable")[:count])
-    best = [(start, ids[start:end].tolist()) for start, end in zip(bounds[places].tolist(), bounds[places + 1].tolist())]
+    best = [(bounds.item(place), ids[bounds[place] : bounds[place + 1]].tolist()) for place in places]
     edited = (
         (deficit, [(start, len(old), new) for (start, old), new in zip(best, path) if new != old])
         for deficit, path in lattice.paths(words[places], count + 1)

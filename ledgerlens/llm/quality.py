@@ -23,7 +23,15 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW_WORDS = 8
 STATISTICS = (
-    "n_words", "word_chars", "n_symbols", "n_capitals", "n_marks", "n_lines", "n_dup_lines", "n_repeat_words", "n_echoes"
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_capitals",
+    "n_marks",
+    "n_lines",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_echoes",
 )
 
 # The forest sees each part as a share of its whole, so that mere length is no anomaly.

@@ -117,7 +117,7 @@ class RunMerger:
 def search_shards(batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int) -> Iterator[Columns]:
     """Find the repeats within shards, among passages that are sorted by ``buckets`` and ``home``."""
     passages = (Passage(**row) for batch in batches for row in batch.to_pylist())
-    for (buckets, home), group in groupby(passages, lambda passage: (passage.buckets, passage.buckets and passage.home)):
+    for (buckets, home), group in groupby(passages, lambda own: (own.buckets, own.home if own.buckets else None)):
         if buckets:
             yield from _search_large_home(group, home, buckets, window, shard_bytes)
         else:
@@ -168,7 +168,8 @@ def _pack(groups: Iterable[list[Passage]], shard_bytes: int) -> Iterator[list[Pa
 
 
 def _record_type(window: int) -> np.dtype:
-    return np.dtype([("bytes", f"S{window}"), ("hash", "<i4"), ("text_key", "V16"), ("start", "<i4"), ("is_reported", "?")])
+    fields = {"bytes": f"S{window}", "hash": "<i4", "text_key": "V16", "start": "<i4", "is_reported": "?"}
+    return np.dtype(list(fields.items()))
 
 
 def _range_rows(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Columns:

@@ -58,7 +58,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     first_ids = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     grouped = _with_components(staged(first_ids), max_distance)
     named = lookup(grouped, grouped.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component")
-    return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select(*prints.columns, "component_id")
+    return prints.join(named.drop("doc_id"), "fingerprint").select(*prints.columns, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

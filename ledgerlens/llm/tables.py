@@ -16,7 +16,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``labels.parquet``: for some ``doc_id`` whether it is of good ``quality`` and whether it is ``toxic``, as 0 or 1."""
+    """``labels.parquet``: for some ``doc_id`` whether it is of good ``quality`` and whether ``toxic``, as 0 or 1."""
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 

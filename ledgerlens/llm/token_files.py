@@ -77,7 +77,7 @@ def write_token_files(
 
     store = Store(spark, root)
     with shuffles_released(spark), store.commit(block_size=block_size, end_id=end_id) as commit:
-        commit.export("code", spark.range(1, numPartitions=1).select(F.lit(code.lengths.tobytes()).alias("lengths")), Layout())
+        commit.replace("code", spark.range(1, numPartitions=1).select(F.lit(code.lengths.tobytes()).alias("lengths")))
         written = commit.replace("segments", segments.withColumn("shard", F.spark_partition_id()), _SEGMENT_FILES)
         sizes = staged(written.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens")))
         starts = Timelines.of(sizes, [], ["shard"]).look_back(shard_start=earlier_sum(F.col("n_tokens")))
@@ -125,8 +125,8 @@ def _pack_segments(
         for rows in bounded_slices(lengths, SEGMENT_TOKENS):
             ids = data[offsets[rows.start] : offsets[rows.stop]].view(id_type)
             payload, checkpoints = code.encode(ids, block_size)
-            lists = (list_array(values, [0, len(values)]) for values in (batch["doc_id"][rows], lengths[rows], checkpoints))
-            yield [written], [len(ids)], *lists, [payload]
+            lists = batch["doc_id"][rows], lengths[rows], checkpoints
+            yield [written], [len(ids)], *(list_array(values, [0, len(values)]) for values in lists), [payload]
             written += len(ids)
 
 
@@ -141,7 +141,8 @@ def _unpack_documents(
         for ids, doc_ids, lengths, start in zip(decoded, part["doc_ids"], part["lengths"], part["start"].to_pylist()):
             bounds = offsets_of(lengths.values.to_numpy())
             ids = ids.ravel()[: bounds[-1]].astype("<i4")
-            yield doc_ids.values, start + bounds[:-1], lengths.values, (binary_array if packed else list_array)(ids, bounds)
+            per_document = binary_array(ids, bounds) if packed else list_array(ids, bounds)
+            yield doc_ids.values, start + bounds[:-1], lengths.values, per_document
 
 
 def _unpack_stretch(

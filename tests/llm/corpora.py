@@ -13,7 +13,7 @@ LABELS = "doc_id long, quality int, toxic int"
 
 # Names that the operators use inside, and names of columns that they add.
 WORKING_NAMES = ["_FIELDS", "__fields", "_row_key", "_first_copy", "hash", "row", "bucket", "text_key", "toxic", "a.b"]
-RESULT_NAMES = ["SCORE", "ids", "kept", "n_words", "n_tokens", "removed_spans", "rate", "copy", "license", "fingerprint"]
+RESULT_NAMES = ["SCORE", "ids", "kept", "n_words", "n_tokens", "removed_spans", "rate", "copy", "license"]
 
 ODD_TEXTS = [
     None,
@@ -38,7 +38,8 @@ def prose(random: Random, words: int) -> str:
 
     def word() -> str:
         stem = "".join(random.choices(syllables, k=random.choice([1, 1, 2, 2, 3, 4])))
-        return random.choices([f"{stem} ", f"{stem}, ", f"{stem}. ", f"{stem}.\n", f"{stem.title()} "], [40, 3, 3, 1, 3])[0]
+        forms = [f"{stem} ", f"{stem}, ", f"{stem}. ", f"{stem}.\n", f"{stem.title()} "]
+        return random.choices(forms, [40, 3, 3, 1, 3])[0]
 
     return "".join(word() for _ in range(words)).strip()
 

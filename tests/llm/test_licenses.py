@@ -12,7 +12,7 @@ from tests.support import records
 # None of these is among the training sentences. The companies and their licences are made up.
 UNSEEN_PARAGRAPHS = {
     "This project is distributed under the MIT licence; see the file COPYING.": "MIT",
-    '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file otherwise.': "Apache",
+    '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use it otherwise.': "Apache",
     "Frobnicate is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General"
     " Public License as published by\n * the Free Software Foundation, either version 3, or any later.": "GPL",
     "THIS CODE IS RELEASED UNDER THE GNU LESSER GENERAL PUBLIC LICENSE.": "LGPL",

@@ -22,7 +22,8 @@ from tests.support import bag
 
 
 def labels_for(docs):
-    return frame(docs.sparkSession, [(1, 1, 0), (1, 1, 0), (2, 0, 1), (4, None, None), (None, 1, 1), (99, 0, 0)], LABELS)
+    labels = [(1, 1, 0), (1, 1, 0), (2, 0, 1), (4, None, None), (None, 1, 1), (99, 0, 0)]
+    return frame(docs.sparkSession, labels, LABELS)
 
 
 def judged(docs):
@@ -66,7 +67,7 @@ def test_odd_rows_and_columns_and_an_empty_table(docs, name):
     ids = [1, 2, 2, 4, 6, 7, None] if name in DROP_ROWS else [row.doc_id for row in docs.select("doc_id").collect()]
     assert bag(result.select("doc_id")) == bag(zip(ids))
     if name not in REPORT:
-        passing = ["doc_id", F.sha2(F.col("text").cast("binary"), 256), "source", *(f"`{own}`" for own in WORKING_NAMES)]
+        passing = ["doc_id", F.xxhash64("text"), "source", *(f"`{own}`" for own in WORKING_NAMES)]
         passing += RESULT_NAMES if name in DROP_ROWS else []
         assert bag(result.select(*passing)) <= bag(docs.select(*passing))
 

@@ -33,7 +33,8 @@ def best_scores(pieces, text, count):
     for end in range(1, len(text) + 1):
         ids = {start: pieces.ids.get(text[start:end]) for start in range(max(0, end - 16), end)}
         ids[end - 1] = pieces.ids.get(text[end - 1], pieces.unknown_id)
-        totals = [before + pieces.scores[id_] for start, id_ in ids.items() if id_ is not None for before in best[start]]
+        edges = {start: pieces.scores[id_] for start, id_ in ids.items() if id_ is not None}
+        totals = [before + score for start, score in edges.items() for before in best[start]]
         best.append(sorted(totals, reverse=True)[:count])
     return best[-1]
 

@@ -28,7 +28,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     copies = bag(mixed)
     assert set(copies) <= set(documents[:40]) and max(copies.values()) > 1
     library = SentencePieceProcessor(model_proto=read_vocabulary(PIECE_MODEL))
-    assert bag((row.doc_id, library.decode(row.ids)) for row in encoded.collect()) == bag(mixed.select("doc_id", "text"))
+    decoded = ((row.doc_id, library.decode(row.ids)) for row in encoded.collect())
+    assert bag(decoded) == bag(mixed.select("doc_id", "text"))
     assert bag(corpus_pipeline.run(spark, data_dir)) == bag(encoded)
 
 

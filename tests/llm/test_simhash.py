@@ -39,7 +39,7 @@ def groups_of(links):
 
 
 def close_pairs(values, distance):
-    return [(left, right) for left, right in combinations(values, 2) if ((left ^ right) % 2**64).bit_count() <= distance]
+    return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
 def clustered_fingerprints():

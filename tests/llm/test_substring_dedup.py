@@ -63,9 +63,9 @@ def test_job_equals_counting_windows(spark, corpus_dir, texts):
 def test_a_repeat_needs_the_whole_window_within_one_text(spark):
     random = Random(0)
     whole, short, split = ("".join(random.choices("abcdefgh", k=size)) for size in (400, 399, 600))
-    texts = [f"1{whole}2", f"3{whole}4", f"5{short}6", f"7{short}8", split, split[:300], split[300:], "z" * 400, "y" * 401]
-    removed = [row.removed_spans for row in by_id(remove_repeated_passages(frame(spark, enumerate(texts), partitions=1)))]
-    assert removed == [[(1, 401)], [(1, 401)], [], [], [], [], [], [], [(0, 401)]]
+    texts = [f"1{whole}2", f"3{whole}4", f"5{short}6", f"7{short}8", split, split[:300], split[300:]]
+    rows = by_id(remove_repeated_passages(frame(spark, enumerate([*texts, "z" * 400, "y" * 401]), partitions=1)))
+    assert [row.removed_spans for row in rows] == [[(1, 401)], [(1, 401)], [], [], [], [], [], [], [(0, 401)]]
 
 
 @pytest.mark.parametrize(("window", "shard_bytes"), [(2, 50), (12, 40)])

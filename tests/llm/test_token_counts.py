@@ -27,7 +27,8 @@ def encoders(request):
 
 
 def library_counts(texts):
-    return list(map(len, Tokenizer.from_buffer(read_vocabulary(BYTE_BPE)).encode_batch(texts, add_special_tokens=False)))
+    library = Tokenizer.from_buffer(read_vocabulary(BYTE_BPE))
+    return list(map(len, library.encode_batch(texts, add_special_tokens=False)))
 
 
 @settings(deadline=None, database=None, max_examples=400)

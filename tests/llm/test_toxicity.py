@@ -24,7 +24,9 @@ def labelled_corpus(count=300):
     return list(enumerate(texts)), [(doc_id, None, int(doc_id % 5 == 0)) for doc_id in range(count)]
 
 
-@pytest.mark.parametrize("disguise", ["IDIOT", "1d10t", "id!ot!!", "іdіоt", "ｉｄｉｏｔ", "id\u200biot", "𝐢𝐝𝐢𝐨𝐭$$$", "_idio7_"])
+@pytest.mark.parametrize(
+    "disguise", ["IDIOT", "1d10t", "id!ot!!", "іdіоt", "ｉｄｉｏｔ", "id\u200biot", "𝐢𝐝𝐢𝐨𝐭$$$", "_idio7_"]
+)
 def test_disguises_fold_away(disguise):
     assert folded_words(f"you {disguise}.") == ["you", "idiot"]
 
