@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-HEIGHT = 10
+HEIGHT = 12
 
 
 def average_path_length(points: int) -> float:
@@ -33,7 +33,8 @@ class IsolationForest:
     def grow(cls, points: np.ndarray, trees: int, points_per_tree: int, seed: int) -> "IsolationForest":
         random = np.random.default_rng(seed)
         size, shape = min(points_per_tree, len(points)), (trees, 2 << HEIGHT)
-        forest = cls(np.zeros(shape, np.int8), np.full(shape, np.inf), np.zeros(shape), average_path_length(size))
+        features, splits = np.zeros(shape, np.int8), np.full(shape, np.inf, np.float32)
+        forest = cls(features, splits, np.zeros(shape, np.float32), average_path_length(size))
         for tree in range(trees):
             cube = np.tile([0.0, 1.0], (points.shape[1], 1))
             waiting = [(1, points[random.choice(len(points), size, replace=False)], cube)]
@@ -43,10 +44,10 @@ class IsolationForest:
                 if depth == HEIGHT or not len(own):
                     forest.path_lengths[tree, node << (HEIGHT - depth)] = depth + average_path_length(len(own) + 1)
                     continue
-                forest.features[tree, node] = feature = random.integers(len(cell))
+                features[tree, node] = feature = random.integers(len(cell))
                 lower, upper = cell.copy(), cell.copy()
-                forest.splits[tree, node] = lower[feature, 1] = upper[feature, 0] = random.uniform(*cell[feature])
-                is_above = own[:, feature] > forest.splits[tree, node]
+                splits[tree, node] = lower[feature, 1] = upper[feature, 0] = random.uniform(*cell[feature])
+                is_above = own[:, feature] > splits[tree, node]
                 waiting += [(2 * node, own[~is_above], lower), (2 * node + 1, own[is_above], upper)]
         return forest
 

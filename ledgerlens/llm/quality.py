@@ -78,18 +78,23 @@ def measure_rules(docs: DataFrame) -> DataFrame:
 
 
 def learn_quality(
-    measured: DataFrame, labels: DataFrame, trees: int = 128, points_per_tree: int = 256, seed: int = 0
+    measured: DataFrame,
+    labels: DataFrame,
+    trees: int = 128,
+    points_per_tree: int = 2048,
+    max_examples: int = 32_768,
+    seed: int = 0,
 ) -> QualityModel:
     """Grow a forest on measured documents that pass the rules, and calibrate its threshold.
 
     As the method prescribes, each tree sees ``points_per_tree`` random documents. They come from a
-    pool of at most ``trees * points_per_tree``, in which copies count once. It is drawn by hash from
+    pool of at most ``max_examples``, in which copies count once. It is drawn by hash from
     the documents whose ``quality`` in ``labels`` is 1, or from all if there are none. The threshold is
     the one that agrees best with all labels. Unless both 0 and 1 occur, the default stays.
     """
     passed = measured.where(~F.col("base_failed"))
     good = labelled(passed, labels, "quality", _features()).where("is_positive").drop("is_positive")
-    pool = bounded_sample(passed.select(_features()) if good.isEmpty() else good, trees * points_per_tree, seed)
+    pool = bounded_sample(passed.select(_features()) if good.isEmpty() else good, max_examples, seed)
     points = _points(pool.toArrow()["features"].combine_chunks())
     model = QualityModel(IsolationForest.grow(points, trees, points_per_tree, seed))
     scored = labelled(judge_quality(passed, model), labels, "quality", F.col("anomaly_score").alias("score"))
