@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import task_count
+
 Order = Sequence[Column | str]
 
 
@@ -53,10 +55,18 @@ def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``place``.
 
-    Spark applies such a limit before the shuffle as well, so a hot key sends ``count`` rows per task.
+    Spark applies a small limit before the shuffle as well, so a hot key sends ``count`` rows per task.
+    A larger one is first applied to salted parts of each key, to the same effect.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    def limited(rows: DataFrame, *within: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    spark = rows.sparkSession
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = limited(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(spark))))
+    return limited(rows, *keys)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

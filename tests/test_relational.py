@@ -32,6 +32,13 @@ def test_top_per_key_is_limited_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_a_large_top_per_key_is_limited_in_salted_parts_first(skewed):
+    best = top_per_key(skewed, ["key"], ["value"], 1500)
+    assert physical_plan(best).count("Exchange hashpartitioning") == 2
+    lowest = sorted(row.value for row in skewed.where("key = -1").collect())[:1500]
+    assert bag(best.where("key = -1").select("place", "value")) == bag(enumerate(lowest, 1))
+
+
 def test_salt_divides_only_large_keys(skewed):
     parts = salted(skewed, "key", "value", 1000, "part").groupBy("key", "part").count().collect()
     assert max(part["count"] for part in parts) < 1200
