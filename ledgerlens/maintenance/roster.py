@@ -1,7 +1,9 @@
 """A stored roster, kept from a log of statements.
 
-The first run on a store starts from the ``initial`` rows, and later runs from what is stored. Each
-commit notes the last ``seq`` that it covers, so a run applies only the statements after that.
+The first run on a store starts from the ``initial`` rows, and later runs from what is stored. The
+statements are stored with their effects, so a run handles exactly those whose ``seq`` is new. If
+one of them belongs before a statement that was already handled, all are run again from ``initial``
+in their proper order, and the tables are replaced.
 """
 
 from collections.abc import Callable
@@ -10,59 +12,103 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.changes import apply_changes, took_effect
-from ledgerlens.operators.history import AUDIT_COLUMNS, audit_images, number_records
-from ledgerlens.operators.roster import AUDIT_ORDER, STUDENT_VALUES, apply_statements, judge_student_changes
+from ledgerlens.operators.constraints import ROW_KEY, STUDENT, fill_ids, is_entity
+from ledgerlens.operators.history import AUDIT_COLUMNS, audit_images, continue_log, touches
+from ledgerlens.operators.relational import union_all
+from ledgerlens.operators.roster import STUDENT_VALUES, apply_statements, audit_order, is_known, judge_student_changes
 from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.store import Commit, Store
 
 
 def change_students(store: Store, initial: DataFrame, changes: DataFrame) -> None:
     """Write ``students``, and append what became of each student statement to ``outcomes``."""
-    students = store.read("students", initial)
 
-    def apply(pending: DataFrame, commit: Commit) -> None:
+    def apply(base: Store, pending: DataFrame, commit: Commit) -> None:
+        students = base.read("students", initial)
         judged = commit.append("outcomes", judge_student_changes(students, pending).drop("old"))
         commit.replace("students", apply_changes(students, judged.where(took_effect()), "row_id"))
 
-    _apply_pending(store, changes, apply)
+    _catch_up(store, changes.where(is_entity(STUDENT)), "outcomes", apply)
 
 
 def audit_students(store: Store, initial: DataFrame, changes: DataFrame) -> None:
     """Write ``students``, and append the old and new image of each changed one to ``student_audit``."""
-    students = store.read("students", initial)
 
-    def apply(pending: DataFrame, commit: Commit) -> None:
-        applied = materialize(judge_student_changes(students, pending).where(took_effect()))
-        records = applied.select(*audit_images(STUDENT_VALUES))
-        commit.append("student_audit", number_records(records, ["seq"], _last_audit_id(store, "student_audit")))
+    def apply(base: Store, pending: DataFrame, commit: Commit) -> None:
+        students, statements = base.read("students", initial), commit.append("statements", pending)
+        applied = materialize(judge_student_changes(students, statements).where(took_effect()))
+        log = base.read("student_audit") if "student_audit" in base else None
+        commit.append("student_audit", continue_log(log, applied.select(*audit_images(STUDENT_VALUES)), ["seq"]))
         commit.replace("students", apply_changes(students, applied, "row_id"))
 
-    _apply_pending(store, changes, apply)
-
-
-def change_roster(store: Store, initial: DataFrame, changes: DataFrame) -> None:
-    """Under all of the roster's rules: write ``roster_rows``, and append to ``roster_audit`` and ``failed_changes``."""
-
-    def apply(pending: DataFrame, commit: Commit) -> None:
-        batch = apply_statements(store.read("roster_rows", initial), pending)
-        commit.replace("roster_rows", batch.rows)
+    _catch_up(store, changes.where(is_entity(STUDENT)), "statements", apply)
+
+
+def change_roster(
+    store: Store,
+    initial: DataFrame,
+    earlier_audit: DataFrame,
+    changes: DataFrame,
+    reserved_ids: DataFrame,
+    may_replay: bool = True,
+) -> None:
+    """Under all of the roster's rules: write ``roster_rows``, and append to ``roster_audit`` and ``failed_changes``.
+
+    The stored log begins with ``earlier_audit``. New ids lie above the ``entity`` and ``row_id`` of
+    ``reserved_ids`` and above all that were ever in use, which ``sequences`` keeps track of. A
+    statement keeps its id when it is run again. Unless ``may_replay``, none is: one that missed its
+    turn is then applied after the others.
+    """
+    carried = earlier_audit.select(
+        *AUDIT_COLUMNS, F.lit(None).cast("bigint").alias("seq"), F.col("operation_timestamp").alias("effective_at")
+    )
+
+    def apply(base: Store, pending: DataFrame, commit: Commit) -> None:
+        last_ids = materialize(_highest_ids(store.read("sequences", initial), reserved_ids))
+        statements = commit.append("statements", fill_ids(last_ids, pending).select(*changes.columns))
+        batch = apply_statements(base.read("roster_rows", initial), statements)
+        log = base.read("roster_audit") if "roster_audit" in base else commit.replace("roster_audit", carried)
+        commit.append("roster_audit", continue_log(log, batch.audit, audit_order()).select(*log.columns))
         commit.append("failed_changes", batch.failed)
-        numbered = number_records(batch.audit, AUDIT_ORDER, _last_audit_id(store, "roster_audit"))
-        commit.append("roster_audit", numbered.select(*AUDIT_COLUMNS, "seq"))
-
-    _apply_pending(store, changes, apply)
-
-
-def _apply_pending(store: Store, changes: DataFrame, apply: Callable[[DataFrame, Commit], None]) -> None:
-    applied_up_to = store.properties.get("last_seq")
-    pending = changes if applied_up_to is None else changes.where(F.col("seq") > applied_up_to)
-    last_seq = pending.agg(F.max("seq")).first()[0]
-    if last_seq is not None or "last_seq" not in store.properties:
-        with store.commit(last_seq=last_seq) as commit:
-            apply(pending, commit)
-
-
-def _last_audit_id(store: Store, table: str) -> int:
-    if table not in store:
-        return 0
-    return store.read(table).agg(F.max("audit_id")).first()[0] or 0
+        commit.replace_all({"roster_rows": batch.rows, "sequences": _highest_ids(last_ids, statements)})
+
+    _catch_up(store, changes.where(is_known()), "statements", apply, may_replay)
+
+
+def extend_audit_trail(
+    store: Store, initial: DataFrame, earlier_audit: DataFrame, changes: DataFrame, instalments: int
+) -> None:
+    """Change the roster in so many commits, each for an equal range of ``seq``, and never rewrite its log."""
+    reserved_ids = materialize(_highest_ids(changes, touches(earlier_audit)))
+    first, last = (bound or 0 for bound in changes.agg(F.min("seq"), F.max("seq")).first())
+    for instalment in range(1, instalments + 1):
+        due = changes.where(F.col("seq") <= first + (last - first) * instalment // instalments)
+        change_roster(store, initial, earlier_audit, due, reserved_ids, may_replay=False)
+
+
+def _catch_up(
+    store: Store,
+    changes: DataFrame,
+    handled_table: str,
+    apply: Callable[[Store, DataFrame, Commit], None],
+    may_replay: bool = True,
+) -> None:
+    """Commit what ``apply`` makes of the statements to run and the store to start from, which may be an empty one."""
+    base, pending = store, changes
+    if handled_table in store:
+        handled = store.read(handled_table).select(*changes.columns)
+        pending = materialize(changes.join(handled, "seq", "left_anti"))
+        first = pending.agg(F.min("seq")).first()[0]
+        if first is None:
+            return
+        if may_replay and not handled.where(F.col("seq") > first).isEmpty():
+            base, pending = Store(store.spark), handled.unionByName(pending)
+    with store.commit() as commit:
+        for name in [name for name in commit.tables if name not in base]:
+            commit.drop(name)
+        apply(base, pending, commit)
+
+
+def _highest_ids(*tables: DataFrame) -> DataFrame:
+    ids = union_all(table.select(*ROW_KEY) for table in tables)
+    return ids.groupBy("entity").agg(F.max("row_id").alias("row_id"))

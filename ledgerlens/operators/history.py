@@ -15,7 +15,7 @@ from ledgerlens.functions.times import EPOCH, moment, since_epoch
 from ledgerlens.operators.changes import DELETE, INSERT, is_op
 from ledgerlens.operators.constraints import ROW_KEY
 from ledgerlens.operators.relational import Order, first_per_key
-from ledgerlens.operators.timelines import Timelines, earlier_value, number_rows
+from ledgerlens.operators.timelines import Timelines, earlier_max, earlier_sum, earlier_value
 
 IMAGE = ["group_id", "name", "c_val"]
 ROSTER_COLUMNS = [*ROW_KEY, *IMAGE]
@@ -44,10 +44,20 @@ def audit_images(values: Sequence[str]) -> list[Column]:
     ]
 
 
-def number_records(records: DataFrame, order: Order, last_audit_id: int) -> DataFrame:
-    """Give new audit records consecutive ids that continue the log."""
-    numbered = number_rows(records, [], order)
-    return numbered.select((F.col("place") + last_audit_id).alias("audit_id"), *records.columns)
+def continue_log(log: DataFrame | None, records: DataFrame, order: Order) -> DataFrame:
+    """Give new records the next ``audit_id`` values of the log, and the time ``effective_at``.
+
+    Statements aren't always stamped in the order in which they run. A record takes effect at its own
+    time or that of a record before it, whichever is later, so that undoing by time keeps their order.
+    """
+    last_id, last_time = (None, None) if log is None else log.agg(F.max("audit_id"), F.max("effective_at")).first()
+    time = F.col("operation_timestamp")
+    counted = Timelines.of(records, [], order).look_back(earlier=earlier_sum(F.lit(1)), latest=earlier_max(time)).rows
+    return counted.select(
+        (F.col("earlier") + (last_id or 0) + 1).alias("audit_id"),
+        *records.columns,
+        F.greatest(time, "latest", moment(last_time) if last_time else time).alias("effective_at"),
+    )
 
 
 def touches(audit: DataFrame) -> DataFrame:
@@ -115,16 +125,24 @@ def gaps(rows: DataFrame, audit: DataFrame) -> DataFrame:
 
 
 def latest_images(audit: DataFrame) -> DataFrame:
-    """Each touched row's state after its latest record, and its number of records. Takes a stream too."""
-    latest = F.max_by(F.struct("audit_id", "after"), F.struct(*LOG_ORDER))
-    summary = touches(audit).groupBy(*ROW_KEY).agg(latest.alias("latest"), F.count("*").alias("change_count"))
-    return summary.select(
+    """Each touched row's state after its latest record, that record's id and time, and its number of records."""
+    images = touches(audit).select(
         *ROW_KEY,
-        F.col("latest.after").isNull().alias("deleted"),
-        "latest.after.*",
-        F.col("latest.audit_id").alias("last_audit_id"),
-        "change_count",
+        F.col("after").isNull().alias("deleted"),
+        "after.*",
+        F.col("audit_id").alias("last_audit_id"),
+        F.col("operation_timestamp").alias("changed_at"),
+        F.lit(1).alias("change_count"),
     )
+    return merge_images(images)
+
+
+def merge_images(images: DataFrame) -> DataFrame:
+    """From the ``latest_images`` of parts of a log, those of the whole."""
+    state = F.struct("deleted", *IMAGE, "last_audit_id", "changed_at")
+    latest = F.max_by(state, F.struct("changed_at", "last_audit_id")).alias("latest")
+    merged = images.groupBy(*ROW_KEY).agg(latest, F.sum("change_count").alias("change_count"))
+    return merged.select(*ROW_KEY, "latest.*", "change_count")
 
 
 def _newest_first(touched: DataFrame) -> Timelines:

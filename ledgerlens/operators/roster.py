@@ -1,18 +1,18 @@
 """Statements against groups and students, under all of the roster's rules at once.
 
-The rules depend on each other in one direction only, so they are settled in turn: ids, then the
-groups with their unique names, then the students with the cascades, and last the counters.
+The rules depend on each other in one direction only, so they are settled in turn: the groups with
+their unique names, then the students with the cascades, and last the counters.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.errors import ErrorCode
 from ledgerlens.operators.cascades import cascaded_deletes
 from ledgerlens.operators.changes import DELETE, INSERT, UPDATE, apply_changes, is_op, judge_changes, took_effect
-from ledgerlens.operators.constraints import GROUP, STUDENT, fill_ids, is_entity
+from ledgerlens.operators.constraints import GROUP, STUDENT, is_entity
 from ledgerlens.operators.counters import group_history, membership_moves
 from ledgerlens.operators.history import ROSTER_COLUMNS, audit_images
 from ledgerlens.operators.relational import union_all
@@ -22,9 +22,6 @@ from ledgerlens.sources.scratch import materialize
 GROUP_VALUES = ["name", "c_val"]
 STUDENT_VALUES = ["group_id", "name"]
 
-# Within a statement, ``step`` puts its own row first, then a cascade or a leave, then an entry.
-AUDIT_ORDER = ["seq", "step", "old_id"]
-
 
 @dataclass(frozen=True)
 class AppliedBatch:
@@ -35,6 +32,16 @@ class AppliedBatch:
     audit: DataFrame
 
 
+def is_known() -> Column:
+    """Whether a statement names an entity and an op that exist. Others are ignored."""
+    return is_entity(GROUP, STUDENT) & is_op(INSERT, UPDATE, DELETE)
+
+
+def audit_order() -> list[Column]:
+    """The records of one statement list students before groups, and each by id."""
+    return [F.col("seq"), is_entity(GROUP), F.coalesce("old_id", "new_id")]
+
+
 def groups_of(rows: DataFrame) -> DataFrame:
     return rows.where(is_entity(GROUP)).select("row_id", *GROUP_VALUES)
 
@@ -56,30 +63,26 @@ def recounted_groups(rows: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_changes(groups_of(rows), steps, "row_id")
 
 
-def apply_statements(rows: DataFrame, changes: DataFrame) -> AppliedBatch:
-    """What running the statements one by one would do. Unknown entities and ops are ignored."""
+def apply_statements(rows: DataFrame, statements: DataFrame) -> AppliedBatch:
+    """What running known statements one by one would do, once every INSERT has its id."""
     groups, students = groups_of(rows), students_of(rows)
-    is_known = is_entity(GROUP, STUDENT) & is_op(INSERT, UPDATE, DELETE)
-    statements = materialize(fill_ids(rows, changes).where(is_known).select(*changes.columns))
-
     judged_groups = materialize(_judge_groups(groups, statements.where(is_entity(GROUP))))
     group_effects = judged_groups.where(took_effect())
 
     student_statements = statements.where(is_entity(STUDENT))
     cascades = materialize(cascaded_deletes(students, student_statements, group_effects.where(is_op(DELETE))))
-    with_cascades = union_all([student_statements, cascades.withColumn("step", F.lit(1))])
+    with_cascades = union_all([student_statements, cascades.withColumn("is_cascade", F.lit(True))])
     judged_students = materialize(judge_changes(students, with_cascades, "row_id", STUDENT_VALUES))
     student_effects = judged_students.where(took_effect())
 
     # A cascade moves no counter: its group is already gone.
-    moves = membership_moves(student_effects.where(F.col("step").isNull()))
+    moves = membership_moves(student_effects.where(F.col("is_cascade").isNull()))
     group_steps = materialize(group_history(groups, moves, group_effects))
-    counter_step = F.when(F.col("delta") < 0, 1).when(F.col("delta") > 0, 2)
 
     new_rows = _of_both(
         apply_changes(groups, group_steps, "row_id"), apply_changes(students, student_effects, "row_id")
     )
-    failed = union_all([judged_groups.drop("old"), judged_students.drop("old", "step")]).where(~took_effect())
+    failed = union_all([judged_groups.drop("old"), judged_students.drop("old", "is_cascade")]).where(~took_effect())
     error_code = F.when(F.col("outcome") == "already_exists", ErrorCode.ID_TAKEN.value).when(
         F.col("outcome") == "name_taken", ErrorCode.NAME_TAKEN.value
     )
@@ -87,8 +90,8 @@ def apply_statements(rows: DataFrame, changes: DataFrame) -> AppliedBatch:
         rows=new_rows.select(*ROSTER_COLUMNS),
         failed=failed.withColumn("error_code", error_code),
         audit=_of_both(
-            group_steps.select(counter_step.alias("step"), *audit_images(GROUP_VALUES)),
-            student_effects.select("step", *audit_images(STUDENT_VALUES)),
+            group_steps.select(*audit_images(GROUP_VALUES)),
+            student_effects.select(*audit_images(STUDENT_VALUES)),
         ),
     )
 

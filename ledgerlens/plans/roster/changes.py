@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.maintenance.roster import audit_students, change_roster, change_students
+from ledgerlens.maintenance.roster import audit_students, change_roster, change_students, extend_audit_trail
 from ledgerlens.operators.constraints import STUDENT, cascade_fates, is_entity
+from ledgerlens.operators.history import AUDIT_COLUMNS
 from ledgerlens.operators.roster import groups_of, recounted_groups, students_of
 from ledgerlens.sources.store import Store
-from ledgerlens.sources.tables import read_table, read_tables, stream_table
+from ledgerlens.sources.tables import optional_table, read_table, read_tables, stream_table
 from ledgerlens.streaming.batches import drain
 from ledgerlens.streaming.roster import LiveTable
 
@@ -19,7 +20,8 @@ def keyed_changes_apply(spark: SparkSession, data_dir: str, output: str | None =
 
     Each statement sees the effect of those before it. Its outcome is ``inserted``, ``updated`` or
     ``deleted``, or else ``already_exists``, ``not_found``, or ``error`` for an unknown op or an INSERT
-    without an id. Groups play no part. Writes ``students`` and appends to ``outcomes``.
+    without an id. Groups play no part. Writes ``students`` and appends to ``outcomes``. If a statement
+    turns up after later ones were applied, both tables are rebuilt as if it had come in time.
     """
     store = Store(spark, output)
     rows, changes = read_tables(spark, data_dir, *_INPUTS)
@@ -31,12 +33,13 @@ def audit_log_capture(spark: SparkSession, data_dir: str, output: str | None = N
     """Log the old and new image of every student that the new statements change, and return the log.
 
     A statement that fails leaves no record, while an update that alters nothing does. Writes ``students``
-    and appends to ``student_audit``.
+    and appends to ``student_audit``. If a statement turns up after later ones were applied, both tables
+    are rebuilt as if it had come in time.
     """
     store = Store(spark, output)
     rows, changes = read_tables(spark, data_dir, *_INPUTS)
     audit_students(store, students_of(rows), changes)
-    return store.read("student_audit")
+    return store.read("student_audit").drop("effective_at")
 
 
 def roster_changes_apply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,14 +50,33 @@ def roster_changes_apply(spark: SparkSession, data_dir: str, output: str | None
     name (-20005). Deleting a group deletes the students then in it. A student who enters or leaves an
     existing group moves its ``c_val`` by one, and leaving never takes it below 0.
 
-    Writes ``roster_rows`` and appends to ``failed_changes`` and ``roster_audit``, which also logs the
-    cascades and the counter updates.
+    Writes ``roster_rows`` and appends to ``failed_changes`` and ``roster_audit``. That log continues the
+    input's, if there is one, and also holds the cascades and the counter updates. No id is ever given out
+    twice. If a statement turns up after later ones were applied, the tables are rebuilt as if it had
+    come in time.
     """
     store = Store(spark, output)
-    change_roster(store, *read_tables(spark, data_dir, *_INPUTS))
+    rows, changes = read_tables(spark, data_dir, *_INPUTS)
+    change_roster(store, rows, optional_table(spark, data_dir, "roster_audit"), changes, reserved_ids=changes)
     return store.read("roster_rows")
 
 
+def roster_audit_trail(
+    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 3
+) -> DataFrame:
+    """Keep one unbroken audit log while the new statements are applied, and return all of it.
+
+    The rules and tables are those of ``roster_changes_apply``, but here the log comes first. A record is
+    never changed, so a statement that missed its turn is applied when it turns up. And new ids also lie
+    above all that the earlier log mentions, so no two rows ever share a history. The work is committed in
+    ``instalments``, of which a stop loses only the last.
+    """
+    store = Store(spark, output)
+    rows, changes = read_tables(spark, data_dir, *_INPUTS)
+    extend_audit_trail(store, rows, optional_table(spark, data_dir, "roster_audit"), changes, instalments)
+    return store.read("roster_audit").select(*AUDIT_COLUMNS)
+
+
 def group_counters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each group's stored student count before and after all student statements. Writes ``groups``."""
     rows, changes = read_tables(spark, data_dir, *_INPUTS)
@@ -80,7 +102,7 @@ def keyed_changes_stream(
 ) -> DataFrame:
     """Keep the stored table ``students`` current from the stream of statements.
 
-    Set ``files_per_batch`` only if the files follow each other in ``seq`` order.
+    Statements take effect in ``seq`` order, whichever files and runs bring them.
     """
     initial = students_of(read_table(spark, data_dir, "roster_rows"))
     students = LiveTable(Store(spark, output), "students", "row_id", initial)

@@ -3,15 +3,14 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import history
 from ledgerlens.sources.store import Store
-from ledgerlens.sources.tables import read_table, read_tables, stream_table
+from ledgerlens.sources.tables import read_table, stream_table
 from ledgerlens.streaming.batches import drain
 from ledgerlens.streaming.roster import Replica
 
-_INPUTS = ("roster_rows", "roster_audit")
-
 
 def roster_restore(
     spark: SparkSession,
@@ -26,7 +25,7 @@ def roster_restore(
     Every audit record strictly after that moment is undone. No cascade, counter or uniqueness rule fires,
     because the log already holds their effects. The clock defaults to the log's latest record.
     """
-    rows, audit = read_tables(spark, data_dir, *_INPUTS)
+    rows, audit = read_table(spark, data_dir, "roster_rows"), _audit_log(spark, data_dir)
     target = history.restore_point(audit, time, offset, clock)
     with Store(spark, output).commit(restored_to=target.isoformat()) as commit:
         return commit.replace("roster_rows", history.restore(rows, audit, target))
@@ -52,7 +51,7 @@ def roster_restore_by_offset(
     Each is ``removed``, ``reinserted`` or ``reverted``. The whole restored roster is written to
     ``roster_rows``.
     """
-    rows, audit = read_tables(spark, data_dir, *_INPUTS)
+    rows, audit = read_table(spark, data_dir, "roster_rows"), _audit_log(spark, data_dir)
     target = history.restore_point(audit, time, offset, clock)
     roster_restore(spark, data_dir, output, time=target)
     return history.restore_effects(rows, audit, target)
@@ -60,12 +59,12 @@ def roster_restore_by_offset(
 
 def roster_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged version of a row with the period in which it held, for queries about any past moment."""
-    return history.versions(read_table(spark, data_dir, "roster_audit"))
+    return history.versions(_audit_log(spark, data_dir))
 
 
 def audit_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a row changed without being logged, which would make a restore unreliable."""
-    return history.gaps(*read_tables(spark, data_dir, *_INPUTS))
+    return history.gaps(read_table(spark, data_dir, "roster_rows"), _audit_log(spark, data_dir))
 
 
 def roster_replica_stream(
@@ -75,3 +74,11 @@ def roster_replica_stream(
     replica = Replica(Store(spark, output))
     drain(replica.follow(stream_table(spark, data_dir, "roster_audit", files_per_batch)))
     return replica.read()
+
+
+def _audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log. One that a job of this package has kept is dated by when each record took effect."""
+    store = Store(spark, data_dir)
+    if "roster_audit" in store:
+        return store.read("roster_audit").withColumn("operation_timestamp", F.col("effective_at"))
+    return read_table(spark, data_dir, "roster_audit")

@@ -29,6 +29,13 @@ def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
     return [name for name in TABLE_SCHEMAS if name in store or f"{name}.parquet" in files]
 
 
+def optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table, or an empty one if the folder doesn't hold it."""
+    if name in present_tables(spark, data_dir):
+        return read_table(spark, data_dir, name)
+    return empty_table(spark, TABLE_SCHEMAS[name])
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema)

@@ -14,20 +14,25 @@ from ledgerlens.schemas import ID, PRICE, QUANTITY, SHOP_ENTITIES, TEXT, TIME
 class Roster:
     """``rows`` maps entity and id to (group_id, name, c_val)."""
 
-    def __init__(self, rows):
+    def __init__(self, rows, audit=()):
         self.rows = {(row.entity, row.row_id): (row.group_id, row.name, row.c_val) for row in rows}
-        self.audit, self.failed = [], []
-
-    def apply(self, changes):
-        ids = [*self.rows, *((change.entity, change.row_id) for change in changes if change.row_id is not None)]
-        last_id = {kind: max((key[1] for key in ids if key[0] == kind), default=0) for kind in ("GROUP", "STUDENT")}
+        self.audit, self.failed = sorted(tuple(vars(record).values()) for record in audit), []
+
+    def apply(self, changes, reserved_ids=()):
+        ids = [*self.rows, *reserved_ids, *((change.entity, change.row_id) for change in changes)]
+        last_id = {
+            kind: max((row_id for entity, row_id in ids if entity == kind and row_id is not None), default=0)
+            for kind in ("GROUP", "STUDENT")
+        }
         for change in sorted(changes, key=attrgetter("seq")):
             if change.entity not in last_id or change.op not in ("INSERT", "UPDATE", "DELETE"):
                 continue
-            row_id = change.row_id
+            row_id, self._written = change.row_id, {}
             if change.op == "INSERT" and row_id is None:
                 row_id = last_id[change.entity] = last_id[change.entity] + 1
             self._run(change, (change.entity, row_id))
+            for _, record in sorted(self._written.items()):
+                self.audit.append((self.audit[-1][0] + 1 if self.audit else 1, *record))
         return self
 
     def _run(self, change, key):
@@ -63,7 +68,7 @@ class Roster:
             self.rows[key] = new
         operation = "UPDATE" if old and new else "DELETE" if old else "INSERT"
         images = [value for image in (old, new) for value in ((key[1], *image) if image else [None] * 4)]
-        self.audit.append((len(self.audit) + 1, key[0], operation, change.changed_at, change.db_user, *images))
+        self._written[key[0] == "GROUP", key[1]] = (key[0], operation, change.changed_at, change.db_user, *images)
 
 
 def stock_ledger(commands):
@@ -98,6 +103,23 @@ def shortest_paths(edges, start):
     return best
 
 
+def csv_records(lines):
+    """(record_no, source, text, line count, damaged), by reading each source from the top."""
+    field, open_field = r'(?:"(?:[^"]|"")*+"|[^",\n]*+)', r'"(?:[^"]|"")*+'
+    for entity in SHOP_ENTITIES:
+        own = sorted((line.line_no, line.line_text) for line in lines if line.source_name == entity.name)
+        texts, first = [text.removesuffix("\r") for _, text in own], 0
+        while first < len(own):
+            stop = first + 1
+            while stop < len(own) and re.fullmatch(f"(?:{field},)*{open_field}", "\n".join(texts[first:stop])):
+                stop += 1
+            damaged = not re.fullmatch(",".join([field] * len(entity.fields)), "\n".join(texts[first:stop]))
+            stop = first + 1 if damaged else stop
+            if texts[first]:
+                yield own[first][0], entity.name, "\n".join(texts[first:stop]), stop - first, damaged
+            first = stop
+
+
 def csv_load(records, relational):
     """Each record's (record_no, source, key, verdict), and the loaded rows of each source by key."""
     verdicts, loaded = [], defaultdict(dict)

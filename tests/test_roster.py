@@ -4,20 +4,20 @@ from random import Random
 import pytest
 
 from ledgerlens.errors import RefusedRequest
-from ledgerlens.functions.times import moment
 from ledgerlens.operators import history
 from ledgerlens.plans.roster.changes import (
     audit_log_capture,
     cascade_delete,
     group_counters,
     keyed_changes_apply,
+    roster_audit_trail,
     roster_changes_apply,
 )
-from ledgerlens.plans.roster.history import roster_restore, roster_restore_by_offset
+from ledgerlens.plans.roster.history import audit_gap_check, roster_restore, roster_restore_by_offset
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import read_table
 from tests import models, odd_tables
-from tests.support import bag, records, stopped_at_commit
+from tests.support import bag, records, stopped_at_commit, write_tables
 
 NOON = datetime(2025, 7, 1, 12)
 
@@ -26,9 +26,10 @@ def statements(*changes):
     return [(seq, *change, "ann", NOON + timedelta(minutes=seq)) for seq, change in enumerate(changes, 1)]
 
 
-def applied_one_by_one(data_dir, *entities):
+def applied_one_by_one(data_dir, *entities, reserved_ids=()):
     changes = [change for change in records(data_dir, "roster_changes") if change.entity in entities]
-    return models.Roster(records(data_dir, "roster_rows")).apply(changes)
+    roster = models.Roster(records(data_dir, "roster_rows"), records(data_dir, "roster_audit"))
+    return roster.apply(changes, reserved_ids)
 
 
 def assert_equals_one_by_one(spark, data_dir, output):
@@ -37,21 +38,48 @@ def assert_equals_one_by_one(spark, data_dir, output):
     store = Store(spark, output)
     assert bag(store.read("failed_changes").select("seq", "error_code")) == bag(model.failed)
     assert bag(store.read("roster_audit").select(*history.AUDIT_COLUMNS)) == bag(model.audit)
-    return store
 
 
 def test_batch_equals_one_by_one_and_its_audit_undoes_it(spark, data_dir, output):
-    store = assert_equals_one_by_one(spark, data_dir, output)
-    rows, audit = store.read("roster_rows"), store.read("roster_audit")
-    in_log_order = audit.withColumn("operation_timestamp", moment(NOON))
-    before = read_table(spark, data_dir, "roster_rows").select(*history.ROSTER_COLUMNS)
-    assert bag(history.restore(rows, in_log_order, datetime(2025, 1, 1))) == bag(before)
-    assert history.gaps(rows, in_log_order).isEmpty()
+    assert_equals_one_by_one(spark, data_dir, output)
+    mid_june = datetime(2025, 6, 15, 12)
+    assert bag(roster_restore(spark, output, time=mid_june)) == bag(roster_restore(spark, data_dir, time=mid_june))
+    gaps = (audit_gap_check(spark, folder).drop("next_audit_id") for folder in (output, data_dir))
+    assert bag(next(gaps)) == bag(next(gaps))
 
 
 def test_few_ids_and_names_handed_over_across_many_slices(spark, tables, tiny_slices, output):
     crowded = odd_tables.roster(Random(7), statements=300, groups=4, students=3, names=3)
-    assert_equals_one_by_one(spark, tables(**crowded), output)
+    assert_equals_one_by_one(spark, tables(**crowded, roster_audit=[]), output)
+
+
+def test_trail_in_instalments_with_a_stop_equals_one_by_one(spark, odd_dir, output):
+    logged = [(row.entity, key) for row in records(odd_dir, "roster_audit") for key in (row.old_id, row.new_id)]
+    with stopped_at_commit(2):
+        roster_audit_trail(spark, odd_dir, output)
+    model = applied_one_by_one(odd_dir, "GROUP", "STUDENT", reserved_ids=logged)
+    assert bag(roster_audit_trail(spark, odd_dir, output)) == bag(model.audit)
+    assert Store(spark, output).version == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "expected"),
+    [
+        (roster_changes_apply, {}, [(4, "late"), (3, "first"), (None, None)]),
+        (roster_audit_trail, {"instalments": 1}, [(3, "first"), (None, None), (4, "late")]),
+    ],
+)
+def test_no_id_is_given_twice_and_no_late_statement_is_lost(spark, tables, output, job, options, expected):
+    late, first, dissolve = statements(
+        ("STUDENT", "INSERT", None, None, "late", None),
+        ("STUDENT", "INSERT", None, 1, "first", None),
+        ("GROUP", "DELETE", 1, None, None, None),
+    )
+    data_dir = tables(roster_rows=[(1, "GROUP"), (2, "STUDENT")])
+    for statement in (first, dissolve, late):
+        job(spark, write_tables(data_dir, roster_changes=[statement]), output, **options)
+    log = Store(spark, output).read("roster_audit").where("entity = 'STUDENT'")
+    assert log.orderBy("audit_id").select("new_id", "new_name").collect() == expected
 
 
 def test_stopped_batch_shows_nothing_and_a_rerun_applies_it_once(spark, tables, output):
@@ -78,10 +106,11 @@ def test_stopped_batch_shows_nothing_and_a_rerun_applies_it_once(spark, tables,
 
 
 @pytest.mark.parametrize("job", [keyed_changes_apply, audit_log_capture])
-def test_two_batches_and_a_rerun_equal_one_batch(spark, tables, tmp_path, job):
+@pytest.mark.parametrize("arrange", [sorted, list], ids=["in order", "interleaved"])
+def test_two_batches_and_a_rerun_equal_one_batch(spark, tables, tmp_path, job, arrange):
     roster = odd_tables.roster(Random(3), statements=80)
     whole = tables(**roster)
-    first_half = tables(roster_rows=roster["roster_rows"], roster_changes=sorted(roster["roster_changes"])[:40])
+    first_half = tables(roster_rows=roster["roster_rows"], roster_changes=arrange(roster["roster_changes"])[:40])
     at_once, in_steps = str(tmp_path / "at_once"), str(tmp_path / "in_steps")
 
     job(spark, first_half, in_steps)
