@@ -45,7 +45,7 @@ def price_ranking(products: DataFrame) -> DataFrame:
 
 
 def product_sales(items: DataFrame) -> DataFrame:
-    """Units and revenue of every product on an order line. ``items`` may be a stream."""
+    """Units and revenue of every product on an order line."""
     return (
         items.where(F.col("product_id").isNotNull())
         .groupBy("product_id")

@@ -5,7 +5,9 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,12 +15,14 @@ from ledgerlens.functions.numbers import floor_divide
 from ledgerlens.functions.times import HOUR, MICROSECOND, MILLISECOND, SECOND, since_epoch
 from ledgerlens.operators.relational import top_per_key
 from ledgerlens.operators.replay import walk_keys
+from ledgerlens.sources.scratch import materialize
 
 REQUEST_COLUMNS = ["request_id", "user_id", "requested_at"]
 _ARRIVAL_ORDER = ["requested_at", "request_id"]
 
 # The stretch of a user's requests that travels to the sliding limit's walk as one row.
 _BLOCK = 10 * SECOND
+_WORD_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,26 @@ class RateLimit(ABC):
     def admitted(self, requests: DataFrame) -> DataFrame:
         """Rows with the ``request_id`` of each admitted request. ``requests`` must hold no copies."""
 
+    def admitted_beside(self, requests: DataFrame, held: DataFrame) -> DataFrame:
+        """Like ``admitted``, where the requests in ``held`` keep their quota even if they were made later.
+
+        Wherever one of them would be displaced, the last request admitted before it is refused instead,
+        with those that would take its place, and the limit is applied again.
+        """
+        arrival, period = F.struct(*_ARRIVAL_ORDER), since_epoch("requested_at", self.window)
+        while True:
+            admitted = materialize(self.admitted(requests.unionByName(held)).select("request_id"))
+            claims = held.join(admitted, "request_id", "left_anti").select(
+                "user_id", F.explode(F.array(period - 1, period)).alias("period"), arrival.alias("claim")
+            )
+            nearby = requests.withColumn("period", period).join(claims, ["user_id", "period"])
+            rivals = nearby.where(arrival < F.col("claim"))
+            last = rivals.join(admitted, "request_id").groupBy("claim").agg(F.max(arrival).alias("last_admitted"))
+            refused = materialize(rivals.join(last, "claim").where(arrival >= F.col("last_admitted")))
+            if refused.isEmpty():
+                return admitted
+            requests = materialize(requests.join(refused, "request_id", "left_anti"))
+
 
 class FixedWindow(RateLimit):
     """Time is divided into equal windows, and a user's first requests in each are admitted."""
@@ -83,25 +107,31 @@ class SlidingWindow(RateLimit):
 
     Denied requests use no quota, so each verdict depends on the earlier ones and a user's requests
     must be walked in order. Two things keep a very busy user from swamping one task. The walk gets
-    one row per ten seconds, holding only the requests that have a chance, so its input is bounded
-    by the length of the log and not by the traffic. And a user is split wherever a pause at least
-    as long as the window falls across a full hour, because the limit starts afresh there.
+    no requests, only one bitmap per ten seconds. That has a *slot* for each request that stands a
+    chance, the first ``quota`` of every millisecond, so its size doesn't grow with the traffic. And a
+    user is split wherever a pause at least as long as the window falls across a full hour, because
+    the limit starts afresh there.
     """
 
     def admitted(self, requests: DataFrame) -> DataFrame:
         timed = requests.withColumn("tick", since_epoch("requested_at", MILLISECOND))
-        contenders = top_per_key(timed, ["user_id", "tick"], _ARRIVAL_ORDER, self.quota)
-        in_order = F.sort_array(F.collect_list(F.struct("tick", "place", "request_id")))
-        blocks = (
-            contenders.withColumn("hour", _tick_in(HOUR))
-            .join(self._sessions(timed), ["user_id", "hour"])
-            .groupBy("user_id", "hour", "session", _tick_in(_BLOCK).alias("block"))
-            .agg(in_order.alias("requests"))
-            .select("user_id", "session", "block", "requests.tick", "requests.request_id")
+        slot = F.pmod("tick", F.lit(_BLOCK // MILLISECOND)) * self.quota + F.col("place") - 1
+        contenders = top_per_key(timed, ["user_id", "tick"], _ARRIVAL_ORDER, self.quota).withColumns(
+            {"hour": _tick_in(HOUR), "block": _tick_in(_BLOCK), "slot": slot}
         )
-        return walk_keys(
-            blocks, ["user_id", "session"], ["block"], ["tick", "request_id"], self._walk, "request_id bigint"
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("slot") % _WORD_BITS).cast("int"))
+        bitmaps = (
+            contenders.repartition("user_id", "block")
+            .groupBy("user_id", "hour", "block", floor_divide(F.col("slot"), _WORD_BITS).alias("word"))
+            .agg(F.bit_or(bit).alias("bits"))
+            .groupBy("user_id", "hour", "block")
+            .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("bitmap"))
+            .join(self._sessions(timed), ["user_id", "hour"])
         )
+        inputs = ["block", "bitmap.word", "bitmap.bits"]
+        walk = partial(_walk_slots, quota=self.quota, length=self.window // MILLISECOND)
+        slots = walk_keys(bitmaps, ["user_id", "session"], ["block"], inputs, walk, "block bigint, slot bigint")
+        return contenders.join(slots, ["user_id", "block", "slot"])
 
     def _sessions(self, timed: DataFrame) -> DataFrame:
         """Number each user's active hours by the long pauses before them."""
@@ -114,20 +144,6 @@ class SlidingWindow(RateLimit):
             "user_id", "hour", F.count_if("follows_pause").over(by_hour).alias("session")
         )
 
-    def _walk(self, blocks: Iterator[tuple]) -> Iterator[tuple]:
-        """Jump from each admitted request straight to the first one for which quota is free again."""
-        length = self.window // MILLISECOND
-        expiries = deque(maxlen=self.quota)
-        for ticks, request_ids in blocks:
-            position = 0
-            while position < len(ticks):
-                if len(expiries) == self.quota and ticks[position] < expiries[0]:
-                    position = ticks.searchsorted(expiries[0])
-                else:
-                    expiries.append(ticks[position] + length)
-                    yield (request_ids[position],)
-                    position += 1
-
 
 def distinct_requests(log: DataFrame) -> DataFrame:
     return log.select(*REQUEST_COLUMNS).dropDuplicates(["request_id"])
@@ -142,5 +158,22 @@ def with_verdicts(requests: DataFrame, **limits: RateLimit) -> DataFrame:
     return judged
 
 
+def _walk_slots(blocks: Iterator[tuple], quota: int, length: int) -> Iterator[tuple]:
+    """Jump from each admitted request straight to the first one for which quota is free again."""
+    expiries, shifts = deque(maxlen=quota), np.arange(_WORD_BITS)
+    for block, words, bits in blocks:
+        entries, offsets = (bits[:, None] >> shifts & 1).nonzero()
+        slots = words[entries] * _WORD_BITS + offsets
+        ticks = slots // quota + block * (_BLOCK // MILLISECOND)
+        position = 0
+        while position < len(ticks):
+            if len(expiries) == quota and ticks[position] < expiries[0]:
+                position = ticks.searchsorted(expiries[0])
+            else:
+                expiries.append(ticks[position] + length)
+                yield block, slots[position]
+                position += 1
+
+
 def _tick_in(unit: timedelta) -> Column:
     return floor_divide(F.col("tick"), unit // MILLISECOND)

@@ -47,11 +47,11 @@ def fixed_window_limit_stream(
     """Limit the stream of requests to a quota per user and fixed window.
 
     A request is ``allowed``, ``denied``, or ``late`` if it was logged more than ``max_delay`` after it was made.
-    Set ``files_per_batch`` only if the files follow each other in ``logged_at`` order. With ``more_to_come``,
-    the newest requests wait for the next run instead of being judged now.
+    Neither ``files_per_batch`` nor the order of the files changes a verdict. With ``more_to_come``, the
+    newest requests wait for the next run instead of being judged now.
     """
     gate = RequestGate(Store(spark, output), FixedWindow(quota, window), max_delay)
-    verdicts = _judge(gate, stream_table(spark, data_dir, "api_requests", files_per_batch), more_to_come)
+    verdicts = _judge(spark, data_dir, gate, files_per_batch, more_to_come)
     window_start = floor_time("requested_at", window).alias("window_start")
     return verdicts.select("request_id", "user_id", window_start, "verdict")
 
@@ -69,15 +69,17 @@ def sliding_window_limit_stream(
     """Limit the stream of requests so that no user has more than a quota admitted in any window's length.
 
     A request is ``allowed``, ``denied``, or ``late`` if it was logged more than ``max_delay`` after it was made.
-    Set ``files_per_batch`` only if the files follow each other in ``logged_at`` order. With ``more_to_come``,
-    the newest requests wait for the next run instead of being judged now.
+    Neither ``files_per_batch`` nor the order of the files changes a verdict. With ``more_to_come``, the
+    newest requests wait for the next run instead of being judged now.
     """
     gate = RequestGate(Store(spark, output), SlidingWindow(quota, window), max_delay)
-    return _judge(gate, stream_table(spark, data_dir, "api_requests", files_per_batch), more_to_come)
+    return _judge(spark, data_dir, gate, files_per_batch, more_to_come)
 
 
-def _judge(gate: RequestGate, log: DataFrame, more_to_come: bool) -> DataFrame:
-    drain(gate.follow(log))
-    if not more_to_come:
-        gate.close()
+def _judge(
+    spark: SparkSession, data_dir: str, gate: RequestGate, files_per_batch: int | None, more_to_come: bool
+) -> DataFrame:
+    backlog = read_table(spark, data_dir, "api_requests") if files_per_batch else None
+    drain(gate.follow(stream_table(spark, data_dir, "api_requests", files_per_batch), backlog))
+    gate.settle(closing=not more_to_come)
     return gate.verdicts()

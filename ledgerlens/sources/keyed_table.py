@@ -48,13 +48,16 @@ class KeyedTable:
             commit.append(self._pending, upserts)
 
     def add(self, commit: Commit, amounts: DataFrame) -> None:
-        """Add ``amounts``, one row per key, to the stored totals. A new key starts from 0."""
-        if self._name in self._store:
-            amounts = materialize(amounts)
-            totals = (F.sum(name).alias(name) for name in self._empty.columns if name not in self._keys)
-            touched = with_keys(self.read(), amounts, self._keys)
-            amounts = amounts.unionByName(touched).groupBy(*self._keys).agg(*totals)
-        self.upsert(commit, amounts)
+        """Add ``amounts``, one row per key, to the stored totals."""
+        self.upsert(commit, self.plus(amounts))
+
+    def plus(self, amounts: DataFrame) -> DataFrame:
+        """The totals that the keys of ``amounts`` have after adding them. A new key starts from 0."""
+        if self._name not in self._store:
+            return amounts
+        amounts = materialize(amounts)
+        totals = (F.sum(name).alias(name) for name in self._empty.columns if name not in self._keys)
+        return amounts.unionByName(with_keys(self.read(), amounts, self._keys)).groupBy(*self._keys).agg(*totals)
 
     def _merge(self, table: DataFrame, upserts: DataFrame) -> DataFrame:
         latest = last_per_key(upserts, self._keys, [_VERSION])

@@ -5,17 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerlens.sources.scratch import materialize, scratch_area
+from ledgerlens.sources.scratch import scratch_area
 from ledgerlens.sources.store import Commit, Store
 
 
 def commit_each_batch(
-    stream: DataFrame,
-    store: Store,
-    apply_batch: Callable[[DataFrame, Commit], None],
-    output_mode: str = "append",
+    stream: DataFrame, store: Store, apply_batch: Callable[[DataFrame, Commit], None]
 ) -> DataStreamWriter:
-    """A writer that turns each micro-batch into one commit of the store.
+    """A writer that turns each micro-batch of a stateless stream into one commit of the store.
 
     After a stop, Spark delivers its last batch again. The batch's id is part of the commit, so a
     batch that had been committed is recognized and not applied twice.
@@ -25,16 +22,11 @@ def commit_each_batch(
         committed = store.properties.get("batch_id", -1)
         if batch_id < committed:
             raise RuntimeError(f"{store.root} is at batch {committed}, but its checkpoint is only at {batch_id}")
-        with scratch_area(store.spark):
-            # Even a repeated batch must be computed, or Spark's own state wouldn't advance. It is read
-            # back through the store's session, where adaptive execution isn't switched off.
-            rows = materialize(batch, spark=store.spark)
-            if batch_id > committed:
-                with store.commit(batch_id=batch_id) as commit:
-                    apply_batch(rows, commit)
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    return writer.option("checkpointLocation", f"{store.root}/_checkpoint")
+        if batch_id > committed:
+            with scratch_area(store.spark), store.commit(batch_id=batch_id) as commit:
+                apply_batch(batch, commit)
+
+    return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{store.root}/_checkpoint")
 
 
 def drain(writer: DataStreamWriter) -> None:

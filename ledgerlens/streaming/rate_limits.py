@@ -7,30 +7,32 @@ as per-user stream state, all of a very busy user's requests would have to pass
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerlens.functions.times import MICROSECOND, since_epoch
-from ledgerlens.operators.rate_limits import REQUEST_COLUMNS, RateLimit, with_verdicts
-from ledgerlens.operators.relational import union_all
+from ledgerlens.functions.times import EPOCH, MICROSECOND, moment, since_epoch
+from ledgerlens.operators.rate_limits import REQUEST_COLUMNS, RateLimit
 from ledgerlens.schemas import TABLE_SCHEMAS
-from ledgerlens.sources.scratch import materialize, scratch_area
+from ledgerlens.sources.scratch import materialize_observed, scratch_area
 from ledgerlens.sources.store import Commit, Store
 from ledgerlens.sources.tables import empty_table
 from ledgerlens.streaming.batches import commit_each_batch
 
 ALLOWED, DENIED, LATE = "allowed", "denied", "late"
 
-_BEFORE_ALL = -(2**63)
+_BEFORE_ALL = -(2**62)
 
 
 class RequestGate:
     """Appends one row per request to ``verdicts``.
 
-    Two marks, in microseconds, are stored with it. The clock is the latest ``logged_at`` seen. The
-    horizon trails it by ``max_delay``: requests made before it have been judged. A request logged
-    more than ``max_delay`` after it was made, or arriving behind the horizon, is late and uses no quota.
+    A request is late, and uses no quota, if it was logged more than ``max_delay`` after it was made.
+    The others are judged once the horizon has passed them. It trails by ``max_delay`` the time up to
+    which the log has been read: the latest ``logged_at`` seen, or the earliest in a file still unread.
+
+    A request can come on time and yet after later ones were judged, in a file that was held up or
+    after a close. Verdicts are final, so it is allowed only if it fits beside those given.
     """
 
     def __init__(self, store: Store, limit: RateLimit, max_delay: timedelta):
@@ -39,52 +41,93 @@ class RequestGate:
         self._max_delay = max_delay // MICROSECOND
         self._no_requests = empty_table(store.spark, TABLE_SCHEMAS["api_requests"])
         self._made, self._logged = since_epoch("requested_at"), since_epoch("logged_at")
-
-    def follow(self, log: DataFrame) -> DataStreamWriter:
-        return commit_each_batch(log, self._store, self._advance)
-
-    def close(self) -> None:
-        """Declare the log complete, and judge the requests that are still waiting."""
-        waiting = self._store.read("waiting", self._no_requests)
-        end = waiting.agg(F.max(F.greatest(self._made, self._logged))).first()[0]
-        if end is not None:
+        self._is_late = self._logged - self._made > self._max_delay
+
+    def follow(self, log: DataFrame, backlog: DataFrame | None = None) -> DataStreamWriter:
+        """If ``log`` takes the present files in several batches, pass them as the table ``backlog`` too."""
+        unread = _UnreadFiles(backlog)
+        stamped = log.withColumn("file_time", _file_time())
+        return commit_each_batch(stamped, self._store, lambda batch, commit: self._advance(batch, commit, unread))
+
+    def settle(self, closing: bool) -> None:
+        """Once all files are read, judge the requests that are due. If the log is ``closing``, all are."""
+        waiting, horizon = self._store.read("waiting", self._no_requests), self._mark("clock") - self._max_delay
+        if not waiting.where(self._is_due(horizon, closing)).isEmpty():
             with scratch_area(self._store.spark), self._store.commit() as commit:
-                self._judge(waiting, commit, clock=end + 1, horizon=end + 1)
+                self._judge(waiting, commit, horizon, closing)
 
     def verdicts(self) -> DataFrame:
         none_yet = self._no_requests.select(*REQUEST_COLUMNS, F.lit(LATE).alias("verdict"))
         return self._store.read("verdicts", none_yet)
 
     def _mark(self, name: str) -> int:
+        """A time in microseconds that is committed with the tables."""
         return self._store.properties.get(name, _BEFORE_ALL)
 
-    def _advance(self, arrivals: DataFrame, commit: Commit) -> None:
-        earliest, latest = arrivals.agg(F.min(self._logged), F.max(self._logged)).first()
+    def _is_due(self, horizon: int, closing: bool) -> Column:
+        return self._is_late | (self._made < horizon) | F.lit(closing)
+
+    def _advance(self, batch: DataFrame, commit: Commit, unread: "_UnreadFiles") -> None:
+        earliest, latest, file_time = batch.agg(F.min(self._logged), F.max(self._logged), F.max("file_time")).first()
         if latest is None:
             return
-        if earliest < self._mark("clock"):
+        arrivals = batch.drop("file_time")
+        if earliest <= self._mark("clock"):
             # Only a log that goes back in time can repeat a request that is no longer waiting.
             arrivals = arrivals.join(self.verdicts(), "request_id", "left_anti")
-        unjudged = self._store.read("waiting", self._no_requests).unionByName(arrivals)
-        clock = max(latest, self._mark("clock"))
-        horizon = max(clock - self._max_delay, self._mark("horizon"))
-        self._judge(materialize(unjudged.dropDuplicates(["request_id"])), commit, clock, horizon)
-
-    def _judge(self, unjudged: DataFrame, commit: Commit, clock: int, horizon: int) -> None:
-        is_late = (self._logged - self._made > self._max_delay) | (self._made < self._mark("horizon"))
-        # A late request logged at the very clock waits too: the next batch may hold a copy of it.
-        is_due = F.when(is_late, self._logged < clock).otherwise(self._made < horizon)
-
-        # The requests that hold quota come first and are admitted again, which restores the limit's state.
-        holding = self._store.read("quota", self._no_requests).select(*REQUEST_COLUMNS)
-        judged = with_verdicts(union_all([unjudged.where(is_due & ~is_late), holding]), admitted=self._limit)
-        on_time = judged.where(F.col("logged_at").isNotNull()).select(
-            *REQUEST_COLUMNS, F.when(F.col("admitted"), ALLOWED).otherwise(DENIED).alias("verdict")
+        commit.properties["clock"] = clock = max(latest, self._mark("clock"))
+        horizon = min([clock, *unread.first_times(file_time)]) - self._max_delay
+        if horizon > self._mark("horizon"):
+            self._judge(self._store.read("waiting", self._no_requests).unionByName(arrivals), commit, horizon)
+        else:
+            commit.append("waiting", arrivals)
+
+    def _judge(self, requests: DataFrame, commit: Commit, horizon: int, closing: bool = False) -> None:
+        is_due = self._is_due(horizon, closing)
+        made = F.when(is_due & ~self._is_late, self._made)
+        requests, span = materialize_observed(
+            requests.dropDuplicates(["request_id"]),
+            first=F.coalesce(F.min(made), F.lit(-_BEFORE_ALL)),
+            last=F.greatest(F.max(made), F.lit(self._mark("last_judged"))),
         )
-        late = unjudged.where(is_due & is_late).select(*REQUEST_COLUMNS, F.lit(LATE).alias("verdict"))
-        verdicts = commit.append("verdicts", on_time.unionByName(late))
-
-        allowed = verdicts.where(F.col("verdict") == ALLOWED).select(*REQUEST_COLUMNS).unionByName(holding)
+        contenders = requests.where(made.isNotNull()).select(*REQUEST_COLUMNS)
+        quota = self._store.read("quota", self._no_requests).select(*REQUEST_COLUMNS)
+        if span["first"] > self._mark("last_judged") and span["first"] >= self._mark("horizon"):
+            # The requests that hold quota come first and are admitted again, which restores the limit's state.
+            admitted = self._limit.admitted(contenders.unionByName(quota))
+        else:
+            held = quota if span["first"] >= self._mark("horizon") else self._allowed_near(span["first"])
+            admitted = self._limit.admitted_beside(contenders, held.join(contenders, "user_id", "left_semi"))
+
+        admitted = admitted.select("request_id", F.lit(ALLOWED).alias("verdict"))
+        judged = requests.where(is_due).join(admitted, "request_id", "left")
+        verdict = F.when(self._is_late, LATE).otherwise(F.coalesce("verdict", F.lit(DENIED))).alias("verdict")
+        allowed = commit.append("verdicts", judged.select(*REQUEST_COLUMNS, verdict)).where(F.col("verdict") == ALLOWED)
         still_counts = self._made >= horizon - self._limit.window // MICROSECOND
-        commit.replace_all({"quota": allowed.where(still_counts), "waiting": unjudged.where(~is_due)})
-        commit.properties.update(clock=clock, horizon=horizon)
+        quota = quota.unionByName(allowed.drop("verdict")).where(still_counts)
+        commit.replace_all({"quota": quota, "waiting": requests.where(~is_due)})
+        commit.properties.update(horizon=horizon, last_judged=span["last"])
+
+    def _allowed_near(self, made: int) -> DataFrame:
+        """The allowed requests from one window before that time on, which ``quota`` has partly forgotten."""
+        is_near = F.col("requested_at") >= moment(EPOCH + made * MICROSECOND - self._limit.window)
+        return self.verdicts().where(is_near & (F.col("verdict") == ALLOWED)).drop("verdict")
+
+
+class _UnreadFiles:
+    """What a file stream has yet to deliver. It takes files by modification time, whatever they hold."""
+
+    def __init__(self, backlog: DataFrame | None):
+        self._backlog = backlog
+        self._files: list[Row] | None = [] if backlog is None else None
+
+    def first_times(self, file_time: int) -> list[int]:
+        """The earliest ``logged_at`` of each file that isn't older than this. The files are scanned once."""
+        if self._files is None:
+            files = self._backlog.where(_file_time() >= file_time).groupBy(_file_time())
+            self._files = files.agg(F.min(since_epoch("logged_at"))).collect()
+        return [first for modified, first in self._files if modified >= file_time]
+
+
+def _file_time() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerlens.operators.changes import DELETE, is_op, judge_changes, last_effects, took_effect
+from ledgerlens.operators.changes import apply_changes, judge_changes, took_effect
 from ledgerlens.operators.constraints import ROW_KEY
-from ledgerlens.operators.history import latest_images
+from ledgerlens.operators.history import latest_images, merge_images
 from ledgerlens.sources.keyed_table import REMOVED, KeyedTable
+from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.store import Commit, Store
 from ledgerlens.streaming.batches import commit_each_batch
 
 
 class LiveTable:
-    """A keyed table that follows a stream of statements, whose batches arrive in ``seq`` order.
+    """A keyed table that is always what the statements received so far make of it in ``seq`` order.
 
-    A statement that arrives after a later one was applied can't take its proper place any more. It
-    is set aside in ``out_of_order``.
+    Batches may come in any order. The table's first content and all ``statements`` are kept, so a key
+    that gets a statement from before those already applied is worked out again from its beginning.
     """
 
     def __init__(self, store: Store, name: str, key: str, initial: DataFrame):
@@ -25,26 +26,34 @@ class LiveTable:
         self._key = key
         self._values = [column for column in initial.columns if column != key]
         self._table = KeyedTable(store, name, [key], initial.schema.toDDL())
+        self._initial = f"{name}_initial"
         if name not in store:
-            store.publish(name, initial)
+            with store.commit() as commit:
+                commit.replace_all({name: initial, self._initial: initial})
 
     def follow(self, changes: DataFrame) -> DataStreamWriter:
-        return commit_each_batch(changes, self._store, self._apply)
+        return commit_each_batch(changes.where(F.col(self._key).isNotNull()), self._store, self._apply)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _apply(self, changes: DataFrame, commit: Commit) -> None:
+    def _apply(self, batch: DataFrame, commit: Commit) -> None:
+        key, changes = self._key, commit.append("statements", batch)
         first, last = changes.agg(F.min("seq"), F.max("seq")).first()
         if last is None:
             return
+        touched = changes.select(key).distinct()
+        before = self._table.read().join(touched, key, "left_semi")
         applied_up_to = self._store.properties.get("last_seq", first - 1)
         if first <= applied_up_to:
-            commit.append("out_of_order", changes.where(F.col("seq") <= applied_up_to))
-            changes = changes.where(F.col("seq") > applied_up_to)
-        judged = judge_changes(self._table.read(), changes, self._key, self._values)
-        effects = last_effects(judged.where(took_effect()), self._key, self._values)
-        self._table.upsert(commit, effects.withColumn(REMOVED, is_op(DELETE)))
+            replayed = changes.where(F.col("seq") <= applied_up_to).select(key).distinct()
+            beginnings = self._store.read(self._initial).join(replayed, key, "left_semi")
+            before = materialize(before.join(replayed, key, "left_anti").unionByName(beginnings))
+            earlier = self._store.read("statements").join(replayed, key, "left_semi")
+            changes = materialize(changes.unionByName(earlier).dropDuplicates(["seq"]))
+        after = apply_changes(before, judge_changes(before, changes, key, self._values).where(took_effect()), key)
+        upserts = touched.join(after.withColumn(REMOVED, F.lit(False)), key, "left").fillna({REMOVED: True})
+        self._table.upsert(commit, upserts)
         commit.properties["last_seq"] = max(last, applied_up_to)
 
 
@@ -56,17 +65,21 @@ class Replica:
 
     _SCHEMA = """
         entity string, row_id bigint, deleted boolean, group_id bigint, name string, c_val bigint,
-        last_audit_id bigint, change_count bigint"""
+        last_audit_id bigint, change_count bigint, changed_at timestamp_ntz"""
 
     def __init__(self, store: Store):
         self._store = store
         self._table = KeyedTable(store, "replica", ROW_KEY, self._SCHEMA)
 
     def follow(self, audit: DataFrame) -> DataStreamWriter:
-        return commit_each_batch(latest_images(audit), self._store, self._upsert, output_mode="update")
+        return commit_each_batch(audit, self._store, self._merge)
 
     def read(self) -> DataFrame:
-        return self._table.read()
-
-    def _upsert(self, changed: DataFrame, commit: Commit) -> None:
-        self._table.upsert(commit, changed)
+        return self._table.read().drop("changed_at")
+
+    def _merge(self, audit: DataFrame, commit: Commit) -> None:
+        images = latest_images(audit)
+        if "replica" in self._store:
+            images = materialize(images)
+            images = merge_images(self._table.read().join(images, ROW_KEY, "left_semi").unionByName(images))
+        self._table.upsert(commit, images)

@@ -9,6 +9,7 @@ from ledgerlens.operators.products import METRICS, product_sales, top_products
 from ledgerlens.operators.relational import union_all, upsert
 from ledgerlens.operators.revenue import REPORT_KEY, monthly_revenue
 from ledgerlens.sources.keyed_table import KeyedTable
+from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.store import Commit, Store
 from ledgerlens.sources.tables import empty_table
 from ledgerlens.streaming.batches import commit_each_batch
@@ -33,7 +34,10 @@ class LiveRevenue:
         return self._totals.read()
 
     def _add(self, items: DataFrame, commit: Commit) -> None:
-        self._totals.add(commit, monthly_revenue(self._orders, items, self._products, self._categories))
+        # New items mostly belong to new orders, so the range of their ids lets the scan skip the old ones.
+        first, last = items.agg(F.min("order_id"), F.max("order_id")).first()
+        orders = self._orders.where(F.col("order_id").between(first, last))
+        self._totals.add(commit, monthly_revenue(orders, items, self._products, self._categories))
 
 
 class Leaderboards:
@@ -51,14 +55,15 @@ class Leaderboards:
         self._scores = KeyedTable(store, "scores", ["product_id"], f"product_id bigint, units bigint, revenue {MONEY}")
 
     def follow(self, items: DataFrame) -> DataStreamWriter:
-        return commit_each_batch(product_sales(items), self._store, self._publish, output_mode="update")
+        return commit_each_batch(items, self._store, self._publish)
 
     def read(self) -> DataFrame:
         return self._store.read("boards", empty_table(self._store.spark, self._BOARDS))
 
-    def _publish(self, changed: DataFrame, commit: Commit) -> None:
-        scores = upsert(self._scores.read(), changed, ["product_id"])
+    def _publish(self, items: DataFrame, commit: Commit) -> None:
+        changed = materialize(self._scores.plus(product_sales(items)))
         self._scores.upsert(commit, changed)
+        scores = upsert(self._scores.read(), changed, ["product_id"])
         commit.replace("boards", union_all(self._board(scores, metric) for metric in METRICS))
 
     def _board(self, scores: DataFrame, metric: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from operator import itemgetter
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerlens.plans import all_jobs, plain_sql
 from ledgerlens.plans.roster.changes import keyed_changes_stream
 from ledgerlens.plans.stock.inventory import stock_allocation_stream, stock_balance_stream
-from ledgerlens.plans.traffic.rate_limits import sliding_window_limit_stream
+from ledgerlens.plans.traffic.rate_limits import fixed_window_limit_stream, sliding_window_limit_stream
 from ledgerlens.sources import keyed_table
 from ledgerlens.sources.store import Store
 from tests.odd_tables import odd_tables
@@ -17,25 +18,29 @@ from tests.support import assert_matches_sql, bag, stopped_at_commit, write_in_p
 
 NOON = datetime(2025, 7, 1, 12)
 
-# Each job's streamed table and, if it needs an order, the position of the column that gives it.
-STREAMS = {
-    "monthly_revenue_stream": ("shop_order_items", None),
-    "product_scores_stream": ("shop_order_items", None),
-    "stock_balance_stream": ("stock_ops", None),
-    "stock_allocation_stream": ("stock_ops", None),
-    "roster_replica_stream": ("roster_audit", None),
-    "keyed_changes_stream": ("roster_changes", 0),
-    "fixed_window_limit_stream": ("api_requests", 3),
-    "sliding_window_limit_stream": ("api_requests", 3),
+STREAMED_TABLES = {
+    "monthly_revenue_stream": "shop_order_items",
+    "product_scores_stream": "shop_order_items",
+    "stock_balance_stream": "stock_ops",
+    "stock_allocation_stream": "stock_ops",
+    "roster_replica_stream": "roster_audit",
+    "keyed_changes_stream": "roster_changes",
+    "fixed_window_limit_stream": "api_requests",
+    "sliding_window_limit_stream": "api_requests",
 }
+LIMITERS = [fixed_window_limit_stream, sliding_window_limit_stream]
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_batches_and_stops_do_not_change_the_result(spark, tables, output, monkeypatch, name):
+def request(request_id, second, user="ann", delay=0):
+    return request_id, user, NOON + timedelta(seconds=second), NOON + timedelta(seconds=second + delay)
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_batches_in_any_order_and_stops_do_not_change_the_result(spark, tables, output, monkeypatch, name):
     monkeypatch.setattr(keyed_table, "MAX_PENDING_UPSERTS", 2)
-    job, (streamed, order), rows = all_jobs()[name], STREAMS[name], odd_tables(seed=2)
-    feed = rows.pop(streamed) if order is None else sorted(rows.pop(streamed), key=itemgetter(order))
-    data_dir = write_in_parts(tables(**rows), streamed, feed, parts=5)
+    job, streamed, rows = all_jobs()[name], STREAMED_TABLES[name], odd_tables(seed=2)
+    feed = rows.pop(streamed)
+    data_dir = write_in_parts(tables(**rows), streamed, Random(0).sample(feed, len(feed)), parts=5)
 
     with stopped_at_commit(2):
         job(spark, data_dir, output, files_per_batch=1)
@@ -73,27 +78,44 @@ def test_resumed_sale_keeps_its_stock_and_its_outcomes(spark, tables, output):
     assert bag(outcomes) == bag([(2, "sold"), (4, "sold"), (3, "out_of_stock")])
 
 
-def test_statement_that_missed_its_turn_is_set_aside(spark, tables, output):
-    def rename(seq):
-        return seq, "STUDENT", "UPDATE", 1, None, f"name {seq}", None, "ann", NOON
+def test_statement_that_missed_its_turn_takes_its_proper_place(spark, tables, output):
+    def statement(seq, op, row_id):
+        return seq, "STUDENT", op, row_id, None, f"name {seq}", None, "ann", NOON
 
-    data_dir = write_in_parts(tables(roster_rows=[(1, "STUDENT")]), "roster_changes", [rename(5), rename(3)], parts=2)
-    assert bag(keyed_changes_stream(spark, data_dir, output, files_per_batch=1)) == bag([(1, None, "name 5")])
-    assert bag(Store(spark, output).read("out_of_order")) == bag([rename(3)])
+    updates = [statement(5, "UPDATE", 1), statement(6, "UPDATE", 2)]
+    data_dir = tables(roster_rows=[(1, "STUDENT")], roster_changes=updates)
+    assert bag(keyed_changes_stream(spark, data_dir, output)) == bag([(1, None, "name 5")])
+    write_tables(data_dir, roster_changes=[statement(3, "DELETE", 1), statement(4, "INSERT", 2)])
+    assert bag(keyed_changes_stream(spark, data_dir, output)) == bag([(2, None, "name 6")])
 
 
-def test_limiter_waits_forgets_and_judges_stragglers_once(spark, tables, output):
-    def request(request_id, minute):
-        return request_id, "ann", NOON + timedelta(minutes=minute), NOON + timedelta(minutes=minute)
+@pytest.mark.parametrize("job", LIMITERS)
+def test_limiter_judges_as_it_goes_but_waits_for_a_file_out_of_order(spark, tables, output, job):
+    log, data_dir = sorted(odd_tables(seed=2)["api_requests"], key=itemgetter(3)), tables()
+    for part in (0, 1, 4, 3, 2):
+        write_tables(data_dir, api_requests=log[part * len(log) // 5 : (part + 1) * len(log) // 5])
+    assert_matches_sql(job(spark, data_dir, output, files_per_batch=1), plain_sql(job), data_dir)
+    assert len(Store(spark, output).folders("verdicts")) > 2
 
+
+def test_limiter_waits_forgets_and_judges_stragglers_once(spark, tables, output):
     def verdicts(**options):
         judged = sliding_window_limit_stream(spark, data_dir, output, quota=1, **options)
-        return bag(judged.select("request_id", "verdict"))
+        return [row.verdict for row in sorted(judged.collect())]
 
-    data_dir = tables(api_requests=[request(1, 0), request(2, 0), request(3, 60)])
-    assert verdicts(more_to_come=True) == bag([(1, "allowed"), (2, "denied")])
+    data_dir = tables(api_requests=[request(1, 0), request(2, 0), request(3, 3600)])
+    assert verdicts(more_to_come=True) == ["allowed", "denied"]
     store = Store(spark, output)
     assert (store.read("quota").count(), store.read("waiting").count()) == (0, 1)
 
-    write_tables(data_dir, api_requests=[request(1, 0), request(4, 1), request(5, 55)])
-    assert verdicts() == bag([(1, "allowed"), (2, "denied"), (3, "allowed"), (4, "late"), (5, "allowed")])
+    write_tables(data_dir, api_requests=[request(1, 0), request(4, 5), request(5, 60), request(6, 90, delay=601)])
+    assert verdicts() == ["allowed", "denied", "allowed", "denied", "allowed", "late"]
+
+
+@pytest.mark.parametrize("job", LIMITERS)
+def test_after_a_close_a_request_on_time_gets_what_quota_is_left(spark, tables, output, job):
+    data_dir = tables(api_requests=[request(1, 5), request(2, 6)])
+    job(spark, data_dir, output)
+    write_tables(data_dir, api_requests=[request(3, 1, delay=9), request(4, 2, delay=9), request(5, 5, "bob", delay=2)])
+    verdicts = [row.verdict for row in sorted(job(spark, data_dir, output).collect())]
+    assert verdicts == ["allowed", "allowed", "allowed", "denied", "allowed"]
