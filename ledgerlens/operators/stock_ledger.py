@@ -1,7 +1,9 @@
 """Counts, transfers and purchases replayed together, in time order.
 
 Which warehouse serves a purchase depends on every earlier command for its product, so each product
-is walked in order. A product with very many commands is walked in slices, side by side.
+that is bought at all is walked in order. The walk never sees single purchases: those between two
+changes of stock are one *run*, which it serves at once. A product with very many changes is walked in
+slices, side by side.
 """
 
 from collections import defaultdict
@@ -12,42 +14,45 @@ from heapq import heappop, heappush
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import stock
+from ledgerlens.operators.relational import lookup, union_all
 from ledgerlens.operators.replay import replay_slices, slice_for_replay
-from ledgerlens.operators.stock import (
-    BUY,
-    COMMAND_ORDER,
-    SET,
-    STOCK_KEY,
-    TRANSFER,
-    is_count,
-    is_purchase,
-    is_transfer,
-)
-from ledgerlens.operators.timelines import SLICE
+from ledgerlens.operators.stock import BUY, COMMAND_ORDER, SET, STOCK_KEY, TRANSFER, is_count, is_purchase, is_transfer
+from ledgerlens.operators.timelines import SLICE, Timelines, earlier_sum
 from ledgerlens.sources.scratch import materialize
 
 # The command that hands a warehouse's balance to the next slice.
 _OPEN = "OPEN"
+_SHELF_TOTALS = "warehouse string, opening bigint, closing bigint, sold bigint, was_reset boolean"
 
 
 def replay_ledger(commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The final inventory with each warehouse's ``units_sold``, and the purchases that found no stock."""
     valid = materialize(commands.where(is_count() | is_transfer() | is_purchase()).dropDuplicates(["op_id"]))
-    ledgers = slice_for_replay(valid, ["product_id"], COMMAND_ORDER)
+    before = {"run": earlier_sum((~is_purchase()).cast("int")), "turn": earlier_sum(is_purchase().cast("int"))}
+    numbered = materialize(Timelines.of(valid, ["product_id"], COMMAND_ORDER).look_back(**before).rows)
+    purchases, changes = numbered.where(is_purchase()), numbered.where(~is_purchase())
+    runs = purchases.groupBy("product_id", "op", "run").agg(F.min("turn").alias("turn"), F.count("*").alias("quantity"))
+    bought = purchases.select("product_id").distinct()
+
+    events = materialize(union_all([lookup(changes, bought, "product_id", "left_semi"), runs]))
+    ledgers = slice_for_replay(events, ["product_id"], ["run", "turn"])
     results = replay_slices(
         ledgers,
-        inputs=["op_id", "op", "warehouse", "to_warehouse", "quantity"],
+        inputs=["run", "turn", "op", "warehouse", "to_warehouse", "quantity"],
         walk=_walk_ledger,
-        outputs="op_id bigint, warehouse string, opening bigint, closing bigint, sold bigint, was_reset boolean",
+        outputs=f"run bigint, first_failed bigint, {_SHELF_TOTALS}",
         next_openings=lambda walked: _openings(walked, ledgers.last_slice),
     )
-    inventory = (
+    walked = (
         results.where(F.col("warehouse").isNotNull())
         .groupBy(*STOCK_KEY)
         .agg(F.max_by("closing", SLICE).alias("quantity"), F.sum("sold").alias("units_sold"))
     )
-    failed = valid.join(results, "op_id", "left_semi").select("op_id", "product_id", "buyer", "requested_at")
-    return inventory, failed
+    unsold = lookup(changes, bought, "product_id", "left_anti")
+    summed = stock.balances(stock.counts(unsold), stock.transfers(unsold)).withColumn("units_sold", F.lit(0))
+    failed = purchases.join(results, ["product_id", "run"]).where(F.col("turn") >= F.col("first_failed"))
+    return walked.unionByName(summed), failed.select("op_id", "product_id", "buyer", "requested_at")
 
 
 @dataclass
@@ -61,7 +66,7 @@ class _Shelf:
 
 
 def _walk_ledger(commands: Iterator[tuple]) -> Iterator[tuple]:
-    """Yield the id of each failed purchase, then the totals of each warehouse."""
+    """Yield each run that sells out with the turn of its first failed purchase, then the totals of each warehouse."""
     shelves = defaultdict(_Shelf)
     # A heap of the names that may have stock. Emptied ones are removed when they reach its top.
     stocked = []
@@ -71,17 +76,20 @@ def _walk_ledger(commands: Iterator[tuple]) -> Iterator[tuple]:
             heappush(stocked, warehouse)
         shelves[warehouse].balance = balance
 
-    for op_id, op, warehouse, to_warehouse, quantity in commands:
+    for run, turn, op, warehouse, to_warehouse, quantity in commands:
         if op == BUY:
-            while stocked and shelves[stocked[0]].balance <= 0:
-                heappop(stocked)
-            if stocked:
+            wanted = quantity
+            while wanted and stocked:
                 shelf = shelves[stocked[0]]
-                shelf.balance -= 1
-                shelf.sold += 1
-                shelf.was_reset |= shelf.balance == 0
-            else:
-                yield op_id, None, None, None, None, None
+                taken = min(wanted, max(shelf.balance, 0))
+                wanted -= taken
+                shelf.balance -= taken
+                shelf.sold += taken
+                if shelf.balance <= 0:
+                    shelf.was_reset |= taken > 0
+                    heappop(stocked)
+            if wanted:
+                yield run, turn + quantity - wanted, None, None, None, None, None
         elif op == TRANSFER:
             put(warehouse, shelves[warehouse].balance - quantity)
             put(to_warehouse, shelves[to_warehouse].balance + quantity)
@@ -92,7 +100,7 @@ def _walk_ledger(commands: Iterator[tuple]) -> Iterator[tuple]:
             put(warehouse, quantity)
             shelves[warehouse].opening = quantity
     for warehouse, shelf in shelves.items():
-        yield None, warehouse, shelf.opening, shelf.balance, shelf.sold, shelf.was_reset
+        yield None, None, warehouse, shelf.opening, shelf.balance, shelf.sold, shelf.was_reset
 
 
 def _openings(walked: DataFrame, last_slice: Column) -> DataFrame:

@@ -1,8 +1,10 @@
 from datetime import datetime, timedelta
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
+from ledgerlens.operators import replay
 from ledgerlens.plans.stock.inventory import stock_allocation, stock_count_merge, stock_ledger_replay, stock_transfers
 from ledgerlens.sources.store import Store
 from tests import models, odd_tables
@@ -35,6 +37,14 @@ def test_ledger_hands_balances_over_when_no_count_resets_them(spark, tables, tin
     assert_ledger_equals_one_by_one(spark, tables(stock_ops=ops), output)
 
 
+def test_a_rush_on_one_product_is_walked_in_a_single_pass(spark, tables, output):
+    stocking = [("SET", f"shelf {number:02d}", None, 2400) for number in range(16)]
+    data_dir = tables(stock_ops=commands(*stocking, *[BUY] * 40_000, *stocking, *[BUY] * 40_000))
+    with patch.object(replay, "walk_keys", wraps=replay.walk_keys) as walks:
+        assert_ledger_equals_one_by_one(spark, data_dir, output)
+    assert [call.args[0].count() for call in walks.call_args_list] == [34]
+
+
 def test_transfer_may_overdraw_and_an_incomplete_one_is_set_aside(spark, tables, output):
     data_dir = tables(stock_ops=commands(("TRANSFER", "Main", "Side", 5), ("TRANSFER", "Main", None, 1)) * 2)
     assert bag(stock_transfers(spark, data_dir, output)) == bag([(9, "Main", -5), (9, "Side", 5)])
