@@ -7,6 +7,7 @@ from secrets import token_hex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.json_text import SHORTEST_BEYOND_LIMITS, within_parser_limits
 from ledgerlens.functions.times import HOUR, floor_time
 
 # For each task type, its payload's members and the columns that hold them.
@@ -36,10 +37,14 @@ def decode_tasks(messages: DataFrame) -> DataFrame:
     """Add each ``message``'s ``route`` and the ``TASK_COLUMNS``. No text fails. Takes a stream too.
 
     The route is the task's type if that is known and its payload is sound. Members must be strings,
-    and null or absent ones read as empty.
+    and null or absent ones read as empty. A long message that the parser rejects gets a second
+    reading, in case an ignored member merely exceeds one of its limits.
     """
+    is_suspect = F.col("_parsed").isNull() & (F.length("message") >= SHORTEST_BEYOND_LIMITS)
+    second_reading = _parse_wrapped(within_parser_limits(F.when(is_suspect, F.col("message"))))
     members = (
-        messages.withColumn("_wrapped", _parse_wrapped(F.col("message")))
+        messages.withColumn("_parsed", _parse_wrapped(F.col("message")))
+        .withColumn("_wrapped", F.coalesce("_parsed", second_reading))
         .withColumns({f"_{name}": _member("_wrapped", f"$[0].{name}") for name in ("id", "type", "payload")})
         .withColumns(
             {

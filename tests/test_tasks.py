@@ -43,6 +43,28 @@ def test_lenient_spellings_of_json_are_malformed(spark):
     assert bag(decoded) == bag((message, *route_task(message)) for message in messages)
 
 
+def test_ignored_members_may_exceed_the_parser_s_limits(spark):
+    def log_task(extra, level='"INFO"'):
+        return f'{{"type": "log", {extra}, "payload": {{{extra}, "level": {level}, "message": "[1{{ 22"}}}}'
+
+    long, deep = "7" * 1200, '[{"a":' * 3000 + "%s" + "}]" * 3000
+    expected = {
+        log_task(f'"n": -{long}.{long}e{long}'): "log",
+        log_task(f'"n": {deep % "null"}'): "log",
+        log_task(f'"{long * 50}": 1'): "log",
+        log_task('"n": 1', level=deep % 1): "invalid_payload",
+        log_task('"n": 1', level=long): "invalid_payload",
+        log_task(f'"n": 0{long}'): "malformed",
+        log_task(f'"n": {deep % "1,"}'): "malformed",
+        log_task(f'"n": {deep % "NaN"}'): "malformed",
+        log_task(f'"n": "{long}\t"'): "malformed",
+        log_task(f'"n": {long}') + " {}": "malformed",
+    }
+    decoded = decode_tasks(spark.createDataFrame(zip(expected), "message string")).collect()
+    assert [row.route for row in decoded] == list(expected.values())
+    assert {row.log_message for row in decoded if row.route == "log"} == {"[1{ 22"}
+
+
 def test_pushed_tasks_reach_a_restarted_worker_once(spark, tables, tmp_path, output):
     queues = str(tmp_path / "queues")
     pushed = task_push(spark, tables(outgoing_tasks=[EMAIL, LOG]), queues)
