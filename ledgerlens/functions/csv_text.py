@@ -14,7 +14,8 @@ _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = rf',"?+((?<="){_INSIDE_QUOTES}|[^",]*+)"?+'
-_LEFT_OPEN = rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}'
+# Where lines are cut into records, a carriage return inside a line is text like any other.
+_LINE_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",\n]*+)'
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _SPELLINGS = {
@@ -32,19 +33,24 @@ def split_record(text: Column) -> Column:
     return F.when(text.rlike(_RECORD), unescaped)
 
 
-def opens_record(line: Column) -> Column:
-    """Whether the line starts a record and ends inside a quoted field."""
-    return line.rlike(rf"\A{_LEFT_OPEN}\z")
+def ends_whole(line: Column) -> Column:
+    """Whether the line is well-formed fields, the last of them complete."""
+    return line.rlike(rf"\A{_LINE_FIELD}(?:,{_LINE_FIELD})*+\z")
 
 
-def stays_in_record(line: Column) -> Column:
-    """Whether the line, if it starts inside a quoted field, also ends inside one."""
-    return line.rlike(rf'\A{_INSIDE_QUOTES}(?:",{_LEFT_OPEN})?\z')
+def ends_open(line: Column) -> Column:
+    """Whether the line is well-formed fields up to a quoted one that it leaves open."""
+    return line.rlike(rf'\A(?:{_LINE_FIELD},)*+"{_INSIDE_QUOTES}\z')
 
 
-def closes_record(line: Column) -> Column:
-    """Whether the line, if it starts inside a quoted field, completes its record."""
-    return line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?\z')
+def continued(line: Column) -> Column:
+    """The line as it reads if it starts inside a quoted field."""
+    return F.concat(F.lit('"'), line)
+
+
+def separators(line: Column) -> Column:
+    """The number of commas outside quotes."""
+    return F.length(F.regexp_replace(line, '"[^"]*+"?|[^",]++', ""))
 
 
 def is_spelled_as(text: Column, value_type: str) -> Column:

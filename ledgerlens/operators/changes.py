@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.relational import last_per_key, union_all
-from ledgerlens.operators.timelines import Timelines, earlier_value, number_rows
+from ledgerlens.operators.timelines import Timelines, earlier_value
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 
@@ -67,6 +67,5 @@ def apply_changes(table: DataFrame, applied: DataFrame, key: str) -> DataFrame:
 
 def without_first_rows(table: DataFrame, key: str, count: int) -> tuple[DataFrame, int]:
     """The table less its ``count`` lowest keys, and how many rows that removes."""
-    first = number_rows(table.select(key), [], [key]).where(F.col("place") <= count)
-    removed, last_removed = first.agg(F.count("*"), F.max(key)).first()
+    removed, last_removed = table.select(key).orderBy(key).limit(count).agg(F.count("*"), F.max(key)).first()
     return (table.where(F.col(key) > last_removed) if removed else table), removed

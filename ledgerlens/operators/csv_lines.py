@@ -1,43 +1,91 @@
 """Lines of CSV files put together into records, without reading any file from start to end.
 
 A quoted field may hold line breaks. Counting quotes from the top of the file would find them, but one
-stray quote would then garble everything after it. So lines are joined only where one leaves a field
-open, a later one closes it properly, and those between stay inside. Any other line stands alone.
+stray quote would then garble everything after it. So lines are joined only where together they make
+exactly one record with the right number of fields. Any other line stands alone.
+
+A line is an *edge* unless it could lie wholly within a quoted field's record. A record of several
+lines always runs from one edge to the next, so each edge has just one earlier line to look at.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.csv_text import closes_record, opens_record, stays_in_record
+from ledgerlens.functions.csv_text import continued, ends_open, ends_whole, separators
 from ledgerlens.operators.timelines import Timelines, earlier_sum, earlier_value
 from ledgerlens.sources.scratch import materialize
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """From the rows of ``read_lines``: ``record_no``, ``source_name`` and ``record_text``.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give the rows of ``read_lines`` their ``line_no``. A source keeps the header of its first file only."""
+    numbered = (
+        Timelines.of(materialize(lines), [], ["source_name", "file", "block", "position"])
+        .look_back(lines_before=earlier_sum(F.lit(1)), previous=earlier_value(F.struct("source_name", "file")))
+        .rows
+    )
+    previous = F.col("previous")
+    repeats_header = previous["source_name"].eqNullSafe(F.col("source_name")) & (previous["file"] != F.col("file"))
+    line_no = (F.col("lines_before") + 1).alias("line_no")
+    return numbered.where(~repeats_header).select(line_no, "source_name", "line_text", "file")
 
-    A source keeps the header of its first file only.
+
+def assemble_records(lines: DataFrame, field_count: Column) -> DataFrame:
+    """The records that reading each ``file`` from the top would give, carrying on after each damaged line.
+
+    ``lines`` also have ``line_no``, ``source_name`` and ``line_text``. One final carriage return is
+    dropped from each, and empty lines between records are skipped. A record has the number of its
+    first line as ``record_no``, and ``record_text``, ``line_count`` and ``damaged``.
     """
-    lines = materialize(_with_record_starts(materialize(lines)))
-    spans = Timelines.of(lines, [], [-F.col("line_no")]).look_back(next_start=earlier_value(F.col("start"))).rows
-    # A line belongs to the next record that closes if that began no later, and otherwise to itself.
-    first_line = F.coalesce("start", F.least("next_start", "line_no"))
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
-    return spans.groupBy((first_line + 1).alias("record_no"), "source_name").agg(
-        F.regexp_replace(joined, r"\r\z", "").alias("record_text")
+    ended = materialize(_with_record_starts(materialize(_classified(lines, field_count))))
+    from_the_end = Timelines.of(ended, ["file"], [F.bitwise_not("line_no")])
+    placed = from_the_end.look_back(next_start=earlier_value(F.col("start"))).rows
+    # A line belongs to the next record that ends, if that began no later.
+    first_line = F.coalesce("start", F.when(F.col("next_start") <= F.col("line_no"), F.col("next_start")))
+    placed = materialize(placed.select("line_no", "source_name", "text", "is_record", first_line.alias("record_no")))
+
+    texts = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    joined = (
+        placed.where(F.col("record_no").isNotNull())
+        .groupBy("record_no", "source_name")
+        .agg(F.array_join(texts, "\n").alias("record_text"), F.count("*").alias("line_count"))
+        .withColumn("damaged", F.lit(False))
+    )
+    alone = placed.where(F.col("record_no").isNull() & (F.col("text") != ""))
+    return joined.union(alone.select("line_no", "source_name", "text", F.lit(1), ~F.col("is_record")))
+
+
+def _classified(lines: DataFrame, field_count: Column) -> DataFrame:
+    """How each line reads at the start of a record, and how inside a quoted field."""
+    text = F.col("text")
+    commas_due = field_count - 1 - separators(text)
+    return lines.withColumn("text", F.regexp_replace("line_text", r"\r\z", "")).select(
+        "line_no",
+        "source_name",
+        "file",
+        "text",
+        (ends_whole(text) & commas_due.eqNullSafe(0)).alias("is_record"),
+        F.when(ends_open(text), commas_due).alias("commas_due"),
+        (~ends_open(continued(text))).alias("is_edge"),
+        ends_whole(continued(text)).alias("can_end"),
+        separators(continued(text)).alias("inner_commas"),
     )
 
 
 def _with_record_starts(lines: DataFrame) -> DataFrame:
-    """Number the lines. One that closes a record of several lines gets the number of its first as ``start``."""
-    text, file, edge = F.col("text"), F.col("file"), F.col("edge")
-    as_edge = F.when(~stays_in_record(text), F.struct("line_no", "file", opens_record(text).alias("opens")))
-    numbered = (
-        Timelines.of(lines, [], ["source_name", "file", "block", "position"])
-        .look_back(line_no=earlier_sum(F.lit(1)), previous=earlier_value(F.struct("source_name", "file")))
-        .look_back(edge=earlier_value(as_edge))
+    """Give the last line of each record of several lines the number of its first as ``start``.
+
+    An edge that ends one record can't begin the next. So where a row of edges each complete a record
+    with the one before, only every other one does.
+    """
+    is_edge, commas = F.col("is_edge"), F.col("commas_before") + F.col("inner_commas")
+    as_opening = F.struct("line_no", (commas + F.col("commas_due")).alias("commas_at_end"))
+    completes = is_edge & F.col("can_end") & F.col("opening.commas_at_end").eqNullSafe(commas)
+    counted = (
+        Timelines.of(lines, ["file"], ["line_no"])
+        .look_back(edge_no=earlier_sum(is_edge.cast("int")), commas_before=earlier_sum(F.col("inner_commas")))
+        .look_back(opening=earlier_value(F.when(is_edge, as_opening)))
+        .look_back(first_in_row=earlier_value(F.when(is_edge & ~completes, F.col("edge_no"))))
         .rows
     )
-    repeats_header = F.col("previous.source_name").eqNullSafe(F.col("source_name")) & (F.col("previous.file") != file)
-    start = F.when(edge["opens"] & (edge["file"] == file) & closes_record(text), edge["line_no"])
-    return numbered.where(~repeats_header).select("line_no", "source_name", text, start.alias("start"))
+    start = F.when(completes & ((F.col("edge_no") - F.col("first_in_row")) % 2 == 1), F.col("opening.line_no"))
+    return counted.select("line_no", "source_name", "file", "text", "is_record", start.alias("start"))

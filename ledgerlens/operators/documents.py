@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.relational import row_counts, union_all
 from ledgerlens.schemas import ORDER_ITEMS, ORDERS, PRICE, USERS, Entity
 
+# The most digits that a decimal holds, and how many of a price's are added up at a time.
+_MAX_DIGITS = 38
+_GROUP_DIGITS = 9
+
 
 def as_documents(rows: DataFrame, entity: Entity) -> DataFrame:
     """Rename the key to ``_id`` and the other fields to camel case."""
@@ -46,25 +50,39 @@ def _camel_case(name: str) -> str:
 
 
 def _exact_number(column: str) -> Column:
-    """A variant that is written as a JSON number with all its decimal digits, which a double would lose."""
+    """A variant that is written with all its digits: as a JSON number, or as a string if readers would round that."""
     digits = F.regexp_replace(column, r"^\+?(-?)0*(?=[0-9])", "$1")
-    return F.coalesce(F.try_parse_json(digits), F.col(column).cast("double").cast("variant"))
+    fits = F.length(F.translate(digits, "-.", "")) <= _MAX_DIGITS
+    return F.when(fits, F.parse_json(digits)).otherwise(digits.cast("variant"))
 
 
 def _orders_above(items: DataFrame, threshold: int) -> DataFrame:
-    """The ``_id`` of each order whose items total more than ``threshold``.
+    """The ``_id`` of each order whose items total more than ``threshold``, exactly for prices of any length.
 
-    A 64-bit quantity times a free-form price outgrows one decimal, so the whole and fractional
-    parts of the prices are summed apart. That is exact for 18 digits on either side of the point.
-    An order with a still larger price is judged in floating point.
+    Prices are cut into groups of digits, counted from the point, and each place is summed on its own.
+    Carrying from the lowest place upwards, always rounding up, ends above 0 just if the whole is.
     """
-    price = F.col("price").try_cast("decimal(36,18)")
-    quantity = F.col("quantity").cast("decimal(19,0)")
-    fraction = (price - F.floor(price)).cast("decimal(18,18)")
-    totals = items.groupBy(F.col("orderId").alias("_id")).agg(
-        F.try_add(F.try_sum(quantity * F.floor(price)), F.ceil(F.try_sum(quantity * fraction))).alias("ceiling"),
-        F.sum(F.col("quantity") * F.col("price").cast("double")).alias("estimate"),
-        (F.count(price) == F.count("price")).alias("fits"),
+    base, wide = 10**_GROUP_DIGITS, f"decimal({_MAX_DIGITS},0)"
+    price = F.col("price").cast("string")
+    whole, fraction = F.regexp_extract(price, "[0-9]+", 0), F.regexp_extract(price, r"\.([0-9]+)", 1)
+    whole_groups, fraction_groups = (F.ceil(F.length(part) / _GROUP_DIGITS).cast("int") for part in (whole, fraction))
+    digits = F.concat(
+        F.lpad(whole, whole_groups * _GROUP_DIGITS, "0"), F.rpad(fraction, fraction_groups * _GROUP_DIGITS, "0")
+    )
+    groups = items.select(
+        F.col("orderId").alias("_id"),
+        (F.col("quantity").cast("decimal(19,0)") * F.when(price.startswith("-"), -1).otherwise(1)).alias("factor"),
+        whole_groups.alias("whole_groups"),
+        F.posexplode(F.regexp_extract_all(digits, F.lit("." * _GROUP_DIGITS), 0)).alias("position", "digits"),
+    )
+    places = groups.groupBy("_id", (F.col("whole_groups") - 1 - F.col("position")).alias("place")).agg(
+        F.coalesce(F.sum(F.col("factor") * F.col("digits").cast("int")), F.lit(0)).alias("amount")
     )
-    is_above = F.coalesce(F.when(F.col("fits"), F.col("ceiling") > threshold), F.col("estimate") > threshold)
-    return totals.where(is_above).select("_id")
+    excess = (F.col("amount") - F.when(F.col("place") == 0, threshold).otherwise(0)).alias("excess")
+
+    def carried(carry: Column, place: Column) -> Column:
+        value = carry + place["excess"]
+        return ((value + F.pmod(-value, F.lit(base))) / base).cast(wide)
+
+    total = F.aggregate(F.sort_array(F.collect_list(F.struct("place", excess))), F.lit(0).cast(wide), carried)
+    return places.groupBy("_id").agg(total.alias("total")).where(F.col("total") > 0).select("_id")

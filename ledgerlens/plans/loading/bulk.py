@@ -34,15 +34,21 @@ def synthetic_orders(
     return Store(spark, output).publish("synthetic_orders", regular_orders(spark, size, anchor))
 
 
-def delete_first_n(spark: SparkSession, data_dir: str, output: str | None = None, count: int = 10_000) -> DataFrame:
-    """Delete the lowest ids from ``order_items``, a stored copy of the items, and flag each item that is gone."""
+def delete_first_n(
+    spark: SparkSession, data_dir: str, output: str | None = None, count: int = 10_000, run_id: int = 1
+) -> DataFrame:
+    """Delete the lowest ids from ``order_items``, a stored copy of the items, and flag each item that is gone.
+
+    A retry deletes nothing more. To delete further rows, give a higher ``run_id``.
+    """
     items = read_table(spark, data_dir, "shop_order_items")
     store = Store(spark, output)
     if "order_items" not in store:
         store.publish("order_items", items)
-    remaining, deleted = without_first_rows(store.read("order_items"), "order_item_id", count)
-    with store.commit(deleted_rows=deleted) as commit:
-        stored = commit.replace("order_items", remaining)
-    log.info("rows deleted: %d", deleted)
-    kept = stored.select("order_item_id", F.lit(False).alias("deleted"))
+    if run_id > store.properties.get("run_id", run_id - 1):
+        remaining, deleted = without_first_rows(store.read("order_items"), "order_item_id", count)
+        with store.commit(run_id=run_id, deleted_rows=deleted) as commit:
+            commit.replace("order_items", remaining)
+    log.info("rows deleted by run %(run_id)d: %(deleted_rows)d", store.properties)
+    kept = store.read("order_items").select("order_item_id", F.lit(False).alias("deleted"))
     return items.select("order_item_id").join(kept, "order_item_id", "left").fillna({"deleted": True})

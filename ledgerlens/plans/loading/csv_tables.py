@@ -1,14 +1,19 @@
 """The shop's tables as folders of quoted CSV files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.operators.csv_lines import assemble_records
+from ledgerlens.operators.csv_lines import assemble_records, number_lines
 from ledgerlens.operators.relational import row_counts, union_all
 from ledgerlens.operators.shop_tables import stacked
 from ledgerlens.schemas import SHOP_ENTITIES, TYPED_SHOP_ENTITIES
 from ledgerlens.sources.csv_files import read_csv, read_lines, write_csv
 from ledgerlens.sources.store import Store
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import present_tables, read_table
+
+log = logging.getLogger(__name__)
 
 
 def csv_export(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
@@ -29,11 +34,25 @@ def csv_import(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return stacked({entity: stored[entity.table] for entity in TYPED_SHOP_ENTITIES})
 
 
-def csv_records_import(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """Turn possibly damaged CSV files into the new table ``shop_csv_records``, the input of the checked loads.
+def csv_records_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Cut possibly damaged CSV files into records, and store them as ``shop_csv_records`` for the checked loads.
 
-    Each of the five sources is a file or a folder ``<data_dir>/<source>.csv``.
+    The input is the table ``shop_csv_lines``, or else a file or folder ``<data_dir>/<source>.csv`` for each
+    of the five sources. Lines make a record if together they are exactly the source's fields. A line that
+    begins none is kept as a ``damaged`` record of its own, and reading goes on after it. The numbers of
+    sound and damaged records are logged, and stored as the property ``record_counts``.
     """
-    lines = union_all(read_lines(spark, f"{data_dir}/{entity.name}.csv", entity.name) for entity in SHOP_ENTITIES)
-    assemble_records(lines).write.parquet(f"{output}/shop_csv_records.parquet")
-    return read_table(spark, output, "shop_csv_records")
+    if "shop_csv_lines" in present_tables(spark, data_dir):
+        lines = read_table(spark, data_dir, "shop_csv_lines").withColumn("file", F.col("source_name"))
+    else:
+        sources = (read_lines(spark, f"{data_dir}/{entity.name}.csv", entity.name) for entity in SHOP_ENTITIES)
+        lines = number_lines(union_all(sources))
+    widths = F.create_map(*(F.lit(part) for entity in SHOP_ENTITIES for part in (entity.name, len(entity.fields))))
+    counts = {entity.name: {"sound": 0, "damaged": 0} for entity in SHOP_ENTITIES}
+    records = assemble_records(lines.where(F.col("source_name").isin(*counts)), widths[F.col("source_name")])
+    with Store(spark, output).commit(record_counts=counts) as commit:
+        stored = commit.replace("shop_csv_records", records)
+        for source, damaged, count in stored.groupBy("source_name", "damaged").count().collect():
+            counts[source]["damaged" if damaged else "sound"] = count
+    log.info("records: %s", counts)
+    return stored

@@ -3,6 +3,7 @@ UNION ALL SELECT 'shop_products', count(*) FROM shop_products
 UNION ALL SELECT 'shop_orders', count(*) FROM shop_orders
 UNION ALL SELECT 'shop_order_items', count(*) FROM shop_order_items
 UNION ALL SELECT 'shop_csv_records', count(*) FROM shop_csv_records
+UNION ALL SELECT 'shop_csv_lines', count(*) FROM shop_csv_lines
 UNION ALL SELECT 'stock_ops', count(*) FROM stock_ops
 UNION ALL SELECT 'roster_rows', count(*) FROM roster_rows
 UNION ALL SELECT 'roster_changes', count(*) FROM roster_changes

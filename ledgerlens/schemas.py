@@ -102,6 +102,7 @@ TYPED_SHOP_ENTITIES = (CATEGORIES, PRODUCTS, ORDERS, ORDER_ITEMS)
 TABLE_SCHEMAS = {
     **{entity.table: entity.schema for entity in SHOP_ENTITIES},
     "shop_csv_records": "record_no bigint, source_name string, record_text string",
+    "shop_csv_lines": "line_no bigint, source_name string, line_text string",
     "stock_ops": """
         op_id bigint, op string, product_id bigint, warehouse string, to_warehouse string,
         quantity bigint, buyer string, requested_at timestamp_ntz""",

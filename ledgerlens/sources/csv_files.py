@@ -32,11 +32,11 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str, source_name: str) -> DataFrame:
-    """The ``text`` of each line, however damaged. ``file``, ``block`` and ``position`` give the lines' order."""
+    """Each ``line_text``, however damaged. ``file``, ``block`` and ``position`` give the lines' order."""
     return spark.read.text(path, lineSep="\n").select(
         F.lit(source_name).alias("source_name"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("text"),
+        F.col("value").alias("line_text"),
     )

@@ -36,6 +36,7 @@ def odd_tables(seed):
         "schema_objects": schema_objects(random),
         "api_requests": api_requests(random),
         "task_queue": task_queue(random),
+        "shop_csv_lines": csv_lines(random),
     }
 
 
@@ -170,6 +171,15 @@ def csv_records(random):
     return rows
 
 
+def csv_lines(random):
+    """Short lines thick with quotes, so that many can both end one record and begin another."""
+    rows = []
+    for line_no in random.sample(range(-100, 5000), 2500):
+        text = "".join(random.choices(['"', ",", "a", "\r", '","'], [6, 3, 2, 1, 2], k=random.randint(0, 4)))
+        rows.append((line_no, random.choice(["categories"] * 4 + ["users", "users", "order_items", "other"]), text))
+    return rows
+
+
 def schema_objects(random):
     """Pair 0 is large, 1 and 2 may have cycles, 4 has no PROD side and 5 no DEV side."""
     rows = []

@@ -86,11 +86,16 @@ def test_expensive_orders_are_told_by_exact_totals(spark, tables):
         "3,9223372036854775807,0.5",
         "3,-9223372036854775807,0.5",
         "4,1," + "9" * 60,
+        "5,1,1000." + "0" * 1200 + "1",
+        "6,3," + "3" * 60 + "." + "3" * 60,
+        "6,1,-" + "9" * 56 + "8999." + "9" * 60,
+        "7,-1,-1000.0000000000000000001",
+        "8,1000000000000,0.000000001000000000001",
     ]
     items = [f"{number},{line[0]},1{line[1:]}" for number, line in enumerate(lines)]
-    data_dir = tables(shop_csv_records=raw_records(orders=["1,,,", "2,,,", "3,,,", "4,,,"], order_items=items))
+    data_dir = tables(shop_csv_records=raw_records(orders=[f"{key},,," for key in range(9)], order_items=items))
     report = dict(shop_integrity_report(spark, data_dir).collect())
-    assert (report["order_items"], report["users"], report["expensive_orders"]) == (8, 0, 2)
+    assert (report["order_items"], report["users"], report["expensive_orders"]) == (13, 0, 5)
 
 
 def test_a_new_export_replaces_the_old_one_and_keeps_long_fields_whole(spark, tables, output):
@@ -128,19 +133,30 @@ def test_csv_import_twice_gives_the_exported_tables_once(spark, odd_dir, tmp_pat
         )
 
 
+def test_records_equal_reading_from_the_top(spark, data_dir, output):
+    expected = list(models.csv_records(records(data_dir, "shop_csv_lines")))
+    assert bag(csv_records_import(spark, data_dir, output)) == bag(expected)
+    counts = Counter((source, damaged) for _, source, _, _, damaged in expected)
+    assert Store(spark, output).properties["record_counts"] == {
+        entity.name: {"sound": counts[entity.name, False], "damaged": counts[entity.name, True]}
+        for entity in SHOP_ENTITIES
+    }
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_damaged_lines_do_not_garble_the_records_after_them(spark, tmp_path, output, tiny_slices, line_end):
-    body = ['"1","cut', '"2","two\n\nbreaks"', "3,plain", '4","stray"', '"5\n","""both""\r\n"', "", '"6","x"y"'] * 5
+    sound = ['"2","two\n\nbreaks"', "3,plain", '"5\n","""both""\n"']
+    body = ['4","stray"', '"1","cut', *sound, "", '"6","x"y"'] * 5 + ['7,"open at the end of the file']
     for entity in SHOP_ENTITIES:
         (tmp_path / f"{entity.name}.csv").mkdir()
-        for name in ("a", "b"):
-            (tmp_path / f"{entity.name}.csv" / name).write_bytes(line_end.join(["header", *body, ""]).encode())
+    for name in ("a", "b"):
+        (tmp_path / "categories.csv" / name).write_text("\n".join(["id,name", 'x"', *body, ""]), newline=line_end)
     small_blocks = spark.newSession()
     small_blocks.conf.set("spark.sql.files.maxPartitionBytes", 150)
 
     imported = sorted(csv_records_import(small_blocks, str(tmp_path), output).collect())
-    for entity in SHOP_ENTITIES:
-        assert [row.record_text for row in imported if row.source_name == entity.name] == ["header", *body, *body]
+    expected = [(text, text not in sound) for text in ['x"', *body] * 2 if text]
+    assert [(row.record_text, row.damaged) for row in imported] == [("id,name", False), *expected]
 
 
 def test_insert_statements_recreate_the_students(spark, odd_dir, output):
@@ -173,13 +189,14 @@ def test_random_table_is_uniform_and_follows_its_seed(spark, small_dir):
     assert bag(random_table(spark, small_dir)) == bag(rows) != bag(random_table(spark, small_dir, seed=1))
 
 
-def test_deleting_the_first_rows_until_none_is_left(spark, tables, output):
+def test_a_retry_deletes_nothing_more_and_a_new_run_the_rest(spark, tables, output):
     items = [(number, 1, 2, 3, Decimal("4.50")) for number in (5, -1, 3)]
     data_dir = tables(shop_order_items=items)
-    assert dict(delete_first_n(spark, data_dir, output, count=2).collect()) == {-1: True, 3: True, 5: False}
-    assert bag(Store(spark, output).read("order_items")) == bag(items[:1])
+    for _ in range(2):
+        assert dict(delete_first_n(spark, data_dir, output, count=2).collect()) == {-1: True, 3: True, 5: False}
+        assert bag(Store(spark, output).read("order_items")) == bag(items[:1])
 
-    assert all(row.deleted for row in delete_first_n(spark, data_dir, output, count=2).collect())
+    assert all(row.deleted for row in delete_first_n(spark, data_dir, output, count=2, run_id=2).collect())
     store = Store(spark, output)
     assert store.properties["deleted_rows"] == 1
     assert store.read("order_items").columns == ["order_item_id", "order_id", "product_id", "quantity", "price"]
