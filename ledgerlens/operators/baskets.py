@@ -4,16 +4,17 @@ An order of n products has n²/2 pairs, so one huge order would swamp a plain se
 operator here first proves most pairs irrelevant and never lists them. The results are exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.relational import lookup, top, top_per_key, union_all
+from ledgerlens.operators.timelines import Timelines, earlier_sum
 from ledgerlens.sources.scratch import materialize
 
 # A basket with more products is large: it is paired in tiles of about this size, on several tasks.
 TILE_SIZE = 128
 
-# How many products are paired up to learn what count a top pair must reach.
+# How many products of each of two kinds are paired with all others, to learn what count a top pair must reach.
 _SEED_PRODUCTS = 64
 # Keeps a floating-point comparison from ruling out a pair that ties exactly.
 _ROUNDING_SLACK = 1 - 1e-9
@@ -34,24 +35,31 @@ def basket_members(orders: DataFrame, items: DataFrame) -> DataFrame:
 def top_pairs(members: DataFrame, count: int) -> DataFrame:
     """The ``count`` pairs of products with the most pairs of lines in a common order.
 
-    A pair's count is the dot product of its products' lines per order, so by Cauchy-Schwarz it is at
-    most the geometric mean of their weights, the sums of squared lines. Pairing a few heavy
-    products gives a count that the last place must reach. Only pairs that can are then counted.
+    A few *seeds* are paired with everything: the heaviest products, by their sum of squared lines,
+    and the lowest ids of the largest order, which win its ties. That gives a last place for the other
+    pairs to beat, and only those that can are counted.
     """
     members = members.where(F.col("basket_size") > 1)
-    lines = F.col("lines").cast("decimal(14,0)")
+    lines = F.col("lines").cast("double")
     weights = materialize(members.groupBy("product_id").agg(F.sum(lines * lines).alias("weight")))
-
-    heaviest = weights.orderBy(F.desc("weight"), "product_id").limit(max(_SEED_PRODUCTS, count + 1))
-    seeds = members.join(heaviest, "product_id")
-    last = _best_pairs(seeds, seeds, 0, count).where(F.col("place") == count).first()
-
-    weighted = members.join(weights, "product_id")
+    rankings = weights.orderBy(F.desc("weight"), "product_id"), members.orderBy(F.desc("basket_size"), "product_id")
+    seeds = {row[0] for ranked in rankings for row in ranked.select("product_id").take(max(_SEED_PRODUCTS, 2 * count))}
+    is_seed = F.col("product_id").isin(seeds)
+
+    once = ~F.col("other_id").isin(seeds) | (F.col("product_id") < F.col("other_id"))
+    best = materialize(_best_pairs(_count_pairs(_meetings(members.where(is_seed), members).where(once)), count))
+    last = best.where(F.col("place") == count).first()
+    heaviest_other = weights.where(~is_seed).agg(F.max("weight")).first()[0] or 0
+    # A pair's count is a dot product, so by Cauchy-Schwarz it is at most the geometric mean of the weights.
+    if last is not None and heaviest_other < last.pair_count * _ROUNDING_SLACK:
+        return best
+    others = members.where(~is_seed)
     if last is None:
-        return _best_pairs(weighted, weighted, 0, count)
-    can_win_tie = (F.col("weight") == last.pair_count) & (F.col("product_id") <= last.product_a)
-    heavy = weighted.where((F.col("weight") > last.pair_count) | can_win_tie)
-    return _best_pairs(heavy, weighted, last.pair_count, count)
+        meetings = _meetings(others, others).where(F.col("product_id") < F.col("other_id"))
+    else:
+        heavy = weights.where(F.col("weight") * heaviest_other >= last.pair_count**2 * _ROUNDING_SLACK)
+        meetings = _meetings_of_contenders(materialize(others.join(heavy, "product_id", "left_semi")), last)
+    return _best_pairs(best.drop("place").unionByName(_count_pairs(meetings)), count)
 
 
 def association_rules(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -105,24 +113,43 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
-def _best_pairs(heavier: DataFrame, lighter: DataFrame, least_count: int, count: int) -> DataFrame:
-    """Rank the pairs of a ``heavier`` and a ``lighter`` product whose weights allow for ``least_count``."""
-    others = lighter.withColumnsRenamed({"product_id": "other_id", "lines": "other_lines", "weight": "other_weight"})
-    weight, other_weight = F.col("weight"), F.col("other_weight")
-    once = (weight > other_weight) | ((weight == other_weight) & (F.col("product_id") < F.col("other_id")))
-    promising = weight.cast("double") * other_weight >= least_count**2 * _ROUNDING_SLACK
-    pairs = (
-        _join_in_tiles(heavier, others, ["order_id"])
-        .where(once & promising)
-        .groupBy(
-            F.least("product_id", "other_id").alias("product_a"),
-            F.greatest("product_id", "other_id").alias("product_b"),
-        )
-        .agg(F.sum(F.col("lines") * F.col("other_lines")).alias("pair_count"))
-    )
+def _best_pairs(pairs: DataFrame, count: int) -> DataFrame:
     return top(pairs, [F.desc("pair_count"), "product_a", "product_b"], count).select("place", *pairs.columns)
 
 
+def _count_pairs(meetings: DataFrame) -> DataFrame:
+    pair = F.least("product_id", "other_id").alias("product_a"), F.greatest("product_id", "other_id").alias("product_b")
+    return meetings.groupBy(*pair).agg(F.sum(F.col("lines") * F.col("other_lines")).alias("pair_count"))
+
+
+def _as_others(members: DataFrame) -> DataFrame:
+    return members.withColumnsRenamed({"product_id": "other_id", "lines": "other_lines"})
+
+
+def _meetings(members: DataFrame, others: DataFrame) -> DataFrame:
+    return _join_in_tiles(members, _as_others(others), ["order_id"])
+
+
+def _meetings_of_contenders(members: DataFrame, last: Row) -> DataFrame:
+    """Rows of order and product pair, complete for every pair that ranks before ``last``.
+
+    An order adds to a pair at most the lines of its lower product times the order's most lines. That
+    product sets its largest orders aside for as long as they couldn't beat ``last`` together. A
+    contender thus meets in some other order, and those set aside are only probed for the pairs seen.
+    """
+    widest = members.groupBy("order_id").agg(F.max("lines").alias("most_lines"))
+    bounded = lookup(members, widest, "order_id", "inner").withColumn("most", F.col("lines") * F.col("most_lines"))
+    largest_first = Timelines.of(materialize(bounded), ["product_id"], [-F.col("basket_size"), "order_id"])
+    needed = last.pair_count + (F.col("product_id") > last.product_a).cast("int")
+    is_aside = (F.col("basket_size") > TILE_SIZE) & (F.col("most_before") + F.col("most") < needed)
+    marked = materialize(largest_first.look_back(most_before=earlier_sum(F.col("most"))).rows)
+
+    listed = materialize(_meetings(marked.where(~is_aside), members).where(F.col("product_id") < F.col("other_id")))
+    seen = listed.select("product_id", "other_id").distinct()
+    probes = seen.join(marked.where(is_aside).drop("basket_size"), "product_id")
+    return union_all([listed, probes.join(_as_others(members), ["order_id", "other_id"])])
+
+
 def _pair_occurrences(members: DataFrame, min_baskets: int) -> DataFrame:
     """Rows of basket and product pair, complete for every pair found in ``min_baskets`` baskets or more.
 

@@ -35,10 +35,10 @@ def status_counts(
     return ordering.status_counts(read_table(spark, data_dir, "shop_orders"), Period.parse(start, end))
 
 
-def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, items and products as one flat table of sale lines."""
-    tables = read_tables(spark, data_dir, "shop_orders", "shop_order_items", "shop_products")
-    return ordering.order_lines(*tables)
+def order_lines(spark: SparkSession, data_dir: str, order_id: int | None = None) -> DataFrame:
+    """Orders, items and products as one flat table of sale lines, for all orders or for one."""
+    orders = read_table(spark, data_dir, "shop_orders", order_id=order_id)
+    return ordering.order_lines(orders, *read_tables(spark, data_dir, "shop_order_items", "shop_products"))
 
 
 def order_totals(spark: SparkSession, data_dir: str, threshold: Decimal = ordering.EXPENSIVE_ORDER_TOTAL) -> DataFrame:

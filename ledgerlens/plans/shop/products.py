@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import products as catalog
 from ledgerlens.operators.relational import fetch_by_key
@@ -12,9 +13,13 @@ from ledgerlens.streaming.batches import drain
 from ledgerlens.streaming.sales import Leaderboards
 
 
-def product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the products that the stock commands mention, and flag the ids that don't exist."""
-    return fetch_by_key(*read_tables(spark, data_dir, "stock_ops", "shop_products"), key="product_id")
+def product_lookup(spark: SparkSession, data_dir: str, product_id: int | None = None) -> DataFrame:
+    """Fetch one product, or else all that the stock commands mention, and flag the ids that don't exist."""
+    if product_id is None:
+        wanted = read_table(spark, data_dir, "stock_ops")
+    else:
+        wanted = spark.range(1).select(F.lit(product_id).cast("bigint").alias("product_id"))
+    return fetch_by_key(wanted, read_table(spark, data_dir, "shop_products", product_id=product_id), "product_id")
 
 
 def products_by_price(

@@ -2,6 +2,7 @@
 
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -30,7 +31,7 @@ def shop_of(tables):
 def test_users_who_own_most_low_ids_still_get_full_recommendations(spark, shop_of):
     random = Random(1)
     collectors = [range(random.randint(15, 40)) for _ in range(100)]
-    hoarders = [range(200), range(395), range(400)]
+    hoarders = [*[range(200)] * 9, range(395), range(400)]
     data_dir = shop_of([*collectors, *hoarders, [1], [900, 901], [901, 399], [950]])
     assert_matches_sql(recommendations(spark, data_dir), plain_sql(recommendations), data_dir)
 
@@ -58,6 +59,26 @@ def test_an_order_with_five_billion_pairs_counts_without_being_paired_up(spark,
     )
 
 
+def test_a_large_order_whose_products_sell_elsewhere_too_is_paired_in_linear_work(spark, shop_of):
+    def joined_rows(size):
+        elsewhere = [[product, partner * size + product] for product in range(size) for partner in (1, 2)]
+        with patch.object(baskets, "_count_pairs", wraps=baskets._count_pairs) as counted:
+            best = basket_pairs(spark, shop_of([range(size), *elsewhere, [size - 2, size - 1]]), count=3)
+        assert bag(best) == bag([(1, size - 2, size - 1, 2), (2, 0, 1, 1), (3, 0, 2, 1)])
+        return sum(call.args[0].count() for call in counted.call_args_list)
+
+    assert joined_rows(3000) < 2.1 * joined_rows(1500)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_top_pairs_that_meet_mostly_in_large_orders(spark, shop_of, tiny_slices, seed):
+    random = Random(seed)
+    large = [random.choices(range(400), k=random.randint(5, 60)) for _ in range(4 + 6 * seed)]
+    heavy_loners = [[product] * 4 + [product + 1000] for product in range(500, 570)]
+    data_dir = shop_of(large + heavy_loners + [random.sample(range(390, 400), 5) for _ in range(12)])
+    assert_matches_sql(basket_pairs(spark, data_dir), plain_sql(basket_pairs), data_dir)
+
+
 @pytest.mark.parametrize("job", [basket_rules, frequent_baskets])
 def test_dense_baskets_of_which_most_are_large(spark, shop_of, tiny_slices, job):
     random = Random(2)

@@ -115,6 +115,22 @@ def test_jobs_answer_for_one_key(shop):
     assert column(orders.recent_orders(*shop, user_id=1), "order_id") == [2, 1]
     assert orders.order_details(*shop, order_id=1).first().order_total == Decimal("939.97")
     assert column(products.products_by_category(*shop, Decimal(500), Decimal(1000), 1), "product_id") == [2, 1]
+    assert column(recommendations.recommendations(*shop, user_id=1), "product_id") == [2, 4, 15, 17, 20]
+    assert bag(orders.order_lines(*shop, order_id=1).select("product_id", "quantity")) == bag([(1, 1), (5, 2)])
+    assert bag(products.product_lookup(*shop, product_id=19)) == bag([(19, True, "product 19", 7, Decimal("29.99"))])
+    assert bag(products.product_lookup(*shop, product_id=99)) == bag([(99, False, None, None, None)])
+
+
+@pytest.mark.parametrize(
+    ("job", "key", "scans"),
+    [
+        (recommendations.recommendations, "user_id", 2),
+        (orders.order_lines, "order_id", 2),
+        (products.product_lookup, "product_id", 1),
+    ],
+)
+def test_the_one_key_reaches_the_scans(shop, job, key, scans):
+    assert physical_plan(job(*shop, **{key: 7})).count(f"EqualTo({key},7)") == scans
 
 
 def test_expensive_orders(shop):
