@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,6 +67,19 @@ def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """The physical plans of all that is written in the block, scratch tables included."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        plans.append(physical_plan(frame))
+        start_writing(writer, frame)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
 @contextmanager
 def stopped_at_commit(number=1, after_publishing=False):
     """Expect the block to die at its nth commit, as if the process had been killed there."""

@@ -5,13 +5,14 @@ import re
 import pytest
 
 from ledgerlens.plans import all_jobs, plain_sql
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, written_plans
 
 JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_equals_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
+    with written_plans() as plans:
+        result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, plain_sql(JOBS[name]), data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join([*plans, physical_plan(result)]))
