@@ -8,66 +8,84 @@ from ledgerlens.functions.sql_text import text_of
 # The character types, which are declared with their length.
 _SIZED_TYPES = ["VARCHAR2", "CHAR", "NVARCHAR2", "NCHAR"]
 
-# How a routine without source begins, and how a foreign key with an unknown parent ends.
-NO_SOURCE = "-- Error getting DDL for "
-UNRESOLVED_PARENT = 'REFERENCES "" ()'
-
 
 def is_system_name(name: Column) -> Column:
     """Whether the database made the name up. Such names differ from one schema to the next."""
     return name.like("SYS_%")
 
 
-def column_definition(column: Column) -> Column:
+def is_key(constraint: Column) -> Column:
+    """Whether it is a primary or a unique key, which is what a foreign key may point to."""
+    return constraint["constraint_type"].isin("P", "U")
+
+
+def typed_name(column: Column) -> Column:
     data_type, precision, scale = column["data_type"], column["data_precision"], column["data_scale"]
     size = F.when(data_type.isin(_SIZED_TYPES), text_of("(", column["data_length"], ")")).when(
         (data_type == "NUMBER") & precision.isNotNull(),
         text_of("(", precision, F.when(scale > 0, text_of(",", scale)), ")"),
     )
-    return text_of(_quoted(column["column_name"]), " ", data_type, size, F.when(column["nullable"] == "N", " NOT NULL"))
+    return text_of(quoted(column["column_name"]), " ", data_type, size)
+
+
+def column_definition(column: Column) -> Column:
+    return text_of(typed_name(column), F.when(column["nullable"] == "N", " NOT NULL"))
 
 
 def primary_key_clause(constraint: Column) -> Column:
     name = constraint["constraint_name"]
-    label = F.when(is_system_name(name), "").otherwise(text_of("CONSTRAINT ", _quoted(name), " "))
-    return text_of(label, "PRIMARY KEY ", _name_list(constraint["column_names"]))
+    label = F.when(is_system_name(name), "").otherwise(text_of("CONSTRAINT ", quoted(name), " "))
+    return text_of(label, "PRIMARY KEY ", name_list(constraint["column_names"]))
 
 
-def foreign_key_clause(constraint: Column, parent_table: Column, parent_columns: Column) -> Column:
-    child = text_of(_quoted(constraint["constraint_name"]), " FOREIGN KEY ", _name_list(constraint["column_names"]))
-    return text_of("CONSTRAINT ", child, " REFERENCES ", _quoted(parent_table), " ", _name_list(parent_columns))
+def reference(key: Column) -> Column:
+    """An unnamed foreign key, from a struct of its ``constraint``, its ``parent_table`` and its ``parent_key``."""
+    parent = text_of(quoted(key["parent_table"]), " ", name_list(key["parent_key"]["column_names"]))
+    return text_of("FOREIGN KEY ", name_list(key["constraint"]["column_names"]), " REFERENCES ", parent)
 
 
-def create_table(name: Column, entries: Column) -> Column:
+def foreign_key_clause(key: Column) -> Column:
+    return text_of("CONSTRAINT ", quoted(key["constraint"]["constraint_name"]), " ", reference(key))
+
+
+def create_table(name: Column, *sections: Column) -> Column:
+    """Each section is an array of entries, or null."""
+    entries = F.flatten(F.array_compact(F.array(*sections)))
     body = F.array_join(F.transform(entries, lambda entry: text_of("  ", entry)), ",\n")
-    return text_of("CREATE TABLE ", _quoted(name), " (\n", body, "\n);")
+    return text_of("CREATE TABLE ", quoted(name), " (\n", body, "\n);")
 
 
 def alter_column(table: Column, column: Column, exists: Column) -> Column:
     action = F.when(exists, " MODIFY ").otherwise(" ADD ")
-    return text_of("ALTER TABLE ", _quoted(table), action, column_definition(column), ";")
+    return text_of("ALTER TABLE ", quoted(table), action, column_definition(column), ";")
 
 
 def create_index(name: Column, table: Column, columns: Column, uniqueness: Column) -> Column:
     kind = F.when(uniqueness == "UNIQUE", "UNIQUE INDEX ").otherwise("INDEX ")
-    return text_of("CREATE ", kind, _quoted(name), " ON ", _quoted(table), " ", _name_list(columns), ";")
+    return text_of("CREATE ", kind, quoted(name), " ON ", quoted(table), " ", name_list(columns), ";")
 
 
 def drop_object(object_type: Column, name: Column) -> Column:
     cascade = F.when(object_type == "TABLE", " CASCADE CONSTRAINTS")
-    return text_of("DROP ", object_type, " ", _quoted(name), cascade, ";")
+    return text_of("DROP ", object_type, " ", quoted(name), cascade, ";")
 
 
 def portable_source(object_type: Column, name: Column, owner: Column, source: Column) -> Column:
     """A routine's source without what ties it to its schema, or a comment if it couldn't be exported."""
-    unqualified = F.replace(source, text_of(_quoted(F.upper(owner)), "."))
-    unavailable = text_of(NO_SOURCE, object_type, " ", _quoted(name))
-    return F.coalesce(F.replace(unqualified, F.lit("EDITIONABLE ")), unavailable)
+    return F.coalesce(F.replace(unqualified(source, owner), F.lit("EDITIONABLE ")), no_source(object_type, name))
+
+
+def unqualified(source: Column, owner: Column) -> Column:
+    return F.replace(source, text_of(quoted(F.upper(owner)), "."))
+
+
+def no_source(object_type: Column, name: Column) -> Column:
+    return text_of("-- Error getting DDL for ", object_type, " ", quoted(name))
 
 
-def _quoted(name: Column) -> Column:
+def quoted(name: Column) -> Column:
     return text_of('"', name, '"')
 
 
-def _name_list(names: Column) -> Column:
-    return text_of("(", F.array_join(F.transform(names, _quoted), ", "), ")")
+def name_list(names: Column) -> Column:
+    return text_of("(", F.array_join(F.transform(names, quoted), ", "), ")")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import ddl
 from ledgerlens.functions.sql_text import text_of
 from ledgerlens.operators.relational import first_per_key, lookup, nest
+from ledgerlens.sources.scratch import materialize
 
 DEV, PROD = "DEV", "PROD"
 TABLE, INDEX = "TABLE", "INDEX"
@@ -46,122 +47,161 @@ def one_sided_details() -> Column:
     return F.concat(F.initcap("object_type"), finding)
 
 
-def altered_tables(objects: DataFrame) -> DataFrame:
-    """The shared tables with DEV columns that PROD lacks or holds differently, with ``details`` and ``ddl``.
+def paired(objects: DataFrame, how: str) -> DataFrame:
+    """One row per object, with all that the two sides say about it in the structs ``dev`` and ``prod``."""
+    definition = F.struct(*(column for column in objects.columns if column not in (*OBJECT_KEY, "side")))
+    dev, prod = (
+        objects.where(F.col("side") == side).select(*OBJECT_KEY, definition.alias(side.lower())) for side in (DEV, PROD)
+    )
+    return dev.join(prod, OBJECT_KEY, how)
+
 
-    Type, length and nullability count. Precision, scale, column order and PROD's own columns don't.
+def differences(objects: DataFrame, *types: str) -> DataFrame:
+    """The ``paired`` objects of these types that differ, with their ``status``. DEV meets PROD only here.
+
+    A shared table is DIFFERENT if it has ``drift``: DEV columns that PROD lacks or holds with another
+    type, length or nullability. One that only has ``new_keys`` or ``surplus_keys``, primary or unique
+    ones on columns where the other side has none, is included without a status.
     """
+    status = (
+        F.when(F.col("prod").isNull(), MISSING)
+        .when(F.col("dev").isNull(), EXTRA)
+        .when((F.col("object_type") == TABLE) & (F.array_size("drift") > 0), DIFFERENT)
+    )
+    compared = (
+        paired(objects.where(_is_compared(*types)), "full")
+        .withColumns({"new_keys": _keys_only_of("dev", "prod"), "surplus_keys": _keys_only_of("prod", "dev")})
+        .withColumn("drift", _drift())
+        .withColumn("status", status)
+    )
+    differs = F.col("status").isNotNull() | (F.array_size("new_keys") > 0) | (F.array_size("surplus_keys") > 0)
+    return materialize(compared.where(differs))
 
-    def with_counterpart(column: Column) -> Column:
-        position = F.array_position("prod_names", column["column_name"]).cast("int")
-        return F.struct(column.alias("dev"), F.get("prod_columns", position - 1).alias("prod"))
 
-    def differs(match: Column) -> Column:
-        dev, prod = match["dev"], match["prod"]
-        return (
-            prod.isNull()
-            | (dev["data_type"] != prod["data_type"])
-            | (dev["data_length"] != prod["data_length"])
-            | (dev["nullable"] != prod["nullable"])
-        )
+def with_foreign_keys(found: DataFrame, objects: DataFrame) -> DataFrame:
+    """Give the missing tables their ``foreign_keys``, each with the ``parent_table`` and ``parent_key`` it names."""
+    missing = found.where((F.col("status") == MISSING) & (F.col("object_type") == TABLE)).select(*OBJECT_KEY, "dev.*")
+    targets = first_per_key(
+        key_targets(on_side(objects, DEV, TABLE)), ["pair_id", "target"], ["parent_table", "parent_position"]
+    )
+    resolved = lookup(_foreign_keys(missing), targets, ["pair_id", "target"])
+    keys = resolved.select(*OBJECT_KEY, "position", "constraint", "parent_table", "parent_key")
+    return nest(found, keys, OBJECT_KEY, "foreign_keys")
+
+
+def with_indexed_table(found: DataFrame) -> DataFrame:
+    """Give each index the status and the differing keys of its table as ``indexed``, null if the table is in step."""
+    tables = found.where(F.col("object_type") == TABLE).select(
+        "pair_id",
+        F.col("object_name").alias("index_table"),
+        F.struct("status", "new_keys", "surplus_keys").alias("indexed"),
+    )
+    table = F.when(F.col("object_type") == INDEX, F.coalesce("dev.index_table", "prod.index_table"))
+    return found.withColumn("index_table", table).join(tables, ["pair_id", "index_table"], "left")
+
+
+def drift_count() -> Column:
+    return F.size(F.array_distinct(F.array_compact("drift.dev.column_name"))).cast("bigint")
 
-    def described(match: Column) -> Column:
-        return text_of(match["dev"]["column_name"], " (", match["dev"]["data_type"], ")")
 
+def drift_details() -> Column:
+    described = F.transform("drift.dev", lambda column: text_of(column["column_name"], " (", column["data_type"], ")"))
+    return text_of("Structure mismatch: ", F.array_join(described, ", "))
+
+
+def alter_table() -> Column:
     def statement(match: Column) -> Column:
         return ddl.alter_column(F.col("object_name"), match["dev"], exists=match["prod"].isNotNull())
 
-    prod = on_side(objects, PROD, TABLE).select(
-        *OBJECT_KEY,
-        F.col("table_columns").alias("prod_columns"),
-        F.col("table_columns.column_name").alias("prod_names"),
-    )
-    return (
-        on_side(objects, DEV, TABLE)
-        .join(prod, OBJECT_KEY)
-        .withColumn("drift", F.filter(F.transform("table_columns", with_counterpart), differs))
-        .where(F.array_size("drift") > 0)
-        .select(
-            *OBJECT_KEY,
-            F.size(F.array_distinct(F.array_compact("drift.dev.column_name"))).cast("bigint").alias("drift_count"),
-            text_of("Structure mismatch: ", F.array_join(F.transform("drift", described), ", ")).alias("details"),
-            F.array_join(F.transform("drift", statement), "\n").alias("ddl"),
-        )
-    )
+    return F.array_join(F.transform("drift", statement), "\n")
 
 
-def created_tables(objects: DataFrame) -> DataFrame:
-    """The ``ddl`` of each table that PROD lacks, with its primary and foreign keys."""
-    missing = _only_on(objects, DEV, TABLE)
-    targets = first_per_key(_key_targets(objects), ["pair_id", "target"], ["parent_table", "parent_position"])
-    clause = ddl.foreign_key_clause(F.col("constraint"), F.col("parent_table"), F.col("parent_columns"))
-    clauses = lookup(_foreign_keys(missing), targets, ["pair_id", "target"]).select(
-        *OBJECT_KEY, "position", clause.alias("clause")
-    )
-    primary_keys = F.filter("table_constraints", lambda constraint: constraint["constraint_type"] == "P")
-    sections = F.array(
-        F.transform("table_columns", ddl.column_definition),
+def create_table() -> Column:
+    """The DDL of a missing table ``with_foreign_keys``, as the export describes it."""
+    primary_keys = F.filter("dev.table_constraints", lambda constraint: constraint["constraint_type"] == "P")
+    return ddl.create_table(
+        F.col("object_name"),
+        F.transform("dev.table_columns", ddl.column_definition),
         F.transform(primary_keys, ddl.primary_key_clause),
-        "foreign_keys.clause",
+        F.transform("foreign_keys", ddl.foreign_key_clause),
     )
-    statement = ddl.create_table(F.col("object_name"), F.flatten(F.array_compact(sections)))
-    return nest(missing, clauses, OBJECT_KEY, "foreign_keys").select(*OBJECT_KEY, statement.alias("ddl"))
 
 
-def created_indexes(objects: DataFrame) -> DataFrame:
-    statement = ddl.create_index(*map(F.col, ["object_name", "index_table", "index_columns", "uniqueness"]))
-    return _only_on(objects, DEV, INDEX).select(*OBJECT_KEY, statement.alias("ddl"))
+def create_index() -> Column:
+    return ddl.create_index(*map(F.col, ["object_name", "dev.index_table", "dev.index_columns", "dev.uniqueness"]))
 
 
-def created_routines(objects: DataFrame) -> DataFrame:
-    source = ddl.portable_source(*map(F.col, ["object_type", "object_name", "schema_owner", "source_ddl"]))
-    return _only_on(objects, DEV, *ROUTINE_TYPES).select(*OBJECT_KEY, source.alias("ddl"))
+def create_routine() -> Column:
+    return ddl.portable_source(*map(F.col, ["object_type", "object_name", "dev.schema_owner", "dev.source_ddl"]))
 
 
-def dropped_objects(objects: DataFrame) -> DataFrame:
-    """The ``ddl`` of each object that only PROD has. It is null for an index that goes with its table."""
-    extra = _only_on(objects, PROD, *COMPARED_TYPES)
-    dropped_tables = _only_on(objects, PROD, TABLE).select(
-        "pair_id", F.col("object_name").alias("index_table"), F.lit(True).alias("table_is_dropped")
-    )
-    needs_statement = (F.col("object_type") != INDEX) | F.col("table_is_dropped").isNull()
-    statement = F.when(needs_statement, ddl.drop_object(F.col("object_type"), F.col("object_name")))
-    return extra.join(dropped_tables, ["pair_id", "index_table"], "left").select(*OBJECT_KEY, statement.alias("ddl"))
+def drop_object() -> Column:
+    """The DDL of an extra object ``with_indexed_table``. It is null for an index that goes with its table."""
+    goes_anyway = F.col("indexed.status").eqNullSafe(EXTRA)
+    return F.when(~goes_anyway, ddl.drop_object(F.col("object_type"), F.col("object_name")))
 
 
 def foreign_key_edges(objects: DataFrame) -> DataFrame:
     """The distinct links from each DEV table to the other tables of its schema that it references."""
     children = _foreign_keys(on_side(objects, DEV, TABLE)).withColumnRenamed("object_name", "child_table")
-    linked = children.join(_key_targets(objects), ["pair_id", "target"])
+    linked = children.join(key_targets(on_side(objects, DEV, TABLE)), ["pair_id", "target"])
     edges = linked.select("pair_id", "child_table", "parent_table")
     return edges.where(F.col("child_table") != F.col("parent_table")).distinct()
 
 
+def constraints(tables: DataFrame) -> DataFrame:
+    """One row per ``constraint``. A foreign key into its own schema has the name that it points to as ``target``."""
+    own = F.col("constraint")
+    is_inner = (own["constraint_type"] == "R") & (own["r_owner"] == F.col("schema_owner"))
+    listed = tables.select("*", F.posexplode("table_constraints").alias("position", "constraint"))
+    return listed.withColumn("target", F.when(is_inner, own["r_constraint_name"]))
+
+
+def key_targets(tables: DataFrame) -> DataFrame:
+    """Every constraint as something that a foreign key may point to."""
+    return constraints(tables).select(
+        "pair_id",
+        "side",
+        F.col("constraint.constraint_name").alias("target"),
+        F.col("object_name").alias("parent_table"),
+        F.col("position").alias("parent_position"),
+        F.col("constraint").alias("parent_key"),
+    )
+
+
 def _is_compared(*types: str) -> Column:
     is_automatic_index = (F.col("object_type") == INDEX) & ddl.is_system_name(F.col("object_name"))
     return F.col("object_type").isin(*types) & ~is_automatic_index
 
 
-def _only_on(objects: DataFrame, side: str, *types: str) -> DataFrame:
-    others = on_side(objects, PROD if side == DEV else DEV, *types)
-    return on_side(objects, side, *types).join(others, OBJECT_KEY, "left_anti")
+def _foreign_keys(tables: DataFrame) -> DataFrame:
+    return constraints(tables).where(F.col("constraint.constraint_type") == "R")
 
 
-def _constraints(tables: DataFrame) -> DataFrame:
-    return tables.select(*OBJECT_KEY, "schema_owner", F.posexplode("table_constraints").alias("position", "constraint"))
+def _drift() -> Column:
+    def with_counterpart(column: Column) -> Column:
+        namesakes = F.filter("prod.table_columns", lambda other: other["column_name"] == column["column_name"])
+        return F.struct(column.alias("dev"), F.get(namesakes, 0).alias("prod"))
 
+    def differs(match: Column) -> Column:
+        dev, prod = match["dev"], match["prod"]
+        return (
+            prod.isNull()
+            | (dev["data_type"] != prod["data_type"])
+            | (dev["data_length"] != prod["data_length"])
+            | (dev["nullable"] != prod["nullable"])
+        )
 
-def _foreign_keys(tables: DataFrame) -> DataFrame:
-    """Each foreign key with its ``target`` constraint, which is null if it lies in another schema."""
-    target = F.when(F.col("constraint.r_owner") == F.col("schema_owner"), F.col("constraint.r_constraint_name"))
-    return _constraints(tables).where(F.col("constraint.constraint_type") == "R").withColumn("target", target)
+    is_same = F.col("dev.table_columns") == F.col("prod.table_columns")
+    return F.when(is_same, None).otherwise(F.filter(F.transform("dev.table_columns", with_counterpart), differs))
 
 
-def _key_targets(objects: DataFrame) -> DataFrame:
-    return _constraints(on_side(objects, DEV, TABLE)).select(
-        "pair_id",
-        F.col("constraint.constraint_name").alias("target"),
-        F.col("object_name").alias("parent_table"),
-        F.col("position").alias("parent_position"),
-        F.col("constraint.column_names").alias("parent_columns"),
-    )
+def _keys_only_of(side: str, other_side: str) -> Column:
+    def is_unmatched(key: Column) -> Column:
+        matched = F.exists(
+            f"{other_side}.table_constraints",
+            lambda other: ddl.is_key(other) & other["column_names"].eqNullSafe(key["column_names"]),
+        )
+        return ddl.is_key(key) & ~F.coalesce(matched, F.lit(False))
+
+    return F.filter(f"{side}.table_constraints", is_unmatched)

@@ -20,7 +20,7 @@ class Dependencies:
 
     def creation_order(self) -> DataFrame:
         """Each table's ``depth`` and a ``sort_order`` that puts parents first. Cyclic schemas are left out."""
-        depths = materialize(self._graphs.depths().withColumnsRenamed(_GRAPH_TERMS))
+        depths = self._graphs.depths().withColumnsRenamed(_GRAPH_TERMS)
         acyclic = self._tables.join(depths.where(F.col("depth").isNull()), "pair_id", "left_anti")
         placed = materialize(acyclic.join(depths, _TABLE_KEY, "left").fillna({"depth": 0}))
         return number_rows(placed, ["pair_id"], ["depth", "table_name"], "sort_order")

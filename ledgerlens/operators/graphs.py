@@ -1,119 +1,117 @@
-"""Depths, dependents and cycles in many dependency graphs at once.
+"""Depths, dependents and cycles in many dependency graphs at once, each put as a question about cheapest paths.
 
-Edges are distinct rows of ``graph``, ``child`` and ``parent``, without self-loops. Most graphs are
-small but may be deep, and a shuffle per level would dwarf their work. So each graph's size is
-checked: a small one is walked inside a task, and a large one is solved by repeated joins.
+Edges are distinct rows of ``graph``, ``child`` and ``parent``, without self-loops.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from contextlib import suppress
-from graphlib import CycleError, TopologicalSorter
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import graph_joins
-from ledgerlens.operators.relational import lookup
-from ledgerlens.operators.replay import Walk, walk_keys
-from ledgerlens.sources.scratch import materialize
+from ledgerlens.operators.paths import NODE, is_value, propagate, sizes_of
+from ledgerlens.operators.relational import union_all
+from ledgerlens.sources.scratch import materialize, materialize_observed
 
-MAX_EDGES_IN_TASK = 20_000
+# A task takes about this many links at once. Where each node gets a value per dependency, it takes a sixteenth.
+BLOCK_ROWS = 48_000
 
 
 class Graphs:
     """Nodes without edges don't appear in any result."""
 
     def __init__(self, edges: DataFrame):
-        edges = materialize(edges.toDF("graph", "child", "parent"))
-        large = edges.groupBy("graph").count().where(F.col("count") > MAX_EDGES_IN_TASK)
-        self._small, self._large = edges, None
-        if not large.isEmpty():
-            self._small = lookup(edges, large, "graph", "left_anti")
-            self._large = materialize(lookup(edges, large, "graph", "left_semi"))
+        self._edges = materialize(edges.toDF("graph", "child", "parent"))
+        self._sizes = materialize(sizes_of(self._edges))
 
     def depths(self) -> DataFrame:
         """Each ``node`` with the ``depth`` of its longest chain of parents. A null marks a cyclic graph."""
-        return self._solve(_walk_depths, "node string, depth int", graph_joins.depths)
+        depth = F.when(is_value(), (-F.col("cost")).try_cast("int"))
+        return self._peeled.where(~F.col("backwards")).select("graph", "node", depth.alias("depth"))
 
     def dependents(self) -> DataFrame:
-        """For each ``node`` with children: how many others reach it directly, at all, and from how far."""
-        outputs = "node string, direct_dependents bigint, all_dependents bigint, max_distance int"
-        return self._solve(_walk_dependents, outputs, graph_joins.dependents)
+        """For each ``node`` with children: how many others reach it directly, at all, and from how far.
+
+        The work follows the number of dependencies that are counted.
+        """
+        targets = _seeds(self._edges, "parent", target=F.col("parent"))
+        distances = propagate(union_all([_links(self._edges, cost=1), targets]), self._sizes, -(-BLOCK_ROWS // 16))
+        reached = distances.where(F.col("node") != F.col("target"))
+        return reached.groupBy("graph", F.col("target").alias("node")).agg(
+            F.count_if(F.col("cost") == 1).alias("direct_dependents"),
+            F.count("*").alias("all_dependents"),
+            F.max("cost").cast("int").alias("max_distance"),
+        )
 
     def cycles(self) -> DataFrame:
-        """For each cyclic graph: how many nodes lie on cycles, and a shortest ``path`` from the first back to it."""
-        return self._solve(_walk_cycles, "nodes_on_cycles bigint, path array<string>", graph_joins.cycles)
-
-    def _solve(self, walk: Walk, outputs: str, by_joins: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        small = walk_keys(self._small, ["graph"], ["child", "parent"], ["child", "parent"], walk, outputs)
-        return small if self._large is None else small.unionByName(by_joins(self._large))
-
-
-def _neighbours(edges: Iterator[tuple]) -> dict[str, list[str]]:
-    neighbours = defaultdict(list)
-    for source, target in edges:
-        neighbours[source].append(target)
-    return dict(neighbours)
-
-
-def _levels(neighbours: dict[str, list[str]], start: str) -> Iterator[dict[str, str]]:
-    """The nodes at distance 1, 2 and so on from ``start``, each with the node that first led to it."""
-    seen, level = {start}, [start]
-    while True:
-        reached = {}
-        for node in level:
-            for neighbour in neighbours.get(node, ()):
-                if neighbour not in seen:
-                    seen.add(neighbour)
-                    reached[neighbour] = node
-        if not reached:
-            return
-        yield reached
-        level = reached
-
-
-def _peeled(parents: dict[str, list[str]]) -> dict[str, int]:
-    """The depth of each node that doesn't hang on a cycle."""
-    sorter, depths = TopologicalSorter(parents), {}
-    with suppress(CycleError):
-        sorter.prepare()
-    while sorter.is_active():
-        for node in sorter.get_ready():
-            depths[node] = max((depths[parent] + 1 for parent in parents.get(node, ())), default=0)
-            sorter.done(node)
-    return depths
-
-
-def _walk_depths(edges: Iterator[tuple]) -> Iterator[tuple]:
-    parents = _neighbours(edges)
-    depths = _peeled(parents)
-    yield from depths.items() if parents.keys() <= depths.keys() else [(None, None)]
-
-
-def _walk_dependents(edges: Iterator[tuple]) -> Iterator[tuple]:
-    children = _neighbours((parent, child) for child, parent in edges)
-    for node in children:
-        sizes = [len(level) for level in _levels(children, node)]
-        yield node, sizes[0], sum(sizes), len(sizes)
-
-
-def _walk_cycles(edges: Iterator[tuple]) -> Iterator[tuple]:
-    parents = _neighbours(edges)
-    cycles = filter(None, (_shortest_cycle(parents, node) for node in sorted(parents.keys() - _peeled(parents))))
-    if first := next(cycles, None):
-        yield 1 + sum(1 for _ in cycles), first
-
-
-def _shortest_cycle(parents: dict[str, list[str]], start: str) -> list[str] | None:
-    """Edges come sorted, so the search meets equally short paths in the order of their names."""
-    came_from = {}
-    for level in _levels(parents, start):
-        came_from |= level
-        for node in level:
-            if start in parents.get(node, ()):
-                path = [start, node]
-                while path[-1] != start:
-                    path.append(came_from[path[-1]])
-                return path[::-1]
-    return None
+        """For each cyclic graph: how many nodes lie on cycles, and a shortest ``path`` from the first back to it.
+
+        Each node's next step is the first of its parents that are nearest to that start.
+        """
+        edges = self._edges_on_cycles()
+        size, start = F.count_distinct("child").alias("nodes_on_cycles"), F.min("child").alias("start")
+        summary = materialize(edges.groupBy("graph").agg(size, start))
+        edges, starts = edges.join(summary, "graph"), _seeds(summary, "start")
+        distances = self._values(_links(edges.where(F.col("child") != F.col("start")), cost=1), starts)
+        steps = (
+            edges.join(distances.select("graph", F.col("node").alias("parent"), "cost"), ["graph", "parent"])
+            .groupBy("graph", "child", "start")
+            .agg(F.min(F.struct("cost", "parent"))["parent"].alias("parent"))
+            .where(F.col("parent") != F.col("start"))
+        )
+        visited = self._values(_links(steps, cost=1, backwards=True), starts.withColumn("backwards", F.lit(True)))
+        path = F.sort_array(F.collect_list(F.struct("cost", "node")))["node"]
+        paths = visited.groupBy("graph").agg(path.alias("path")).join(summary, "graph")
+        return paths.select("graph", "nodes_on_cycles", F.array_append("path", F.col("start")).alias("path"))
+
+    @cached_property
+    def _peeled(self) -> DataFrame:
+        return self._peel(self._edges)
+
+    def _peel(self, edges: DataFrame) -> DataFrame:
+        """Peel from both ends. With a cost of -1 per edge, the cheapest path is the longest."""
+        state = [_links(edges, cost=-1), _links(edges, cost=0, backwards=True), _seeds(edges, "parent")]
+        return propagate(union_all(state), self._sizes, BLOCK_ROWS, peel_only=True)
+
+    def _values(self, links: DataFrame, seeds: DataFrame) -> DataFrame:
+        return propagate(union_all([links, seeds]), self._sizes, BLOCK_ROWS).where(is_value())
+
+    def _edges_on_cycles(self) -> DataFrame:
+        """Label each node with the least hash that it reaches, and the least that reaches it.
+
+        The nodes whose two labels are one and the same form a strongly connected set. An edge whose
+        ends differ in their labels is on no cycle. The other edges are left for another try.
+        """
+        edges = _between_cycles(self._edges, self._peeled)
+        found = []
+        while True:
+            links = union_all([_links(edges, cost=0), _links(edges, cost=0, backwards=True)])
+            hashes = links.select(*NODE, F.lit("").alias("target"), F.xxhash64("node").alias("cost"))
+            least = (F.min(F.when(F.col("backwards") == backwards, F.col("cost"))) for backwards in (False, True))
+            labels = self._values(links, hashes).groupBy("graph", "node").agg(*least)
+            labelled = edges.join(labels.toDF("graph", "child", "ahead", "behind"), ["graph", "child"])
+            of_parent = labels.toDF("graph", "parent", "ahead", "behind")
+            is_open = F.col("ahead") != F.col("behind")
+            alike, counts = materialize_observed(labelled.join(of_parent, of_parent.columns), open=F.count_if(is_open))
+            found.append(alike.where(~is_open).select(*edges.columns))
+            if not counts["open"]:
+                return union_all(found)
+            edges = alike.where(is_open).select(*edges.columns)
+            edges = _between_cycles(edges, self._peel(edges))
+
+
+def _links(edges: DataFrame, cost: int, backwards: bool = False) -> DataFrame:
+    ends = ("parent", "child") if backwards else ("child", "parent")
+    return edges.select("graph", F.lit(backwards), *ends, F.lit(cost).cast("bigint")).toDF(*NODE, "parent", "cost")
+
+
+def _seeds(rows: DataFrame, node: str, target: Column | str = "") -> DataFrame:
+    seeds = rows.select("graph", F.lit(False), node, F.lit(target), F.lit(0).cast("bigint"))
+    return seeds.toDF(*NODE, "target", "cost").distinct()
+
+
+def _between_cycles(edges: DataFrame, peeled: DataFrame) -> DataFrame:
+    """The edges that both come from a cycle and lead to one."""
+    for end, backwards in (("parent", False), ("child", True)):
+        stuck = peeled.where(~is_value() & (F.col("backwards") == backwards))
+        edges = edges.join(stuck.select("graph", F.col("node").alias(end)), ["graph", end], "left_semi")
+    return materialize(edges)

@@ -1,83 +1,69 @@
-"""The plan and the script that bring each PROD schema in step with its DEV schema. No DDL is ever run."""
+"""The plan that brings each PROD schema in step with its DEV schema. No DDL is ever run."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ddl import NO_SOURCE, UNRESOLVED_PARENT
-from ledgerlens.functions.sql_text import text_of
 from ledgerlens.operators import catalog
-from ledgerlens.operators.catalog import COMPARED_TYPES, DIFFERENT, EXTRA, MISSING, OBJECT_KEY, ROUTINE_TYPES, TABLE
+from ledgerlens.operators.catalog import COMPARED_TYPES, DIFFERENT, EXTRA, INDEX, MISSING, OBJECT_KEY, TABLE
 from ledgerlens.operators.dependencies import Dependencies
 from ledgerlens.operators.relational import union_all
-from ledgerlens.operators.timelines import number_rows
+from ledgerlens.operators.timelines import Timelines, earlier_sum
 from ledgerlens.sources.scratch import materialize
 
+CRITICAL = "CRITICAL"
+
 # The only row of a pair whose tables can't be ordered.
-_CYCLE_ROW = {"object_type": "ERROR", "object_name": "!!! CIRCULAR DEPENDENCY !!!", "status": "CRITICAL"}
+_CYCLE_ROW = {"object_type": "ERROR", "object_name": "!!! CIRCULAR DEPENDENCY !!!", "status": CRITICAL}
 
 # Each object type has a band of sort_order values, and the bands of the drops follow all others.
 _BAND = 10_000
 _FIRST_DROP_BAND = 100_000
 
-_UNRESOLVED_WARNING = "-- Complete by hand: a foreign key of this table points to something outside the export."
-
 
-def sync_plan(objects: DataFrame) -> DataFrame:
-    """One row per difference with its ``status``, ``details``, ``ddl`` and ``sort_order``."""
+def sync_steps(objects: DataFrame) -> DataFrame:
+    """The differences with their ``sort_order`` and all that their DDL needs, and a row for each cyclic pair."""
     dependencies = Dependencies(objects)
     cycles = materialize(dependencies.cycles().select("pair_id", "details"))
-    differences = materialize(_differences(objects).join(cycles, "pair_id", "left_anti"))
+    found = catalog.differences(objects, *COMPARED_TYPES)
 
-    type_no = _position_in(COMPARED_TYPES, "object_type")
-    listing = [type_no, _position_in((MISSING, DIFFERENT, EXTRA), "status"), "object_name"]
+    listing = [type_number(), _position_in((MISSING, DIFFERENT, EXTRA), "status"), "object_name"]
+    listed_before = earlier_sum(F.col("status").isNotNull().cast("int"))
+    places = Timelines.of(found, ["pair_id"], listing).look_back(listed_before=listed_before).rows
     table_order = dependencies.creation_order().select(
         "pair_id", F.lit(TABLE).alias("object_type"), F.col("table_name").alias("object_name"), "sort_order"
     )
     sort_order = (
-        F.when(F.col("status") == EXTRA, _FIRST_DROP_BAND + _BAND * type_no)
+        F.when(F.col("status") == EXTRA, _FIRST_DROP_BAND + _BAND * type_number())
         .when(F.col("object_type") == TABLE, F.col("sort_order"))
-        .otherwise(_BAND * type_no + F.col("place"))
+        .otherwise(_BAND * type_number() + F.col("listed_before") + 1)
+    )
+    steps = (
+        catalog.with_foreign_keys(catalog.with_indexed_table(found), objects)
+        .join(cycles, "pair_id", "left_anti")
+        .join(places.select(*OBJECT_KEY, "listed_before"), OBJECT_KEY)
+        .join(table_order, OBJECT_KEY, "left")
     )
-    planned = number_rows(differences, ["pair_id"], listing).join(table_order, OBJECT_KEY, "left")
     refused = cycles.withColumns({column: F.lit(value) for column, value in _CYCLE_ROW.items()})
-    plan = union_all([planned.withColumn("sort_order", sort_order), refused])
-    return plan.select(*OBJECT_KEY, "status", "details", "ddl", "sort_order")
-
+    return union_all([steps.withColumn("sort_order", sort_order), refused])
 
-def script_statements(plan: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The text of each pair's script, piece by piece in the order of ``statement_no``.
 
-    Every pair gets a heading, so a pair that is already in step still has a script. A pair with a
-    cycle gets only a comment that names it.
-    """
-    heading = text_of("-- Brings PROD in step with DEV for schema pair ", F.col("pair_id"))
-    pieces = union_all([plan.withColumn("statement", _script_text()), pairs.withColumn("statement", heading)])
-    # Sorting by type first keeps the order right even if a type has more objects than fit in its band.
-    run_order = [F.col("status") == EXTRA, _position_in(COMPARED_TYPES, "object_type"), "sort_order", "object_name"]
-    numbered = number_rows(pieces.where(F.col("statement").isNotNull()), ["pair_id"], run_order, "statement_no")
-    return numbered.select("pair_id", "statement_no", "object_type", "object_name", "statement")
-
-
-def _script_text() -> Column:
-    ddl = F.col("ddl")
-    is_routine = F.col("object_type").isin(*ROUTINE_TYPES) & (F.col("status") == MISSING)
-    return (
-        F.when(F.col("status") == _CYCLE_ROW["status"], text_of("-- ", F.regexp_replace("details", r"[\r\n]", " ")))
-        # A routine's source holds semicolons of its own, so a slash on a line by itself has to end it.
-        .when(is_routine & ~ddl.startswith(NO_SOURCE), text_of(ddl, "\n/"))
-        .when(ddl.contains(UNRESOLVED_PARENT), text_of(_UNRESOLVED_WARNING, "\n", ddl))
-        .otherwise(ddl)
+def sync_plan(steps: DataFrame) -> DataFrame:
+    """One row per difference with its ``status``, ``details``, ``ddl`` and ``sort_order``."""
+    status, kind = F.col("status"), F.col("object_type")
+    details = F.when(status == DIFFERENT, catalog.drift_details()).otherwise(catalog.one_sided_details())
+    ddl = (
+        F.when(status == EXTRA, catalog.drop_object())
+        .when(status == DIFFERENT, catalog.alter_table())
+        .when(kind == TABLE, catalog.create_table())
+        .when(kind == INDEX, catalog.create_index())
+        .when(status == MISSING, catalog.create_routine())
     )
+    described = steps.withColumns({"details": F.coalesce("details", details), "ddl": ddl})
+    return described.where(status.isNotNull()).select(*OBJECT_KEY, "status", "details", "ddl", "sort_order")
 
 
-def _differences(objects: DataFrame) -> DataFrame:
-    created = union_all(
-        [catalog.created_tables(objects), catalog.created_indexes(objects), catalog.created_routines(objects)]
-    )
-    by_status = {MISSING: created, DIFFERENT: catalog.altered_tables(objects), EXTRA: catalog.dropped_objects(objects)}
-    found = union_all(rows.withColumn("status", F.lit(status)) for status, rows in by_status.items())
-    details = F.coalesce("details", catalog.one_sided_details())
-    return found.select(*OBJECT_KEY, "status", details.alias("details"), "ddl")
+def type_number() -> Column:
+    return _position_in(COMPARED_TYPES, "object_type")
 
 
 def _position_in(values: tuple[str, ...], column: str) -> Column:

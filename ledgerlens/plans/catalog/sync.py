@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators.sync import script_statements, sync_plan
+from ledgerlens.operators.definitions import definition_drift
+from ledgerlens.operators.sync import sync_plan, sync_steps
+from ledgerlens.operators.sync_script import script_statements
 from ledgerlens.session import task_count
+from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.store import Layout, Store
 from ledgerlens.sources.tables import read_table
 
@@ -18,7 +21,7 @@ def schema_sync_plan(
     keys form a cycle has no such order and gets one CRITICAL row that names the cycle.
     """
     objects = read_table(spark, data_dir, "schema_objects", pair_id=pair_id)
-    return Store(spark, output).publish("plan", sync_plan(objects)).drop("details", "ddl")
+    return Store(spark, output).publish("plan", sync_plan(sync_steps(objects))).drop("details", "ddl")
 
 
 def schema_sync_script(
@@ -26,14 +29,27 @@ def schema_sync_script(
 ) -> DataFrame:
     """Write one SQL file per pair, below ``scripts`` in the folder ``pair_id=<id>``, and return its statements.
 
-    The ``plan`` and the numbered ``statements`` are stored with the scripts.
+    Besides what the plan lists, a script adds the primary and unique keys that PROD lacks, which new
+    foreign keys may need. A foreign key that leaves the export becomes a comment. The ``plan`` and the
+    numbered ``statements`` are stored with the scripts.
     """
     objects = read_table(spark, data_dir, "schema_objects", pair_id=pair_id)
+    steps = materialize(sync_steps(objects))
     with Store(spark, output).commit() as commit:
-        plan = commit.replace("plan", sync_plan(objects))
-        statements = commit.replace("statements", script_statements(plan, objects.select("pair_id").distinct()))
+        commit.replace("plan", sync_plan(steps))
+        statements = commit.replace("statements", script_statements(steps, objects.select("pair_id").distinct()))
         # One file needs one writer. It streams the pair's sorted statements and never holds them all.
         by_pair = statements.repartition(task_count(spark), "pair_id")
         in_order = by_pair.sortWithinPartitions("pair_id", "statement_no")
         commit.export("scripts", in_order.select("pair_id", "statement"), Layout("text", partition_by="pair_id"))
     return statements
+
+
+def schema_definition_drift(spark: SparkSession, data_dir: str, pair_id: int | None = None) -> DataFrame:
+    """What the sync plan overlooks: each ``aspect`` in which an object that both sides have is defined differently.
+
+    For a table that is ``extra_columns`` in PROD, the ``precision`` or scale of a column, or its ``keys``,
+    whatever they are named. An ``index`` may differ in table, uniqueness or columns. Any other object may
+    differ in its ``source``, apart from the name of its own schema.
+    """
+    return definition_drift(read_table(spark, data_dir, "schema_objects", pair_id=pair_id))

@@ -1,10 +1,12 @@
 from collections import defaultdict
 from pathlib import Path
 from random import Random
+from string import ascii_uppercase
+from unittest.mock import patch
 
 import pytest
 
-from ledgerlens.operators import graphs
+from ledgerlens.operators import catalog, graphs, paths
 from ledgerlens.plans import plain_sql
 from ledgerlens.plans.catalog.dependencies import (
     dependency_cycles,
@@ -12,10 +14,11 @@ from ledgerlens.plans.catalog.dependencies import (
     dependency_order,
     foreign_key_edges,
 )
-from ledgerlens.plans.catalog.sync import schema_sync_plan, schema_sync_script
+from ledgerlens.plans.catalog.sync import schema_definition_drift, schema_sync_plan, schema_sync_script
 from ledgerlens.sources.store import Store
+from ledgerlens.sources.tables import read_table
 from tests.models import shortest_paths
-from tests.support import assert_matches_sql, bag, records
+from tests.support import assert_matches_sql, bag, physical_plan, records, written_plans
 
 ID_COLUMN = ("ID", "NUMBER", 22, 10, 0, "N")
 
@@ -56,13 +59,13 @@ UNIVERSITY = [
 
 
 def tangled_schemas():
-    """Two cycles joined by a bridge, equally short cycles, a diamond with a shortcut, and a random graph."""
+    """Two cycles joined by a bridge, equally short cycles, a diamond with a shortcut, and random graphs."""
     random = Random(4)
     shapes = [
         {"A": "B", "B": "C", "C": "BD", "D": "E", "E": "F", "F": "EG", "G": ""},
         {"A": "CB", "B": "E", "C": "D", "D": "A", "E": "A"},
         {"A": "BCE", "B": "D", "C": "D", "D": "E", "E": "", "F": ""},
-        {name: random.sample("ABCDEFGH", random.randint(0, 2)) for name in "ABCDEFGH"},
+        *({name: random.sample(ascii_uppercase, random.randint(0, 3)) for name in ascii_uppercase} for _ in range(12)),
     ]
     return [table(pair_id, "DEV", *node) for pair_id, shape in enumerate(shapes) for node in shape.items()]
 
@@ -75,16 +78,16 @@ def assert_graph_jobs_equal_search(spark, data_dir):
 
     impact, cycles = [], defaultdict(list)
     for pair_id, name in ((row.pair_id, row.object_name) for row in dev_tables):
-        paths = shortest_paths([edge[::-1] for edge in edges[pair_id]], name)
-        distances = [len(path) - 1 for end, path in paths.items() if end != name]
+        reached = shortest_paths([edge[::-1] for edge in edges[pair_id]], name)
+        distances = [len(path) - 1 for end, path in reached.items() if end != name]
         impact.append((pair_id, name, distances.count(1), len(distances), max(distances, default=0)))
-        if name in paths:
+        if name in reached:
             cycles[pair_id].append(shortest_paths(edges[pair_id], name)[name])
 
     assert bag(dependency_impact(spark, data_dir)) == bag(impact)
     assert bag(dependency_cycles(spark, data_dir)) == bag(
-        (pair_id, len(paths), len(min(paths)) - 1, "Circular dependency detected: " + " -> ".join(min(paths)))
-        for pair_id, paths in cycles.items()
+        (pair_id, len(found), len(min(found)) - 1, "Circular dependency detected: " + " -> ".join(min(found)))
+        for pair_id, found in cycles.items()
     )
 
 
@@ -92,18 +95,36 @@ def test_graph_jobs_equal_a_plain_search(spark, data_dir):
     assert_graph_jobs_equal_search(spark, data_dir)
 
 
-@pytest.mark.parametrize("edges_in_task", [0, 1000], ids=["by joins", "in tasks"])
-def test_large_and_small_graphs_get_the_same_answers(spark, tables, monkeypatch, edges_in_task):
-    monkeypatch.setattr(graphs, "MAX_EDGES_IN_TASK", edges_in_task)
-    data_dir = tables(schema_objects=tangled_schemas())
+@pytest.mark.parametrize(("block_rows", "pairs"), [(3, 4), (1000, 16)], ids=["many blocks", "one block"])
+def test_tangled_graphs_equal_a_plain_search(spark, tables, monkeypatch, block_rows, pairs):
+    monkeypatch.setattr(graphs, "BLOCK_ROWS", block_rows)
+    data_dir = tables(schema_objects=[row for row in tangled_schemas() if row[0] < pairs])
     assert_graph_jobs_equal_search(spark, data_dir)
     assert_matches_sql(dependency_order(spark, data_dir), plain_sql(dependency_order), data_dir)
 
 
-def test_depth_has_no_limit(spark, tables):
+@pytest.mark.parametrize("block_rows", [10, 10_000])
+def test_depth_has_no_limit_and_takes_logarithmically_many_passes(spark, tables, monkeypatch, block_rows):
+    monkeypatch.setattr(graphs, "BLOCK_ROWS", block_rows)
     chain = [table(1, "DEV", f"T{number}", [f"T{number - 1}"]) for number in range(1500)]
-    last = dependency_order(spark, tables(schema_objects=chain)).where("table_name = 'T1499'").first()
-    assert (last.depth, last.sort_order) == (1499, 1500)
+    with patch.object(paths, "walk_keys", wraps=paths.walk_keys) as passes:
+        last = dependency_order(spark, tables(schema_objects=chain)).where("table_name = 'T1499'").first()
+    assert (last.depth, last.sort_order) == (1499, 1500) and passes.call_count <= 11
+
+
+def test_a_long_cycle_is_spelled_out(spark, tables):
+    names = [f"T{number:03d}" for number in range(99)]
+    ring = [table(1, "DEV", name, [names[place - 1]]) for place, name in enumerate(names)]
+    details = "Circular dependency detected: " + " -> ".join([names[0], *names[::-1]])
+    assert bag(dependency_cycles(spark, tables(schema_objects=ring))) == bag([(1, 99, 99, details)])
+
+
+def test_the_differences_come_from_three_scans(spark, small_dir):
+    objects = read_table(spark, small_dir, "schema_objects")
+    with written_plans() as plans:
+        found = catalog.with_indexed_table(catalog.differences(objects, *catalog.COMPARED_TYPES))
+        plans.append(physical_plan(catalog.with_foreign_keys(found, objects)))
+    assert "".join(plans).count("schema_objects.parquet") == 3
 
 
 def test_plan_of_a_named_pair(spark, tables):
@@ -148,6 +169,67 @@ def test_every_pair_gets_one_script_in_run_order(spark, tables, output):
     assert in_step == []
 
 
-def test_script_warns_of_a_foreign_key_that_leaves_the_export(spark, tables):
-    statements = schema_sync_script(spark, tables(schema_objects=[table(1, "DEV", "CHILD", ["ELSEWHERE"])]))
-    assert statements.where("object_name = 'CHILD'").first().statement.startswith("-- Complete by hand")
+def test_script_holds_only_statements_that_can_run(spark, tables):
+    def dev(*values):
+        return 1, "DEV", "DEV", *values
+
+    def prod(*values):
+        return 1, "PROD", "PROD", *values
+
+    def dates(first, second):
+        return [("A", "DATE", 7, None, None, first), ("B", "DATE", 7, None, None, second)]
+
+    child_keys = [
+        ("UQ_CHILD", "U", ["ID"], None, None),
+        ("SYS_C1", "R", ["ID"], "DEV", "UQ_PARENT"),
+        ("FK_OUT", "R", ["ID"], "HR", "PK_STAFF"),
+    ]
+    objects = [
+        dev("TABLE", "PARENT", [ID_COLUMN], [("UQ_PARENT", "U", ["ID"], None, None)]),
+        prod("TABLE", "PARENT", [ID_COLUMN]),
+        dev("TABLE", "CHILD", [ID_COLUMN], child_keys),
+        index("DEV", "UQ_CHILD", "CHILD"),
+        dev("TABLE", "DATES", [*dates("Y", "N"), ID_COLUMN]),
+        prod("TABLE", "DATES", [*dates("N", "Y"), ("ID", "CHAR", *ID_COLUMN[2:])], [("UQ", "U", ["ID"], None, None)]),
+        index("PROD", "UQ", "DATES"),
+        dev("PROCEDURE", "P", *[None] * 5, """CREATE NONEDITIONABLE PROCEDURE "DEV"."P" AS x := 'EDITIONABLE ';"""),
+    ]
+    statements = sorted(schema_sync_script(spark, tables(schema_objects=objects)).collect())
+    assert "\n".join(row.statement for row in statements[1:]).splitlines() == [
+        'ALTER TABLE "DATES" MODIFY "A" DATE NULL;',
+        'ALTER TABLE "DATES" MODIFY "B" DATE NOT NULL;',
+        'ALTER TABLE "DATES" MODIFY "ID" NUMBER(10);',
+        'ALTER TABLE "PARENT" ADD CONSTRAINT "UQ_PARENT" UNIQUE ("ID");',
+        '-- Complete by hand: a foreign key on ("ID") points to the unknown key "HR"."PK_STAFF".',
+        'CREATE TABLE "CHILD" (',
+        '  "ID" NUMBER(10) NOT NULL,',
+        '  CONSTRAINT "UQ_CHILD" UNIQUE ("ID"),',
+        '  FOREIGN KEY ("ID") REFERENCES "PARENT" ("ID")',
+        ");",
+        '-- Index "UQ_CHILD" comes with the key on its columns.',
+        """CREATE NONEDITIONABLE PROCEDURE "P" AS x := 'EDITIONABLE ';""",
+        "/",
+        '-- Drop by hand: index "UQ" serves a key of PROD.',
+    ]
+
+
+def test_definitions_differ_by_meaning_and_not_by_made_up_names(spark, tables):
+    def keyed(side, name, *keys):
+        return 1, side, side, "TABLE", name, [ID_COLUMN], list(keys)
+
+    def view(side, name, body):
+        return 1, side, side.lower(), "VIEW", name, *[None] * 5, body and f'CREATE VIEW "{side}".{body}'
+
+    objects = [
+        *(keyed(side, "PARENT", (f"SYS_{side}", "P", ["ID"], None, None)) for side in ("DEV", "PROD")),
+        *(keyed(side, "CHILD", ("FK", "R", ["ID"], side, f"SYS_{side}")) for side in ("DEV", "PROD")),
+        table(1, "DEV", "T", ["T"], [("PRICE", "NUMBER", 22, 10, 2, "Y")]),
+        table(1, "PROD", "T", [], [("PRICE", "NUMBER", 22, 10, None, "Y"), ("OLD", "DATE", 7, None, None, "Y")]),
+        index("DEV", "SYS_I", "T"),
+        index("PROD", "SYS_I", "CHILD"),
+        *(view("DEV", name, "v") for name in ("SAME", "SPACED", "UNREAD")),
+        *(view("PROD", name, body) for name, body in {"SAME": "v", "SPACED": "v ", "UNREAD": None}.items()),
+    ]
+    assert bag(schema_definition_drift(spark, tables(schema_objects=objects)).select("object_name", "aspect")) == bag(
+        [("T", "extra_columns"), ("T", "precision"), ("T", "keys"), ("SYS_I", "index"), ("SPACED", "source")]
+    )
