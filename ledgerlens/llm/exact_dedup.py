@@ -53,8 +53,11 @@ class TextIndex:
     def directory(self) -> Directory:
         return Directory.of(self._tables)
 
-    def add(self, docs: DataFrame) -> "TextIndex":
-        """Add a batch of documents, which must have the columns of the earlier batches."""
+    def add(self, docs: DataFrame, name: str | None = None) -> "TextIndex":
+        """Add a batch of documents with the columns of the earlier ones. A named batch is added only once."""
+        names = self._store.properties.get("names", [])
+        if name is not None and name in names:
+            return self
         arrivals = _as_entries(docs, self._store.version + 1)
         if self._store.version and arrivals.schema.simpleString() != self._schema.simpleString():
             raise ValueError("the documents don't have the columns of those in the index")
@@ -74,7 +77,7 @@ class TextIndex:
         tables = {number: table if number in written else stored.get(number) for number in directory.slots.tolist()}
         batches = [*self._batches, table] if written else self._batches
         properties = {"buckets": sorted(tables.items()), "batches": batches, "schema": entries.schema.jsonValue()}
-        with shuffles_released(docs.sparkSession), self._store.commit(**properties) as commit:
+        with shuffles_released(docs.sparkSession), self._store.commit(names=[*names, name], **properties) as commit:
             commit.export(table, pages.withColumn("bucket", bucket), _PAGES)
         return self
 

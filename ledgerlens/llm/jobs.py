@@ -76,9 +76,9 @@ def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4,
 def exact_duplicates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For each document, the one that stays among those that equal it but for white space.
 
-    The documents are added to the index in ``output``, and the result covers all that it holds.
+    Each folder's documents are added once to the index in ``output``, and the result covers all that it holds.
     """
-    return TextIndex(spark, output).add(read_documents(spark, data_dir)).report()
+    return TextIndex(spark, output).add(read_documents(spark, data_dir), name=data_dir).report()
 
 
 def token_counts(

@@ -74,17 +74,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Links that connect the same distinct ``fingerprint`` values as all pairs within ``max_distance`` would."""
-    plan = plan_search(fingerprints, max_distance)
+    plan, tasks = plan_search(fingerprints, max_distance), task_count(fingerprints.sparkSession)
     filings = _cells(fingerprints, plan.filings)
     tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
     cells = staged(filings.groupBy("cell").agg(F.min("fingerprint").alias("smallest"), tiles))
+    hits = _cells(fingerprints.repartition(tasks, "fingerprint"), plan.probes).join(cells, "cell")
     # Each fingerprint finds all its neighbours, so it is enough that it looks for the smaller ones.
-    hits = _cells(fingerprints, plan.probes).join(cells, "cell").where(F.col("smallest") < F.col("fingerprint"))
-    probes = staged(hits.select("cell", "fingerprint"))
+    probes = staged(hits.where(F.col("smallest") < F.col("fingerprint")).select("cell", "fingerprint"))
     filed = _tiled(filings, cells.select("cell", "tiles"), "filed")
     probing = _tiled(probes, probes.groupBy("cell").agg(tiles), "probing")
     meetings = lookup(probing.hint("rebalance"), filed, "cell", "inner")
-    spread = meetings.repartition(task_count(fingerprints.sparkSession), "cell", "filed_tile", "probing_tile")
+    spread = meetings.repartition(tasks, "cell", "filed_tile", "probing_tile")
     verify = partial(_verified_pairs, max_distance=max_distance)
     stars = map_batches(spread, lambda batches: as_stars(verify(batches)), "node long, centre long")
     # A task that is run again may choose other stars, so they are written before any shuffle could mix the two.

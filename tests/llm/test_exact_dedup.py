@@ -13,9 +13,10 @@ from tests.support import assert_matches_sql, bag, stopped_at_commit
 
 
 @pytest.mark.parametrize("folder", ["corpus_dir", "small_dir"])
-def test_job_equals_its_sql(spark, request, folder):
+def test_job_equals_its_sql_also_when_it_is_retried(spark, request, output, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(exact_duplicates(spark, data_dir), plain_sql(exact_duplicates), data_dir)
+    for _ in range(2):
+        assert_matches_sql(exact_duplicates(spark, data_dir, output), plain_sql(exact_duplicates), data_dir)
 
 
 @pytest.mark.parametrize("hash_bits", [2, 63], ids=["colliding hashes", "whole hashes"])
