@@ -62,10 +62,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """At most ``size`` distinct rows, drawn by hash.
 
-    A filter first leaves about twice that many, so that the final cut doesn't get ``size`` from every task.
+    Only hashes are sorted, and a filter first leaves about twice as many of them as are wanted.
     """
     draw = uniform(F.xxhash64(F.lit(seed), *rows.columns))
-    return rows.where(draw * rows.count() < 2 * size).distinct().orderBy(draw).limit(size)
+    draws = rows.where(draw * rows.count() < 2 * size).select(draw.alias("draw")).distinct()
+    last = draws.orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
+    return rows.where(draw <= last).distinct()
 
 
 def uniform(hashed: Column) -> Column:

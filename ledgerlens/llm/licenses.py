@@ -36,7 +36,7 @@ def learn_licenses(docs: DataFrame, max_paragraphs: int = 2000, seed: int = 0) -
     texts = bounded_sample(docs.select(whole_text().alias("text")), max_paragraphs, seed)
     short = F.filter(F.split("text", PARAGRAPH_BREAK), lambda paragraph: F.length(paragraph) <= MAX_EXAMPLE_CHARS)
     drawn = F.get(short, F.pmod(F.hash("text"), F.greatest(F.size(short), F.lit(1))))
-    return train_license_model(texts.select(drawn).toArrow()[0].drop_null().to_pylist(), seed)
+    return train_license_model(sorted(texts.select(drawn).toArrow()[0].drop_null().to_pylist()), seed)
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:

@@ -95,7 +95,7 @@ def learn_quality(
     passed = measured.where(~F.col("base_failed"))
     good = labelled(passed, labels, "quality", _features()).where("is_positive").drop("is_positive")
     pool = bounded_sample(passed.select(_features()) if good.isEmpty() else good, max_examples, seed)
-    points = _points(pool.toArrow()["features"].combine_chunks())
+    points = np.unique(_points(pool.toArrow()["features"].combine_chunks()), axis=0)
     model = QualityModel(IsolationForest.grow(points, trees, points_per_tree, seed))
     scored = labelled(judge_quality(passed, model), labels, "quality", F.col("anomaly_score").alias("score"))
     threshold = best_threshold(scored.withColumn("is_positive", ~F.col("is_positive")))
