@@ -78,12 +78,13 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, tile_size: int = T
     filings = _cells(fingerprints, plan.filings)
     tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
     cells = staged(filings.groupBy("cell").agg(F.min("fingerprint").alias("smallest"), tiles))
-    hits = _cells(fingerprints.repartition(tasks, "fingerprint"), plan.probes).join(cells, "cell")
+    # The optimizer takes the probes to be as few as the fingerprints, and without a hint might broadcast them.
+    hits = _cells(fingerprints.repartition(tasks, "fingerprint"), plan.probes).join(cells.hint("merge"), "cell")
     # Each fingerprint finds all its neighbours, so it is enough that it looks for the smaller ones.
     probes = staged(hits.where(F.col("smallest") < F.col("fingerprint")).select("cell", "fingerprint"))
     filed = _tiled(filings, cells.select("cell", "tiles"), "filed")
     probing = _tiled(probes, probes.groupBy("cell").agg(tiles), "probing")
-    meetings = lookup(probing.hint("rebalance"), filed, "cell", "inner")
+    meetings = lookup(probing.hint("rebalance").hint("merge"), filed, "cell", "inner")
     spread = meetings.repartition(tasks, "cell", "filed_tile", "probing_tile")
     verify = partial(_verified_pairs, max_distance=max_distance)
     stars = map_batches(spread, lambda batches: as_stars(verify(batches)), "node long, centre long")
