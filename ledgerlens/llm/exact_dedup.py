@@ -91,7 +91,7 @@ class TextIndex:
         The digest is that of the normalized text.
         """
         pages = self._read([(_MEMBER_PAGES, table) for table in self._batches])
-        members = pages.select("hash", "link", F.inline("members"))
+        members = pages.select("hash", "link", F.inline("members")).hint("merge")
         kept = F.col("doc_id").alias("keep_id"), F.col("arrival").alias("kept_arrival")
         entries = self._read(self._filled_buckets).select("hash", "link", *kept, "group_size", "text_sha256")
         is_kept = (F.col("arrival") == F.col("kept_arrival")).alias("kept")
