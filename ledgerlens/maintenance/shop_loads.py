@@ -4,16 +4,16 @@ A load's tables, its ``rejected`` records and its property ``row_counts`` replac
 """
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import records
 from ledgerlens.operators.documents import as_documents
-from ledgerlens.operators.relational import row_counts
 from ledgerlens.schemas import SHOP_ENTITIES
 from ledgerlens.sources.scratch import materialize
-from ledgerlens.sources.store import JSON_LINES, Commit, Store
+from ledgerlens.sources.store import JSON_LINES, PARQUET, Commit, Layout, Store
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +25,7 @@ def load_tables(store: Store, raw: DataFrame) -> DataFrame:
     judged = records.with_verdicts(typed, materialize(records.refusals(typed, orphans)))
     tables = {entity.table: records.loaded(judged, entity) for entity in SHOP_ENTITIES}
     with store.commit() as commit:
-        stored = commit.replace_all({**tables, "rejected": records.rejected(judged)})
-        _report_counts(commit, dict(row_counts(stored).collect()))
+        _write_counted(commit, {**tables, "rejected": records.rejected(judged)}, PARQUET)
     return judged.select("record_no", "source_name", "row_key", "verdict")
 
 
@@ -36,8 +35,7 @@ def load_collections(store: Store, raw: DataFrame) -> None:
     judged = records.with_verdicts(typed, materialize(records.refusals(typed)))
     documents = {entity.collection: as_documents(records.loaded(judged, entity), entity) for entity in SHOP_ENTITIES}
     with store.commit() as commit:
-        stored = commit.replace_all({**documents, "rejected": records.rejected(judged)}, JSON_LINES)
-        _report_counts(commit, dict(row_counts(stored).collect()))
+        _write_counted(commit, {**documents, "rejected": records.rejected(judged)}, JSON_LINES)
 
 
 def load_key_values(store: Store, raw: DataFrame) -> None:
@@ -51,6 +49,13 @@ def load_key_values(store: Store, raw: DataFrame) -> None:
         _report_counts(commit, {**counts, "rejected": stored["rejected"].count()})
 
 
+def _write_counted(commit: Commit, tables: Mapping[str, DataFrame], layout: Layout) -> None:
+    counters = {name: Observation() for name in tables}
+    size = F.count("*").alias("rows")
+    commit.replace_all({name: rows.observe(counters[name], size) for name, rows in tables.items()}, layout)
+    _report_counts(commit, {name: counter.get["rows"] for name, counter in counters.items()})
+
+
 def _report_counts(commit: Commit, counts: dict[str, int]) -> None:
     commit.properties["row_counts"] = counts
     log.info("rows written: %s", counts)
