@@ -10,7 +10,7 @@ can reach any file system and recover from lost tasks.
     One row per stretch of whole documents: their ids and lengths, the coded bits as ``payload``, and
     the bit offset of every block as ``checkpoints``. Each block can be decoded without the others.
 ``shards``
-    Where in the stream each writing task's part begins.
+    Where in the stream each writing task's part begins, and how long it is.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import binary_array, bounded_slices, flat_bytes, list_array, offsets_of
@@ -81,7 +81,7 @@ def write_token_files(
         written = commit.replace("segments", segments.withColumn("shard", F.spark_partition_id()), _SEGMENT_FILES)
         sizes = staged(written.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens")))
         starts = Timelines.of(sizes, [], ["shard"]).look_back(shard_start=earlier_sum(F.col("n_tokens")))
-        commit.replace("shards", starts.rows.select("shard", "shard_start"))
+        commit.replace("shards", starts.rows.withColumnRenamed("n_tokens", "shard_tokens"))
     return TokenFiles(spark, store.root)
 
 
@@ -110,9 +110,15 @@ class TokenFiles:
 
     def stretch(self, start: int, stop: int) -> DataFrame:
         """The stream from ``start`` up to ``stop``, in rows of ``start`` and ``ids``. Only its blocks are decoded."""
-        overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
+
+        def overlaps(first: str, size: str) -> Column:
+            return F.greatest(first, F.lit(start)) < F.least(F.col(first) + F.col(size), F.lit(stop))
+
+        shards = self._store.read("shards").where(overlaps("shard_start", "shard_tokens"))
+        in_shards = F.col("shard").between(*shards.agg(F.min("shard"), F.max("shard")).first())
+        segments = self.segments().where(in_shards & overlaps("start", "n_tokens"))
         unpack = partial(_unpack_stretch, code=self._code, block_size=self._block_size, start=start, stop=stop)
-        return map_batches(self.segments().where(overlaps), unpack, "start long, ids array<int>")
+        return map_batches(segments, unpack, "start long, ids array<int>")
 
 
 def _pack_segments(
