@@ -39,7 +39,8 @@ class TextIndex:
     By default, texts are equal if they are identical after deleting ASCII white space, so null,
     empty and blank texts form one group. Of equal texts, the row with the most code points stays,
     then that with the smallest ``doc_id`` (null last), then the one read first. So exactly one of
-    repeated rows stays. An index must always be opened with the same ``equality``.
+    repeated rows stays. Its other columns are stored as they are, whatever their names, and an empty
+    batch adds nothing. An index must always be opened with the same ``equality``.
     """
 
     def __init__(

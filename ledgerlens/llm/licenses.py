@@ -48,6 +48,9 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     prediction if it is probable enough and a template confirms it, and otherwise ``unknown``.
     ``families`` lists those in sorted order. ``license`` is the only one among them, ``multiple``, or
     ``none``, as for a null or empty text.
+
+    Every row is scanned on its own and whole, repeats too. Columns with the added names are replaced,
+    all others pass through, and an empty table stays empty.
     """
     shared = PerWorker(docs.sparkSession, lambda: model)
     return with_fields(docs, computed_fields(lambda texts: _scan(texts, shared.get()), _FINDINGS, whole_text()))

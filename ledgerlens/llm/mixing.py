@@ -68,6 +68,9 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     Adds ``rate``, the document's ``n_copies``, ``copy`` counted from 0 and ``shuffle_key``, by which
     the result is sorted within and across partitions. A document that draws no copy is left out, as
     is one whose source has no rate. Rows that agree in ``doc_id``, ``source`` and ``text`` draw alike.
+
+    A null text is empty, and a null id or source a value like any other. Columns with the added
+    names are replaced, and all others pass through. An empty table gives an empty mix.
     """
     identity = F.xxhash64(F.lit(seed), "doc_id", "source", text_bytes())
     rates = rates.where(F.col("rate") > 0).select("source", "rate")

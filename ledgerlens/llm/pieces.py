@@ -28,7 +28,8 @@ def encode_pieces(docs: DataFrame, model: bytes, n_best: int = 4) -> DataFrame:
     next best in order, fewer if the text has no more. Since they differ from the best in a word or
     two, each is given as its score and its edits of ``ids``, which ``segmentation`` applies. Equal
     scores fall in an order that depends on the text alone. A null or empty text has no ids, score 0
-    and no alternatives.
+    and no alternatives. Every row is encoded, repeats too. Columns with the added names are replaced,
+    all others pass through, and an empty table stays empty.
 
     For a BPE model these are valid encodings in its vocabulary, as subword regularization needs
     them, but the best of them isn't always the one that its greedy merging would give.

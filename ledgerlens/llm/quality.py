@@ -70,6 +70,9 @@ def measure_rules(docs: DataFrame) -> DataFrame:
     counts the lines with a word, and ``n_dup_lines`` those of them that equal an earlier line.
     ``n_repeat_words`` counts the words in any run of eight that the text holds more than once, and
     ``n_echoes`` those that equal the word before. For a null or empty text all counts are 0, so it fails.
+
+    Every row is measured on its own and whole, repeats too. Columns with the added names are
+    replaced, all others pass through, and an empty table stays empty.
     """
     schema = ", ".join(f"{name} long" for name in STATISTICS)
     measured = with_fields(docs, fields_per_row(_statistics, schema, whole_text().cast("binary")))

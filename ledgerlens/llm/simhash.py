@@ -52,7 +52,9 @@ def fingerprint_of(text: bytes, shingle_words: int) -> int:
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """For every row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest ``doc_id`` of its group.
 
-    Texts without words are linked like any others. A group with only null ids has a null ``component_id``.
+    Null, empty and blank texts have the fingerprint 0, which is linked like any other. Repeated rows
+    each get their row, and rows that merely share an id aren't linked by that. A group with only null
+    ids has a null ``component_id``. Other columns are ignored, and an empty table stays empty.
     """
     prints = staged(docs.select("doc_id", _fingerprint(shingle_words)))
     first_ids = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
@@ -62,7 +64,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep exactly one row of each group: that with the smallest ``doc_id``, null last, then the smallest digest."""
+    """Keep exactly one row of each group: that with the smallest ``doc_id``, null last, then the smallest digest.
+
+    Groups are those of ``near_duplicate_groups``. Of repeated rows one stays, and all columns stay as they are.
+    """
     row_key = digest(F.concat(F.concat_ws("", "doc_id", F.lit(":")).cast("binary"), text_bytes()))
     rank = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", row_key.alias("row_key"))
     prints = docs.select(rank.alias("rank"), _fingerprint(shingle_words))

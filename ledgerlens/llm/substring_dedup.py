@@ -48,6 +48,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 400, shard_bytes: in
     Every occurrence goes, the first too. Occurrences may overlap or lie in the same text, but never
     cross from one text into another, and they are judged on the input rather than on what is left.
     A text shorter than the window stays whole, and repeated rows of a longer one lose everything.
+    A null text is empty, and ``doc_id`` plays no part. Columns with the added names are replaced, all
+    others pass through, and an empty table stays empty.
     """
     if window < 1 or shard_bytes < 2 or 2 * max(shard_bytes, window + 2 * BLOCK_BYTES) > MAX_SYMBOLS:
         raise ValueError(f"the window and the shard size must be positive and well below {MAX_SYMBOLS // 2} bytes")

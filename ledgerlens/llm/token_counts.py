@@ -66,6 +66,8 @@ def count_tokens(docs: DataFrame, tokenizer: bytes, table_entries: int = 1 << 18
 
     No begin or end token is added, and the string of a special token counts as that token. Null and
     empty texts have none. ``table_entries`` bounds the broadcast, and affects only the speed.
+    Every row is counted, repeats too. A column ``n_tokens`` is replaced, all others pass through, and
+    an empty table stays empty.
     """
     encoder = CachedEncoder(tokenizer)
     frequent = frequent_pre_tokens(docs, table_entries)

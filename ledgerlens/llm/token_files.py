@@ -48,8 +48,8 @@ def write_token_files(
     """Encode every text with the ``tokenizers`` file of this content, append ``end_id``, and write the stream.
 
     A null or empty text is the end id alone. Rows without a ``doc_id`` come last, and rows that
-    share one follow each other in an order fixed by their ids. Other columns aren't stored. Without
-    a ``root``, the files go to a new scratch folder.
+    share one, repeats too, follow each other in an order fixed by their tokens. Other columns aren't
+    stored, and an empty table gives an empty stream. Without a ``root``, the files go to a new scratch folder.
     """
     if end_id < 0 or block_size < 1:
         raise ValueError("the end id must not be negative, and a block must hold at least one id")

@@ -55,7 +55,9 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` in [0, 1), ``predicted`` (1 from a score of 0.5 on, else 0) and the sorted ``matched_terms``.
 
-    The score depends on the text alone. A text without matches, and so a null or empty one, scores 0.
+    The score depends on the whole text and nothing else, so repeated rows score alike. A text without
+    matches, and so a null or empty one, scores 0. Columns with the added names are replaced, all others
+    pass through, and an empty table stays empty.
     """
     return with_fields(docs, _assessment(docs.sparkSession, model))
 
