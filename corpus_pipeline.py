@@ -1,7 +1,8 @@
 """From raw documents to a cleaned, mixed and tokenized training corpus.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
-folder of the input tables. All but the last return the columns that they were given.
+folder of the input tables. All but the last return the columns that they were given, whatever their
+names. Texts are read whole, any column may be null, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from ledgerlens.llm.toxicity import drop_toxic, learn_toxicity
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a lexicon learned from the training labels rejects. Null and empty texts stay."""
+    """Drop what a lexicon learned from the training labels rejects. Null, empty and repeated texts may stay."""
     return drop_toxic(docs, learn_toxicity(docs, read_labels(spark, sf_dir).where(~is_held_out())))
 
 
@@ -29,7 +30,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that SimHash links."""
+    """Keep one row of each group that SimHash links: that with the smallest id, null last."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
