@@ -26,7 +26,7 @@ SLICE = "_slice"
 # MAX_SLICES bounds the sample, the list of cuts and the broadcast summaries, whatever the input size.
 MAX_SLICES = 4096
 # A task sorts fewer rows than this in less time than it takes to hand a summary from slice to slice.
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 2_000
 SAMPLES_PER_SLICE = 16
 # Slices reach tasks by hash. With several for each task, the tasks' loads even out.
 SLICES_PER_TASK = 4

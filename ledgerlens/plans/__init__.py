@@ -7,7 +7,8 @@ new scratch folder. Where SQL can state a job's result, ``<job>.sql`` beside it
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 from pkgutil import walk_packages
 from types import ModuleType
 
@@ -33,5 +34,5 @@ def jobs_of(module: ModuleType) -> dict[str, Job]:
 
 def plain_sql(job: Job) -> str | None:
     """DuckDB SQL for what the job returns with its default arguments, if there is any."""
-    statement = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
