@@ -4,8 +4,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import broadcast_if_small
-
 FOLDS = 5
 SCORE_BINS = 4096
 
@@ -15,19 +13,18 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str, value: Column) -> DataFrame:
-    """``value`` and the boolean ``is_positive`` of each document whose column ``label`` in ``labels`` is 0 or 1.
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """The boolean ``is_positive`` for each ``doc_id`` whose column ``label`` is 0 or 1.
 
     Repeated labels count once. A document whose labels disagree has none.
     """
-    agreed = (
-        labels.where(F.col(label).isin(0, 1))
+    return (
+        labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy("doc_id")
         .agg(F.min(label).alias("low"), F.max(label).alias("high"))
         .where(F.col("low") == F.col("high"))
         .select("doc_id", (F.col("low") == 1).alias("is_positive"))
     )
-    return docs.select("doc_id", value).join(broadcast_if_small(agreed.hint("rebalance")), "doc_id").drop("doc_id")
 
 
 def best_threshold(scored: DataFrame) -> float | None:

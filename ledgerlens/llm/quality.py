@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import bounded_sample, whole_text, with_fields
+from ledgerlens.llm.frames import bounded_sample, staged, whole_text, with_fields
 from ledgerlens.llm.isolation_forest import IsolationForest
-from ledgerlens.llm.labels import best_threshold, labelled
+from ledgerlens.llm.labels import best_threshold, known_labels
 from ledgerlens.llm.tasks import Columns, PerWorker, computed_fields, fields_per_row
+from ledgerlens.operators.relational import lookup
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -95,12 +96,13 @@ def learn_quality(
     the documents whose ``quality`` in ``labels`` is 1, or from all if there are none. The threshold is
     the one that agrees best with all labels. Unless both 0 and 1 occur, the default stays.
     """
-    passed = measured.where(~F.col("base_failed"))
-    good = labelled(passed, labels, "quality", _features()).where("is_positive").drop("is_positive")
-    pool = bounded_sample(passed.select(_features()) if good.isEmpty() else good, max_examples, seed)
+    passed = measured.where(~F.col("base_failed")).select("doc_id", *STATISTICS, "base_failed")
+    labelled = staged(lookup(passed, known_labels(labels, "quality"), "doc_id", "inner"))
+    good = labelled.where("is_positive")
+    pool = bounded_sample((passed if good.isEmpty() else good).select(_features()), max_examples, seed)
     points = np.unique(_points(pool.toArrow()["features"].combine_chunks()), axis=0)
     model = QualityModel(IsolationForest.grow(points, trees, points_per_tree, seed))
-    scored = labelled(judge_quality(passed, model), labels, "quality", F.col("anomaly_score").alias("score"))
+    scored = judge_quality(labelled, model).withColumnRenamed("anomaly_score", "score")
     threshold = best_threshold(scored.withColumn("is_positive", ~F.col("is_positive")))
     return replace(model, threshold=threshold or model.threshold)
 

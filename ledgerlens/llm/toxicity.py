@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import bounded_sample, staged, whole_text, with_fields
-from ledgerlens.llm.labels import best_threshold, labelled
+from ledgerlens.llm.frames import bounded_sample, broadcast_if_small, staged, whole_text, with_fields
+from ledgerlens.llm.labels import best_threshold, known_labels
 from ledgerlens.llm.lexicon import STEM_MARK, LexiconMatcher, folded_words
 from ledgerlens.llm.tasks import Columns, PerWorker, fields_per_row, map_batches, slices_by_bytes
 from ledgerlens.session import task_count
@@ -82,7 +82,8 @@ def learn_toxicity(
     stronger terms don't, which discards words that merely accompany abuse. The threshold is
     calibrated on all labelled documents. Without examples of both kinds the lexicon is empty.
     """
-    examples = staged(labelled(docs, labels, "toxic", whole_text().alias("text")))
+    known = broadcast_if_small(known_labels(labels, "toxic").hint("rebalance"))
+    examples = staged(docs.select("doc_id", whole_text().alias("text")).join(known, "doc_id").drop("doc_id"))
     if examples.select("is_positive").distinct().count() < 2:
         return ToxicityModel({}, exceptions)
     candidates = _candidate_weights(examples, max_candidates)

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from ledgerlens.llm.jobs import toxicity_scores
-from ledgerlens.llm.labels import best_threshold, labelled
+from ledgerlens.llm.labels import best_threshold, known_labels
 from ledgerlens.llm.lexicon import LexiconMatcher, folded_words
 from ledgerlens.llm.toxicity import ToxicityModel, drop_toxic, learn_toxicity, score_toxicity
 from tests.llm.corpora import LABELS, by_id, frame, prose, write_corpus
@@ -83,9 +83,8 @@ def test_without_both_kinds_of_label_nothing_is_toxic(spark, toxic):
 
 
 def test_repeated_labels_count_once_and_disputed_ones_not_at_all(spark):
-    docs = frame(spark, [(1, "twice"), (2, "disputed"), (3, "odd"), (None, "no id")])
     labels = frame(spark, [(1, 0, 1), (1, 0, 1), (1, 0, None), (2, 0, 0), (2, 0, 1), (3, 0, 7), (None, 0, 1)], LABELS)
-    assert bag(labelled(docs, labels, "toxic", docs.text)) == bag([("twice", True)])
+    assert bag(known_labels(labels, "toxic")) == bag([(1, True)])
 
 
 def test_threshold_lies_midway_between_the_classes(spark):
