@@ -1,12 +1,12 @@
 """The piece lattice of a SentencePiece model: forward Viterbi scores, and N-best paths by backward A*.
 
-No piece reaches from one word into the next, so a text's lattice is the chain of its words'
-lattices, and the forward pass is done once for each distinct word of a batch.
+A text is cut wherever no piece can reach across, which leaves little more than its words. Its lattice
+is the chain of their lattices, so the forward pass is done once for each distinct word of a batch.
 """
 
 from bisect import insort
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -41,23 +41,20 @@ class PieceModel:
         self.unknown_id = processor.unk_id()
         self.scores = self._log_probabilities(~is_special)
         self._byte_ids = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256) if any(is_byte)])
-        self._words_are_apart = not any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in self.ids)
         self._added_prefix = b" " if processor.normalize("a").startswith(WORD_MARK) else b""
 
         surfaces = [piece.replace(WORD_MARK, " ").encode() for piece in pieces]
         for id_ in np.flatnonzero(is_special).tolist():
             surfaces[id_] = bytes([int(pieces[id_][1:-1], 16)]) if is_byte[id_] else processor.decode([id_]).encode()
         self._surfaces = pa.array(surfaces, pa.large_binary())
+        self._index_cuts()
         self._index_endings(len(ids))
         self._index_reversed_pieces()
 
     def words(self, texts: pa.Array) -> Chunks:
-        """The texts under the model's normalization, cut before each run of word marks."""
+        """The texts under the model's normalization, cut where no piece reaches across."""
         data, offsets = flat_bytes(pa.array(map(self._processor.normalize, texts.to_pylist()), pa.large_string()))
-        first, second, third = WORD_MARK.encode()
-        is_mark = np.zeros(len(data) + 3, bool)
-        is_mark[3:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third) & self._words_are_apart
-        return cut_into_chunks(data, offsets, is_mark[3:] & ~is_mark[:-3])
+        return cut_into_chunks(data, offsets, self._is_cut.take(np.roll(data, 1).astype(np.uint16) << 8 | data))
 
     def longest_pieces(self, characters: np.ndarray) -> np.ndarray:
         """The longest piece that ends with each character, by walking back from all of them at once."""
@@ -106,6 +103,12 @@ class PieceModel:
         except RuntimeError:
             return False
 
+    def _index_cuts(self) -> None:
+        """For each two bytes: whether the second begins a character, and no piece has it after the first."""
+        self._is_cut = np.tile(np.arange(256) >> 6 != 0b10, (256, 1))
+        for before, after in {pair for piece in self.ids for pair in pairwise(piece.encode())}:
+            self._is_cut[before, after] = False
+
     def _index_endings(self, size: int) -> None:
         """For each piece, the id, length and score of all that it ends with: the edges into a node."""
         edges = {piece: (id_, len(piece), self.scores[id_].item()) for piece, id_ in self.ids.items()}
