@@ -11,7 +11,6 @@ import re
 import string
 from array import array
 from collections.abc import Iterator
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,9 @@ from ledgerlens.llm.arrays import Chunks, cut_into_chunks, flat_bytes
 
 ID_BYTES = 4
 
+_ASCII_LETTERS = string.ascii_letters.encode()
 _WHITESPACE = b" \t\n\r"
-_PUNCTUATION = b'!"#$%&()*+,-./:;=?'
+_MARKS = b'!"#$%&()*+,-./:;=?'
 # Latin, Greek and Cyrillic letters that no normalization combines with their neighbours.
 _PLAIN_LETTERS = string.ascii_letters + "".join(
     filter(str.isalpha, map(chr, [*range(0xC0, 0x100), *range(0x391, 0x3CF), *range(0x400, 0x460)]))
@@ -34,16 +34,19 @@ _TRIAL_TEXTS = ["It's a  trial, isn't it?\n\n  Ünïcödé  ΟΔΟΣ 中文 3.14
 
 
 def split_pre_tokens(texts: pa.Array) -> Chunks:
-    """Cut before ASCII white space that follows no white space, and before punctuation that follows a letter."""
+    """Cut before white space that follows none, before punctuation after a letter, and after a lone line feed."""
     data, offsets = flat_bytes(texts)
-    places = np.flatnonzero(data <= max(_PUNCTUATION))
+    places = np.flatnonzero(data <= max(_MARKS))
     here, last, second_last, third_last = (data[np.maximum(places - back, 0)] for back in range(4))
     # The white space beyond ASCII is among the characters whose UTF-8 begins with C2, E1, E2 or E3.
     may_follow_space = (last <= 0x20) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    follows_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
+    # Besides the ASCII letters, those of Latin-1, which has two arithmetic signs among them, and the Cyrillic ones.
+    follows_letter = _is_among(last, _ASCII_LETTERS) | _is_among(second_last, b"\xd0\xd1")
+    follows_letter |= (second_last == 0xC3) & ~_is_among(last, b"\x97\xb7")
     is_cut = np.zeros(len(data), bool)
-    is_cut[places] = _is_among(here, _WHITESPACE) & ~may_follow_space
-    is_cut[places] |= _is_among(here, _PUNCTUATION) & follows_letter
+    is_cut[places] = (_is_among(here, _WHITESPACE) & ~may_follow_space) | (_is_among(here, _MARKS) & follows_letter)
+    line_starts = np.flatnonzero(is_cut[:-1] & (data[:-1] == ord("\n"))) + 1
+    is_cut[line_starts] = _is_among(data[line_starts], _ASCII_LETTERS)
     return cut_into_chunks(data, offsets, is_cut)
 
 
@@ -76,25 +79,27 @@ class CachedEncoder:
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets that divide them."""
         chunks = split_pre_tokens(texts)
-        packed = pa.array(self.encode_pre_tokens(chunks.distinct.to_pylist()), pa.large_binary())
+        packed = pa.array(self.encode_pre_tokens(chunks.distinct), pa.large_binary())
         data, offsets = flat_bytes(packed.take(chunks.codes))
         return data.view(np.uint32), offsets[chunks.offsets] // ID_BYTES
 
-    def encode_pre_tokens(self, pre_tokens: list[bytes]) -> list[bytes]:
+    def encode_pre_tokens(self, pre_tokens: pa.Array) -> list[bytes]:
         """The ids of each of distinct pre-tokens, packed as unsigned 32-bit numbers."""
         if len(self._young) + len(pre_tokens) > self._cache_size:
             self._old, self._young = self._young, {}
-        young, old, words, others = self._young, self._old, [], []
-        for pre_token in filterfalse(young.__contains__, pre_tokens):
-            if (ids := old.pop(pre_token, None)) is not None:
-                young[pre_token] = ids
+        young, old, keys = self._young, self._old, pre_tokens.to_numpy(zero_copy_only=False).tolist()
+        found, words, others = list(map(young.get, keys)), {}, {}
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            if (ids := old.pop(key := keys[place], None)) is None:
+                text = key.decode()
+                (words if _PLAIN_WORD.fullmatch(text) else others)[place] = text
             else:
-                (words if _PLAIN_WORD.fullmatch(text := pre_token.decode()) else others).append(text)
-        for texts, encoded in ((words, self._encode_plain(words)), (others, self._encode_any(others))):
-            young.update(zip(map(str.encode, texts), [array("I", ids).tobytes() for ids in encoded]))
-        found = list(map(young.__getitem__, pre_tokens))
-        for text in (text for text in words + others if len(text) > _LONGEST_CACHED):
-            del young[text.encode()]
+                found[place] = young[key] = ids
+        for misses, encode in ((words, self._encode_plain), (others, self._encode_any)):
+            for place, ids in zip(misses, encode(list(misses.values()))):
+                found[place] = packed = array("I", ids).tobytes()
+                if len(key := keys[place]) <= _LONGEST_CACHED:
+                    young[key] = packed
         return found
 
     def _encode_any(self, texts: list[str]) -> Iterator[list[int]]:
@@ -114,4 +119,4 @@ class CachedEncoder:
 
 
 def _is_among(values: np.ndarray, choices: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(choices))[values]
+    return np.isin(np.arange(256), list(choices)).take(values)

@@ -130,7 +130,7 @@ def _reduce(parts: list[Counts], capacity: int) -> Counts:
 
 
 def _lengths(encoder: CachedEncoder, pre_tokens: pa.Array) -> np.ndarray:
-    return np.fromiter(map(len, encoder.encode_pre_tokens(pre_tokens.to_pylist())), np.int64) // ID_BYTES
+    return np.fromiter(map(len, encoder.encode_pre_tokens(pre_tokens)), np.int64) // ID_BYTES
 
 
 def _keys_of(pre_tokens: pa.Array) -> np.ndarray:

@@ -31,6 +31,8 @@ from ledgerlens.session import task_count
 from ledgerlens.sources.store import Layout, Store
 
 SEGMENT_TOKENS = 1 << 16
+# Two generations of this many pre-tokens take a worker about 200 MB.
+CACHED_PRE_TOKENS = 680_000
 
 _SEGMENTS = "first_in_shard long, n_tokens long, doc_ids array<long>, lengths array<long>, checkpoints array<long>"
 # Coded bits don't compress any further. Small row groups keep a reader's batch of these large rows small.
@@ -56,7 +58,7 @@ def write_token_files(
     spark = docs.sparkSession
     vocabulary_size = max(CachedEncoder(tokenizer).vocabulary_size, end_id + 1)
     id_type = np.min_scalar_type(vocabulary_size - 1)
-    encoder = PerWorker(spark, partial(CachedEncoder, tokenizer))
+    encoder = PerWorker(spark, partial(CachedEncoder, tokenizer, CACHED_PRE_TOKENS))
 
     def encode(texts: pa.Array) -> Columns:
         ids, offsets = encoder.get().encode_texts(texts)

@@ -17,7 +17,7 @@ from tests.support import bag, physical_plan
 
 BYTE_BPE = "byte_bpe_50k.json"
 WHITESPACE = [character for character in map(chr, range(sys.maxunicode + 1)) if character.isspace()]
-FRAGMENTS = [*" " * 9, *"\n.,'~sS1éΣ\u0301\u180e中", "the", "'ll", "<|endoftext|>", "<|startoftext|>", *WHITESPACE]
+FRAGMENTS = [*" " * 9, *"\n.,'~sS1é×яΣ\u0301\u180e中", "the", "'ll", "<|endoftext|>", "<|startoftext|>", *WHITESPACE]
 
 
 @pytest.fixture(scope="module", params=[BYTE_BPE, "word_bpe_49k.json"])
@@ -31,7 +31,7 @@ def library_counts(texts):
     return list(map(len, library.encode_batch(texts, add_special_tokens=False)))
 
 
-@settings(deadline=None, database=None, max_examples=400)
+@settings(deadline=None, database=None, max_examples=1000)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1))
 def test_encoding_by_pre_tokens_equals_encoding_whole_texts(encoders, texts):
     encoder, library = encoders
