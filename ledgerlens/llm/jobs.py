@@ -34,9 +34,13 @@ def source_mix(
 
 
 def piece_segmentations(spark: SparkSession, data_dir: str, tokenizer: str = PIECE_MODEL, n_best: int = 4) -> DataFrame:
-    """The most probable SentencePiece segmentations of each document, and whether the best decodes to its text."""
+    """The most probable SentencePiece segmentations of each document, and whether the best decodes to its text.
+
+    ``model_ids`` is the encoding that the tokenizer itself gives.
+    """
     encoded = encode_pieces(read_documents(spark, data_dir), read_vocabulary(tokenizer), n_best)
-    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "score", "alternatives", "round_trips")
+    n_pieces = F.size("ids").alias("n_pieces")
+    return encoded.select("doc_id", n_pieces, "ids", "score", "alternatives", "round_trips", "model_ids")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

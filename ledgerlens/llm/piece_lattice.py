@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from ledgerlens.llm.arrays import Chunks, cut_into_chunks, flat_bytes, offsets_of
+from ledgerlens.llm.piece_merges import NO_PIECE, Merges
 
 WORD_MARK = "▁"
 
@@ -29,6 +30,7 @@ class PieceModel:
 
     A unigram model brings its own. A BPE model has only the order of its merges, which follows
     frequency, so there the probability of a piece is taken as inversely proportional to its id.
+    ``merges`` is None for a unigram model.
     """
 
     def __init__(self, model: bytes):
@@ -39,7 +41,9 @@ class PieceModel:
         is_special = np.any([is_kind(ids) for is_kind in kinds], axis=0)
         self.ids = {pieces[id_]: id_ for id_ in np.flatnonzero(~is_special).tolist()}
         self.unknown_id = processor.unk_id()
-        self.scores = self._log_probabilities(~is_special)
+        own_scores = np.array(processor.get_score(ids))
+        self.merges = None if self._is_unigram() else Merges(self.ids, own_scores, self.unknown_id)
+        self.scores = self._log_probabilities(own_scores, ~is_special)
         self._byte_ids = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256) if any(is_byte)])
         self._added_prefix = b" " if processor.normalize("a").startswith(WORD_MARK) else b""
 
@@ -88,10 +92,9 @@ class PieceModel:
         texts = np.split(data, offsets[np.cumsum(ids.value_lengths().fill_null(0).to_numpy())[:-1]])
         return [text.tobytes().removeprefix(self._added_prefix).decode(errors="replace") for text in texts]
 
-    def _log_probabilities(self, is_piece: np.ndarray) -> np.ndarray:
+    def _log_probabilities(self, scores: np.ndarray, is_piece: np.ndarray) -> np.ndarray:
         """As doubles with the precision of singles, so that their sums along a path are exact."""
-        scores = np.array(self._processor.get_score(list(range(len(is_piece)))))
-        if not self._is_unigram():
+        if self.merges:
             shares = 1 / np.arange(1, len(is_piece) + 1)
             scores = np.log(shares / shares[is_piece].sum())
         scores[self.unknown_id] = scores[is_piece].min() - _UNKNOWN_PENALTY
@@ -175,9 +178,13 @@ class Lattice:
             nodes = nodes - self._model.ending_lengths[self._longest[nodes], self._last_edge[nodes]]
             nodes = nodes[self._characters[nodes] != _NO_CHARACTER]
         nodes = np.flatnonzero(is_on_path)
-        pieces = self._model.ending_ids[self._longest[nodes], self._last_edge[nodes]]
-        ids, offsets = self._model.spell(pieces, self._characters[nodes])
-        return ids, offsets[np.searchsorted(nodes, np.append(self._starts, len(is_on_path)))]
+        return self._spelled(nodes, self._model.ending_ids[self._longest[nodes], self._last_edge[nodes]])
+
+    def merged_paths(self) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``best_paths``, for the path that the merges of a BPE model take."""
+        pieces = self._model.merges.apply(self._characters, self._starts)
+        nodes = np.flatnonzero((pieces != NO_PIECE) & (self._characters != _NO_CHARACTER))
+        return self._spelled(nodes, pieces[nodes].astype(np.int32))
 
     def paths(self, words: Sequence[int], wanted: int) -> Iterator[tuple[float, list[list[int]]]]:
         """The best paths through a chain of words, in order: how far each is behind the first, and its ids per word.
@@ -204,6 +211,10 @@ class Lattice:
                 insort(agenda, (deficit + loss, word, node - length, next(serials), (word, piece, node, suffix)))
             del agenda[wanted:]
 
+    def _spelled(self, nodes: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = self._model.spell(pieces, self._characters[nodes])
+        return ids, offsets[np.searchsorted(nodes, np.append(self._starts, len(self._characters)))]
+
     def _ids_per_word(self, suffix: tuple | None, words: int) -> list[list[int]]:
         ids = [[] for _ in range(words)]
         while suffix:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.arrays import binary_array, flat_bytes, list_array
+from ledgerlens.llm.arrays import Chunks, binary_array, flat_bytes, list_array
 from ledgerlens.llm.frames import whole_text, with_fields
 from ledgerlens.llm.piece_lattice import Lattice, PieceModel
 from ledgerlens.llm.tasks import Columns, PerWorker, computed_fields
@@ -16,7 +16,7 @@ from ledgerlens.llm.tasks import Columns, PerWorker, computed_fields
 _SEGMENTATIONS = (
     "ids array<int>, score double,"
     " alternatives array<struct<score double, edits array<struct<start int, length int, ids array<int>>>>>,"
-    " round_trips boolean"
+    " round_trips boolean, model_ids array<int>"
 )
 
 
@@ -32,7 +32,9 @@ def encode_pieces(docs: DataFrame, model: bytes, n_best: int = 4) -> DataFrame:
     all others pass through, and an empty table stays empty.
 
     For a BPE model these are valid encodings in its vocabulary, as subword regularization needs
-    them, but the best of them isn't always the one that its greedy merging would give.
+    them, but the best of them isn't always the one that its greedy merging gives. That one is
+    ``model_ids``: what a model trained on the corpus will be given as input. It doesn't heed
+    user-defined symbols. For a unigram model it equals ``ids``.
     """
     if n_best < 1:
         raise ValueError("at least one segmentation must be asked for")
@@ -60,17 +62,24 @@ def segmentation(rank: int) -> Column:
 def _segment(texts: pa.Array, model: PieceModel, n_best: int) -> Columns:
     chunks = model.words(texts)
     lattice = Lattice(model, chunks.distinct)
-    data, offsets = flat_bytes(binary_array(*lattice.best_paths()).take(chunks.codes))
-    ids = data.view(np.int32)
-    word_offsets = offsets // ids.itemsize
+    ids, word_offsets = _in_text_order(*lattice.best_paths(), chunks)
     scores, alternatives = [], []
     for first, stop in pairwise(chunks.offsets.tolist()):
         words, bounds = chunks.codes[first:stop], word_offsets[first : stop + 1]
         scores.append(lattice.scores[words].sum().item())
         others = _runners_up(lattice, words, ids[bounds[0] : bounds[-1]], bounds - bounds[0], n_best - 1)
         alternatives.append([(scores[-1] - deficit, edits) for deficit, edits in others])
-    best = list_array(ids, word_offsets[chunks.offsets])
-    return best, scores, alternatives, [read == text for read, text in zip(model.decode(best), texts.to_pylist())]
+    best = own = list_array(ids, word_offsets[chunks.offsets])
+    if model.merges:
+        ids, word_offsets = _in_text_order(*lattice.merged_paths(), chunks)
+        own = list_array(ids, word_offsets[chunks.offsets])
+    return best, scores, alternatives, [read == text for read, text in zip(model.decode(best), texts.to_pylist())], own
+
+
+def _in_text_order(ids: np.ndarray, offsets: np.ndarray, chunks: Chunks) -> tuple[np.ndarray, np.ndarray]:
+    """From the ids and offsets of the distinct words, those of all words as the texts have them."""
+    data, byte_offsets = flat_bytes(binary_array(ids, offsets).take(chunks.codes))
+    return data.view(ids.dtype), byte_offsets // ids.itemsize
 
 
 def _runners_up(

@@ -65,6 +65,23 @@ def test_a_unigram_model_gives_the_library_s_own_n_best(spark, across_words):
     assert [row.paths for row in found] == SentencePieceProcessor(model_proto=model).nbest_encode_as_ids(texts, 3)
 
 
+def test_model_ids_are_the_library_s_own_encoding(spark, texts, model):
+    random = Random(2)
+    # Few letters make many merges tie, and runs of them make words too long to merge side by side.
+    alphabets = ["ab ", "  -", "=*-_.", "ethan", "о ст\n中😀"]
+    drawn = ["".join(random.choices(letters, k=size)) for letters in alphabets for size in [3, 9, 40, 400] * 10]
+    texts = [*texts, *drawn, "a" * 1001, " " * 777, "ab" * 999, "▁x ▁"]
+    encoded = by_id(encode_pieces(frame(spark, enumerate(texts)), model, n_best=1).select("doc_id", "model_ids"))
+    assert [row.model_ids for row in encoded] == SentencePieceProcessor(model_proto=model).encode(texts)
+
+
+def test_model_ids_of_a_unigram_model_are_its_best_path(spark):
+    model, texts = unigram_model({"▁": -1, "a": -2, "b": -2, "ab": -5, "ba": -3}), ["", "abab", "ab ba"]
+    encoded = by_id(encode_pieces(frame(spark, enumerate(texts), partitions=1), model))
+    expected = SentencePieceProcessor(model_proto=model).encode(texts)
+    assert [row.model_ids for row in encoded] == [row.ids for row in encoded] == expected
+
+
 def test_a_literal_word_mark_is_reported_as_lost(spark, model):
     row = encode_pieces(frame(spark, [(1, "a▁b")], partitions=1), model, n_best=1).first()
     assert (row.round_trips, row.alternatives) == (False, [])

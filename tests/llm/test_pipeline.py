@@ -30,6 +30,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     library = SentencePieceProcessor(model_proto=read_vocabulary(PIECE_MODEL))
     decoded = ((row.doc_id, library.decode(row.ids)) for row in encoded.collect())
     assert bag(decoded) == bag(mixed.select("doc_id", "text"))
+    assert all(row.model_ids == library.encode(texts[row.doc_id]) for row in encoded.collect())
     assert bag(corpus_pipeline.run(spark, data_dir)) == bag(encoded)
 
 
