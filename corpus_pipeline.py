@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its best SentencePiece segmentations. A null or empty text has no ids."""
+    """Replace each text by its ``model_ids`` and best SentencePiece segmentations. A null or empty text has no ids."""
     return encode_pieces(docs, read_vocabulary(PIECE_MODEL)).drop("text")
 
 
