@@ -160,19 +160,19 @@ def with_verdicts(requests: DataFrame, **limits: RateLimit) -> DataFrame:
 
 def _walk_slots(blocks: Iterator[tuple], quota: int, length: int) -> Iterator[tuple]:
     """Jump from each admitted request straight to the first one for which quota is free again."""
-    expiries, shifts = deque(maxlen=quota), np.arange(_WORD_BITS)
+    free_from, block_slots = deque(maxlen=quota), _BLOCK // MILLISECOND * quota
     for block, words, bits in blocks:
-        entries, offsets = (bits[:, None] >> shifts & 1).nonzero()
-        slots = words[entries] * _WORD_BITS + offsets
-        ticks = slots // quota + block * (_BLOCK // MILLISECOND)
-        position = 0
-        while position < len(ticks):
-            if len(expiries) == quota and ticks[position] < expiries[0]:
-                position = ticks.searchsorted(expiries[0])
-            else:
-                expiries.append(ticks[position] + length)
-                yield block, slots[position]
-                position += 1
+        for word, waiting in zip(words.tolist(), bits.view(np.uint64).tolist()):
+            slot = block * block_slots + word * _WORD_BITS
+            while waiting:
+                if len(free_from) == quota and slot < free_from[0]:
+                    step = free_from[0] - slot
+                else:
+                    step = (waiting & -waiting).bit_length()
+                    admitted = slot + step - 1
+                    free_from.append((admitted // quota + length) * quota)
+                    yield block, admitted % block_slots
+                slot, waiting = slot + step, waiting >> step
 
 
 def _tick_in(unit: timedelta) -> Column:
