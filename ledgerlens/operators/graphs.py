@@ -3,7 +3,7 @@
 Edges are distinct rows of ``graph``, ``child`` and ``parent``, without self-loops.
 """
 
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ class Graphs:
     def __init__(self, edges: DataFrame):
         self._edges = materialize(edges.toDF("graph", "child", "parent"))
         self._sizes = materialize(sizes_of(self._edges))
+        self._peeling, self._all_peeled = Lock(), None
 
     def depths(self) -> DataFrame:
         """Each ``node`` with the ``depth`` of its longest chain of parents. A null marks a cyclic graph."""
@@ -63,9 +64,13 @@ class Graphs:
         paths = visited.groupBy("graph").agg(path.alias("path")).join(summary, "graph")
         return paths.select("graph", "nodes_on_cycles", F.array_append("path", F.col("start")).alias("path"))
 
-    @cached_property
+    @property
     def _peeled(self) -> DataFrame:
-        return self._peel(self._edges)
+        """Computed once, also if depths and cycles are asked for side by side."""
+        with self._peeling:
+            if self._all_peeled is None:
+                self._all_peeled = self._peel(self._edges)
+        return self._all_peeled
 
     def _peel(self, edges: DataFrame) -> DataFrame:
         """Peel from both ends. With a cost of -1 per edge, the cheapest path is the longest."""

@@ -8,6 +8,7 @@ from ledgerlens.operators.catalog import COMPARED_TYPES, DIFFERENT, EXTRA, INDEX
 from ledgerlens.operators.dependencies import Dependencies
 from ledgerlens.operators.relational import union_all
 from ledgerlens.operators.timelines import Timelines, earlier_sum
+from ledgerlens.session import side_by_side
 from ledgerlens.sources.scratch import materialize
 
 CRITICAL = "CRITICAL"
@@ -22,14 +23,10 @@ _FIRST_DROP_BAND = 100_000
 
 def sync_steps(objects: DataFrame) -> DataFrame:
     """The differences with their ``sort_order`` and all that their DDL needs, and a row for each cyclic pair."""
-    dependencies = Dependencies(objects)
-    cycles = materialize(dependencies.cycles().select("pair_id", "details"))
-    found = catalog.differences(objects, *COMPARED_TYPES)
-
-    listing = [type_number(), _position_in((MISSING, DIFFERENT, EXTRA), "status"), "object_name"]
-    listed_before = earlier_sum(F.col("status").isNotNull().cast("int"))
-    places = Timelines.of(found, ["pair_id"], listing).look_back(listed_before=listed_before).rows
-    table_order = dependencies.creation_order().select(
+    listed, (cycles, creation_order) = side_by_side(
+        objects.sparkSession, lambda: _listed_differences(objects), lambda: _cycles_and_creation_order(objects)
+    )
+    table_order = creation_order.select(
         "pair_id", F.lit(TABLE).alias("object_type"), F.col("table_name").alias("object_name"), "sort_order"
     )
     sort_order = (
@@ -37,12 +34,7 @@ def sync_steps(objects: DataFrame) -> DataFrame:
         .when(F.col("object_type") == TABLE, F.col("sort_order"))
         .otherwise(_BAND * type_number() + F.col("listed_before") + 1)
     )
-    steps = (
-        catalog.with_foreign_keys(catalog.with_indexed_table(found), objects)
-        .join(cycles, "pair_id", "left_anti")
-        .join(places.select(*OBJECT_KEY, "listed_before"), OBJECT_KEY)
-        .join(table_order, OBJECT_KEY, "left")
-    )
+    steps = listed.join(cycles, "pair_id", "left_anti").join(table_order, OBJECT_KEY, "left")
     refused = cycles.withColumns({column: F.lit(value) for column, value in _CYCLE_ROW.items()})
     return union_all([steps.withColumn("sort_order", sort_order), refused])
 
@@ -66,5 +58,24 @@ def type_number() -> Column:
     return _position_in(COMPARED_TYPES, "object_type")
 
 
+def _listed_differences(objects: DataFrame) -> DataFrame:
+    """The differences with what their DDL needs, and how many of their pair are ``listed_before`` them."""
+    found = catalog.differences(objects, *COMPARED_TYPES)
+    listing = [type_number(), _position_in((MISSING, DIFFERENT, EXTRA), "status"), "object_name"]
+    listed_before = earlier_sum(F.col("status").isNotNull().cast("int"))
+    places = Timelines.of(found, ["pair_id"], listing).look_back(listed_before=listed_before).rows
+    completed = catalog.with_foreign_keys(catalog.with_indexed_table(found), objects)
+    return materialize(completed.join(places.select(*OBJECT_KEY, "listed_before"), OBJECT_KEY))
+
+
+def _cycles_and_creation_order(objects: DataFrame) -> list[DataFrame]:
+    dependencies = Dependencies(objects)
+    return side_by_side(
+        objects.sparkSession,
+        lambda: materialize(dependencies.cycles().select("pair_id", "details")),
+        lambda: materialize(dependencies.creation_order()),
+    )
+
+
 def _position_in(values: tuple[str, ...], column: str) -> Column:
     return F.array_position(F.lit(list(values)), F.col(column)) - 1

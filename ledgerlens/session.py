@@ -1,8 +1,11 @@
 """A Spark session with the settings that the jobs run best with."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -31,3 +34,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def task_count(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a large stage."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, run at once so that each uses the cores that the others leave idle.
+
+    The steps keep the caller's job group and scratch area. An error is raised only after all have ended.
+    """
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

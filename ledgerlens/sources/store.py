@@ -13,16 +13,16 @@ be run again. Nothing is ever deleted. A store takes one writer at a time.
 
 import json
 from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerlens.session import side_by_side
 from ledgerlens.sources.files import Folder
 from ledgerlens.sources.scratch import new_folder
 
@@ -135,10 +135,8 @@ class Commit:
 
     def replace_all(self, tables: Mapping[str, DataFrame], layout: Layout = PARQUET) -> dict[str, DataFrame]:
         """Replace several independent tables, writing them side by side."""
-        in_thread = inheritable_thread_target(self._store.spark)
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = {name: pool.submit(in_thread(self.replace), name, tables[name], layout) for name in tables}
-        return {name: write.result() for name, write in writes.items()}
+        writes = (partial(self.replace, name, rows, layout) for name, rows in tables.items())
+        return dict(zip(tables, side_by_side(self._store.spark, *writes)))
 
     def drop(self, name: str) -> None:
         self.tables.pop(name, None)

@@ -1,8 +1,10 @@
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.session import side_by_side
 from ledgerlens.sources import keyed_table
 from ledgerlens.sources.keyed_table import REMOVED, KeyedTable
 from ledgerlens.sources.scratch import materialize, new_folder, scratch_area
@@ -10,6 +12,21 @@ from ledgerlens.sources.store import Store
 from tests.support import bag
 
 
+def test_steps_side_by_side_overlap_and_share_the_scratch_area(spark):
+    both_running = Barrier(2, timeout=30)
+
+    def step(label):
+        both_running.wait()
+        return Path(new_folder(spark, label))
+
+    with scratch_area(spark):
+        first, second = side_by_side(spark, lambda: step("first"), lambda: step("second"))
+        assert first.parent == second.parent == Path(new_folder(spark, "own")).parent
+    assert first.name.startswith("first") and second.name.startswith("second")
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)
+
+
 def test_tables_of_a_commit_appear_together_or_not_at_all(spark, output):
     with Store(spark, output).commit(run=1) as commit:
         commit.replace("state", spark.range(1))
