@@ -153,7 +153,10 @@ def _examples(prose: Sequence[str], random: Random) -> list[tuple[str, str]]:
     # The notices' own words in random order show that single words prove nothing.
     words = " ".join(sum(sentences.values(), ())).split()
     jumbles = [" ".join(random.choices(words, k=random.randrange(16))) for _ in range(4 * _CLASS_EXAMPLES)]
-    examples += [(text, NO_LICENSE) for text in [*prose, *jumbles]]
+    # Nor do their everyday phrases, which name nothing.
+    runs = (" ".join(words[start : start + LONGEST_NGRAM]) for start in range(len(words)))
+    phrases = sorted({run for run in runs if run.islower() and "licens" not in run})
+    examples += [(text, NO_LICENSE) for text in [*prose, *jumbles, *phrases]]
     return random.sample(examples, len(examples))
 
 

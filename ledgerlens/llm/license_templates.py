@@ -1,17 +1,25 @@
 """The wording that licence detection is trained on and compared with."""
 
-# For each family: sentences of its public licence texts, and the notices that commonly apply them.
+# The customary end of a copyright line, also of one that a free licence follows.
+RESERVATION = "All rights reserved."
+
+# For each family: titles and sentences of its public licence texts, and the notices that commonly apply them.
 TEMPLATES = {
     "AGPL": (
         "This program is licensed under the GNU Affero General Public License, version 3.",
         "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License"
         " as published by the Free Software Foundation.",
+        "GNU Affero General Public License",
         "SPDX-License-Identifier: AGPL-3.0",
     ),
     "Apache": (
         "Licensed under the Apache License, Version 2.0",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is"
+        ' distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND.',
+        "Licensed under the Apache 2.0 License.",
+        "http://www.apache.org/licenses/",
         "SPDX-License-Identifier: Apache-2.0",
     ),
     "BSD": (
@@ -20,6 +28,7 @@ TEMPLATES = {
         "Use of this source code is governed by a BSD-style license.",
         "Licensed under the BSD 2-Clause License.",
         "Licensed under the BSD 3-Clause License.",
+        "BSD 3-Clause License",
         "SPDX-License-Identifier: BSD-3-Clause",
     ),
     "CC-BY": (
@@ -41,12 +50,19 @@ TEMPLATES = {
         "Text is available under the Creative Commons Attribution-ShareAlike License.",
         "Licensed under CC BY-SA 4.0",
     ),
+    "GFDL": (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the"
+        " GNU Free Documentation License.",
+        "GNU Free Documentation License",
+        "SPDX-License-Identifier: GFDL-1.3",
+    ),
     "GPL": (
         "This program is licensed under the GNU General Public License, version 2.",
         "This program is licensed under the GNU General Public License, version 3.",
         "You can redistribute it and/or modify it under the terms of the GNU General Public License"
         " as published by the Free Software Foundation.",
         "Licensed under the GNU GPL.",
+        "GNU General Public License",
         "SPDX-License-Identifier: GPL-2.0",
         "SPDX-License-Identifier: GPL-3.0",
     ),
@@ -60,6 +76,8 @@ TEMPLATES = {
         "This library is licensed under the GNU Lesser General Public License, version 3.",
         "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"
         " as published by the Free Software Foundation.",
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
         "SPDX-License-Identifier: LGPL-2.1",
     ),
     "MIT": (
@@ -73,10 +91,11 @@ TEMPLATES = {
     "MPL": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
+        "Mozilla Public License",
         "SPDX-License-Identifier: MPL-2.0",
     ),
     "proprietary": (
-        "All rights reserved.",
+        RESERVATION,
         "No part of this publication may be reproduced without the prior written permission of the publisher.",
         "Unauthorized copying of this file, via any medium, is strictly prohibited.",
     ),
@@ -84,6 +103,7 @@ TEMPLATES = {
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",
         "This work is marked with CC0 1.0 Universal.",
+        "CC0 1.0 Universal",
         "SPDX-License-Identifier: CC0-1.0",
     ),
 }
@@ -118,4 +138,8 @@ LOOK_ALIKES = (
     "Permission is granted to park under the bridge, provided that the following rules are met.",
     "This work is published in the public interest by a creative foundation.",
     "Mozilla released version 3 of the program, and this file is part of it.",
+    "The work is licensed under this License, and so is any later version of it.",
+    "You may copy the program under the terms of this License.",
+    "Any work that is distributed under the License keeps the terms of the License.",
+    "Each version of the License is published with a number.",
 )

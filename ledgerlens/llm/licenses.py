@@ -1,6 +1,7 @@
 """Finding licence notices in documents, paragraph by paragraph."""
 
 import re
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,9 @@ from ledgerlens.llm.license_model import (
     LicenseModel,
     template_similarity,
     train_license_model,
+    words_of,
 )
+from ledgerlens.llm.license_templates import RESERVATION
 from ledgerlens.llm.tasks import Columns, PerWorker, computed_fields
 
 # A line feed ends a paragraph, unless the next line, after any comment marks, goes on in lower case.
@@ -45,9 +48,10 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     ``notices`` has one element for each paragraph that more likely than not states a licence: its
     range ``[start, end)`` in code points, the ``predicted`` class with its ``probability``, its
     ``similarity`` to that family's nearest template, and the resulting ``family``. That is the
-    prediction if it is probable enough and a template confirms it, and otherwise ``unknown``.
-    ``families`` lists those in sorted order. ``license`` is the only one among them, ``multiple``, or
-    ``none``, as for a null or empty text.
+    prediction if it is probable enough and a template confirms it, here or elsewhere in the text, and
+    otherwise ``unknown``. "All rights reserved" right above a licence is that licence's copyright
+    line, and no notice of its own. ``families`` lists the notices' families in sorted order.
+    ``license`` is the only one among them, ``multiple``, or ``none``, as for a null or empty text.
 
     Every row is scanned on its own and whole, repeats too. Columns with the added names are replaced,
     all others pass through, and an empty table stays empty.
@@ -57,7 +61,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
 
 def _scan(texts: pa.Array, model: LicenseModel) -> Columns:
-    per_text = [re.split(PARAGRAPH_BREAK, text) for text in texts.to_pylist()]
+    texts = texts.to_pylist()
+    per_text = [re.split(PARAGRAPH_BREAK, text) for text in texts]
     paragraphs = [paragraph for own in per_text for paragraph in own]
     firsts, starts = offsets_of(list(map(len, per_text))), offsets_of([len(paragraph) + 1 for paragraph in paragraphs])
     probabilities = model.probabilities(pa.array(paragraphs, pa.large_string()))
@@ -79,5 +84,20 @@ def _scan(texts: pa.Array, model: LicenseModel) -> Columns:
                 "similarity": similarity,
             }
         )
+    notices = list(map(_read_together, texts, notices))
     families = [sorted({notice["family"] for notice in own}) for own in notices]
     return ["multiple" if len(own) > 1 else own[0] if own else NO_LICENSE for own in families], families, notices
+
+
+def _read_together(text: str, notices: list[dict]) -> list[dict]:
+    """The notices of one text, each in the light of the others."""
+    confirmed = {notice["family"] for notice in notices}
+    notices = [own | {"family": own["predicted"]} if own["predicted"] in confirmed else own for own in notices]
+    return [own for own, below in zip_longest(notices, notices[1:]) if not _is_copyright_line(text, own, below)]
+
+
+def _is_copyright_line(text: str, notice: dict, below: dict | None) -> bool:
+    if not below or notice["family"] != "proprietary" or below["family"] in ("proprietary", UNKNOWN):
+        return False
+    reservation = words_of(RESERVATION)
+    return words_of(text[notice["start"] : below["start"]])[-len(reservation) :] == reservation

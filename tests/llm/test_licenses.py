@@ -51,6 +51,19 @@ def test_notices_are_located_and_found_inside_long_prose(spark, model):
     assert (empty.license, empty.families, empty.notices) == ("none", [], [])
 
 
+def test_the_paragraphs_of_a_header_are_read_together(spark, model):
+    copyright_line, bsd = "Copyright (c) 2031 Frobnitz Ltd.\nAll rights reserved.", TEMPLATES["BSD"][0]
+    expected = {
+        f"{copyright_line}\n\n{bsd}": ["BSD"],
+        f"{copyright_line}\nThe appendix has terms of its own.\n{bsd}": ["BSD", "proprietary"],
+        f"{TEMPLATES['proprietary'][1]}\n{bsd}": ["BSD", "proprietary"],
+        f"{bsd}\nThe icons are licensed under the Quux Public License.": ["BSD", "unknown"],
+        "\n#\n# ".join([copyright_line, *TEMPLATES["Apache"][:4]]): ["Apache"],
+    }
+    found = scan_licenses(frame(spark, enumerate(expected), partitions=1), model).collect()
+    assert {row.text: row.families for row in found} == expected
+
+
 def test_a_template_confirms_only_its_own_wording():
     assert template_similarity("Released under the MIT licence", "MIT") == 1
     assert template_similarity("Ask MIT for a license", "MIT") < MIN_SIMILARITY
