@@ -16,6 +16,7 @@ from ledgerlens.operators.constraints import ROW_KEY, STUDENT, fill_ids, is_enti
 from ledgerlens.operators.history import AUDIT_COLUMNS, audit_images, continue_log, touches
 from ledgerlens.operators.relational import union_all
 from ledgerlens.operators.roster import STUDENT_VALUES, apply_statements, audit_order, is_known, judge_student_changes
+from ledgerlens.session import side_by_side
 from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.store import Commit, Store
 
@@ -66,11 +67,17 @@ def change_roster(
     def apply(base: Store, pending: DataFrame, commit: Commit) -> None:
         last_ids = materialize(_highest_ids(store.read("sequences", initial), reserved_ids))
         statements = commit.append("statements", fill_ids(last_ids, pending).select(*changes.columns))
-        batch = apply_statements(base.read("roster_rows", initial), statements)
-        log = base.read("roster_audit") if "roster_audit" in base else commit.replace("roster_audit", carried)
-        commit.append("roster_audit", continue_log(log, batch.audit, audit_order()).select(*log.columns))
-        commit.append("failed_changes", batch.failed)
-        commit.replace_all({"roster_rows": batch.rows, "sequences": _highest_ids(last_ids, statements)})
+        batch, log = side_by_side(
+            store.spark,
+            lambda: apply_statements(base.read("roster_rows", initial), statements),
+            lambda: base.read("roster_audit") if "roster_audit" in base else commit.replace("roster_audit", carried),
+        )
+        side_by_side(
+            store.spark,
+            lambda: commit.append("roster_audit", continue_log(log, batch.audit, audit_order()).select(*log.columns)),
+            lambda: commit.append("failed_changes", batch.failed),
+            lambda: commit.replace_all({"roster_rows": batch.rows, "sequences": _highest_ids(last_ids, statements)}),
+        )
 
     _catch_up(store, changes.where(is_known()), "statements", apply, may_replay)
 
