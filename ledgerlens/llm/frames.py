@@ -60,13 +60,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """At most ``size`` distinct rows, drawn by hash.
+    """``size`` distinct rows drawn by hash, or all if there are no more. Copies of a row don't affect the draw.
 
-    Only hashes are sorted, and a filter first leaves about twice as many of them as are wanted.
+    Only distinct hashes are sorted. A filter first leaves about twice as many of them as are wanted,
+    unless by chance it would leave too few.
     """
     draw = uniform(F.xxhash64(F.lit(seed), *rows.columns))
-    draws = rows.where(draw * rows.count() < 2 * size).select(draw.alias("draw")).distinct()
-    last = draws.orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
+    draws = staged(rows.select(draw.alias("draw")).distinct())
+    lowest = draws.where(F.col("draw") * draws.count() < 2 * size)
+    enough = lowest if lowest.count() >= size else draws
+    last = enough.orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
     return rows.where(draw <= last).distinct()
 
 
