@@ -71,13 +71,12 @@ def learn_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTION_PHRASES,
-    max_candidates: int = 20_000,
     max_examples: int = 5_000,
 ) -> ToxicityModel:
     """Learn terms, weights and threshold from the documents whose ``toxic`` in ``labels`` is 0 or 1.
 
-    Words and stems are counted in all labelled documents, and a term's weight is the share of its
-    uses that are in toxic ones. The ``max_candidates`` most telling ones are then thinned out on a
+    Words and stems are counted in all labelled texts, copies once, and a term's weight is the share
+    of its uses that are in toxic ones. The telling terms, however many, are then thinned out on a
     sample of at most ``max_examples`` toxic texts: a term stays only if it explains something that
     stronger terms don't, which discards words that merely accompany abuse. The threshold is
     calibrated on all labelled documents. Without examples of both kinds the lexicon is empty.
@@ -86,9 +85,10 @@ def learn_toxicity(
     examples = staged(docs.select("doc_id", whole_text().alias("text")).join(known, "doc_id").drop("doc_id"))
     if examples.select("is_positive").distinct().count() < 2:
         return ToxicityModel({}, exceptions)
-    candidates = _candidate_weights(examples, max_candidates)
     toxic = staged(bounded_sample(examples.where("is_positive").select("text"), max_examples))
-    chosen = _explaining_terms(toxic.repartition(task_count(docs.sparkSession)), candidates, exceptions)
+    toxic = toxic.repartition(task_count(docs.sparkSession))
+    candidates = _candidate_weights(examples, toxic)
+    chosen = _explaining_terms(toxic, candidates, exceptions)
     model = ToxicityModel({term: candidates[term] for term in chosen}, exceptions)
     cut = best_threshold(score_toxicity(examples, model))
     return replace(model, threshold=model.threshold * cut / (1 - cut))
@@ -107,17 +107,22 @@ def _assessment(spark: SparkSession, model: ToxicityModel) -> Column:
     return fields_per_row(assess, "score double, predicted int, matched_terms array<string>", whole_text())
 
 
-def _candidate_weights(examples: DataFrame, limit: int) -> dict[str, float]:
-    """A word is used once per document that holds it, and a stem as often as the words that begin with it."""
+def _candidate_weights(examples: DataFrame, toxic: DataFrame) -> dict[str, float]:
+    """Every telling term that occurs in the sample ``toxic``. No other can explain any of it."""
+    weight = (F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)).alias("weight")
+    telling = _term_uses(examples.distinct()).where(weight >= _MIN_PRECISION)
+    sampled = _term_uses(toxic.withColumn("is_positive", F.lit(True))).select("term")
+    return dict(staged(telling.join(sampled, "term", "left_semi").select("term", weight)).collect())
+
+
+def _term_uses(examples: DataFrame) -> DataFrame:
+    """A word is used once per text that holds it, and a stem as often as the words that begin with it."""
     totals = [F.sum(kind).alias(kind) for kind in ("toxic", "clean")]
     words = map_batches(examples, _count_words, "word string, toxic long, clean long").groupBy("word").agg(*totals)
     word, mark = F.col("word"), F.lit(STEM_MARK)
     stems = (F.when(F.length(word) >= size, F.concat(word.substr(1, size), mark)) for size in STEM_LENGTHS)
     forms = words.select(F.explode(F.array(word, *stems)).alias("term"), "toxic", "clean").dropna()
-    weight = (F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)).alias("weight")
-    telling = forms.groupBy("term").agg(*totals).where(weight >= _MIN_PRECISION)
-    best = telling.orderBy(F.desc(F.col("toxic") * weight), "term").limit(limit)
-    return dict(staged(best.select("term", weight)).collect())
+    return forms.groupBy("term").agg(*totals)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -1,6 +1,7 @@
 """The insults and their disguises here are made up for the tests."""
 
 import zlib
+from itertools import product
 from random import Random
 
 import pytest
@@ -77,6 +78,23 @@ def test_learning_finds_the_insults_and_never_sees_held_out_labels(spark, tmp_pa
     assert {term for row in scored for term in row.matched_terms} >= {"grump", "wazzock", "plonker", "zorf*"}
 
 
+def learn_from(spark, toxic, clean):
+    labels = [(doc_id, None, int(doc_id < len(toxic))) for doc_id in range(len(toxic) + len(clean))]
+    return learn_toxicity(frame(spark, enumerate(toxic + clean)), frame(spark, labels, LABELS))
+
+
+def test_a_rare_insult_is_learned_beside_thousands_of_more_frequent_terms(spark):
+    filler = " ".join("".join(letters) + "ward" for letters in product("bcdfghjkl", repeat=4))
+    toxic = [f"{filler} {number}" for number in range(8)] + [f"wazzock wazzock {number}" for number in range(5)]
+    assert learn_from(spark, toxic, ["good morning"]).weights.get("wazzock") == 5 / 6
+
+
+def test_copies_of_a_text_do_not_change_the_weights(spark):
+    toxic = [f"you grump, you grump {number}" for number in range(9)]
+    clean = ["a grump is a sulky person", *(f"thank you {number}" for number in range(9))]
+    assert learn_from(spark, toxic + toxic[:1] * 200, clean + clean[:1] * 200).weights == {"grump": 9 / 11}
+
+
 @pytest.mark.parametrize("toxic", [None, 0, 1])
 def test_without_both_kinds_of_label_nothing_is_toxic(spark, toxic):
     assert not learn_toxicity(frame(spark, [(1, "grump")]), frame(spark, [(1, None, toxic)], LABELS)).weights
