@@ -29,6 +29,11 @@ def digest(value: Column) -> Column:
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
 
 
+def row_digest() -> Column:
+    """A digest of the id and the text, which only repeated rows share."""
+    return digest(F.concat(F.concat_ws("", "doc_id", F.lit(":")).cast("binary"), text_bytes()))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, or a variant of it that no column of ``rows`` has in any letter case."""
     taken = {column.lower() for column in rows.columns}

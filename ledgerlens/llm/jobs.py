@@ -1,4 +1,4 @@
-"""Ready-to-run jobs on the tables ``documents`` and ``labels`` of a folder.
+"""Ready-to-run jobs on the tables ``documents``, ``labels`` and ``benchmark`` of a folder.
 
 A ``tokenizer`` is the path of a vocabulary file on the submitting machine. A relative one is looked
 up in the folder that the environment variable ``TOKENIZER_DIR`` names.
@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.exact_dedup import TextIndex
+from ledgerlens.llm.filter_audit import audit_cleaning_rules
 from ledgerlens.llm.frames import staged, text_bytes
+from ledgerlens.llm.importance import draw_by_score, learn_importance, score_importance
+from ledgerlens.llm.jaccard import JaccardJoin
 from ledgerlens.llm.labels import is_held_out
 from ledgerlens.llm.licenses import learn_licenses, scan_licenses
 from ledgerlens.llm.mixing import mix_sources, repetition_rates
@@ -16,7 +19,7 @@ from ledgerlens.llm.pieces import encode_pieces
 from ledgerlens.llm.quality import STATISTICS, judge_quality, learn_quality, measure_rules
 from ledgerlens.llm.simhash import near_duplicate_groups
 from ledgerlens.llm.substring_dedup import remove_repeated_passages
-from ledgerlens.llm.tables import PIECE_MODEL, read_documents, read_labels, read_vocabulary
+from ledgerlens.llm.tables import PIECE_MODEL, read_benchmark, read_documents, read_labels, read_vocabulary
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.llm.token_files import write_token_files
 from ledgerlens.llm.toxicity import learn_toxicity, score_toxicity
@@ -106,3 +109,29 @@ def token_files(
     """Write the corpus as Huffman-coded token files, and list each document as read back, with a checksum."""
     files = write_token_files(read_documents(spark, data_dir), read_vocabulary(tokenizer), end_id, output)
     return files.documents(packed=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Each document's number of distinct shingles, and the smallest id that it reaches through similar documents.
+
+    Two are similar if they share at least ``percent`` of all the shingles that either has.
+    """
+    return JaccardJoin(read_documents(spark, data_dir), shingle_words, percent).groups()
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, what each of five cleaning rules removes at each step of every order of applying them.
+
+    The rules drop short texts (A), repetitive ones (B), shouting (C), symbols (D) and exact copies (E).
+    """
+    return audit_cleaning_rules(read_documents(spark, data_dir), read_labels(spark, data_dir))
+
+
+def importance_draw(
+    spark: SparkSession, data_dir: str, percent: int = 25, min_words: int = 20, seed: int = 7
+) -> DataFrame:
+    """How much each document resembles the benchmark, and its ``rank`` if it is among the ``percent`` drawn."""
+    docs = read_documents(spark, data_dir)
+    scored = score_importance(docs, learn_importance(docs, read_benchmark(spark, data_dir)), seed)
+    drawn = draw_by_score(scored.select("doc_id", "n_features", "weight", "score", "n_words"), percent, min_words)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")

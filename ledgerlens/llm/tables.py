@@ -20,6 +20,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``benchmark.parquet``: examples of the ``text`` that a model should be good at."""
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
 def read_vocabulary(path: str) -> bytes:
     """A tokenizer's file, which is then broadcast. A relative path starts from ``TOKENIZER_DIR``."""
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()

@@ -13,7 +13,8 @@ LABELS = "doc_id long, quality int, toxic int"
 
 # Names that the operators use inside, and names of columns that they add.
 WORKING_NAMES = ["_FIELDS", "__fields", "_row_key", "_first_copy", "hash", "row", "bucket", "text_key", "toxic", "a.b"]
-RESULT_NAMES = ["SCORE", "ids", "kept", "n_words", "n_tokens", "removed_spans", "rate", "copy", "license"]
+WORKING_NAMES += ["serial", "place", "_slice", "mask", "size", "row_key"]
+RESULT_NAMES = ["SCORE", "ids", "kept", "n_words", "n_tokens", "removed_spans", "rate", "copy", "license", "Rank"]
 
 ODD_TEXTS = [
     None,

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.exact_dedup import TextIndex
+from ledgerlens.llm.importance import draw_by_score, learn_importance, score_importance
+from ledgerlens.llm.jaccard import JaccardJoin
 from ledgerlens.llm.licenses import learn_licenses, scan_licenses
 from ledgerlens.llm.mixing import mix_sources, repetition_rates
 from ledgerlens.llm.pieces import encode_pieces
@@ -39,10 +41,12 @@ ADD_COLUMNS = {
     "token counts": lambda docs: count_tokens(docs, read_vocabulary("byte_bpe_50k.json")),
     "licenses": lambda docs: scan_licenses(docs, learn_licenses(docs)),
     "mixing": lambda docs: mix_sources(docs, repetition_rates(docs, temperature=1, epochs=12)).where("copy = 0"),
+    "importance": lambda docs: draw_by_score(score_importance(docs, learn_importance(docs, docs.limit(1)))),
 }
 REPORT = {
     "exact duplicates": lambda docs: TextIndex(docs.sparkSession).add(docs).report(),
     "near duplicates": near_duplicate_groups,
+    "jaccard groups": lambda docs: JaccardJoin(docs).groups(),
     "token files": lambda docs: write_token_files(docs, read_vocabulary("word_bpe_49k.json"), 1).documents(packed=True),
 }
 DROP_ROWS = {
