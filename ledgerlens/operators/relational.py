@@ -32,6 +32,16 @@ def salted(rows: DataFrame, key: str, spread_by: str, part_size: int, name: str)
     return lookup(rows, sizes.where(F.col("_parts") > 1), key).withColumn(name, salt).drop("_parts")
 
 
+def equal_ranges(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """Divide the rows among ``count`` rising ranges of a whole number that are equally wide."""
+    if count < 1:
+        raise ValueError("the rows need at least one range")
+    lowest, highest = (bound or 0 for bound in rows.agg(F.min(column), F.max(column)).first())
+    ends = [lowest + (highest - lowest) * number // count for number in range(1, count + 1)]
+    above = [F.lit(True), *(F.col(column) > end for end in ends)]
+    return [rows.where(is_above & (F.col(column) <= end)) for is_above, end in zip(above, ends)]
+
+
 def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is among those of ``others``. Null is a key value like any other."""
     return _match_keys(rows, others, keys, "left_semi")

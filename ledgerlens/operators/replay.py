@@ -49,8 +49,8 @@ def walk_keys(
     return ordered.select(*keys, *inputs).mapInArrow(walk_partition, schema)
 
 
-def slice_for_replay(events: DataFrame, keys: Sequence[str], order: Order) -> Timelines:
-    return Timelines.of(events, keys, order, MIN_REPLAY_SLICE_ROWS)
+def slice_for_replay(events: DataFrame, keys: Sequence[str], order: Order, size: int | None = None) -> Timelines:
+    return Timelines.of(events, keys, order, MIN_REPLAY_SLICE_ROWS, size)
 
 
 def replay_slices(

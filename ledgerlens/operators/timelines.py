@@ -102,13 +102,17 @@ class Timelines:
     cuts: Cuts
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order, min_slice_rows: int | None = None) -> "Timelines":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Order, min_slice_rows: int = 0, size: int | None = None
+    ) -> "Timelines":
         """Slice ``rows``, which are read more than once: materialize them first if they are costly.
 
-        ``order`` sorts ascending with nulls first, and must tell the rows of a key apart.
+        ``order`` sorts ascending with nulls first, and must tell the rows of a key apart. The rows are
+        counted unless their ``size``, or a bound on it, is known.
         """
         point = _point_of(keys, order)
-        cuts = _find_cuts(rows.select(point.alias("point")), min_slice_rows or MIN_SLICE_ROWS)
+        size = rows.count() if size is None else size
+        cuts = _find_cuts(rows.select(point.alias("point")), size, min_slice_rows or MIN_SLICE_ROWS)
         return cls(cuts.assign(rows, point), keys, order, cuts)
 
     def including(self, rows: DataFrame) -> "Timelines":
@@ -158,9 +162,11 @@ class Timelines:
         return totals.select(F.struct(*self.keys, SLICE, *carried).alias("_carried"))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "place") -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str = "place", size: int | None = None
+) -> DataFrame:
     """Number the rows of each key, or all rows if there are no keys, from 1 and without gaps."""
-    counted = Timelines.of(rows, keys, order).look_back(**{name: earlier_sum(F.lit(1))}).rows
+    counted = Timelines.of(rows, keys, order, size=size).look_back(**{name: earlier_sum(F.lit(1))}).rows
     return counted.withColumn(name, F.col(name) + 1)
 
 
@@ -186,9 +192,9 @@ def _point_of(keys: Sequence[str], order: Order) -> Column:
     return F.struct(_key_of(keys).alias("key"), _tuple_of(order).alias("position"))
 
 
-def _find_cuts(points: DataFrame, min_slice_rows: int) -> Cuts:
+def _find_cuts(points: DataFrame, total: int, min_slice_rows: int) -> Cuts:
     """Cut each key that has more than one task's share of the evenly spaced marks, at all but its first."""
-    tasks, total = task_count(points.sparkSession), points.count()
+    tasks = task_count(points.sparkSession)
     marks = _even_marks(points, total, min(tasks * SLICES_PER_TASK, MAX_SLICES, total // min_slice_rows))
     by_key = (list(own) for _, own in groupby(marks, lambda mark: mark.key))
     found = [mark.point for own in by_key if len(own) * tasks > len(marks) for mark in own[1:]]

@@ -14,10 +14,13 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# One task works through this many rows in less time than it takes to shuffle them once.
+SINGLE_TASK_ROWS = 20_000
 
 _open_area: ContextVar[str | None] = ContextVar("scratch_area", default=None)
 _process_areas: dict[str, str] = {}
@@ -43,6 +46,17 @@ def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return table, observation.get
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize narrow rows and count them. A few become one partition, which no later step has to shuffle."""
+    table, observed = materialize_observed(rows, count=F.count("*"))
+    return fitted(table, observed["count"]), observed["count"]
+
+
+def fitted(rows: DataFrame, count: int) -> DataFrame:
+    """Let the optimizer know if rows of a counted number are none, or few enough for one task."""
+    return rows if count > SINGLE_TASK_ROWS else rows.coalesce(1) if count else rows.limit(0)
+
+
 @contextmanager
 def scratch_area(spark: SparkSession) -> Iterator[None]:
     """Keep the scratch tables made inside the block in one new folder, and remove it afterwards."""

@@ -9,19 +9,24 @@ manifest that names the current folders::
 
 A job that stops early publishes nothing, so readers keep seeing the previous state and the job can
 be run again. Nothing is ever deleted. A store takes one writer at a time.
+
+The manifest also notes what each appended folder holds, so a reader can leave most of them unopened.
 """
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Any
+from math import inf
+from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
+from ledgerlens.functions.times import since_epoch
 from ledgerlens.session import side_by_side
 from ledgerlens.sources.files import Folder
 from ledgerlens.sources.scratch import new_folder
@@ -40,50 +45,102 @@ PARQUET = Layout()
 TEXT_LINES = Layout("text")
 JSON_LINES = Layout("json", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"})
 
+_PART = "store_part"
 
-class Store:
-    """The tables below ``root``, as of their latest commit. Without a root, a new scratch folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.root = root or new_folder(spark, "output")
-        self._commits = Folder(spark, f"{self.root}/_commits")
-        published = [name for name in self._commits.names() if name.endswith(".json")]
-        self._manifest = (
-            json.loads(self._commits.read_text(published[-1]))
-            if published
-            else {"version": 0, "properties": {}, "tables": {}}
-        )
+class Contents(NamedTuple):
+    """What a folder holds: its part, about how many rows, and the lowest and highest ``ordinal`` of some columns."""
+
+    part: int | None = None
+    rows: int = 0
+    spans: Mapping[str, Sequence[int | None]] = {}
+
+    def overlaps(self, mark: str, lowest: float = -inf, highest: float = inf) -> bool:
+        """Whether the folder may hold a value of that column in the range."""
+        first, last = self.spans.get(mark, (lowest, highest))
+        return first is not None and first <= highest and last >= lowest
+
+
+Choice = Callable[[Contents], bool]
+
+
+def ordinal(rows: DataFrame, mark: str) -> Column:
+    """A column of whole numbers, dates or zoneless times as whole numbers in the same order."""
+    match rows.schema[mark].dataType:
+        case DateType():
+            return F.unix_date(mark)
+        case TimestampNTZType():
+            return since_epoch(mark)
+    return F.col(mark)
+
+
+class Tables:
+    """One state of the tables below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, manifest: dict):
+        self.spark, self.root, self._manifest = spark, root, manifest
 
     @property
     def version(self) -> int:
         return self._manifest["version"]
 
     @property
-    def properties(self) -> Mapping[str, Any]:
+    def properties(self) -> dict[str, Any]:
         """Small values committed along with the tables, such as the last batch applied."""
         return self._manifest["properties"]
 
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
 
-    def folders(self, name: str) -> list[str]:
+    def contents(self, name: str) -> dict[str, Contents]:
+        """The table's folders below the root, and what each holds. A table never written has none."""
+        entry = self._manifest["tables"].get(name, {})
+        return {folder: Contents(*entry.get("contents", {}).get(folder, ())) for folder in entry.get("folders", ())}
+
+    def highest(self, name: str, mark: str) -> int | None:
+        """The highest ordinal of a marked column, known without reading the table."""
+        found = (own.spans[mark][1] for own in self.contents(name).values())
+        return max((value for value in found if value is not None), default=None)
+
+    def folders(self, name: str, only: Choice | None = None) -> list[str]:
         """The folders that hold the table's current files."""
-        return [f"{self.root}/{folder}" for folder in self._entry(name)["folders"]]
+        if name not in self:
+            raise LookupError(f"{self.root} holds no table {name!r}")
+        return [f"{self.root}/{folder}" for folder, own in self.contents(name).items() if not only or only(own)]
 
-    def read(self, name: str, default: DataFrame | None = None) -> DataFrame:
-        """The table, or ``default`` if it has never been written."""
+    def read(self, name: str, default: DataFrame | None = None, only: Choice | None = None) -> DataFrame:
+        """The table, or ``default`` if it has never been written. ``only`` chooses which folders are opened."""
         if name not in self and default is not None:
             return default
-        return _load(self, self._entry(name))
+        return self._load(name, self.folders(name, only))
+
+    def _subfolders(self, folder: str) -> list[str]:
+        return [name for name in Folder(self.spark, f"{self.root}/{folder}").names() if name[0] not in "._"]
+
+    def _load(self, name: str, paths: list[str]) -> DataFrame:
+        entry = self._manifest["tables"][name]
+        schema = StructType.fromJson(entry["schema"])
+        if not paths:
+            return self.spark.range(1).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return self.spark.read.load(paths, entry["format"], schema, **entry["options"])
+
+
+class Store(Tables):
+    """The tables as of their latest commit. Without a root, a new scratch folder."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        super().__init__(spark, root or new_folder(spark, "output"), {"version": 0, "properties": {}, "tables": {}})
+        self._commits = Folder(spark, f"{self.root}/_commits")
+        if published := [name for name in self._commits.names() if name.endswith(".json")]:
+            self._manifest = json.loads(self._commits.read_text(published[-1]))
 
     @contextmanager
     def commit(self, **properties: Any) -> Iterator["Commit"]:
         """Publish everything written in the block at once, provided that the block finishes."""
-        commit = Commit(self, dict(self._manifest["tables"]), {**self.properties, **properties})
-        yield commit
-        manifest = {"version": commit.version, "properties": commit.properties, "tables": commit.tables}
-        self._commits.publish_text(f"{commit.version:08d}.json", json.dumps(manifest))
+        tables = dict(self._manifest["tables"])
+        manifest = {"version": self.version + 1, "properties": {**self.properties, **properties}, "tables": tables}
+        yield Commit(self.spark, self.root, manifest)
+        self._commits.publish_text(f"{manifest['version']:08d}.json", json.dumps(manifest))
         self._manifest = manifest
 
     def publish(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
@@ -93,30 +150,21 @@ class Store:
 
     def obsolete_folders(self, name: str) -> list[str]:
         """The table's folders from earlier or unfinished commits, for a retention job to clear while no job runs."""
-        written = {f"{self.root}/{name}/{folder}" for folder in Folder(self.spark, f"{self.root}/{name}").names()}
-        return sorted(written.difference(self.folders(name) if name in self else []))
+        current = self.contents(name)
+        above_current = {name, *(folder.rpartition("/")[0] for folder in current)}
+        listed = (f"{above}/{own}" for above in above_current for own in self._subfolders(above))
+        return sorted(f"{self.root}/{own}" for own in listed if own not in current and own not in above_current)
 
-    def _entry(self, name: str) -> dict:
-        if name not in self:
-            raise LookupError(f"{self.root} holds no table {name!r}")
-        return self._manifest["tables"][name]
 
-
-class Commit:
+class Commit(Tables):
     """The next state of a store. Each call writes at once and returns the rows that it wrote."""
 
-    def __init__(self, store: Store, tables: dict[str, dict], properties: dict[str, Any]):
-        self._store = store
-        self.version = store.version + 1
-        self.tables = tables
-        self.properties = properties
-
     def export(self, name: str, rows: DataFrame, layout: Layout) -> None:
         """Replace a table whose files are meant for another system, without opening them again."""
         folder = f"{name}/v{self.version}-{uuid4().hex[:8]}"
-        path = f"{self._store.root}/{folder}"
+        path = f"{self.root}/{folder}"
         rows.write.options(**layout.options).save(path, layout.format, partitionBy=layout.partition_by)
-        self.tables[name] = {
+        self._manifest["tables"][name] = {
             "folders": [folder],
             "format": layout.format,
             "options": dict(layout.options),
@@ -125,23 +173,49 @@ class Commit:
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         self.export(name, rows, layout)
-        return _load(self._store, self.tables[name])
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        earlier = self.tables[name]["folders"] if name in self.tables else []
-        added = self.replace(name, rows)
-        self.tables[name]["folders"][:0] = earlier
-        return added
+        return self.read(name)
+
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        marks: Sequence[str] = (),
+        part: Column | None = None,
+        order: Sequence[str] = (),
+    ) -> DataFrame:
+        """Add rows and note the range of their ``marks``. Each whole number ``part`` gets a folder, in ``order``."""
+        earlier, schema, observation = self.contents(name), rows.schema, Observation()
+        bounds = [bound(ordinal(rows, mark)) for mark in marks for bound in (F.min, F.max)]
+        notes = (value.alias(f"note{place}") for place, value in enumerate([F.count("*"), *bounds]))
+        if part is None:
+            self.export(name, rows.observe(observation, *notes), PARQUET)
+            parts = dict.fromkeys(self.contents(name))
+        else:
+            dealt = rows.withColumn(_PART, part).hint("rebalance", _PART).observe(observation, *notes)
+            self.export(name, dealt.sortWithinPartitions(_PART, *order), Layout(partition_by=_PART))
+            (folder,) = self.contents(name)
+            parts = {f"{folder}/{own}": int(own.removeprefix(f"{_PART}=")) for own in self._subfolders(folder)}
+
+        count, *values = (observation.get[f"note{place}"] for place in range(1 + len(bounds)))
+        spans = dict(zip(marks, zip(values[::2], values[1::2])))
+        added = {folder: Contents(own, -(-count // len(parts)), spans) for folder, own in parts.items() if count}
+        self._list(name, earlier | added, schema=schema.jsonValue())
+        return self._load(name, [f"{self.root}/{folder}" for folder in added])
 
     def replace_all(self, tables: Mapping[str, DataFrame], layout: Layout = PARQUET) -> dict[str, DataFrame]:
         """Replace several independent tables, writing them side by side."""
         writes = (partial(self.replace, name, rows, layout) for name, rows in tables.items())
-        return dict(zip(tables, side_by_side(self._store.spark, *writes)))
+        return dict(zip(tables, side_by_side(self.spark, *writes)))
 
-    def drop(self, name: str) -> None:
-        self.tables.pop(name, None)
+    def take_out(self, name: str, only: Choice) -> DataFrame:
+        """Strike the chosen folders from the table, and return their rows. The files stay where they are."""
+        taken = self.read(name, only=only)
+        self._list(name, {folder: own for folder, own in self.contents(name).items() if not only(own)})
+        return taken
 
+    def drop(self, name: str) -> None:
+        self._manifest["tables"].pop(name, None)
 
-def _load(store: Store, entry: dict) -> DataFrame:
-    paths = [f"{store.root}/{folder}" for folder in entry["folders"]]
-    return store.spark.read.load(paths, entry["format"], StructType.fromJson(entry["schema"]), **entry["options"])
+    def _list(self, name: str, contents: dict[str, Contents], **more: Any) -> None:
+        tables = self._manifest["tables"]
+        tables[name] = {**tables[name], "folders": list(contents), "contents": contents, **more}

@@ -5,6 +5,7 @@ import pytest
 
 from ledgerlens.operators import baskets, replay, timelines
 from ledgerlens.session import build_session
+from ledgerlens.sources import parted_table, scratch
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
@@ -55,9 +56,16 @@ def tiny_slices(monkeypatch):
     """Make a few dozen rows enough for a key to count as hot."""
     monkeypatch.setattr(timelines, "MIN_SLICE_ROWS", 4)
     monkeypatch.setattr(replay, "MIN_REPLAY_SLICE_ROWS", 30)
+    monkeypatch.setattr(scratch, "SINGLE_TASK_ROWS", 4)
     monkeypatch.setattr(baskets, "TILE_SIZE", 4)
 
 
+@pytest.fixture
+def tiny_parts(monkeypatch):
+    """Make a few dozen rows enough for a stored table to have several parts."""
+    monkeypatch.setattr(parted_table, "FOLDER_COST_ROWS", 2)
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     """Write the given rows as a new folder of input tables."""

@@ -6,18 +6,23 @@ from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
+from urllib.parse import unquote, urlparse
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlens.schemas import TABLE_SCHEMAS
 from ledgerlens.sources.files import Folder
 
+_ACTIONS = ("collect", "count", "isEmpty")
+
 
 def write_tables(folder, **tables) -> str:
     """Add one file of tuples to each named table. A stream sees a table's files in the order written."""
@@ -80,6 +85,39 @@ def written_plans():
         yield plans
 
 
+@contextmanager
+def counted_jobs(spark):
+    """A list that afterwards holds the ids of the Spark jobs that ran in the block."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+@contextmanager
+def stored_rows_read(output):
+    """For each table, how many of the rows now stored in ``output`` lie in files that the block's queries scan."""
+    earlier, scanned, counts = {*Path(output).rglob("*.parquet")}, set(), Counter()
+
+    def noting(action, frame_at):
+        def noted(*arguments):
+            scanned.update(Path(unquote(urlparse(file).path)) for file in arguments[frame_at].inputFiles())
+            return action(*arguments)
+
+        return noted
+
+    with (
+        patch.object(DataFrameWriter, "__init__", noting(DataFrameWriter.__init__, 1)),
+        patch.multiple(DataFrame, **{name: noting(getattr(DataFrame, name), 0) for name in _ACTIONS}),
+    ):
+        yield counts
+    for file in earlier & scanned:
+        counts[file.relative_to(output).parts[0]] += pq.read_metadata(file).num_rows
+
+
 @contextmanager
 def stopped_at_commit(number=1, after_publishing=False):
     """Expect the block to die at its nth commit, as if the process had been killed there."""

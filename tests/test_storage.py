@@ -1,4 +1,5 @@
 from pathlib import Path
+from random import Random
 from threading import Barrier
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.session import side_by_side
 from ledgerlens.sources import keyed_table
 from ledgerlens.sources.keyed_table import REMOVED, KeyedTable
+from ledgerlens.sources.parted_table import Journal, PartedTable
 from ledgerlens.sources.scratch import materialize, new_folder, scratch_area
 from ledgerlens.sources.store import Store
 from tests.support import bag
@@ -77,6 +79,40 @@ def test_keyed_table_reads_the_same_before_and_after_folding_its_upserts(spark,
     assert len(store.folders("table_upserts")) == 1
 
 
+def test_parted_table_equals_a_dictionary_while_it_outgrows_its_parts(spark, output, tiny_parts):
+    store, table, expected, random, parts = Store(spark, output), PartedTable("table", ["key"]), {}, Random(0), []
+    with store.commit() as commit:
+        table.append(commit, spark.createDataFrame([], "key long, value int"), 0)
+    for size in (1, 6, 90, 2):
+        batch = {key: random.choice([None, 1, 2, 3]) for key in [None, *random.sample(range(100), size)]}
+        rows = spark.createDataFrame(batch.items(), "key long, value int")
+        with store.commit() as commit:
+            table.replace_keys(commit, rows.select("key"), rows.dropna(subset="value"))
+        expected = {key: value for key, value in (expected | batch).items() if value is not None}
+        assert bag(table.read(store)) == bag(expected.items())
+        assert bag(table.fetch(store, rows.select("key"))) == bag(item for item in batch.items() if item[1])
+        parts.append(len(store.folders("table")))
+    assert parts[0] <= 2 and parts[-1] == 8
+
+    current, obsolete = (map(Path, folders("table")) for folders in (store.folders, store.obsolete_folders))
+    listed = [file for folder in (*current, *obsolete) for file in folder.rglob("*.parquet")]
+    assert sorted(listed) == sorted(Path(output).rglob("*.parquet"))
+
+
+def test_journal_finds_keys_and_revocations_filed_at_other_depths(spark, output, tiny_parts):
+    store, journal = Store(spark, output), Journal("log", ["key"], marks=["id"], identity=["id"])
+    entries = spark.range(400).withColumn("key", F.col("id") % 50)
+    for batch in ("id < 3", "id >= 3"):
+        with store.commit() as commit:
+            journal.append(commit, entries.where(batch), entries.where(batch).count())
+    with store.commit() as commit:
+        journal.revoke(commit, journal.read(store).where("id IN (2, 52)"), 2)
+        journal.append(commit, entries.where("id = 52"), 1)
+    found = journal.fetch(store, entries.where("id = 2").select("key"))
+    assert bag(found.drop("key")) == bag([(52, 3), *((number, 2) for number in range(102, 400, 50))])
+    assert store.highest("log", "id") == 399 and journal.unseen(store, entries, "id").collect() == [(2, 2)]
+
+
 def test_scratch_area_lies_in_the_shared_folder_and_removes_only_its_own_tables(spark):
     outside = materialize(spark.range(3))
     with scratch_area(spark):
