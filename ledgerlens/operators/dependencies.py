@@ -6,24 +6,17 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.sql_text import text_of
 from ledgerlens.operators.catalog import DEV, TABLE, foreign_key_edges, on_side
 from ledgerlens.operators.graphs import Graphs
-from ledgerlens.operators.timelines import number_rows
-from ledgerlens.sources.scratch import materialize
 
-_TABLE_KEY = ["pair_id", "table_name"]
-_GRAPH_TERMS = {"graph": "pair_id", "node": "table_name"}
+_GRAPH_TERMS = {"graph": "pair_id", "node": "table_name", "place": "sort_order"}
 
 
 class Dependencies:
     def __init__(self, objects: DataFrame):
-        self._tables = on_side(objects, DEV, TABLE).select("pair_id", F.col("object_name").alias("table_name"))
-        self._graphs = Graphs(foreign_key_edges(objects))
+        self._graphs = Graphs(on_side(objects, DEV, TABLE).select("pair_id", "object_name"), foreign_key_edges(objects))
 
     def creation_order(self) -> DataFrame:
         """Each table's ``depth`` and a ``sort_order`` that puts parents first. Cyclic schemas are left out."""
-        depths = self._graphs.depths().withColumnsRenamed(_GRAPH_TERMS)
-        acyclic = self._tables.join(depths.where(F.col("depth").isNull()), "pair_id", "left_anti")
-        placed = materialize(acyclic.join(depths, _TABLE_KEY, "left").fillna({"depth": 0}))
-        return number_rows(placed, ["pair_id"], ["depth", "table_name"], "sort_order")
+        return self._graphs.order().withColumnsRenamed(_GRAPH_TERMS)
 
     def cycles(self) -> DataFrame:
         """Each cyclic schema with one of its cycles spelled out."""
@@ -36,5 +29,4 @@ class Dependencies:
 
     def impact(self) -> DataFrame:
         """For each table, how many others depend on it and from how far away."""
-        dependents = self._graphs.dependents().withColumnsRenamed(_GRAPH_TERMS)
-        return self._tables.join(dependents, _TABLE_KEY, "left").fillna(0)
+        return self._graphs.dependents().withColumnsRenamed(_GRAPH_TERMS)

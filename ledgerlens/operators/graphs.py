@@ -1,122 +1,199 @@
-"""Depths, dependents and cycles in many dependency graphs at once, each put as a question about cheapest paths.
+"""Order, cycles and dependents in many dependency graphs at once.
 
-Edges are distinct rows of ``graph``, ``child`` and ``parent``, without self-loops.
+Each graph's nodes are dealt into as many blocks as its size needs, and one pass over the blocks finds the
+strongly connected components within each. For a graph in one block, that pass gives every answer. In
+one that spans several, the components are contracted, whatever can't lie on a cycle is trimmed away,
+and the rest is dealt out again until it fits. Edges are distinct and have no self-loops.
 """
 
-from threading import Lock
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import graph_blocks
 from ledgerlens.operators.paths import NODE, is_value, propagate, sizes_of
-from ledgerlens.operators.relational import union_all
+from ledgerlens.operators.relational import lookup, union_all
+from ledgerlens.operators.replay import walk_keys
+from ledgerlens.operators.timelines import number_rows
 from ledgerlens.sources.scratch import materialize, materialize_observed
 
-# A task takes about this many links at once. Where each node gets a value per dependency, it takes a sixteenth.
-BLOCK_ROWS = 48_000
+# A task takes about this many nodes and edges at once.
+BLOCK_ROWS = 100_000
 
+_EDGE = ["graph", "node", "parent"]
+_BLOCK = ["graph", "blocks", "block"]
 
-class Graphs:
-    """Nodes without edges don't appear in any result."""
 
-    def __init__(self, edges: DataFrame):
-        self._edges = materialize(edges.toDF("graph", "child", "parent"))
-        self._sizes = materialize(sizes_of(self._edges))
-        self._peeling, self._all_peeled = Lock(), None
+class Graphs:
+    """``nodes`` are rows of a graph and a name, and ``edges`` of a graph, a child and its parent."""
 
-    def depths(self) -> DataFrame:
-        """Each ``node`` with the ``depth`` of its longest chain of parents. A null marks a cyclic graph."""
-        depth = F.when(is_value(), (-F.col("cost")).try_cast("int"))
-        return self._peeled.where(~F.col("backwards")).select("graph", "node", depth.alias("depth"))
+    def __init__(self, nodes: DataFrame, edges: DataFrame):
+        self._rows = _dealt(materialize(union_all([nodes.toDF("graph", "node"), edges.toDF(*_EDGE)])))
 
-    def dependents(self) -> DataFrame:
-        """For each ``node`` with children: how many others reach it directly, at all, and from how far.
+    def order(self) -> DataFrame:
+        """In graphs without cycles, each ``node`` with the ``depth`` of its longest chain of parents.
 
-        The work follows the number of dependencies that are counted.
+        Its ``place`` is by depth and name, so parents come first.
         """
-        targets = _seeds(self._edges, "parent", target=F.col("parent"))
-        distances = propagate(union_all([_links(self._edges, cost=1), targets]), self._sizes, -(-BLOCK_ROWS // 16))
-        reached = distances.where(F.col("node") != F.col("target"))
-        return reached.groupBy("graph", F.col("target").alias("node")).agg(
-            F.count_if(F.col("cost") == 1).alias("direct_dependents"),
-            F.count("*").alias("all_dependents"),
-            F.max("cost").cast("int").alias("max_distance"),
-        )
+        surveyed, any_spans = self._survey
+        settled = surveyed.where(~_spans() & F.col("depth").isNotNull()).select("graph", "node", "depth", "place")
+        if not any_spans:
+            return settled
+        peeled = _peel(self._spanning_edges).where(~F.col("backwards"))
+        depths = peeled.where(is_value()).select("graph", "node", (-F.col("cost")).try_cast("int").alias("depth"))
+        acyclic = surveyed.where(_spans()).select("graph", "node").join(peeled.where(~is_value()), "graph", "left_anti")
+        measured = materialize(acyclic.join(depths, ["graph", "node"], "left").fillna({"depth": 0}))
+        return settled.unionByName(number_rows(measured, ["graph"], ["depth", "node"]))
 
     def cycles(self) -> DataFrame:
-        """For each cyclic graph: how many nodes lie on cycles, and a shortest ``path`` from the first back to it.
+        """For each cyclic graph: how many nodes lie on cycles, and a shortest ``path`` from the first back to it."""
+        surveyed, any_spans = self._survey
+        members = surveyed.where(~_spans() & F.col("component").isNotNull())
+        if any_spans:
+            edges = self._spanning_edges
+            members = union_all([members, _with_steps(edges, _on_cycles(edges, surveyed))])
+        steps = F.sort_array(F.collect_list(F.when(F.col("step").isNotNull(), F.struct("step", "node"))))
+        paths = members.groupBy("graph").agg(F.count("*").alias("nodes_on_cycles"), steps["node"].alias("path"))
+        return paths.withColumn("path", F.array_append("path", F.get("path", 0)))
+
+    def dependents(self) -> DataFrame:
+        """For each ``node``: how many others reach it directly, at all, and from how far.
 
-        Each node's next step is the first of its parents that are nearest to that start.
+        The blocks of one graph pass each other sets of bits until none brings more nodes or a shorter way.
         """
-        edges = self._edges_on_cycles()
-        size, start = F.count_distinct("child").alias("nodes_on_cycles"), F.min("child").alias("start")
-        summary = materialize(edges.groupBy("graph").agg(size, start))
-        edges, starts = edges.join(summary, "graph"), _seeds(summary, "start")
-        distances = self._values(_links(edges.where(F.col("child") != F.col("start")), cost=1), starts)
-        steps = (
-            edges.join(distances.select("graph", F.col("node").alias("parent"), "cost"), ["graph", "parent"])
-            .groupBy("graph", "child", "start")
-            .agg(F.min(F.struct("cost", "parent"))["parent"].alias("parent"))
-            .where(F.col("parent") != F.col("start"))
-        )
-        visited = self._values(_links(steps, cost=1, backwards=True), starts.withColumn("backwards", F.lit(True)))
-        path = F.sort_array(F.collect_list(F.struct("cost", "node")))["node"]
-        paths = visited.groupBy("graph").agg(path.alias("path")).join(summary, "graph")
-        return paths.select("graph", "nodes_on_cycles", F.array_append("path", F.col("start")).alias("path"))
+        search = partial(graph_blocks.count_dependents, strip_nodes=graph_blocks.STRIP_NODES)
+        order, is_message = ["strip", "distance", "node", "parent"], F.col("strip").isNotNull()
+        sent = F.when(is_message, F.col("dependents"))
+        traffic = {"nodes": F.sum(sent), "ways": F.sum(sent * F.col("distance"))}
+
+        def search_blocks(rows: DataFrame) -> tuple[DataFrame, dict]:
+            searched = walk_keys(rows, _BLOCK, order, [*order, "bits"], search, graph_blocks.REACH)
+            return materialize_observed(searched, **traffic)
+
+        absent = {"strip": "string", "distance": "int", "bits": "binary"}
+        links = self._rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+        (first, latest), before = search_blocks(links), dict.fromkeys(traffic)
+        last = first
+        while latest != before:
+            messages, before = last.where(is_message).withColumn("block", _block()), latest
+            last, latest = search_blocks(union_all([self._spanning_rows, messages]))
+        counted = union_all([first.where(~_spans()), last.where(_spans() & ~is_message)])
+        names = {"direct": "direct_dependents", "dependents": "all_dependents", "distance": "max_distance"}
+        return counted.select("graph", "node", *(F.col(own).alias(name) for own, name in names.items()))
+
+    @cached_property
+    def _survey(self) -> tuple[DataFrame, bool]:
+        return _survey_blocks(self._rows)
+
+    @cached_property
+    def _spanning_rows(self) -> DataFrame:
+        return materialize(self._rows.where(_spans()))
 
     @property
-    def _peeled(self) -> DataFrame:
-        """Computed once, also if depths and cycles are asked for side by side."""
-        with self._peeling:
-            if self._all_peeled is None:
-                self._all_peeled = self._peel(self._edges)
-        return self._all_peeled
-
-    def _peel(self, edges: DataFrame) -> DataFrame:
-        """Peel from both ends. With a cost of -1 per edge, the cheapest path is the longest."""
-        state = [_links(edges, cost=-1), _links(edges, cost=0, backwards=True), _seeds(edges, "parent")]
-        return propagate(union_all(state), self._sizes, BLOCK_ROWS, peel_only=True)
-
-    def _values(self, links: DataFrame, seeds: DataFrame) -> DataFrame:
-        return propagate(union_all([links, seeds]), self._sizes, BLOCK_ROWS).where(is_value())
-
-    def _edges_on_cycles(self) -> DataFrame:
-        """Label each node with the least hash that it reaches, and the least that reaches it.
-
-        The nodes whose two labels are one and the same form a strongly connected set. An edge whose
-        ends differ in their labels is on no cycle. The other edges are left for another try.
-        """
-        edges = _between_cycles(self._edges, self._peeled)
-        found = []
-        while True:
-            links = union_all([_links(edges, cost=0), _links(edges, cost=0, backwards=True)])
-            hashes = links.select(*NODE, F.lit("").alias("target"), F.xxhash64("node").alias("cost"))
-            least = (F.min(F.when(F.col("backwards") == backwards, F.col("cost"))) for backwards in (False, True))
-            labels = self._values(links, hashes).groupBy("graph", "node").agg(*least)
-            labelled = edges.join(labels.toDF("graph", "child", "ahead", "behind"), ["graph", "child"])
-            of_parent = labels.toDF("graph", "parent", "ahead", "behind")
-            is_open = F.col("ahead") != F.col("behind")
-            alike, counts = materialize_observed(labelled.join(of_parent, of_parent.columns), open=F.count_if(is_open))
-            found.append(alike.where(~is_open).select(*edges.columns))
-            if not counts["open"]:
-                return union_all(found)
-            edges = alike.where(is_open).select(*edges.columns)
-            edges = _between_cycles(edges, self._peel(edges))
+    def _spanning_edges(self) -> DataFrame:
+        return self._spanning_rows.select(*_EDGE).dropna()
 
 
-def _links(edges: DataFrame, cost: int, backwards: bool = False) -> DataFrame:
-    ends = ("parent", "child") if backwards else ("child", "parent")
-    return edges.select("graph", F.lit(backwards), *ends, F.lit(cost).cast("bigint")).toDF(*NODE, "parent", "cost")
+def reaching(edges: DataFrame, marked: DataFrame) -> DataFrame:
+    """The ``graph`` and ``node`` of all that are ``marked`` or reach one that is, through any number of parents."""
+    seeds = _seeds(marked.toDF("graph", "node"), "node")
+    return _cheapest(materialize(union_all([_links(edges.toDF(*_EDGE), cost=0), seeds]))).select("graph", "node")
 
 
-def _seeds(rows: DataFrame, node: str, target: Column | str = "") -> DataFrame:
-    seeds = rows.select("graph", F.lit(False), node, F.lit(target), F.lit(0).cast("bigint"))
-    return seeds.toDF(*NODE, "target", "cost").distinct()
+def _dealt(rows: DataFrame) -> DataFrame:
+    blocks = sizes_of(rows).select("graph", F.ceil(F.col("size") / BLOCK_ROWS).alias("blocks"))
+    return lookup(rows, blocks, "graph").withColumn("block", _block())
+
+
+def _block() -> Column:
+    return F.pmod(F.xxhash64("node"), "blocks")
+
+
+def _spans() -> Column:
+    return F.col("blocks") > 1
+
+
+def _survey_blocks(dealt: DataFrame) -> tuple[DataFrame, bool]:
+    """What each block knows of its nodes, and whether any graph spans several."""
+    walked = walk_keys(dealt, _BLOCK, _EDGE[1:], _EDGE[1:], graph_blocks.survey, graph_blocks.SURVEY)
+    surveyed, counts = materialize_observed(walked, spanning=F.count_if(_spans()))
+    return surveyed, counts["spanning"] > 0
+
+
+def _on_cycles(edges: DataFrame, surveyed: DataFrame) -> DataFrame:
+    """The nodes on cycles of the graphs that span blocks. A contracted component goes by one member's name."""
+    found, any_spans = [surveyed.where(_spans() & F.col("component").isNotNull())], True
+    while any_spans:
+        closed, edges = _split_by_labels(_between_cycles(_contracted(edges, surveyed.where(_spans()))))
+        surveyed, any_spans = _survey_blocks(_dealt(edges))
+        found += [closed, surveyed.where(F.col("component").isNotNull())]
+    return materialize(union_all(nodes.select("graph", "node") for nodes in found).distinct())
+
 
+def _contracted(edges: DataFrame, surveyed: DataFrame) -> DataFrame:
+    for end in ("node", "parent"):
+        names = surveyed.select("graph", "node", F.coalesce("component", "node")).toDF("graph", end, "merged")
+        edges = edges.join(names, ["graph", end]).withColumn(end, F.col("merged")).drop("merged")
+    return materialize(edges.where(F.col("node") != F.col("parent")).distinct())
 
-def _between_cycles(edges: DataFrame, peeled: DataFrame) -> DataFrame:
+
+def _between_cycles(edges: DataFrame) -> DataFrame:
     """The edges that both come from a cycle and lead to one."""
-    for end, backwards in (("parent", False), ("child", True)):
+    peeled = _peel(edges)
+    for end, backwards in (("parent", False), ("node", True)):
         stuck = peeled.where(~is_value() & (F.col("backwards") == backwards))
         edges = edges.join(stuck.select("graph", F.col("node").alias(end)), ["graph", end], "left_semi")
     return materialize(edges)
+
+
+def _split_by_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges that surely lie on cycles, and those that still may. This goes on where no block holds a cycle.
+
+    Each node is labelled with the least hash that it reaches, and the least that reaches it. The nodes
+    whose two labels are one and the same are strongly connected. An edge whose ends differ is on no cycle.
+    """
+    links = union_all([_links(edges, cost=0), _links(edges, cost=0, backwards=True)])
+    hashes = links.select(*NODE, F.lit("").alias("target"), F.xxhash64("node").alias("cost"))
+    least = (F.min(F.when(F.col("backwards") == backwards, F.col("cost"))) for backwards in (False, True))
+    labels = _cheapest(links, hashes).groupBy("graph", "node").agg(*least).toDF("graph", "node", "ahead", "behind")
+    of_parent = labels.withColumnRenamed("node", "parent")
+    alike = materialize(edges.join(labels, ["graph", "node"]).join(of_parent, of_parent.columns))
+    is_closed = F.col("ahead") == F.col("behind")
+    return alike.where(is_closed).select(*_EDGE), alike.where(~is_closed).select(*_EDGE)
+
+
+def _with_steps(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Add each member's ``step`` on the cycle that goes from the first to the first parent nearest to it, and so on."""
+    starts = materialize(members.groupBy("graph").agg(F.min("node").alias("start")))
+    edges, seeds = materialize(edges.join(members, ["graph", "node"]).join(starts, "graph")), _seeds(starts, "start")
+    distances = _cheapest(_links(edges.where(F.col("node") != F.col("start")), cost=1), seeds)
+    next_steps = materialize(
+        edges.join(distances.select("graph", F.col("node").alias("parent"), "cost"), ["graph", "parent"])
+        .groupBy("graph", "node", "start")
+        .agg(F.min(F.struct("cost", "parent"))["parent"].alias("parent"))
+        .where(F.col("parent") != F.col("start"))
+    )
+    visited = _cheapest(_links(next_steps, cost=1, backwards=True), seeds.withColumn("backwards", F.lit(True)))
+    steps = visited.select("graph", "node", F.col("cost").cast("int").alias("step"))
+    return members.join(steps, ["graph", "node"], "left")
+
+
+def _peel(edges: DataFrame) -> DataFrame:
+    """Peel from both ends. With a cost of -1 per edge, the cheapest path is the longest."""
+    state = [_links(edges, cost=-1), _links(edges, cost=0, backwards=True), _seeds(edges, "parent")]
+    return propagate(union_all(state), sizes_of(edges).hint("rebalance"), BLOCK_ROWS, peel_only=True)
+
+
+def _cheapest(links: DataFrame, *seeds: DataFrame) -> DataFrame:
+    return propagate(union_all([links, *seeds]), sizes_of(links).hint("rebalance"), BLOCK_ROWS).where(is_value())
+
+
+def _links(edges: DataFrame, cost: int, backwards: bool = False) -> DataFrame:
+    ends = ("parent", "node") if backwards else ("node", "parent")
+    return edges.select("graph", F.lit(backwards), *ends, F.lit(cost).cast("bigint")).toDF(*NODE, "parent", "cost")
+
+
+def _seeds(rows: DataFrame, node: str) -> DataFrame:
+    seeds = rows.select("graph", F.lit(False), node, F.lit(""), F.lit(0).cast("bigint"))
+    return seeds.toDF(*NODE, "target", "cost").distinct()

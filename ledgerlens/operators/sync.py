@@ -68,13 +68,9 @@ def _listed_differences(objects: DataFrame) -> DataFrame:
     return materialize(completed.join(places.select(*OBJECT_KEY, "listed_before"), OBJECT_KEY))
 
 
-def _cycles_and_creation_order(objects: DataFrame) -> list[DataFrame]:
+def _cycles_and_creation_order(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
     dependencies = Dependencies(objects)
-    return side_by_side(
-        objects.sparkSession,
-        lambda: materialize(dependencies.cycles().select("pair_id", "details")),
-        lambda: materialize(dependencies.creation_order()),
-    )
+    return materialize(dependencies.cycles().select("pair_id", "details")), dependencies.creation_order()
 
 
 def _position_in(values: tuple[str, ...], column: str) -> Column:

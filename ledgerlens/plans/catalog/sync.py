@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.definitions import definition_drift
+from ledgerlens.operators.preflight import failing_creations
 from ledgerlens.operators.sync import sync_plan, sync_steps
 from ledgerlens.operators.sync_script import script_statements
 from ledgerlens.session import task_count
@@ -45,6 +46,17 @@ def schema_sync_script(
     return statements
 
 
+def schema_sync_preflight(spark: SparkSession, data_dir: str, pair_id: int | None = None) -> DataFrame:
+    """The new objects whose CREATE statements in the sync plan would fail in PROD, once for each ``reason``.
+
+    A table has an ``unresolved_reference`` if a foreign key points outside its DEV schema, and an
+    ``absent_parent_key`` if the key that it points to won't exist in PROD. An index's columns may be
+    ``already_indexed``. A routine has an ``unusable_source`` if that is missing or NONEDITIONABLE. An
+    index or table that needs a failing table is ``blocked``, at any depth. Nothing is executed.
+    """
+    return failing_creations(read_table(spark, data_dir, "schema_objects", pair_id=pair_id))
+
+
 def schema_definition_drift(spark: SparkSession, data_dir: str, pair_id: int | None = None) -> DataFrame:
     """What the sync plan overlooks: each ``aspect`` in which an object that both sides have is defined differently.
 

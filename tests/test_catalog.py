@@ -14,11 +14,16 @@ from ledgerlens.plans.catalog.dependencies import (
     dependency_order,
     foreign_key_edges,
 )
-from ledgerlens.plans.catalog.sync import schema_definition_drift, schema_sync_plan, schema_sync_script
+from ledgerlens.plans.catalog.sync import (
+    schema_definition_drift,
+    schema_sync_plan,
+    schema_sync_preflight,
+    schema_sync_script,
+)
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import read_table
 from tests.models import shortest_paths
-from tests.support import assert_matches_sql, bag, physical_plan, records, written_plans
+from tests.support import assert_matches_sql, bag, counted_jobs, physical_plan, records, written_plans
 
 ID_COLUMN = ("ID", "NUMBER", 22, 10, 0, "N")
 
@@ -127,6 +132,12 @@ def test_the_differences_come_from_three_scans(spark, small_dir):
     assert "".join(plans).count("schema_objects.parquet") == 3
 
 
+def test_the_plan_solves_each_graph_in_one_pass(spark, small_dir):
+    with written_plans() as plans, counted_jobs(spark) as jobs:
+        schema_sync_plan(spark, small_dir)
+    assert "".join(plans).count("MapInArrow") == 1 and len(jobs) <= 32
+
+
 def test_plan_of_a_named_pair(spark, tables):
     plan = schema_sync_plan(spark, tables(schema_objects=UNIVERSITY), pair_id=1)
     assert [tuple(row)[2:] for row in plan.orderBy("sort_order").collect()] == [
@@ -233,3 +244,41 @@ def test_definitions_differ_by_meaning_and_not_by_made_up_names(spark, tables):
     assert bag(schema_definition_drift(spark, tables(schema_objects=objects)).select("object_name", "aspect")) == bag(
         [("T", "extra_columns"), ("T", "precision"), ("T", "keys"), ("SYS_I", "index"), ("SPACED", "source")]
     )
+
+
+def test_preflight_finds_each_fault_and_all_that_fail_with_it(spark, tables):
+    def keyed(side, name, *keys):
+        return 1, side, side, "TABLE", name, [ID_COLUMN], list(keys)
+
+    def reference(target, owner="DEV"):
+        return f"FK_{target}", "R", ["ID"], owner, target
+
+    objects = [
+        keyed("DEV", "OUTSIDE", ("PK_OUTSIDE", "P", ["ID"], None, None), reference("PK_OUTSIDE", owner="HR")),
+        *(table(1, "DEV", f"CHAIN{depth}", [f"CHAIN{depth - 1}" if depth else "OUTSIDE"]) for depth in range(30)),
+        *(table(1, side, "SHARED", ["OUTSIDE"]) for side in ("DEV", "PROD")),
+        table(1, "DEV", "BEHIND_SHARED", ["SHARED"]),
+        *(table(1, "DEV", name, parents) for name, parents in {"HEN": ["EGG"], "EGG": ["HEN", "EGG"]}.items()),
+        keyed("DEV", "OWN_UNIQUE", ("UQ", "U", ["ID"], None, None), reference("UQ")),
+        *(keyed(side, "NAMELESS", ("PK_NAMELESS", "P", [None], None, None)) for side in ("DEV", "PROD")),
+        table(1, "DEV", "KEYLESS"),
+        keyed("PROD", "KEYLESS", ("CHECK", "C", ["ID"], None, None)),
+        *(table(1, "DEV", f"NEEDS_{parent}", [parent]) for parent in ("NAMELESS", "KEYLESS")),
+        index("PROD", "SYS_C1", "SHARED"),
+        *(index("DEV", f"ON_{name}", name) for name in ("SHARED", "OUTSIDE", "KEYLESS", "OWN_UNIQUE")),
+        index("DEV", "SYS_C2", "OUTSIDE"),
+        routine("PACKAGE", "FINE"),
+        (1, "DEV", "DEV", "FUNCTION", "UNREAD"),
+        (1, "DEV", "DEV", "PROCEDURE", "HEN", *[None] * 5, "CREATE NONEDITIONABLE PROCEDURE"),
+    ]
+    expected = {
+        "unresolved_reference": ["OUTSIDE"],
+        "absent_parent_key": ["OWN_UNIQUE", "NEEDS_NAMELESS", "NEEDS_KEYLESS"],
+        "already_indexed": ["ON_SHARED", "ON_OUTSIDE"],
+        "unusable_source": ["UNREAD", "HEN"],
+        "blocked": [*(f"CHAIN{depth}" for depth in range(30)), "ON_OUTSIDE", "ON_OWN_UNIQUE"],
+    }
+    data_dir = tables(schema_objects=objects)
+    failing = schema_sync_preflight(spark, data_dir, pair_id=1)
+    assert bag(failing.select("reason", "object_name")) == bag((why, own) for why in expected for own in expected[why])
+    assert_matches_sql(failing, plain_sql(schema_sync_preflight), data_dir)
