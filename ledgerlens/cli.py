@@ -4,7 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal, InvalidOperation
 from types import NoneType
 from typing import get_args
@@ -81,6 +81,7 @@ def amount(text: str) -> Decimal:
 
 # For each type of job argument that isn't its own parser: the parser, and its name in the help.
 _OPTION_TYPES = {
+    date: (date.fromisoformat, "DATE"),
     datetime: (datetime.fromisoformat, "TIME"),
     timedelta: (seconds, "SECONDS"),
     Decimal: (amount, "AMOUNT"),

@@ -4,36 +4,65 @@ Commands that a store has seen are recognized by their ``op_id``, so a run may b
 again or only its new part.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import stock
-from ledgerlens.operators.relational import lookup, upsert
-from ledgerlens.sources.scratch import materialize
+from ledgerlens.operators.stock import STOCK_KEY
+from ledgerlens.session import side_by_side
+from ledgerlens.sources.parted_table import PartedTable
+from ledgerlens.sources.scratch import materialize, materialize_counted
 from ledgerlens.sources.store import Store
 
+INVENTORY = PartedTable("inventory", STOCK_KEY)
+COUNTS = PartedTable("counts", marks=["op_id"])
+SKIPPED = PartedTable("skipped", marks=["op_id"])
+TRANSFERS = PartedTable("transfer_history", ["product_id"], marks=["requested_at", "op_id"])
+
 
 def record_transfers(store: Store, commands: DataFrame) -> None:
     """Upsert ``inventory``, and append the new commands to ``counts``, ``transfer_history`` or ``skipped``.
 
-    A product with new commands is recomputed from its history, so a late one lands where its time puts it.
+    Each row of the inventory is a checkpoint from which the new commands go on, late ones too. Only a
+    late count reads history: its own product's transfers since it was taken.
     """
+    size = commands.count()
+    logs = [
+        (COUNTS, stock.counts(commands).distinct()),
+        (TRANSFERS, stock.transfers(commands)),
+        (SKIPPED, stock.incomplete(commands)),
+    ]
     with store.commit() as commit:
-        counted = commit.append("counts", unseen(stock.counts(commands).distinct(), store, "counts"))
-        moved = commit.append("transfer_history", unseen(stock.transfers(commands), store, "transfer_history"))
-        commit.append("skipped", unseen(stock.incomplete(commands), store, "skipped"))
-        if "counts" in store:
-            affected = counted.select("product_id").union(moved.select("product_id")).distinct()
-            counted = counted.unionByName(lookup(store.read("counts"), affected, "product_id", "left_semi"))
-            moved = moved.unionByName(lookup(store.read("transfer_history"), affected, "product_id", "left_semi"))
-        balances = stock.balances(counted, moved)
-        commit.replace("inventory", upsert(store.read("inventory", balances.limit(0)), balances, stock.STOCK_KEY))
+        appends = (partial(log.append_unseen, commit, own, "op_id", size) for log, own in logs)
+        counted, moved, _ = side_by_side(store.spark, *appends)
+        if INVENTORY.name not in commit:
+            INVENTORY.append(commit, stock.checkpoints(counted, moved), size)
+            return
+        keys = materialize(stock.touched_keys(counted, moved))
+        transfers_since = partial(TRANSFERS.near, store, since="requested_at")
+        advanced = stock.advanced_checkpoints(INVENTORY.fetch(store, keys), counted, moved, transfers_since)
+        INVENTORY.replace_keys(commit, keys, advanced)
 
 
 def merge_counts(store: Store, commands: DataFrame) -> None:
-    """Merge the commands' latest counts into ``inventory``, noting each row's ``outcome``."""
-    batch = stock.latest_counts(stock.counts(commands))
-    store.publish("inventory", stock.with_counts(store.read("inventory", batch.limit(0)), batch))
+    """Merge the commands' latest counts into ``inventory``. Only the parts that they fall into are rewritten."""
+    batch, size = materialize_counted(stock.latest_counts(stock.counts(commands)).select(*STOCK_KEY, "quantity"))
+    with store.commit() as commit:
+        merged, keys = batch.withColumn("merge_no", F.lit(commit.version)), batch.select(*STOCK_KEY)
+        if INVENTORY.name not in commit:
+            INVENTORY.append(commit, merged.withColumn("first_merge_no", F.col("merge_no")), size)
+            return
+        known = merged.join(INVENTORY.fetch(store, keys).select(*STOCK_KEY, "first_merge_no"), STOCK_KEY, "left")
+        INVENTORY.replace_keys(commit, keys, known.fillna({"first_merge_no": commit.version}))
+
+
+def merge_outcomes(store: Store) -> DataFrame:
+    """The inventory, and whether the latest merge kept, inserted or replaced each row."""
+    is_new, is_merged = F.col("first_merge_no") == store.version, F.col("merge_no") == store.version
+    outcome = F.when(is_new, "inserted").when(is_merged, "replaced").otherwise("kept")
+    return INVENTORY.read(store).select(*STOCK_KEY, "quantity", outcome.alias("outcome"))
 
 
 def sell(store: Store, commands: DataFrame) -> None:

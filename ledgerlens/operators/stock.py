@@ -4,12 +4,15 @@ SET records a count, TRANSFER moves a quantity and may overdraw its source, and
 from the first warehouse by name that has any. A retried command repeats its ``op_id``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import floor_divide
 from ledgerlens.operators.relational import last_per_key, lookup, union_all
 from ledgerlens.operators.timelines import Timelines, earlier_sum, number_rows
+from ledgerlens.sources.scratch import materialize
 
 SET, TRANSFER, BUY = "SET", "TRANSFER", "BUY"
 SOLD, OUT_OF_STOCK = "sold", "out_of_stock"
@@ -60,14 +63,13 @@ def latest_counts(counted: DataFrame) -> DataFrame:
     return last_per_key(counted, STOCK_KEY, COMMAND_ORDER)
 
 
-def with_counts(inventory: DataFrame, batch: DataFrame) -> DataFrame:
-    """The inventory with the batch's quantities, and whether each row was kept, inserted or replaced."""
-    stored, counted = F.col("stored"), F.col("counted")
-    both = inventory.select(*STOCK_KEY, F.col("quantity").alias("stored")).join(
-        batch.select(*STOCK_KEY, F.col("quantity").alias("counted")), STOCK_KEY, "full"
-    )
-    outcome = F.when(counted.isNull(), "kept").when(stored.isNull(), "inserted").otherwise("replaced")
-    return both.select(*STOCK_KEY, F.coalesce(counted, stored).alias("quantity"), outcome.alias("outcome"))
+def valid_commands(commands: DataFrame) -> DataFrame:
+    """Each count, transfer and purchase once, if it has the fields that it needs."""
+    return commands.where(is_count() | is_transfer() | is_purchase()).dropDuplicates(["op_id"])
+
+
+def touched_keys(counted: DataFrame, moved: DataFrame) -> DataFrame:
+    return counted.select(*STOCK_KEY).union(_legs(moved).select(*STOCK_KEY)).distinct()
 
 
 def movements(moved: DataFrame) -> DataFrame:
@@ -78,13 +80,30 @@ def movements(moved: DataFrame) -> DataFrame:
 
 def balances(counted: DataFrame, moved: DataFrame) -> DataFrame:
     """Each warehouse's latest count, or 0, plus the transfers after that count."""
-    latest = latest_counts(counted).select(*STOCK_KEY, "quantity", F.struct(*COMMAND_ORDER).alias("counted_at"))
-    is_overruled = F.struct(*COMMAND_ORDER) < F.col("counted_at")
-    change = F.when(is_overruled, 0).otherwise(F.col("moved_in") - F.col("moved_out"))
-    changes = lookup(_legs(moved), latest, STOCK_KEY).select(*STOCK_KEY, change.alias("quantity"))
-    # Grouping by the bare columns would lean on the join's partitioning, and so keep a hot key from being split.
-    summed = union_all([latest, changes]).groupBy(F.struct(*STOCK_KEY).alias("key"))
-    return summed.agg(F.sum("quantity").alias("quantity")).select("key.*", "quantity")
+    return checkpoints(counted, moved).select(*STOCK_KEY, "quantity")
+
+
+def checkpoints(counted: DataFrame, moved: DataFrame) -> DataFrame:
+    """The ``balances``, each with the time and id of its latest count and the time of its latest transfer."""
+    return _after_legs(_count_checkpoints(counted), _legs(moved))
+
+
+def advanced_checkpoints(
+    stored: DataFrame, counted: DataFrame, moved: DataFrame, transfers_since: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``stored`` checkpoints after new commands of any times.
+
+    Transfers can be added in any order, so even a late one needs only the checkpoint. Only a late count,
+    one between the stored count and the latest transfer, needs the transfers that followed it.
+    ``transfers_since`` must supply those, given the ``product_id`` and ``requested_at`` of such counts.
+    """
+    before = stored.select(*STOCK_KEY, F.struct("counted_at", "count_id").alias("stored_count"), "moved_at")
+    is_overruled = F.struct("counted_at", "count_id") < F.col("stored_count")
+    compared = _count_checkpoints(counted).join(before, STOCK_KEY, "left")
+    recounts = materialize(compared.where(~is_overruled.eqNullSafe(True)).drop("stored_count"))
+    late = recounts.where(F.col("counted_at") <= F.col("moved_at")).withColumnRenamed("counted_at", "requested_at")
+    legs = _legs(moved).unionByName(_legs(transfers_since(late)).join(late, STOCK_KEY, "left_semi"))
+    return _after_legs(recounts.unionByName(stored.join(recounts, STOCK_KEY, "left_anti")), legs)
 
 
 def allocate(inventory: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -117,6 +136,21 @@ def after_sales(inventory: DataFrame, outcomes: DataFrame) -> DataFrame:
     return inventory.join(sold, STOCK_KEY, "left").withColumn("quantity", left).select(*inventory.columns)
 
 
+def _count_checkpoints(counted: DataFrame) -> DataFrame:
+    return latest_counts(counted).withColumnsRenamed({"requested_at": "counted_at", "op_id": "count_id"})
+
+
+def _after_legs(starts: DataFrame, legs: DataFrame) -> DataFrame:
+    count = F.struct(F.col("counted_at").alias("requested_at"), F.col("count_id").alias("op_id"))
+    change = F.when(F.struct(*COMMAND_ORDER) < count, 0).otherwise(F.col("moved_in") - F.col("moved_out"))
+    moved_at = F.col("requested_at").alias("moved_at")
+    changes = lookup(legs, starts, STOCK_KEY).select(*STOCK_KEY, change.alias("quantity"), moved_at)
+    # Grouping by the bare columns would lean on the join's partitioning, and so keep a hot key from being split.
+    summed = union_all([starts, changes]).groupBy(F.struct(*STOCK_KEY).alias("key"))
+    marks = {mark: F.max(mark).alias(mark) for mark in ("counted_at", "count_id", "moved_at")}
+    return summed.agg(F.sum("quantity").alias("quantity"), *marks.values()).select("key.*", "quantity", *marks)
+
+
 def _legs(moved: DataFrame) -> DataFrame:
     def leg(warehouse: str, moved_in: Column, moved_out: Column) -> Column:
         return F.struct(F.col(warehouse).alias("warehouse"), moved_in.alias("moved_in"), moved_out.alias("moved_out"))

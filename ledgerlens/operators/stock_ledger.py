@@ -10,6 +10,8 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,29 +19,27 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import stock
 from ledgerlens.operators.relational import lookup, union_all
 from ledgerlens.operators.replay import replay_slices, slice_for_replay
-from ledgerlens.operators.stock import BUY, COMMAND_ORDER, SET, STOCK_KEY, TRANSFER, is_count, is_purchase, is_transfer
+from ledgerlens.operators.stock import BUY, COMMAND_ORDER, SET, STOCK_KEY, TRANSFER, is_purchase
 from ledgerlens.operators.timelines import SLICE, Timelines, earlier_sum
-from ledgerlens.sources.scratch import materialize
+from ledgerlens.sources.scratch import materialize, materialize_counted
 
 # The command that hands a warehouse's balance to the next slice.
 _OPEN = "OPEN"
+_COMMAND = ["op", "warehouse", "to_warehouse", "quantity"]
 _SHELF_TOTALS = "warehouse string, opening bigint, closing bigint, sold bigint, was_reset boolean"
 
 
 def replay_ledger(commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The final inventory with each warehouse's ``units_sold``, and the purchases that found no stock."""
-    valid = materialize(commands.where(is_count() | is_transfer() | is_purchase()).dropDuplicates(["op_id"]))
-    before = {"run": earlier_sum((~is_purchase()).cast("int")), "turn": earlier_sum(is_purchase().cast("int"))}
-    numbered = materialize(Timelines.of(valid, ["product_id"], COMMAND_ORDER).look_back(**before).rows)
-    purchases, changes = numbered.where(is_purchase()), numbered.where(~is_purchase())
-    runs = purchases.groupBy("product_id", "op", "run").agg(F.min("turn").alias("turn"), F.count("*").alias("quantity"))
+    numbered, _ = _numbered(stock.valid_commands(commands))
+    purchases, changes, runs = numbered.where(is_purchase()), numbered.where(~is_purchase()), _runs(numbered)
     bought = purchases.select("product_id").distinct()
 
     events = materialize(union_all([lookup(changes, bought, "product_id", "left_semi"), runs]))
     ledgers = slice_for_replay(events, ["product_id"], ["run", "turn"])
     results = replay_slices(
         ledgers,
-        inputs=["run", "turn", "op", "warehouse", "to_warehouse", "quantity"],
+        inputs=["run", "turn", *_COMMAND],
         walk=_walk_ledger,
         outputs=f"run bigint, first_failed bigint, {_SHELF_TOTALS}",
         next_openings=lambda walked: _openings(walked, ledgers.last_slice),
@@ -55,6 +55,39 @@ def replay_ledger(commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     return walked.unionByName(summed), failed.select("op_id", "product_id", "buyer", "requested_at")
 
 
+def daily_closes(commands: DataFrame, openings: DataFrame) -> DataFrame:
+    """``opening``, ``closing`` and ``units_sold`` for each day on which a command touches a balance.
+
+    The commands are valid, distinct, and have their ``stock_date``. They start from the ``quantity`` of ``openings``.
+    """
+    numbered, size = _numbered(union_all([commands, openings.withColumn("op", F.lit(SET))]))
+    events = union_all([numbered.where(~is_purchase()), _runs(numbered, "stock_date")])
+    ledgers = slice_for_replay(events, ["product_id"], ["run", "turn"], size)
+    results = replay_slices(
+        ledgers,
+        inputs=["stock_date", *_COMMAND],
+        walk=_walk_days,
+        outputs=f"stock_date date, {_SHELF_TOTALS}",
+        next_openings=lambda walked: _openings(walked.where(F.col("stock_date").isNull()), ledgers.last_slice),
+    )
+    days = results.where(F.col("stock_date").isNotNull()).groupBy(*STOCK_KEY, "stock_date")
+    ends = F.min_by("opening", SLICE).alias("opening"), F.max_by("closing", SLICE).alias("closing")
+    return days.agg(*ends, F.sum("sold").alias("units_sold"))
+
+
+def _numbered(commands: DataFrame) -> tuple[DataFrame, int]:
+    """Give each command the number of its product's earlier changes as ``run``, and of purchases as ``turn``."""
+    commands, size = materialize_counted(commands)
+    before = {"run": earlier_sum((~is_purchase()).cast("int")), "turn": earlier_sum(is_purchase().cast("int"))}
+    timelines = Timelines.of(commands, ["product_id"], [*COMMAND_ORDER, "warehouse"], size=size)
+    return materialize(timelines.look_back(**before).rows), size
+
+
+def _runs(numbered: DataFrame, *cut_by: str) -> DataFrame:
+    runs = numbered.where(is_purchase()).groupBy("product_id", "op", "run", *cut_by)
+    return runs.agg(F.min("turn").alias("turn"), F.count("*").alias("quantity"))
+
+
 @dataclass
 class _Shelf:
     """One warehouse during one slice. Once counted or sold out, it no longer depends on its opening."""
@@ -65,42 +98,70 @@ class _Shelf:
     was_reset: bool = False
 
 
-def _walk_ledger(commands: Iterator[tuple]) -> Iterator[tuple]:
-    """Yield each run that sells out with the turn of its first failed purchase, then the totals of each warehouse."""
-    shelves = defaultdict(_Shelf)
-    # A heap of the names that may have stock. Emptied ones are removed when they reach its top.
-    stocked = []
+class _Warehouses:
+    """One product's shelves. ``touched`` has the balance and sales that each had before it was last noted there."""
 
-    def put(warehouse: str, balance: int) -> None:
-        if balance > 0 >= shelves[warehouse].balance:
-            heappush(stocked, warehouse)
-        shelves[warehouse].balance = balance
+    def __init__(self):
+        self.shelves, self.touched = defaultdict(_Shelf), {}
+        # A heap of the names that may have stock. Emptied ones are removed when they reach its top.
+        self._stocked = []
 
-    for run, turn, op, warehouse, to_warehouse, quantity in commands:
+    def apply(self, op: str, warehouse: str | None, to_warehouse: str | None, quantity: int) -> int:
+        """Carry out a command, and return how many of its purchases found no stock."""
         if op == BUY:
-            wanted = quantity
-            while wanted and stocked:
-                shelf = shelves[stocked[0]]
-                taken = min(wanted, max(shelf.balance, 0))
-                wanted -= taken
-                shelf.balance -= taken
-                shelf.sold += taken
-                if shelf.balance <= 0:
-                    shelf.was_reset |= taken > 0
-                    heappop(stocked)
-            if wanted:
-                yield run, turn + quantity - wanted, None, None, None, None, None
-        elif op == TRANSFER:
-            put(warehouse, shelves[warehouse].balance - quantity)
-            put(to_warehouse, shelves[to_warehouse].balance + quantity)
+            return self._sell(quantity)
+        if op == TRANSFER:
+            self._put(warehouse, self.shelves[warehouse].balance - quantity)
+            self._put(to_warehouse, self.shelves[to_warehouse].balance + quantity)
         elif op == SET:
-            put(warehouse, quantity)
-            shelves[warehouse].was_reset = True
+            self._put(warehouse, quantity).was_reset = True
         else:
-            put(warehouse, quantity)
-            shelves[warehouse].opening = quantity
-    for warehouse, shelf in shelves.items():
-        yield None, None, warehouse, shelf.opening, shelf.balance, shelf.sold, shelf.was_reset
+            self._put(warehouse, quantity).opening = quantity
+        return 0
+
+    def totals(self) -> Iterator[tuple]:
+        return ((name, own.opening, own.balance, own.sold, own.was_reset) for name, own in self.shelves.items())
+
+    def _sell(self, wanted: int) -> int:
+        while wanted and self._stocked:
+            shelf = self.shelves[self._stocked[0]]
+            if taken := min(wanted, max(shelf.balance, 0)):
+                self._put(self._stocked[0], shelf.balance - taken).sold += taken
+                shelf.was_reset |= not shelf.balance
+                wanted -= taken
+            if shelf.balance <= 0:
+                heappop(self._stocked)
+        return wanted
+
+    def _put(self, warehouse: str, balance: int) -> _Shelf:
+        shelf = self.shelves[warehouse]
+        self.touched.setdefault(warehouse, (shelf.balance, shelf.sold))
+        if balance > 0 >= shelf.balance:
+            heappush(self._stocked, warehouse)
+        shelf.balance = balance
+        return shelf
+
+
+def _walk_ledger(commands: Iterator[tuple]) -> Iterator[tuple]:
+    """Yield each run that sells out with the turn of its first failed purchase, then the totals of each warehouse."""
+    warehouses = _Warehouses()
+    for run, turn, *command, quantity in commands:
+        if failed := warehouses.apply(*command, quantity):
+            yield run, turn + quantity - failed, None, None, None, None, None
+    yield from ((None, None, *totals) for totals in warehouses.totals())
+
+
+def _walk_days(commands: Iterator[tuple]) -> Iterator[tuple]:
+    """Yield the close of each warehouse that a day touches, then the totals. Openings have no day."""
+    warehouses = _Warehouses()
+    for day, own_commands in groupby(commands, itemgetter(0)):
+        warehouses.touched.clear()
+        for _, *command in own_commands:
+            warehouses.apply(*command)
+        for name, (opening, sold_before) in warehouses.touched.items() if day else ():
+            shelf = warehouses.shelves[name]
+            yield day, name, opening, shelf.balance, shelf.sold - sold_before, None
+    yield from ((None, *totals) for totals in warehouses.totals())
 
 
 def _openings(walked: DataFrame, last_slice: Column) -> DataFrame:

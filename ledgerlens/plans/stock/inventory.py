@@ -1,9 +1,13 @@
 """Keeping the inventory from the log of stock commands."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.maintenance.inventory import merge_counts, record_transfers, sell
+from ledgerlens.maintenance.daily_stock import balances_on, close_days, daily_history
+from ledgerlens.maintenance.inventory import merge_counts, merge_outcomes, record_transfers, sell
 from ledgerlens.operators import stock
+from ledgerlens.operators.relational import equal_ranges
 from ledgerlens.operators.stock_ledger import replay_ledger
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import read_table, stream_table
@@ -16,11 +20,11 @@ def stock_transfers(spark: SparkSession, data_dir: str, output: str | None = Non
 
     A count sets a warehouse's quantity. A transfer creates missing rows at 0 and may leave its source
     negative. Purchases are ignored. Keeps ``inventory``, ``transfer_history``, ``counts``, and ``skipped``
-    for the commands that lack a field.
+    for the commands that lack a field. A later run reads and rewrites only what its commands touch.
     """
     store = Store(spark, output)
     record_transfers(store, read_table(spark, data_dir, "stock_ops"))
-    return store.read("inventory")
+    return store.read("inventory").select(*stock.STOCK_KEY, "quantity")
 
 
 def transfer_history(spark: SparkSession, data_dir: str, product_id: int | None = None) -> DataFrame:
@@ -32,7 +36,7 @@ def stock_count_merge(spark: SparkSession, data_dir: str, output: str | None = N
     """Merge the latest counts into the stored inventory, and say which rows were kept, inserted or replaced."""
     store = Store(spark, output)
     merge_counts(store, read_table(spark, data_dir, "stock_ops"))
-    return store.read("inventory")
+    return merge_outcomes(store)
 
 
 def stock_allocation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -56,6 +60,24 @@ def stock_ledger_replay(spark: SparkSession, data_dir: str, output: str | None =
         return commit.replace_all({"inventory": inventory, "failed_purchases": failed})["inventory"]
 
 
+def stock_daily_close(spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 3) -> DataFrame:
+    """Keep a history of each warehouse's daily stock and sales, under the rules of ``stock_ledger_replay``.
+
+    A balance has a row for each day on which a command touched it. A command for a day that is already
+    closed restates its own product from that day on, and nothing else. The commands are committed in
+    ``instalments`` of rising ``op_id``, of which a stop loses only the last.
+    """
+    store = Store(spark, output)
+    for commands in equal_ranges(read_table(spark, data_dir, "stock_ops"), "op_id", instalments):
+        close_days(store, commands)
+    return daily_history(store)
+
+
+def stock_on_date(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    """Every balance at the end of a day, from the output folder of ``stock_daily_close``."""
+    return balances_on(Store(spark, data_dir), day)
+
+
 def stock_balance_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -92,6 +92,24 @@ def stock_ledger(commands):
     return rows, failed
 
 
+def daily_closes(commands):
+    """A row for each product, warehouse and day on which a command touched that balance."""
+    stock, days = defaultdict(Counter), {}
+    for command in sorted({c.op_id: c for c in commands}.values(), key=attrgetter("requested_at", "op_id")):
+        shelves, changes = stock[command.product_id], []
+        if command.op == "SET" and None not in (command.warehouse, command.quantity):
+            changes = [(command.warehouse, command.quantity - shelves[command.warehouse])]
+        elif command.op == "TRANSFER" and None not in (command.warehouse, command.to_warehouse, command.quantity):
+            changes = [(command.warehouse, -command.quantity), (command.to_warehouse, command.quantity)]
+        elif command.op == "BUY":
+            changes = [(name, -1) for name in sorted(+shelves)[:1]]
+        for name, change in changes:
+            day = days.setdefault((command.product_id, name, command.requested_at.date()), [shelves[name], None, 0])
+            shelves[name] += change
+            day[1:] = shelves[name], day[2] + (command.op == "BUY")
+    return [(*key, *day) for key, day in days.items()]
+
+
 def shortest_paths(edges, start):
     """For each node that ``start`` reaches, itself included if it is on a cycle, the first shortest path."""
     best, paths, parents = {}, [[start]], defaultdict(list)

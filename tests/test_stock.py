@@ -1,14 +1,25 @@
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from random import Random
 from unittest.mock import patch
 
 import pytest
 
+from ledgerlens.maintenance.daily_stock import close_days, daily_history
+from ledgerlens.maintenance.inventory import merge_counts, merge_outcomes, record_transfers
 from ledgerlens.operators import replay
-from ledgerlens.plans.stock.inventory import stock_allocation, stock_count_merge, stock_ledger_replay, stock_transfers
+from ledgerlens.plans import plain_sql
+from ledgerlens.plans.stock.inventory import (
+    stock_allocation,
+    stock_count_merge,
+    stock_daily_close,
+    stock_ledger_replay,
+    stock_on_date,
+    stock_transfers,
+)
 from ledgerlens.sources.store import Store
+from ledgerlens.sources.tables import read_table
 from tests import models, odd_tables
-from tests.support import bag, records, stopped_at_commit
+from tests.support import assert_matches_sql, bag, records, stopped_at_commit, stored_rows_read, written_plans
 
 
 def commands(*rows, first_id=1):
@@ -22,6 +33,16 @@ def commands(*rows, first_id=1):
 BUY = ("BUY", None, None, None)
 
 
+def dated(op_id, day, op, product, warehouse=None, to_warehouse=None, quantity=None):
+    return op_id, op, product, warehouse, to_warehouse, quantity, None, datetime(2025, 4, day)
+
+
+@pytest.fixture
+def run(spark, tables, output):
+    """Apply one of the maintenance steps to the test's store, with these commands."""
+    return lambda step, ops: step(Store(spark, output), read_table(spark, tables(stock_ops=ops), "stock_ops"))
+
+
 def assert_ledger_equals_one_by_one(spark, data_dir, output):
     inventory, failed = models.stock_ledger(records(data_dir, "stock_ops"))
     assert bag(stock_ledger_replay(spark, data_dir, output)) == bag(inventory)
@@ -59,7 +80,7 @@ def test_late_and_repeated_transfers_across_runs_equal_one_run(spark, tables, ou
     rest = tables(stock_ops=ops[50:])
     with stopped_at_commit():
         stock_transfers(spark, rest, output)
-    assert bag(Store(spark, output).read("inventory")) == first
+    assert bag(Store(spark, output).read("inventory").select("product_id", "warehouse", "quantity")) == first
 
     assert bag(stock_transfers(spark, rest, output)) == bag(stock_transfers(spark, tables(stock_ops=ops)))
     assert set(bag(Store(spark, output).read("transfer_history")).values()) == {1}
@@ -85,3 +106,74 @@ def test_counts_merge_into_the_stored_inventory(spark, tables, output, repeats):
     merged = [stock_count_merge(spark, batch, output) for _ in range(repeats)][-1]
     newcomer = "inserted" if repeats == 1 else "replaced"
     assert bag(merged) == bag([(9, "A", 1, "kept"), (9, "B", 0, "replaced"), (9, "b", -3, newcomer)])
+
+
+def test_a_one_row_merge_reads_and_rewrites_one_part_and_a_stopped_one_none(spark, run, output, tiny_parts):
+    run(merge_counts, [dated(product, 1, "SET", product, "Main", None, 5) for product in range(400)])
+    before, recount = Store(spark, output).folders("inventory"), [dated(400, 2, "SET", 7, "Main", None, 0)]
+    with stopped_at_commit():
+        run(merge_counts, recount)
+    assert bag(merge_outcomes(Store(spark, output)).select("quantity", "outcome")) == {(5, "inserted"): 400}
+
+    with stored_rows_read(output) as read, written_plans() as plans:
+        run(merge_counts, recount)
+    store = Store(spark, output)
+    assert len(before) == 16 and len({*before} - {*store.folders("inventory")}) == 1 and 0 < read["inventory"] < 50
+    assert "SortMergeJoin" not in plans[-1]
+    assert bag(merge_outcomes(store).select("quantity", "outcome")) == {(5, "kept"): 399, (0, "replaced"): 1}
+
+
+def test_only_a_late_count_reads_history_and_only_since_its_time(spark, run, output, tiny_parts):
+    for day in (2, 4, 6):
+        run(record_transfers, [dated(1000 * day + own, day, "TRANSFER", own, "A", "B", day) for own in range(200)])
+
+    def history_read(command):
+        with stored_rows_read(output) as read:
+            run(record_transfers, [command])
+        assert 0 < read.pop("inventory") < 100
+        return read.total()
+
+    assert history_read(dated(7000, 7, "TRANSFER", 9, "A", "B", 100)) == 0
+    assert history_read(dated(7001, 1, "TRANSFER", 9, "A", "B", 1000)) == 0
+    assert history_read(dated(7002, 8, "SET", 9, "A", None, 50)) == 0
+    assert 0 < history_read(dated(7003, 5, "SET", 9, "B", None, 20)) < 40
+    inventory = Store(spark, output).read("inventory").where("product_id = 9")
+    assert bag(inventory.select("warehouse", "quantity")) == bag([("A", 50), ("B", 126)])
+
+
+def test_checkpoints_over_shuffled_batches_equal_one_pass(spark, tables, output, tiny_parts):
+    ops = odd_tables.stock_ops(Random(3), size=300, ops=("SET", "TRANSFER", "TRANSFER"))
+    Random(0).shuffle(ops)
+    for start in range(0, len(ops), 80):
+        inventory = stock_transfers(spark, tables(stock_ops=ops[start : start + 100]), output)
+    assert_matches_sql(inventory, plain_sql(stock_transfers), tables(stock_ops=ops))
+
+
+def test_daily_closes_with_a_stop_and_a_rerun_equal_one_by_one(spark, data_dir, output):
+    with stopped_at_commit(2):
+        stock_daily_close(spark, data_dir, output)
+    ops, last_id = records(data_dir, "stock_ops"), Store(spark, output).highest("commands", "op_id")
+    assert bag(daily_history(Store(spark, output))) == bag(models.daily_closes(op for op in ops if op.op_id <= last_id))
+
+    expected = models.daily_closes(ops)
+    assert bag(stock_daily_close(spark, data_dir, output)) == bag(expected) and Store(spark, output).version == 3
+    day = expected[len(expected) // 2][2]
+    latest = {close[:2]: (close[4], close[2]) for close in expected if close[2] <= day}
+    assert bag(stock_on_date(spark, output, day)) == bag(key + close for key, close in latest.items())
+
+
+def test_a_late_command_restates_only_its_product_from_its_own_day_on(spark, run, output, tiny_parts):
+    run(close_days, [dated(product, 1, "SET", product, "B", None, 2) for product in range(200)])
+    run(close_days, [dated(1000 * day + product, day, "BUY", product) for day in (2, 4, 5) for product in range(200)])
+    with stored_rows_read(output) as read:
+        run(close_days, [dated(9000, 3, "SET", 7, "A", None, 1)])
+    assert 0 < read["commands"] < 60 and 0 < read["daily_stock"] < 60
+
+    store, (first, second, third, fourth, fifth) = Store(spark, output), (date(2025, 4, day) for day in range(1, 6))
+    assert bag(store.read("daily_stock_revoked")) == bag([(7, "B", fourth, 1, 0, 1, 2)])
+    restated = [(7, "A", third, 0, 1, 0), (7, "A", fourth, 1, 0, 1), (7, "B", fifth, 1, 0, 1)]
+    assert bag(store.read("daily_stock").where("revision = 3").drop("revision")) == bag(restated)
+    kept = [(7, "B", first, 0, 2, 0), (7, "B", second, 2, 1, 1)]
+    assert bag(daily_history(store).where("product_id = 7")) == bag(kept + restated)
+    balances = stock_on_date(spark, output, third).where("product_id = 7")
+    assert bag(balances) == bag([(7, "A", 1, third), (7, "B", 1, second)])
