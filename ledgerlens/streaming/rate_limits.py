@@ -3,15 +3,19 @@
 Requests reach the log out of order, so a verdict has to wait until no earlier request can still
 arrive in time. The waiting requests and the used quota are tables, committed with the verdicts. Held
 as per-user stream state, all of a very busy user's requests would have to pass through one task.
+
+Verdicts are filed by the hour of their request, so a straggler or a copy reads only its own hours.
 """
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerlens.functions.times import EPOCH, MICROSECOND, moment, since_epoch
+from ledgerlens.functions.numbers import floor_divide
+from ledgerlens.functions.times import EPOCH, HOUR, MICROSECOND, moment, since_epoch
 from ledgerlens.operators.rate_limits import REQUEST_COLUMNS, RateLimit
 from ledgerlens.schemas import TABLE_SCHEMAS
 from ledgerlens.sources.scratch import materialize_observed, scratch_area
@@ -22,6 +26,7 @@ from ledgerlens.streaming.batches import commit_each_batch
 ALLOWED, DENIED, LATE = "allowed", "denied", "late"
 
 _BEFORE_ALL = -(2**62)
+_TIME_ORDER = ["requested_at"]
 
 
 class RequestGate:
@@ -41,6 +46,7 @@ class RequestGate:
         self._max_delay = max_delay // MICROSECOND
         self._no_requests = empty_table(store.spark, TABLE_SCHEMAS["api_requests"])
         self._made, self._logged = since_epoch("requested_at"), since_epoch("logged_at")
+        self._hour = since_epoch("requested_at", HOUR)
         self._is_late = self._logged - self._made > self._max_delay
 
     def follow(self, log: DataFrame, backlog: DataFrame | None = None) -> DataStreamWriter:
@@ -56,9 +62,10 @@ class RequestGate:
             with scratch_area(self._store.spark), self._store.commit() as commit:
                 self._judge(waiting, commit, horizon, closing)
 
-    def verdicts(self) -> DataFrame:
+    def verdicts(self, hours: Collection[int] | None = None) -> DataFrame:
+        """All verdicts, or those on the requests of some hours, counted from 1970."""
         none_yet = self._no_requests.select(*REQUEST_COLUMNS, F.lit(LATE).alias("verdict"))
-        return self._store.read("verdicts", none_yet)
+        return self._store.read("verdicts", none_yet, only=lambda folder: hours is None or folder.part in hours)
 
     def _mark(self, name: str) -> int:
         """A time in microseconds that is committed with the tables."""
@@ -68,13 +75,12 @@ class RequestGate:
         return self._is_late | (self._made < horizon) | F.lit(closing)
 
     def _advance(self, batch: DataFrame, commit: Commit, unread: "_UnreadFiles") -> None:
-        earliest, latest, file_time = batch.agg(F.min(self._logged), F.max(self._logged), F.max("file_time")).first()
+        # Only a log that goes back in time can repeat a request that is no longer waiting.
+        revisited = F.collect_set(F.when(self._logged <= self._mark("clock"), self._hour))
+        hours, latest, file_time = batch.agg(revisited, F.max(self._logged), F.max("file_time")).first()
         if latest is None:
             return
-        arrivals = batch.drop("file_time")
-        if earliest <= self._mark("clock"):
-            # Only a log that goes back in time can repeat a request that is no longer waiting.
-            arrivals = arrivals.join(self.verdicts(), "request_id", "left_anti")
+        arrivals = batch.drop("file_time").join(self.verdicts(set(hours)), "request_id", "left_anti")
         commit.properties["clock"] = clock = max(latest, self._mark("clock"))
         horizon = min([clock, *unread.first_times(file_time)]) - self._max_delay
         if horizon > self._mark("horizon"):
@@ -89,6 +95,7 @@ class RequestGate:
             requests.dropDuplicates(["request_id"]),
             first=F.coalesce(F.min(made), F.lit(-_BEFORE_ALL)),
             last=F.greatest(F.max(made), F.lit(self._mark("last_judged"))),
+            hours=F.flatten(F.collect_set(self._hours_around(made))),
         )
         contenders = requests.where(made.isNotNull()).select(*REQUEST_COLUMNS)
         quota = self._store.read("quota", self._no_requests).select(*REQUEST_COLUMNS)
@@ -96,22 +103,29 @@ class RequestGate:
             # The requests that hold quota come first and are admitted again, which restores the limit's state.
             admitted = self._limit.admitted(contenders.unionByName(quota))
         else:
-            held = quota if span["first"] >= self._mark("horizon") else self._allowed_near(span["first"])
+            is_forgotten = span["first"] < self._mark("horizon")
+            held = self._allowed_near(span["first"], span["hours"]) if is_forgotten else quota
             admitted = self._limit.admitted_beside(contenders, held.join(contenders, "user_id", "left_semi"))
 
         admitted = admitted.select("request_id", F.lit(ALLOWED).alias("verdict"))
         judged = requests.where(is_due).join(admitted, "request_id", "left")
         verdict = F.when(self._is_late, LATE).otherwise(F.coalesce("verdict", F.lit(DENIED))).alias("verdict")
-        allowed = commit.append("verdicts", judged.select(*REQUEST_COLUMNS, verdict)).where(F.col("verdict") == ALLOWED)
+        given = commit.append("verdicts", judged.select(*REQUEST_COLUMNS, verdict), part=self._hour, order=_TIME_ORDER)
+        allowed = given.where(F.col("verdict") == ALLOWED)
         still_counts = self._made >= horizon - self._limit.window // MICROSECOND
         quota = quota.unionByName(allowed.drop("verdict")).where(still_counts)
         commit.replace_all({"quota": quota, "waiting": requests.where(~is_due)})
         commit.properties.update(horizon=horizon, last_judged=span["last"])
 
-    def _allowed_near(self, made: int) -> DataFrame:
-        """The allowed requests from one window before that time on, which ``quota`` has partly forgotten."""
+    def _hours_around(self, made: Column) -> Column:
+        """The hours that come within one window of a time."""
+        window = self._limit.window // MICROSECOND
+        return F.sequence(*(floor_divide(made + shift, HOUR // MICROSECOND) for shift in (-window, window)))
+
+    def _allowed_near(self, made: int, hours: Collection[int]) -> DataFrame:
+        """Those hours' allowed requests from one window before that time on, which ``quota`` has partly forgotten."""
         is_near = F.col("requested_at") >= moment(EPOCH + made * MICROSECOND - self._limit.window)
-        return self.verdicts().where(is_near & (F.col("verdict") == ALLOWED)).drop("verdict")
+        return self.verdicts(set(hours)).where(is_near & (F.col("verdict") == ALLOWED)).drop("verdict")
 
 
 class _UnreadFiles:

@@ -14,7 +14,7 @@ from ledgerlens.plans.traffic.rate_limits import fixed_window_limit_stream, slid
 from ledgerlens.sources import keyed_table
 from ledgerlens.sources.store import Store
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, bag, stopped_at_commit, write_in_parts, write_tables
+from tests.support import assert_matches_sql, bag, stopped_at_commit, stored_rows_read, write_in_parts, write_tables
 
 NOON = datetime(2025, 7, 1, 12)
 
@@ -119,3 +119,23 @@ def test_after_a_close_a_request_on_time_gets_what_quota_is_left(spark, tables,
     write_tables(data_dir, api_requests=[request(3, 1, delay=9), request(4, 2, delay=9), request(5, 5, "bob", delay=2)])
     verdicts = [row.verdict for row in sorted(job(spark, data_dir, output).collect())]
     assert verdicts == ["allowed", "allowed", "allowed", "denied", "allowed"]
+
+
+@pytest.mark.parametrize("job", LIMITERS)
+def test_a_straggler_and_a_copy_read_only_their_own_hours_of_verdicts(spark, tables, output, job):
+    log = [request(10 * hour + number, 3600 * hour + 100 + number) for hour in range(20) for number in range(3)]
+    data_dir = tables(api_requests=log)
+    job(spark, data_dir, output)
+    write_tables(data_dir, api_requests=[request(900, 3600 * 4 + 105), log[30]])
+    with stored_rows_read(output) as read:
+        verdicts = job(spark, data_dir, output)
+    assert read["verdicts"] == 6
+    assert bag(verdicts.select("verdict")) == {("allowed",): 60, ("denied",): 1}
+
+
+def test_a_straggler_meets_the_quota_used_across_the_edge_of_its_hour(spark, tables, output):
+    data_dir = tables(api_requests=[request(1, 3601), request(2, 7199), request(3, 20_000)])
+    sliding_window_limit_stream(spark, data_dir, output, quota=1)
+    write_tables(data_dir, api_requests=[request(4, 3595), request(5, 7205), request(6, 7209)])
+    verdicts = [row.verdict for row in sorted(sliding_window_limit_stream(spark, data_dir, output, quota=1).collect())]
+    assert verdicts[3:] == ["denied", "denied", "allowed"]
