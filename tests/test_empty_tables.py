@@ -11,10 +11,11 @@ ROWS_WITHOUT_INPUT = {
     "parity_majority": 1,
     "random_table": 10_000,
     "shop_integrity_report": 7,
+    "sql_query": 5,
     "synthetic_orders": 50_000,
     "table_counts": len(TABLE_SCHEMAS),
 }
-NEED_OTHER_ARGUMENTS = {"csv_import", "queue_worker_stream", "roster_restore", "stored_table"}
+NEED_OTHER_ARGUMENTS = {"csv_import", "queue_worker_stream", "roster_restore", "stock_on_date", "stored_table"}
 JOBS = {name: job for name, job in all_jobs().items() if name not in NEED_OTHER_ARGUMENTS}
 
 
