@@ -1,48 +1,28 @@
-"""A stored roster, kept from a log of statements.
+"""A stored roster of groups and students, kept from a log of statements under all of its rules.
 
 The first run on a store starts from the ``initial`` rows, and later runs from what is stored. The
-statements are stored with their effects, so a run handles exactly those whose ``seq`` is new. If
-one of them belongs before a statement that was already handled, all are run again from ``initial``
-in their proper order, and the tables are replaced.
+statements are stored too, so a run handles exactly those whose ``seq`` is new. Only the rows that a batch
+can touch are shuffled, and only the parts of the roster that it changes are rewritten.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.changes import apply_changes, took_effect
-from ledgerlens.operators.constraints import ROW_KEY, STUDENT, fill_ids, is_entity
-from ledgerlens.operators.history import AUDIT_COLUMNS, audit_images, continue_log, touches
-from ledgerlens.operators.relational import union_all
-from ledgerlens.operators.roster import STUDENT_VALUES, apply_statements, audit_order, is_known, judge_student_changes
+from ledgerlens.operators.constraints import GROUP, ROW_KEY, STUDENT, ids_after, is_entity
+from ledgerlens.operators.history import AUDIT_COLUMNS, LOG_MARKS, ROSTER_COLUMNS, continue_log, touches
+from ledgerlens.operators.relational import equal_ranges, first_per_key, last_per_key, union_all
+from ledgerlens.operators.roster import apply_statements, audit_order, is_known, rows_in_play
 from ledgerlens.session import side_by_side
-from ledgerlens.sources.scratch import materialize
+from ledgerlens.sources.parted_table import PartedTable
+from ledgerlens.sources.scratch import fitted, materialize_counted, materialize_observed
 from ledgerlens.sources.store import Commit, Store
 
+ROWS = PartedTable("roster_rows", ROW_KEY)
+STATEMENTS = PartedTable("statements", marks=["seq"])
+FAILED = PartedTable("failed_changes", marks=["seq"])
+AUDIT = PartedTable("roster_audit", marks=["seq", *LOG_MARKS])
 
-def change_students(store: Store, initial: DataFrame, changes: DataFrame) -> None:
-    """Write ``students``, and append what became of each student statement to ``outcomes``."""
-
-    def apply(base: Store, pending: DataFrame, commit: Commit) -> None:
-        students = base.read("students", initial)
-        judged = commit.append("outcomes", judge_student_changes(students, pending).drop("old"))
-        commit.replace("students", apply_changes(students, judged.where(took_effect()), "row_id"))
-
-    _catch_up(store, changes.where(is_entity(STUDENT)), "outcomes", apply)
-
-
-def audit_students(store: Store, initial: DataFrame, changes: DataFrame) -> None:
-    """Write ``students``, and append the old and new image of each changed one to ``student_audit``."""
-
-    def apply(base: Store, pending: DataFrame, commit: Commit) -> None:
-        students, statements = base.read("students", initial), commit.append("statements", pending)
-        applied = materialize(judge_student_changes(students, statements).where(took_effect()))
-        log = base.read("student_audit") if "student_audit" in base else None
-        commit.append("student_audit", continue_log(log, applied.select(*audit_images(STUDENT_VALUES)), ["seq"]))
-        commit.replace("students", apply_changes(students, applied, "row_id"))
-
-    _catch_up(store, changes.where(is_entity(STUDENT)), "statements", apply)
+_ENTITIES = (GROUP, STUDENT)
 
 
 def change_roster(
@@ -50,72 +30,85 @@ def change_roster(
     initial: DataFrame,
     earlier_audit: DataFrame,
     changes: DataFrame,
-    reserved_ids: DataFrame,
+    reserved_ids: dict[str, int],
     may_replay: bool = True,
 ) -> None:
-    """Under all of the roster's rules: write ``roster_rows``, and append to ``roster_audit`` and ``failed_changes``.
+    """Keep ``roster_rows``, and append to ``roster_audit`` and ``failed_changes``.
 
-    The stored log begins with ``earlier_audit``. New ids lie above the ``entity`` and ``row_id`` of
-    ``reserved_ids`` and above all that were ever in use, which ``sequences`` keeps track of. A
-    statement keeps its id when it is run again. Unless ``may_replay``, none is: one that missed its
-    turn is then applied after the others.
+    The stored log begins with ``earlier_audit``. New ids lie above each entity's ``reserved_ids`` and above
+    all that were ever given out, which the property ``sequences`` keeps track of. For a statement that
+    missed its turn, the roster is rolled back to that turn through the log's old images, and the statements
+    since then run again with the ids that they had. Unless ``may_replay``, it is applied after the others.
     """
-    carried = earlier_audit.select(
-        *AUDIT_COLUMNS, F.lit(None).cast("bigint").alias("seq"), F.col("operation_timestamp").alias("effective_at")
-    )
-
-    def apply(base: Store, pending: DataFrame, commit: Commit) -> None:
-        last_ids = materialize(_highest_ids(store.read("sequences", initial), reserved_ids))
-        statements = commit.append("statements", fill_ids(last_ids, pending).select(*changes.columns))
-        batch, log = side_by_side(
-            store.spark,
-            lambda: apply_statements(base.read("roster_rows", initial), statements),
-            lambda: base.read("roster_audit") if "roster_audit" in base else commit.replace("roster_audit", carried),
-        )
-        side_by_side(
-            store.spark,
-            lambda: commit.append("roster_audit", continue_log(log, batch.audit, audit_order()).select(*log.columns)),
-            lambda: commit.append("failed_changes", batch.failed),
-            lambda: commit.replace_all({"roster_rows": batch.rows, "sequences": _highest_ids(last_ids, statements)}),
-        )
-
-    _catch_up(store, changes.where(is_known()), "statements", apply, may_replay)
+    unseen = STATEMENTS.unseen(store, changes.where(is_known()), "seq")
+    pending, batch = materialize_observed(unseen, size=F.count("*"), first=F.min("seq"))
+    if not batch["size"] and ROWS.name in store:
+        return
+    given_out = store.properties.get("sequences", reserved_ids)
+    last_ids = {entity: max(given_out[entity], reserved_ids[entity]) for entity in _ENTITIES}
+    with store.commit() as commit:
+        statements = ids_after(last_ids, fitted(pending, batch["size"]), batch["size"])
+        if ROWS.name not in store:
+            _open(commit, initial, earlier_audit)
+        elif may_replay and store.folders(STATEMENTS.name, lambda folder: folder.overlaps("seq", batch["first"])):
+            statements = statements.unionByName(_roll_back(commit, batch["first"]))
+        highest = {entity: F.greatest(_highest_id(entity), F.lit(last)) for entity, last in last_ids.items()}
+        statements, sequences = materialize_observed(statements, size=F.count("*"), **highest)
+        size = sequences.pop("size")
+        commit.properties["sequences"] = sequences
+        _apply(commit, fitted(statements, size), size)
 
 
 def extend_audit_trail(
     store: Store, initial: DataFrame, earlier_audit: DataFrame, changes: DataFrame, instalments: int
 ) -> None:
     """Change the roster in so many commits, each for an equal range of ``seq``, and never rewrite its log."""
-    reserved_ids = materialize(_highest_ids(changes, touches(earlier_audit)))
-    first, last = (bound or 0 for bound in changes.agg(F.min("seq"), F.max("seq")).first())
-    for instalment in range(1, instalments + 1):
-        due = changes.where(F.col("seq") <= first + (last - first) * instalment // instalments)
+    reserved_ids = highest_ids(initial, changes, touches(earlier_audit))
+    for due in equal_ranges(changes, "seq", instalments):
         change_roster(store, initial, earlier_audit, due, reserved_ids, may_replay=False)
 
 
-def _catch_up(
-    store: Store,
-    changes: DataFrame,
-    handled_table: str,
-    apply: Callable[[Store, DataFrame, Commit], None],
-    may_replay: bool = True,
-) -> None:
-    """Commit what ``apply`` makes of the statements to run and the store to start from, which may be an empty one."""
-    base, pending = store, changes
-    if handled_table in store:
-        handled = store.read(handled_table).select(*changes.columns)
-        pending = materialize(changes.join(handled, "seq", "left_anti"))
-        first = pending.agg(F.min("seq")).first()[0]
-        if first is None:
-            return
-        if may_replay and not handled.where(F.col("seq") > first).isEmpty():
-            base, pending = Store(store.spark), handled.unionByName(pending)
-    with store.commit() as commit:
-        for name in [name for name in commit.tables if name not in base]:
-            commit.drop(name)
-        apply(base, pending, commit)
+def highest_ids(*tables: DataFrame) -> dict[str, int]:
+    """Each entity's highest ``row_id`` in any of the tables, or 0 if it has none."""
+    ids = union_all(table.select(*ROW_KEY) for table in tables)
+    return {entity: highest or 0 for entity, highest in zip(_ENTITIES, ids.agg(*map(_highest_id, _ENTITIES)).first())}
 
 
-def _highest_ids(*tables: DataFrame) -> DataFrame:
-    ids = union_all(table.select(*ROW_KEY) for table in tables)
-    return ids.groupBy("entity").agg(F.max("row_id").alias("row_id"))
+def _open(commit: Commit, initial: DataFrame, earlier_audit: DataFrame) -> None:
+    timing = F.lit(None).cast("bigint").alias("seq"), F.col("operation_timestamp").alias("effective_at")
+    side_by_side(
+        commit.spark,
+        lambda: ROWS.append(commit, initial.select(*ROSTER_COLUMNS), initial.count()),
+        lambda: commit.append(AUDIT.name, earlier_audit.select(*AUDIT_COLUMNS, *timing), AUDIT.marks),
+    )
+
+
+def _roll_back(commit: Commit, seq: int) -> DataFrame:
+    """Undo the statements from ``seq`` on, and return them."""
+    undone, statements, _ = (log.take_back(commit, "seq", seq) for log in (AUDIT, STATEMENTS, FAILED))
+    _store_images(commit, first_per_key(touches(undone), ROW_KEY, ["audit_id"]), "before")
+    return statements
+
+
+def _apply(commit: Commit, statements: DataFrame, size: int) -> None:
+    rows, row_count = materialize_counted(rows_in_play(ROWS.read(commit), statements))
+    batch = apply_statements(rows, statements, size + row_count)
+    last_id, last_time = (commit.highest(AUDIT.name, mark) for mark in LOG_MARKS)
+    records = continue_log(batch.audit, audit_order(), last_id, last_time, batch.audit_size)
+    logged, *_ = side_by_side(
+        commit.spark,
+        lambda: AUDIT.append(commit, records.select(*AUDIT.read(commit).columns), batch.audit_size),
+        lambda: STATEMENTS.append(commit, statements, size),
+        lambda: FAILED.append(commit, batch.failed, size),
+    )
+    _store_images(commit, last_per_key(touches(fitted(logged, batch.audit_size)), ROW_KEY, ["audit_id"]), "after")
+
+
+def _store_images(commit: Commit, touched: DataFrame, image: str) -> None:
+    images, _ = materialize_counted(touched.select(*ROW_KEY, image))
+    present = images.where(F.col(image).isNotNull()).select(*ROW_KEY, f"{image}.*")
+    ROWS.replace_keys(commit, images.select(*ROW_KEY), present)
+
+
+def _highest_id(entity: str) -> Column:
+    return F.max(F.when(is_entity(entity), F.col("row_id")))

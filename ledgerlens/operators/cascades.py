@@ -13,7 +13,7 @@ from ledgerlens.operators.changes import DELETE, INSERT, as_first_inserts
 from ledgerlens.operators.relational import lookup, union_all
 from ledgerlens.operators.replay import replay_slices, slice_for_replay
 from ledgerlens.operators.timelines import SLICE, Timelines, descending, earlier_value
-from ledgerlens.sources.scratch import materialize
+from ledgerlens.sources.scratch import materialize_counted
 
 
 def cascaded_deletes(students: DataFrame, changes: DataFrame, group_deletes: DataFrame) -> DataFrame:
@@ -22,10 +22,11 @@ def cascaded_deletes(students: DataFrame, changes: DataFrame, group_deletes: Dat
     ``changes`` are the student statements, and ``group_deletes`` those deletes that took effect.
     """
     statements = union_all([changes.where(F.col("row_id").isNotNull()), as_first_inserts(students)])
-    doomed = materialize(_doomed(statements.select("row_id", "seq", "op", "group_id"), group_deletes))
+    doomed, _ = materialize_counted(_doomed(statements.select("row_id", "seq", "op", "group_id"), group_deletes))
     of_endangered = lookup(statements, doomed.select("row_id").distinct(), "row_id", "left_semi")
     dated = union_all([of_endangered, doomed]).groupBy("row_id", "seq", "op").agg(F.max("doom").alias("doom"))
-    lives = slice_for_replay(materialize(dated), ["row_id"], ["seq"])
+    dated, size = materialize_counted(dated)
+    lives = slice_for_replay(dated, ["row_id"], ["seq"], size)
     continues = F.col("survived") & (F.col(SLICE) < lives.last_slice)
 
     def survivors(walked: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def _doomed(statements: DataFrame, group_deletes: DataFrame) -> DataFrame:
     deletes = group_deletes.select(F.col("row_id").alias("group_id"), "seq", F.col("seq").alias("deleted_at"))
     exposed = lookup(statements, deletes.select("group_id").distinct(), "group_id", "left_semi")
     latest_first = [*descending(F.col("seq")), "row_id"]
-    timelines = Timelines.of(materialize(union_all([exposed, deletes])), ["group_id"], latest_first)
+    events, size = materialize_counted(union_all([exposed, deletes]))
+    timelines = Timelines.of(events, ["group_id"], latest_first, size=size)
     dated = timelines.look_back(doom=earlier_value(F.col("deleted_at"))).rows
     return dated.dropna(subset=["row_id", "doom"]).select("row_id", "seq", "op", "doom")
 

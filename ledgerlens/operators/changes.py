@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.relational import last_per_key, union_all
+from ledgerlens.operators.relational import first_per_key, last_per_key, union_all
 from ledgerlens.operators.timelines import Timelines, earlier_value
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
@@ -27,11 +27,14 @@ def as_first_inserts(table: DataFrame) -> DataFrame:
     return table.withColumns({"seq": F.lit(None).cast("bigint"), "op": F.lit(INSERT)})
 
 
-def judge_changes(table: DataFrame, changes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+def judge_changes(
+    table: DataFrame, changes: DataFrame, key: str, values: Sequence[str], size: int | None = None
+) -> DataFrame:
     """Each change with the ``outcome`` it has if all run one by one, and the ``old`` values it replaces.
 
     No replay is needed: after an INSERT the key is held and after a DELETE it is free, whether or
-    not the statement succeeded. The nearest earlier one of those two therefore decides.
+    not the statement succeeded. The nearest earlier one of those two therefore decides. A known
+    bound on the ``size`` of the batch spares counting it.
     """
     has_key, is_held = F.col(key).isNotNull(), F.coalesce("held", F.lit(False))
     outcome = (
@@ -43,7 +46,7 @@ def judge_changes(table: DataFrame, changes: DataFrame, key: str, values: Sequen
     )
     touched_rows = table.select(key, *values).join(changes.select(key).distinct(), key, "left_semi")
     histories = (
-        Timelines.of(changes.where(has_key), [key], ["seq"])
+        Timelines.of(changes.where(has_key), [key], ["seq"], size=size)
         .including(as_first_inserts(touched_rows))
         .look_back(held=earlier_value(F.when(is_op(INSERT, DELETE), is_op(INSERT))))
         .look_back(written=earlier_value(F.when(outcome.isin("inserted", "updated"), F.struct(*values))))
@@ -65,6 +68,13 @@ def apply_changes(table: DataFrame, applied: DataFrame, key: str) -> DataFrame:
     return untouched.unionByName(last.where(~is_op(DELETE)).select(*table.columns))
 
 
+def rolled_back(table: DataFrame, judged: DataFrame, key: str) -> DataFrame:
+    """The table before some judged changes, which are the latest of their keys. The first to take effect tells."""
+    first = first_per_key(judged.where(took_effect()).select(key, "seq", "old"), [key], ["seq"])
+    restored = first.where(F.col("old").isNotNull()).select(key, "old.*")
+    return table.join(first, key, "left_anti").unionByName(restored)
+
+
 def without_first_rows(table: DataFrame, key: str, count: int) -> tuple[DataFrame, int]:
     """The table less its ``count`` lowest keys, and how many rows that removes."""
     removed, last_removed = table.select(key).orderBy(key).limit(count).agg(F.count("*"), F.max(key)).first()

@@ -1,5 +1,7 @@
 """Id sequences, uniqueness screens and cascades, each judged against the roster before the batch."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,14 @@ def fill_ids(rows: DataFrame, changes: DataFrame) -> DataFrame:
     return explicit.unionByName(generated.select(*changes.columns, F.lit(True).alias("is_generated")))
 
 
+def ids_after(last_ids: Mapping[str, int], changes: DataFrame, size: int) -> DataFrame:
+    """Like ``fill_ids``, for ``size`` changes and sequences whose last values are known."""
+    lacks_id = is_op(INSERT) & F.col("row_id").isNull()
+    last = F.coalesce(*(F.when(is_entity(entity), F.lit(last_id)) for entity, last_id in last_ids.items()))
+    numbered = number_rows(changes.where(lacks_id), ["entity"], ["seq"], size=size)
+    return changes.where(~lacks_id).unionByName(numbered.withColumn("row_id", last + F.col("place")).drop("place"))
+
+
 def id_clashes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """For each INSERT with an id: whether the table or an earlier INSERT of the batch has that id."""
     inserts = changes.where(is_op(INSERT) & F.col("row_id").isNotNull()).select("seq", *ROW_KEY)

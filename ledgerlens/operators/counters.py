@@ -22,7 +22,9 @@ def membership_moves(applied: DataFrame) -> DataFrame:
     )
 
 
-def group_history(groups: DataFrame, moves: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+def group_history(
+    groups: DataFrame, moves: DataFrame, applied: DataFrame | None = None, size: int | None = None
+) -> DataFrame:
     """Every change of a group's row: its own ``applied`` statements, and an UPDATE per move while it exists.
 
     A floored counter has a closed form (Lindley, 1952). It is the running sum of the deltas plus
@@ -34,7 +36,7 @@ def group_history(groups: DataFrame, moves: DataFrame, applied: DataFrame | None
         F.col("delta") < 0, _lift(life["seq"], 1 - net)
     )
     steps = (
-        Timelines.of(moves if applied is None else union_all([moves, applied]), ["row_id"], ["seq"])
+        Timelines.of(moves if applied is None else union_all([moves, applied]), ["row_id"], ["seq"], size=size)
         .including(as_first_inserts(groups))
         .look_back(
             net=earlier_sum(F.col("delta")),

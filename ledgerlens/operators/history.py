@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.errors import ErrorCode, RefusedRequest
-from ledgerlens.functions.times import EPOCH, moment, since_epoch
+from ledgerlens.functions.times import EPOCH, MICROSECOND, moment, since_epoch
 from ledgerlens.operators.changes import DELETE, INSERT, is_op
 from ledgerlens.operators.constraints import ROW_KEY
 from ledgerlens.operators.relational import Order, first_per_key
@@ -28,6 +28,8 @@ AUDIT_COLUMNS = [
     *(f"{side}_{value}" for side in ("old", "new") for value in ("id", *IMAGE)),
 ]
 LOG_ORDER = ["operation_timestamp", "audit_id"]
+# What has to be known of a log's end in order to continue it.
+LOG_MARKS = ["audit_id", "effective_at"]
 
 
 def audit_images(values: Sequence[str]) -> list[Column]:
@@ -44,19 +46,19 @@ def audit_images(values: Sequence[str]) -> list[Column]:
     ]
 
 
-def continue_log(log: DataFrame | None, records: DataFrame, order: Order) -> DataFrame:
-    """Give new records the next ``audit_id`` values of the log, and the time ``effective_at``.
+def continue_log(records: DataFrame, order: Order, last_id: int | None, last_time: int | None, size: int) -> DataFrame:
+    """Give at most ``size`` records their ``audit_id`` and ``effective_at``, after a log's last id and microsecond.
 
     Statements aren't always stamped in the order in which they run. A record takes effect at its own
     time or that of a record before it, whichever is later, so that undoing by time keeps their order.
     """
-    last_id, last_time = (None, None) if log is None else log.agg(F.max("audit_id"), F.max("effective_at")).first()
     time = F.col("operation_timestamp")
-    counted = Timelines.of(records, [], order).look_back(earlier=earlier_sum(F.lit(1)), latest=earlier_max(time)).rows
-    return counted.select(
+    log_end = time if last_time is None else moment(EPOCH + last_time * MICROSECOND)
+    in_order = Timelines.of(records, [], order, size=size)
+    return in_order.look_back(earlier=earlier_sum(F.lit(1)), latest=earlier_max(time)).rows.select(
         (F.col("earlier") + (last_id or 0) + 1).alias("audit_id"),
         *records.columns,
-        F.greatest(time, "latest", moment(last_time) if last_time else time).alias("effective_at"),
+        F.greatest(time, "latest", log_end).alias("effective_at"),
     )
 
 

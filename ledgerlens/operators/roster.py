@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from ledgerlens.errors import ErrorCode
 from ledgerlens.operators.cascades import cascaded_deletes
 from ledgerlens.operators.changes import DELETE, INSERT, UPDATE, apply_changes, is_op, judge_changes, took_effect
-from ledgerlens.operators.constraints import GROUP, STUDENT, is_entity
+from ledgerlens.operators.constraints import GROUP, ROW_KEY, STUDENT, is_entity
 from ledgerlens.operators.counters import group_history, membership_moves
-from ledgerlens.operators.history import ROSTER_COLUMNS, audit_images
+from ledgerlens.operators.history import audit_images
 from ledgerlens.operators.relational import union_all
 from ledgerlens.operators.unique_names import refused_for_name
-from ledgerlens.sources.scratch import materialize
+from ledgerlens.sources.scratch import materialize, materialize_counted
 
 GROUP_VALUES = ["name", "c_val"]
 STUDENT_VALUES = ["group_id", "name"]
@@ -25,11 +25,11 @@ STUDENT_VALUES = ["group_id", "name"]
 
 @dataclass(frozen=True)
 class AppliedBatch:
-    """The new ``rows``, the ``failed`` statements, and one unnumbered ``audit`` record per changed row."""
+    """The ``failed`` statements, and at most ``audit_size`` unnumbered ``audit`` records, one per changed row."""
 
-    rows: DataFrame
     failed: DataFrame
     audit: DataFrame
+    audit_size: int
 
 
 def is_known() -> Column:
@@ -63,42 +63,67 @@ def recounted_groups(rows: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_changes(groups_of(rows), steps, "row_id")
 
 
-def apply_statements(rows: DataFrame, statements: DataFrame) -> AppliedBatch:
-    """What running known statements one by one would do, once every INSERT has its id."""
+def rows_in_play(rows: DataFrame, statements: DataFrame) -> DataFrame:
+    """The rows that the statements can change or depend on. A small batch is broadcast, and the rest only scanned.
+
+    Those are the rows and groups that they name, the members of the groups that they delete, the groups
+    that the named students are in, and the groups that hold a name that they want.
+    """
+
+    def mention(when: Column, kind: Column | str, value: str) -> Column:
+        return F.when(when, F.concat(F.lit(kind), F.lit(" "), F.col(value)))
+
+    itself, group = mention(F.lit(True), F.col("entity"), "row_id"), mention(is_entity(STUDENT), GROUP, "group_id")
+    name = mention(is_entity(GROUP), "name", "name")
+    dissolved = mention(is_entity(GROUP) & is_op(DELETE), "in", "row_id")
+    named = rows.join(statements, ROW_KEY, "left_semi")
+    wanted = statements.select(F.explode(F.array(itself, group, name, dissolved))).union(named.select(group))
+    membership = mention(is_entity(STUDENT), "in", "group_id")
+    offered = rows.withColumn("mention", F.explode(F.array(itself, name, membership)))
+    mentioned = offered.join(materialize(wanted.toDF("mention").distinct()), "mention", "left_semi")
+    return mentioned.select(*rows.columns).distinct()
+
+
+def apply_statements(rows: DataFrame, statements: DataFrame, size: int) -> AppliedBatch:
+    """What running known statements one by one would do, once every INSERT has its id.
+
+    Rows and statements together number ``size``.
+    """
     groups, students = groups_of(rows), students_of(rows)
-    judged_groups = materialize(_judge_groups(groups, statements.where(is_entity(GROUP))))
+    judged_groups, _ = materialize_counted(_judge_groups(groups, statements.where(is_entity(GROUP)), size))
     group_effects = judged_groups.where(took_effect())
 
     student_statements = statements.where(is_entity(STUDENT))
-    cascades = materialize(cascaded_deletes(students, student_statements, group_effects.where(is_op(DELETE))))
+    cascades, cascade_count = materialize_counted(
+        cascaded_deletes(students, student_statements, group_effects.where(is_op(DELETE)))
+    )
     with_cascades = union_all([student_statements, cascades.withColumn("is_cascade", F.lit(True))])
-    judged_students = materialize(judge_changes(students, with_cascades, "row_id", STUDENT_VALUES))
+    judged_students, student_count = materialize_counted(
+        judge_changes(students, with_cascades, "row_id", STUDENT_VALUES, size + cascade_count)
+    )
     student_effects = judged_students.where(took_effect())
 
     # A cascade moves no counter: its group is already gone.
     moves = membership_moves(student_effects.where(F.col("is_cascade").isNull()))
-    group_steps = materialize(group_history(groups, moves, group_effects))
+    group_steps, step_count = materialize_counted(group_history(groups, moves, group_effects, 2 * size))
 
-    new_rows = _of_both(
-        apply_changes(groups, group_steps, "row_id"), apply_changes(students, student_effects, "row_id")
-    )
     failed = union_all([judged_groups.drop("old"), judged_students.drop("old", "is_cascade")]).where(~took_effect())
     error_code = F.when(F.col("outcome") == "already_exists", ErrorCode.ID_TAKEN.value).when(
         F.col("outcome") == "name_taken", ErrorCode.NAME_TAKEN.value
     )
     return AppliedBatch(
-        rows=new_rows.select(*ROSTER_COLUMNS),
         failed=failed.withColumn("error_code", error_code),
         audit=_of_both(
             group_steps.select(*audit_images(GROUP_VALUES)),
             student_effects.select(*audit_images(STUDENT_VALUES)),
         ),
+        audit_size=step_count + student_count,
     )
 
 
-def _judge_groups(groups: DataFrame, statements: DataFrame) -> DataFrame:
+def _judge_groups(groups: DataFrame, statements: DataFrame, size: int) -> DataFrame:
     refused = refused_for_name(groups, statements)
-    allowed = judge_changes(groups, statements.join(refused, "seq", "left_anti"), "row_id", ["name"])
+    allowed = judge_changes(groups, statements.join(refused, "seq", "left_anti"), "row_id", ["name"], size)
     return union_all([allowed, statements.join(refused, "seq").withColumn("outcome", F.lit("name_taken"))])
 
 

@@ -15,7 +15,7 @@ from ledgerlens.operators.changes import DELETE, INSERT, UPDATE, as_first_insert
 from ledgerlens.operators.relational import lookup, union_all
 from ledgerlens.operators.replay import replay_slices, slice_for_replay
 from ledgerlens.operators.timelines import SLICE, rows_before
-from ledgerlens.sources.scratch import materialize
+from ledgerlens.sources.scratch import materialize_counted
 
 # The kinds of row that open a slice: a row that exists with its name, and a name's number of holders.
 _EXISTS, _HOLDERS = "EXISTS", "HOLDERS"
@@ -28,9 +28,10 @@ def refused_for_name(table: DataFrame, changes: DataFrame) -> DataFrame:
     claims = table.unionByName(changes.where(is_op(INSERT, UPDATE)).select("row_id", "name")).dropna()
     contested = claims.groupBy("name").agg((F.min("row_id") < F.max("row_id")).alias("contested")).where("contested")
     rivals = lookup(claims, contested, "name", "left_semi").select("row_id").distinct()
-    involved = materialize(lookup(union_all([changes, as_first_inserts(table)]), rivals, "row_id", "left_semi"))
+    events = union_all([changes, as_first_inserts(table)])
+    involved, size = materialize_counted(lookup(events, rivals, "row_id", "left_semi"))
 
-    statements = slice_for_replay(involved.where(F.col("seq").isNotNull()), [], ["seq"])
+    statements = slice_for_replay(involved.where(F.col("seq").isNotNull()), [], ["seq"], size)
     initial = involved.where(F.col("seq").isNull()).withColumn(SLICE, F.lit(-1))
     results = replay_slices(
         statements,

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.maintenance.roster import audit_students, change_roster, change_students, extend_audit_trail
+from ledgerlens.maintenance.roster import change_roster, extend_audit_trail, highest_ids
+from ledgerlens.maintenance.students import AUDIT, OUTCOMES, change_students
 from ledgerlens.operators.constraints import STUDENT, cascade_fates, is_entity
 from ledgerlens.operators.history import AUDIT_COLUMNS
 from ledgerlens.operators.roster import groups_of, recounted_groups, students_of
+from ledgerlens.operators.timelines import number_rows
+from ledgerlens.sources.parted_table import REVISION
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import optional_table, read_table, read_tables, stream_table
 from ledgerlens.streaming.batches import drain
@@ -21,25 +24,30 @@ def keyed_changes_apply(spark: SparkSession, data_dir: str, output: str | None =
     Each statement sees the effect of those before it. Its outcome is ``inserted``, ``updated`` or
     ``deleted``, or else ``already_exists``, ``not_found``, or ``error`` for an unknown op or an INSERT
     without an id. Groups play no part. Writes ``students`` and appends to ``outcomes``. If a statement
-    turns up after later ones were applied, both tables are rebuilt as if it had come in time.
+    turns up after later ones were applied, those of its student alone are judged again.
     """
     store = Store(spark, output)
     rows, changes = read_tables(spark, data_dir, *_INPUTS)
     change_students(store, students_of(rows), changes)
-    return store.read("outcomes").select("seq", "op", "row_id", "outcome")
+    return OUTCOMES.read(store).select("seq", "op", "row_id", "outcome")
 
 
-def audit_log_capture(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def audit_log_capture(
+    spark: SparkSession, data_dir: str, output: str | None = None, stored_ids: bool = False
+) -> DataFrame:
     """Log the old and new image of every student that the new statements change, and return the log.
 
     A statement that fails leaves no record, while an update that alters nothing does. Writes ``students``
-    and appends to ``student_audit``. If a statement turns up after later ones were applied, both tables
-    are rebuilt as if it had come in time.
+    and appends to ``student_audit``, where a record keeps its id for good. If a statement turns up after
+    later ones were applied, the records that it proves wrong are listed in ``student_audit_revoked``, and
+    their corrections get new ids. The result numbers the standing records by ``seq``, unless you ask for
+    their ``stored_ids``. The two differ only after such a statement.
     """
     store = Store(spark, output)
     rows, changes = read_tables(spark, data_dir, *_INPUTS)
-    audit_students(store, students_of(rows), changes)
-    return store.read("student_audit").drop("effective_at")
+    change_students(store, students_of(rows), changes, audited=True)
+    log = AUDIT.read(store).drop("row_id", "effective_at", REVISION)
+    return log if stored_ids or store.version == 1 else number_rows(log, [], ["seq"], "audit_id")
 
 
 def roster_changes_apply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,12 +60,12 @@ def roster_changes_apply(spark: SparkSession, data_dir: str, output: str | None
 
     Writes ``roster_rows`` and appends to ``failed_changes`` and ``roster_audit``. That log continues the
     input's, if there is one, and also holds the cascades and the counter updates. No id is ever given out
-    twice. If a statement turns up after later ones were applied, the tables are rebuilt as if it had
-    come in time.
+    twice. If a statement turns up after later ones were applied, those are undone and run again behind it,
+    and the log is rewritten from there. For a log that never changes, see ``roster_audit_trail``.
     """
     store = Store(spark, output)
     rows, changes = read_tables(spark, data_dir, *_INPUTS)
-    change_roster(store, rows, optional_table(spark, data_dir, "roster_audit"), changes, reserved_ids=changes)
+    change_roster(store, rows, optional_table(spark, data_dir, "roster_audit"), changes, highest_ids(rows, changes))
     return store.read("roster_rows")
 
 

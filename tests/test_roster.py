@@ -5,6 +5,7 @@ import pytest
 
 from ledgerlens.errors import RefusedRequest
 from ledgerlens.operators import history
+from ledgerlens.plans import plain_sql
 from ledgerlens.plans.roster.changes import (
     audit_log_capture,
     cascade_delete,
@@ -17,7 +18,7 @@ from ledgerlens.plans.roster.history import audit_gap_check, roster_restore, ros
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import read_table
 from tests import models, odd_tables
-from tests.support import bag, records, stopped_at_commit, write_tables
+from tests.support import assert_matches_sql, bag, records, stopped_at_commit, stored_rows_read, write_tables
 
 NOON = datetime(2025, 7, 1, 12)
 
@@ -119,6 +120,54 @@ def test_two_batches_and_a_rerun_equal_one_batch(spark, tables, tmp_path, job, a
     assert bag(Store(spark, in_steps).read("students")) == bag(Store(spark, at_once).read("students"))
 
 
+def test_statements_in_any_order_leave_every_published_record_as_it_was(spark, tables, output, tiny_parts):
+    roster, published = odd_tables.roster(Random(5), statements=240, students=12), bag([])
+    changes = Random(0).sample(roster["roster_changes"], len(roster["roster_changes"]))
+    for start in range(0, len(changes), 70):
+        batch = tables(roster_rows=roster["roster_rows"], roster_changes=changes[start : start + 80])
+        log = audit_log_capture(spark, batch, output)
+        assert published <= (published := bag(Store(spark, output).read("student_audit")))
+
+    whole = tables(**roster)
+    assert_matches_sql(log, plain_sql(audit_log_capture), whole)
+    assert_matches_sql(keyed_changes_apply(spark, whole, output), plain_sql(keyed_changes_apply), whole)
+    revoked = bag(Store(spark, output).read("student_audit_revoked").select("audit_id"))
+    standing = bag(audit_log_capture(spark, whole, output, stored_ids=True).select("audit_id"))
+    assert revoked and revoked + standing == bag(zip(range(1, len(published) + 1)))
+
+
+def test_a_late_statement_reads_only_the_later_statements_near_its_key(spark, tables, output, tiny_parts):
+    def update(seq, row_id, op="UPDATE"):
+        return seq, "STUDENT", op, row_id, None, f"name {seq}", None, "ann", NOON
+
+    rows = [(row_id, "STUDENT") for row_id in range(300)]
+    for first in (1000, 2000, 3000):
+        batch = [update(first + row_id, row_id) for row_id in range(300)]
+        keyed_changes_apply(spark, tables(roster_rows=rows, roster_changes=batch), output)
+    late = tables(roster_rows=[], roster_changes=[update(2500, 7, "DELETE")])
+    with stored_rows_read(output) as read:
+        outcomes = keyed_changes_apply(spark, late, output)
+
+    assert 0 < read["outcomes"] < 35 and 0 < read["students"] < 35
+    expected = {1007: "updated", 2007: "updated", 2500: "deleted", 3007: "not_found"}
+    assert bag(outcomes.where("row_id = 7").select("seq", "outcome")) == bag(expected.items())
+    store = Store(spark, output)
+    assert store.read("students").count() == 299 and store.read("outcomes").count() == 902
+
+
+def test_late_statements_roll_the_roster_back_only_to_their_turn(spark, tables, output, tiny_parts):
+    roster = odd_tables.roster(Random(6), statements=150)
+    changes = sorted(change for change in roster["roster_changes"] if change[3] is not None)
+    late = changes[80::9]
+    for batch in (changes[:60], [change for change in changes[60:] if change not in late]):
+        roster_changes_apply(spark, tables(roster_rows=roster["roster_rows"], roster_changes=batch), output)
+    with stored_rows_read(output) as read:
+        roster_changes_apply(spark, tables(roster_rows=[], roster_changes=late), output)
+    assert 0 < read["statements"] <= len(changes) - 60 - len(late)
+    whole = tables(roster_rows=roster["roster_rows"], roster_changes=changes, roster_audit=[])
+    assert_equals_one_by_one(spark, whole, output)
+
+
 def test_counters_equal_one_by_one(spark, data_dir):
     after = applied_one_by_one(data_dir, "STUDENT").rows
     groups = [row for row in records(data_dir, "roster_rows") if row.entity == "GROUP"]
