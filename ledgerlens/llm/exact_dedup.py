@@ -3,34 +3,34 @@
 The index holds each distinct text once, as the row that stays, in the bucket that the leading bits
 of its hash select::
 
-    <root>/_commits/00000002.json                  the directory, and where each bucket lies
-    <root>/pages_2/v2-3f9c01ab/bucket=13/...       the entries of bucket 13
-    <root>/pages_2/v2-3f9c01ab/bucket=0/...        which entry each document of that batch belongs to
+    <root>/directory/v2-3f9c01ab/...                 the slots, in one file per owner's range of hashes
+    <root>/pages_2/v2-3f9c01ab/kind=entries/...      the buckets that batch 2 wrote, in order of their hashes
+    <root>/pages_2/v2-3f9c01ab/kind=members/...      which entry each document of that batch belongs to
 
 Adding a batch splits the buckets that it overfills, and rewrites only the buckets that it touches.
-Each task owns a range of hashes. A batch becomes visible at once and whole, or not at all.
+Each task owns a range of hashes, and receives only that range of the directory. A batch becomes
+visible at once and whole, or not at all.
 """
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ledgerlens.llm.frames import by_key_range, shuffles_released, staged, text_bytes
+from ledgerlens.llm.frames import by_key_range, match_keys, range_starts, shuffles_released, staged, text_bytes
 from ledgerlens.llm.hash_chains import HASH_BITS, Equality, collapse_copies, fill_buckets
-from ledgerlens.llm.hash_directory import Directory, local_depths
+from ledgerlens.llm.hash_directory import Directory, prefix_range, split_buckets
 from ledgerlens.llm.tasks import Columns, computed_fields, map_batches
+from ledgerlens.operators.relational import union_all
 from ledgerlens.sources.store import Layout, Store
 
-# The directory has at most 2 ** MAX_DEPTH slots. Beyond that buckets grow, which their streaming owners don't mind.
-MAX_DEPTH = 20
-
 _ENTRY_OVERHEAD_BYTES = 128
-_MEMBER_PAGES = 0
-_PAGES = Layout(options={"compression": "zstd"}, partition_by="bucket")
+# However long its texts are, a bucket has room for this many, so that no single text makes the directory double.
+_LEAST_ENTRIES = 8
+# Scans are told to skip all but the touched stretch of each of 2 ** _SCAN_RANGE_BITS ranges of hashes.
+_SCAN_RANGE_BITS = 6
 
 
 class TextIndex:
@@ -52,77 +52,92 @@ class TextIndex:
 
     @property
     def directory(self) -> Directory:
-        return Directory.of(self._tables)
+        if not self._store.version:
+            return Directory.empty(self._store.spark)
+        return Directory(self._store.read("directory"), self._store.properties["depth"])
 
     def add(self, docs: DataFrame, name: str | None = None) -> "TextIndex":
         """Add a batch of documents with the columns of the earlier ones. A named batch is added only once."""
-        names = self._store.properties.get("names", [])
+        names, batch = self._store.properties.get("names", []), self._store.version + 1
         if name is not None and name in names:
             return self
-        arrivals = _as_entries(docs, self._store.version + 1)
-        if self._store.version and arrivals.schema.simpleString() != self._schema.simpleString():
+        arrivals = _as_entries(docs, batch)
+        if batch > 1 and arrivals.schema.simpleString() != self._pages(1, "entries").schema.simpleString():
             raise ValueError("the documents don't have the columns of those in the index")
-        loads, touched = self._measure(docs)
-        directory = self.directory.grown(loads, self._bucket_bytes)
-
         entries = map_batches(arrivals, partial(collapse_copies, equality=self._equality), arrivals.schema.toNullable())
-        if touched:
-            entries = entries.unionByName(self._read(touched))
-        ranges = by_key_range(entries, "hash").sortWithinPartitions("hash", F.asc_nulls_last("link"))
-        pages = map_batches(ranges, partial(fill_buckets, equality=self._equality), entries.schema)
-        bucket = F.when(F.col("members").isNull(), _bucket_of_hash(directory)).otherwise(_MEMBER_PAGES)
-
-        table = f"pages_{self._store.version + 1}"
-        written = set(directory.slots[directory.totals(loads) > 0].tolist())
-        stored = self._tables
-        tables = {number: table if number in written else stored.get(number) for number in directory.slots.tolist()}
-        batches = [*self._batches, table] if written else self._batches
-        properties = {"buckets": sorted(tables.items()), "batches": batches, "schema": entries.schema.jsonValue()}
-        with shuffles_released(docs.sparkSession), self._store.commit(names=[*names, name], **properties) as commit:
-            commit.export(table, pages.withColumn("bucket", bucket), _PAGES)
+        keys, touched = staged(self._keys_of(docs)), self.directory.slots
+        if batch > 1:
+            touched = staged(self.directory.locate(keys).select("bucket", "local_depth", "batch").distinct())
+            stored = self._entries_of(touched)
+            entries = union_all([entries, stored.drop("bucket")])
+            keys = staged(keys.union(stored.select(*keys.columns)).distinct())
+        buckets = staged(self._split(keys))
+        directory = self.directory.replacing(touched, buckets, batch)
+
+        first_hashes = directory.slots.withColumn("hash", F.shiftleft("slot", HASH_BITS - directory.depth))
+        layout = Layout("parquet", {"compression": "zstd", "parquet.block.size": str(self._bucket_bytes)}, "kind")
+        with shuffles_released(docs.sparkSession), self._store.commit(names=[*names, name]) as commit:
+            commit.export(f"pages_{batch}", self._filled(buckets, entries), layout)
+            commit.replace("directory", by_key_range(first_hashes, "hash").sortWithinPartitions("slot").drop("hash"))
+            commit.properties["depth"] = directory.depth
         return self
 
+    def add_new(self, docs: DataFrame) -> "TextIndex":
+        """Add the rows whose ``doc_id`` the index doesn't yet hold with that text, so a table may be given again."""
+        if not self._store.version:
+            return self.add(docs)
+        identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _checksum())
+        known = self._members.select(F.struct("doc_id", "arrival.checksum").alias("identity"))
+        new = staged(docs.select(identity.alias("identity")).subtract(known))
+        return self if new.isEmpty() else self.add(match_keys(docs, identity, new))
+
     def kept_documents(self) -> DataFrame:
         """The rows that stay, with all their columns."""
-        return self._read(self._filled_buckets).select("row.*")
+        return self._entries.select("row.*")
 
     def report(self) -> DataFrame:
         """For every row added: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
         The digest is that of the normalized text.
         """
-        pages = self._read([(_MEMBER_PAGES, table) for table in self._batches])
-        members = pages.select("hash", "link", F.inline("members")).hint("merge")
         kept = F.col("doc_id").alias("keep_id"), F.col("arrival").alias("kept_arrival")
-        entries = self._read(self._filled_buckets).select("hash", "link", *kept, "group_size", "text_sha256")
+        entries = self._entries.select("hash", "link", *kept, "group_size", "text_sha256")
         is_kept = (F.col("arrival") == F.col("kept_arrival")).alias("kept")
-        return members.join(entries, ["hash", "link"]).select("doc_id", "keep_id", "group_size", is_kept, "text_sha256")
-
-    @property
-    def _tables(self) -> dict[int, str | None]:
-        """The table that holds each bucket's entries, None for an empty bucket."""
-        return dict(self._store.properties.get("buckets", [(1, None)]))
+        joined = self._members.hint("merge").join(entries, ["hash", "link"])
+        return joined.select("doc_id", "keep_id", "group_size", is_kept, "text_sha256")
 
     @property
-    def _filled_buckets(self) -> list[tuple[int, str]]:
-        return [(bucket, table) for bucket, table in self._tables.items() if table]
+    def _entries(self) -> DataFrame:
+        """All buckets of the latest batch are current. Of the earlier ones, the directory tells which still are."""
+        latest = self._store.version
+        entries = self._pages(latest, "entries")
+        if latest == 1:
+            return entries
+        earlier = self.directory.slots.where(F.col("batch") < latest).drop("slot").distinct()
+        return entries.unionByName(self._entries_of(staged(earlier)))
 
     @property
-    def _batches(self) -> list[str]:
-        return self._store.properties.get("batches", [])
-
-    @property
-    def _schema(self) -> StructType:
-        if not self._store.version:
-            raise LookupError(f"{self._store.root} holds no index")
-        return StructType.fromJson(self._store.properties["schema"])
-
-    def _read(self, pages: list[tuple[int, str]]) -> DataFrame:
-        folders = [f"{self._store.folders(table)[0]}/bucket={bucket}" for bucket, table in pages]
-        return self._store.spark.read.schema(self._schema).parquet(*folders)
-
-    def _measure(self, docs: DataFrame) -> tuple[np.ndarray, list[tuple[int, str]]]:
-        """The bytes per hash prefix that adding ``docs`` will write, and the stored buckets among them."""
+    def _members(self) -> DataFrame:
+        pages = union_all(self._pages(batch, "members") for batch in range(1, self._store.version + 1))
+        return pages.select("hash", "link", F.inline("members"))
+
+    def _pages(self, batch: int, kind: str) -> DataFrame:
+        return self._store.read(f"pages_{batch}").where(F.col("kind") == kind).drop("kind")
+
+    def _entries_of(self, buckets: DataFrame) -> DataFrame:
+        """Pages are sorted by hash in row groups of a bucket's size, so those of other buckets are mostly skipped."""
+        (first, last), wanted = prefix_range(HASH_BITS), {}
+        ranges = buckets.groupBy("batch", F.shiftright(first, HASH_BITS - _SCAN_RANGE_BITS))
+        for batch, _, lowest, highest in ranges.agg(F.min(first), F.max(last)).where("batch > 0").collect():
+            wanted.setdefault(batch, []).append(F.col("hash").between(lowest, highest))
+        scans = (
+            self._pages(batch, "entries").where(reduce(or_, own)).withColumn("batch", F.lit(batch))
+            for batch, own in (wanted or {1: [F.lit(False)]}).items()
+        )
+        page = F.struct("batch", "bucket")
+        return match_keys(union_all(scans), page, buckets.select(page)).drop("batch")
+
+    def _keys_of(self, docs: DataFrame) -> DataFrame:
         equality = self._equality
 
         def describe(texts: pa.Array) -> Columns:
@@ -130,32 +145,34 @@ class TextIndex:
             return list(map(equality.hash, keys)), list(map(len, keys))
 
         described = computed_fields(describe, "hash long, size long", text_bytes())
-        keys = staged(docs.select(F.inline(F.array(described))).distinct())
-        touched = self._filled_buckets
-        if touched:
-            reached = {row[0] for row in keys.select(_bucket_of_hash(self.directory)).distinct().collect()}
-            touched = [(bucket, table) for bucket, table in touched if bucket in reached]
-            keys = staged(keys.union(self._read(touched).select(*keys.columns)).distinct())
-
-        # Prefixes are long enough for a bucket of average load to be split three more times.
-        load = F.sum(F.col("size") + _ENTRY_OVERHEAD_BYTES)
-        full_buckets = (keys.agg(load).first()[0] or 0) // self._bucket_bytes
-        bits = min(MAX_DEPTH, max(self.directory.depth, full_buckets.bit_length()) + 3)
-        prefixes, sizes = keys.groupBy(F.shiftright("hash", HASH_BITS - bits)).agg(load).toArrow().columns
-        loads = np.zeros(1 << bits, np.int64)
-        loads[prefixes.to_numpy()] = sizes.to_numpy()
-        return loads, touched
+        return docs.select(F.inline(F.array(described))).distinct()
+
+    def _split(self, keys: DataFrame) -> DataFrame:
+        """Prefixes are taken long enough for a bucket of average load to be split three more times."""
+        load = F.least(F.col("size") + _ENTRY_OVERHEAD_BYTES, F.lit(self._bucket_bytes // _LEAST_ENTRIES))
+        full_buckets = (keys.agg(F.sum(load)).first()[0] or 0) // self._bucket_bytes
+        bits = min(max(self.directory.depth, full_buckets.bit_length()) + 3, HASH_BITS - 1)
+        return split_buckets(self.directory.locate(keys.withColumn("load", load)), self._bucket_bytes, bits)
+
+    def _filled(self, buckets: DataFrame, entries: DataFrame) -> DataFrame:
+        """Each owner finds among its entries, in their order, a row for every bucket that begins."""
+        starts = F.explode(range_starts(self._store.spark, *prefix_range(HASH_BITS))).alias("hash")
+        owned = by_key_range(union_all([entries, buckets.select("bucket", starts)]), "hash")
+        in_order = owned.sortWithinPartitions("hash", F.asc_nulls_last("bucket"), F.asc_nulls_last("link"))
+        pages = map_batches(in_order, partial(fill_buckets, equality=self._equality), entries.schema)
+        return pages.withColumn("kind", F.when(F.col("members").isNull(), "entries").otherwise("members"))
 
 
 def _as_entries(docs: DataFrame, batch: int) -> DataFrame:
     """Each document as the entry of a group of its own. The tasks fill in the columns that are null here."""
-    arrival = F.struct(F.lit(batch).alias("batch"), F.monotonically_increasing_id().alias("serial"))
+    arrival = F.struct(F.lit(batch).alias("batch"), F.monotonically_increasing_id().alias("serial"), _checksum())
     unknown = {
         "hash": "long",
+        "bucket": "long",
         "link": "int",
         "size": "long",
         "text_sha256": "string",
-        "members": "array<struct<doc_id long, arrival struct<batch int, serial long>>>",
+        "members": "array<struct<doc_id long, arrival struct<batch int, serial long, checksum long>>>",
     }
     return docs.select(
         *(F.lit(None).cast(kind).alias(name) for name, kind in unknown.items()),
@@ -167,10 +184,5 @@ def _as_entries(docs: DataFrame, batch: int) -> DataFrame:
     )
 
 
-def _bucket_of_hash(directory: Directory) -> Column:
-    """Look ``hash`` up in the directory, which reaches the tasks as one byte per slot: its bucket's depth."""
-    slot = F.shiftright("hash", HASH_BITS - directory.depth).cast("int")
-    depths = F.lit(local_depths(directory.slots).astype(np.uint8).tobytes())
-    depth = F.ascii(F.substring(depths, slot + 1, 1).cast("string"))
-    with_leading_one = F.col("hash").bitwiseOR(F.lit(-(1 << HASH_BITS)))
-    return F.call_function("shiftrightunsigned", with_leading_one, HASH_BITS - depth)
+def _checksum() -> Column:
+    return F.xxhash64(text_bytes()).alias("checksum")

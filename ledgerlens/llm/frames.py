@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.numbers import floor_divide
 from ledgerlens.session import task_count
 from ledgerlens.sources.scratch import new_folder
 
@@ -59,9 +60,24 @@ def join_fields(rows: DataFrame, key: Column, table: DataFrame, how: str = "left
     return _unpack(rows.join(packed, key.eqNullSafe(F.col(name)[table_key]), how), name, skip=1)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Broadcast a narrow table if a count shows that it is small. That spares the texts a shuffle."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+def match_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``key`` is in the one column of ``keys``, or with ``left_anti`` the others.
+
+    If the keys are few, the rows aren't shuffled.
+    """
+    name = unused_name(rows, "_key")
+    return rows.join(broadcast_if_small(keys.toDF(name)), key == F.col(name), how)
+
+
+def broadcast_if_small(table: DataFrame, *arrays: str) -> DataFrame:
+    """Broadcast a narrow table if it ``is_small``. That spares the texts a shuffle."""
+    return F.broadcast(table) if is_small(table, *arrays) else table
+
+
+def is_small(table: DataFrame, *arrays: str) -> bool:
+    """Whether a count of the rows, and of the elements of the named arrays, allows a broadcast."""
+    size = sum((F.coalesce(F.array_size(name), F.lit(0)) for name in arrays), F.lit(1))
+    return (table.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_ROWS
 
 
 def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
@@ -86,7 +102,17 @@ def uniform(hashed: Column) -> Column:
 def by_key_range(rows: DataFrame, key: str) -> DataFrame:
     """Give each task one of equal, ascending ranges of a uniform 63-bit key. That takes no sampling pass."""
     tasks = task_count(rows.sparkSession)
-    return rows.repartitionById(tasks, F.shiftright(F.shiftright(key, 32) * tasks, 31).cast("int"))
+    return rows.repartitionById(tasks, _owner(F.col(key), tasks).cast("int"))
+
+
+def range_starts(spark: SparkSession, first: Column, last: Column) -> Column:
+    """Where the keys from ``first`` to ``last`` begin in each task of ``by_key_range`` that gets some of them."""
+    tasks = task_count(spark)
+
+    def start(owner: Column) -> Column:
+        return F.greatest(first, F.shiftleft(floor_divide(F.shiftleft(owner, 31) + (tasks - 1), tasks), 32))
+
+    return F.transform(F.sequence(_owner(first, tasks), _owner(last, tasks)), start)
 
 
 @contextmanager
@@ -109,6 +135,10 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _owner(key: Column, tasks: int) -> Column:
+    return F.shiftright(F.shiftright(key, 32) * tasks, 31)
+
+
 def _unpack(rows: DataFrame, name: str, skip: int = 0) -> DataFrame:
     fields = rows.schema[name].dataType.names[skip:]
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

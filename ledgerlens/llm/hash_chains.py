@@ -58,11 +58,12 @@ def collapse_copies(batches: Iterator[pa.RecordBatch], equality: Equality) -> It
 def fill_buckets(batches: Iterator[pa.RecordBatch], equality: Equality) -> Iterator[Columns]:
     """Merge the entries of a key range into one per text, and move their lists to member pages.
 
-    Entries arrive by hash, and stored ones first and by link, so links never change. Only the chain
-    of the latest hash is held between slices, however large the range or a group of copies is.
+    Entries arrive by hash, and stored ones first and by link, so links never change. Between them, a row
+    with a ``bucket`` marks where that begins. Only the chain of the latest hash is held between slices,
+    however large the range or a group of copies is.
     """
     open_chain = []
-    for part in (batch[rows] for batch in batches for rows in slices_by_bytes(_texts(batch))):
+    for part in (batch[rows] for batch in _in_buckets(batches) for rows in slices_by_bytes(_texts(batch))):
         part = pa.concat_batches([*open_chain, part])
         groups = _chain(part, equality)
         links = np.empty(len(part), np.int32)
@@ -79,6 +80,13 @@ def fill_buckets(batches: Iterator[pa.RecordBatch], equality: Equality) -> Itera
     yield from (entries.columns for entries in open_chain)
 
 
+def _in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    buckets = pa.nulls(1, pa.int64())
+    for batch in batches:
+        buckets = pc.fill_null_forward(pa.concat_arrays([buckets[-1:], batch["bucket"]]))
+        yield _replaced(batch, bucket=buckets[1:]).filter(batch["bucket"].is_null())
+
+
 def _chain(batch: pa.RecordBatch, equality: Equality) -> list[_Group]:
     chains: dict[int, list[_Group]] = {}
     for row, key in enumerate(equality.keys(_texts(batch))):

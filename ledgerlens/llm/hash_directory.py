@@ -1,60 +1,73 @@
-"""The directory of an extendible hash table (Fagin et al., 1979).
+"""The directory of an extendible hash table (Fagin et al., 1979), as a table that no machine has to hold.
 
 It has ``2 ** depth`` slots, addressed by the leading bits of a hash. A bucket owns the slots that
 share its own, possibly shorter, prefix. Its number is that prefix behind a leading 1 bit, so the
 first bucket is 1, and bucket ``b`` splits into ``2b`` and ``2b + 1``.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm.arrays import offsets_of
+from ledgerlens.llm.frames import staged
+from ledgerlens.llm.hash_chains import HASH_BITS
 
 
 @dataclass(frozen=True)
 class Directory:
-    slots: np.ndarray
+    """Each ``slot`` with its ``bucket``, that bucket's ``local_depth``, and the ``batch`` that last wrote it."""
+
+    slots: DataFrame
+    depth: int
 
     @classmethod
-    def of(cls, buckets: Iterable[int]) -> "Directory":
-        """The directory of buckets that together cover all hashes."""
-        buckets = np.fromiter(buckets, np.int64)
-        first, stop = prefix_ranges(buckets, int(local_depths(buckets).max()))
-        order = np.argsort(first)
-        return cls(np.repeat(buckets[order], (stop - first)[order]))
-
-    @property
-    def depth(self) -> int:
-        return len(self.slots).bit_length() - 1
-
-    def totals(self, per_prefix: np.ndarray) -> np.ndarray:
-        """For each slot, its bucket's sum of a quantity that is known for all prefixes of one length."""
-        first, stop = prefix_ranges(self.slots, len(per_prefix).bit_length() - 1)
-        sums = offsets_of(per_prefix)
-        return sums[stop] - sums[first]
-
-    def split(self, is_chosen: np.ndarray) -> "Directory":
-        """Split the buckets of the chosen slots. The directory doubles if one of them has only a single slot."""
-        if (local_depths(self.slots[is_chosen]) == self.depth).any():
-            return Directory(np.repeat(self.slots, 2)).split(np.repeat(is_chosen, 2))
-        slots, chosen = self.slots.copy(), np.flatnonzero(is_chosen)
-        next_bit = chosen >> (self.depth - local_depths(slots[chosen]) - 1) & 1
-        slots[chosen] = 2 * slots[chosen] + next_bit
-        return Directory(slots)
-
-    def grown(self, load_per_prefix: np.ndarray, capacity: int) -> "Directory":
-        """Split buckets until each is within its capacity, or is down to one prefix of ``load_per_prefix``."""
-        is_overfull = (self.totals(load_per_prefix) > capacity) & (self.slots < len(load_per_prefix))
-        return self.split(is_overfull).grown(load_per_prefix, capacity) if is_overfull.any() else self
-
-
-def local_depths(buckets: np.ndarray) -> np.ndarray:
-    return np.frexp(buckets)[1].astype(np.int64) - 1
-
-
-def prefix_ranges(buckets: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each bucket, the range of the prefixes of ``bits`` bits that it holds."""
-    spare = bits - local_depths(buckets)
-    return (buckets << spare) - (1 << bits), ((buckets + 1) << spare) - (1 << bits)
+    def empty(cls, spark: SparkSession) -> "Directory":
+        return cls(spark.range(1, numPartitions=1).selectExpr("id slot", "1L bucket", "0 local_depth", "0 batch"), 0)
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add what the directory says about each row's ``hash``."""
+        return rows.withColumn("slot", F.shiftright("hash", HASH_BITS - self.depth)).join(self.slots, "slot")
+
+    def doubled(self, times: int) -> "Directory":
+        """The same buckets, each with ``2 ** times`` as many slots."""
+        finer = F.explode(F.sequence(F.shiftleft("slot", times), F.shiftleft(F.col("slot") + 1, times) - 1))
+        return Directory(self.slots.withColumn("slot", finer), self.depth + times)
+
+    def replacing(self, old: DataFrame, new: DataFrame, batch: int) -> "Directory":
+        """Hand the slots of the ``old`` buckets to the ``new`` ones, after doubling as often as those need."""
+        depth = max(self.depth, new.agg(F.max("local_depth")).first()[0] or 0)
+        others = Directory(self.slots.join(old, "bucket", "left_anti"), self.depth).doubled(depth - self.depth)
+        slot = F.explode(F.sequence(*prefix_range(depth)))
+        return Directory(others.slots.unionByName(new.withColumns({"slot": slot, "batch": F.lit(batch)})), depth)
+
+
+def split_buckets(located: DataFrame, capacity: int, bits: int) -> DataFrame:
+    """The buckets that those of the ``located`` keys split into until the ``load`` of each is within its capacity.
+
+    All splits are decided at once, from the load of every prefix of up to ``bits`` bits. A bucket whose keys
+    all have the same hash isn't split, since only its chain can tell them apart.
+    """
+    finest = (F.shiftright("hash", HASH_BITS - bits) + (1 << bits)).alias("finest")
+    totals = F.sum("load").alias("load"), F.min("hash").alias("lowest"), F.max("hash").alias("highest")
+    prefixes = staged(located.groupBy("bucket", "local_depth", finest).agg(*totals))
+    depth = F.explode(F.sequence("local_depth", F.lit(bits - 1)))
+    overfull = (
+        prefixes.withColumn("depth", depth)
+        .groupBy(F.call_function("shiftright", "finest", bits - F.col("depth")).alias("bucket"), "depth")
+        .agg(((F.sum("load") > capacity) & (F.min("lowest") < F.max("highest"))).alias("splits"))
+        .where("splits")
+    )
+    halves = overfull.select(F.explode(F.array(2 * F.col("bucket"), 2 * F.col("bucket") + 1)), F.col("depth") + 1)
+    return prefixes.select("bucket", "local_depth").union(halves).distinct().join(overfull, "bucket", "left_anti")
+
+
+def prefix_range(bits: int) -> tuple[Column, Column]:
+    """The first and the last prefix of ``bits`` bits that a row's bucket holds."""
+
+    def shifted(value: Column, places: Column) -> Column:
+        return F.call_function("shiftleft", value.cast("long"), places)
+
+    spare = bits - F.col("local_depth")
+    first = shifted(F.col("bucket") - shifted(F.lit(1), F.col("local_depth")), spare)
+    return first, first.bitwiseOR(F.bitwise_not(shifted(F.lit(-1), spare)))

@@ -83,9 +83,9 @@ def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4,
 def exact_duplicates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For each document, the one that stays among those that equal it but for white space.
 
-    Each folder's documents are added once to the index in ``output``, and the result covers all that it holds.
+    The documents that the index in ``output`` doesn't hold yet are added to it, and the result covers all of them.
     """
-    return TextIndex(spark, output).add(read_documents(spark, data_dir), name=data_dir).report()
+    return TextIndex(spark, output).add_new(read_documents(spark, data_dir)).report()
 
 
 def token_counts(

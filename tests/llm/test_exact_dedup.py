@@ -1,14 +1,15 @@
-import numpy as np
+from hashlib import sha256
+
 import pytest
 
 from ledgerlens.llm.exact_dedup import TextIndex
 from ledgerlens.llm.hash_chains import Equality
-from ledgerlens.llm.hash_directory import Directory
+from ledgerlens.llm.hash_directory import Directory, split_buckets
 from ledgerlens.llm.jobs import exact_duplicates
 from ledgerlens.llm.tables import read_documents
 from ledgerlens.plans import plain_sql
-from ledgerlens.sources.store import Store
-from tests.llm.corpora import frame
+from ledgerlens.sources.scratch import materialize
+from tests.llm.corpora import frame, write_corpus
 from tests.support import assert_matches_sql, bag, stopped_at_commit
 
 
@@ -19,13 +20,13 @@ def test_job_equals_its_sql_also_when_it_is_retried(spark, request, output, fold
         assert_matches_sql(exact_duplicates(spark, data_dir, output), plain_sql(exact_duplicates), data_dir)
 
 
-@pytest.mark.parametrize("hash_bits", [2, 63], ids=["colliding hashes", "whole hashes"])
+@pytest.mark.parametrize("hash_bits", [3, 63], ids=["colliding hashes", "whole hashes"])
 def test_two_batches_in_small_buckets_equal_one(spark, corpus_dir, output, hash_bits):
     docs, depths = read_documents(spark, corpus_dir), []
     for batch in ("doc_id % 4 = 1", "doc_id % 4 != 1"):
         index = TextIndex(spark, output, bucket_bytes=8000, equality=Equality(hash_bits=hash_bits))
         depths.append(index.add(docs.where(batch)).directory.depth)
-    assert 0 < depths[0] < depths[1]
+    assert 0 < depths[0] < depths[1] <= hash_bits
     assert_matches_sql(index.report(), plain_sql(exact_duplicates), corpus_dir)
     assert bag(index.kept_documents()) == bag(docs.join(index.report().where("kept"), "doc_id", "left_semi"))
 
@@ -37,8 +38,8 @@ def test_a_small_batch_rewrites_one_bucket_and_a_stopped_one_none(spark, output)
         TextIndex(spark, output, bucket_bytes=3000).add(frame(spark, [(500, "lost")]))
     index = TextIndex(spark, output, bucket_bytes=3000).add(frame(spark, [(100, "text  0")]))
 
-    tables = [table for _, table in Store(spark, output).properties["buckets"]]
-    assert tables.count("pages_2") == 1 < tables.count("pages_1")
+    batches = bag(index.directory.slots.dropDuplicates(["bucket"]).select("batch"))
+    assert batches[2,] == 1 < batches[1,]
     assert bag(index.kept_documents()) == bag([*rows[1:], (100, "text  0")])
     with pytest.raises(ValueError, match="columns"):
         index.add(frame(spark, [], "doc_id long, text string, extra int"))
@@ -57,8 +58,35 @@ def test_a_chain_may_span_several_slices_of_its_owner(spark):
     assert bag(report.drop("text_sha256")) == bag((number, number % 3, 3, number < 3) for number in range(9))
 
 
-def test_only_overfull_buckets_split_and_the_directory_doubles_for_them():
-    directory = Directory.of([1]).grown(np.array([4, 3, 1, 0, 1, 1, 1, 1]), capacity=4)
-    assert directory.slots.tolist() == [8, 9, 5, 5, 3, 3, 3, 3]
-    assert directory.grown(np.array([9, 0, 0, 0, 3, 0, 3, 0]), capacity=4).slots.tolist() == [8, 9, 5, 5, 6, 6, 7, 7]
-    assert Directory.of([3, 9, 5, 8]).slots.tolist() == directory.slots.tolist()
+def test_only_overfull_buckets_split_and_the_directory_doubles_for_them(spark):
+    def grown(directory, loads):
+        keys = frame(spark, [(prefix << 60, load) for prefix, load in enumerate(loads) if load], "hash long, load long")
+        located = directory.locate(keys)
+        after = directory.replacing(located, materialize(split_buckets(located, capacity=4, bits=3)), batch=1)
+        return Directory(materialize(after.slots), after.depth)
+
+    def buckets(directory):
+        return [row.bucket for row in directory.slots.orderBy("slot").collect()]
+
+    directory = grown(Directory.empty(spark), [4, 3, 1, 0, 1, 1, 1, 1])
+    assert buckets(directory) == [8, 9, 5, 5, 3, 3, 3, 3]
+    assert buckets(grown(directory, [0, 0, 9, 0, 3, 0, 3, 0])) == [8, 9, 5, 5, 6, 6, 7, 7]
+
+
+def test_the_directory_doubles_beyond_a_million_slots(spark):
+    directory = Directory.empty(spark)
+    located = directory.locate(frame(spark, [(0, 3), (1 << 42, 3)], "hash long, load long"))
+    directory = directory.replacing(located, materialize(split_buckets(located, capacity=4, bits=40)), batch=1)
+    assert (directory.depth, directory.slots.count()) == (21, 1 << 21)
+    assert bag(directory.locate(located.select("hash")).select("bucket")) == bag([(1 << 21,), ((1 << 21) + 1,)])
+
+
+def test_a_rerun_on_a_grown_table_equals_grouping_all_of_it(spark, tmp_path, output, texts):
+    for size in (30, len(texts)):
+        report = exact_duplicates(spark, write_corpus(tmp_path, enumerate(texts[:size])), output)
+    keys, expected = [b"".join(text.encode().split()) for text in texts], []
+    for doc_id, key in enumerate(keys):
+        group = [other for other, own in enumerate(keys) if own == key]
+        keep_id = min(group, key=lambda other: -len(texts[other]))
+        expected.append((doc_id, keep_id, len(group), doc_id == keep_id, sha256(key).hexdigest()))
+    assert bag(report) == bag(expected)
