@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 import ahocorasick
 
@@ -14,14 +15,27 @@ HOMOGLYPHS = {
     "l": "ӏ", "m": "мμ", "n": "ηп", "o": "оο", "p": "рρ", "q": "ԛ", "r": "г", "s": "ѕ", "t": "тτ", "u": "υ",
     "v": "ν", "w": "ԝω", "x": "хχ", "y": "уγ", "z": "ζ",
 }
+# Capitals that imitate another letter than their lower case does.
+CAPITAL_HOMOGLYPHS = {"h": "Η", "i": "İ", "n": "Ν", "y": "Υ"}
 # Digits and symbols that stand in for letters within a word.
 STAND_INS = {
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i"
 }
 # The soft hyphen and the zero-width characters.
 INVISIBLES = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
-
-_PLAIN_LETTERS = {glyph: plain for plain, glyphs in {**HOMOGLYPHS, "": INVISIBLES}.items() for glyph in glyphs}
+# The blocks of combining strokes, rings and accents that belong to no particular script.
+COMBINING_BLOCKS = ((0x0300, 0x036F), (0x0483, 0x0489), (0x1AB0, 0x1AFF), (0x1DC0, 0x1DFF), (0x20D0, 0x20FF))
+# Two letters that are matched as one, since "1", "I" and "l" stand for either.
+TWIN_LETTERS = ("l", "i")
+
+_MARKS = "".join(chr(point) for first, last in COMBINING_BLOCKS for point in range(first, last + 1))
+_BOTH_CASES = [(plain, glyphs + glyphs.upper()) for plain, glyphs in HOMOGLYPHS.items()]
+_PLAIN_LETTERS = {
+    glyph: plain
+    for plain, glyphs in [*_BOTH_CASES, *CAPITAL_HOMOGLYPHS.items(), ("", INVISIBLES + _MARKS)]
+    for glyph in glyphs
+    if not glyph.isascii()
+}
 _TO_PLAIN = str.maketrans(_PLAIN_LETTERS | STAND_INS)
 _DISGUISED_RUN = re.compile(f"[{''.join(_PLAIN_LETTERS)}]+")
 _STAND_IN_RUN = re.compile(f"[{''.join(STAND_INS)}]+")
@@ -32,10 +46,10 @@ def folded_words(text: str) -> list[str]:
     """The words of a text in compatibility form and folded case, with look-alikes as Latin letters.
 
     Digits are read as letters only next to a letter, so numbers stay numbers. Symbols are only
-    before one, so ``$tup!d!!`` is ``stupid``. Accents stay, since they tell words apart.
+    before one, so ``$tup!d!!`` is ``stupid``. Accented letters stay, since they tell words apart,
+    but combining marks that make no such letter go.
     """
-    text = unicodedata.normalize("NFKC", text).casefold()
-    text = _DISGUISED_RUN.sub(lambda run: run[0].translate(_TO_PLAIN), text)
+    text = _DISGUISED_RUN.sub(lambda run: run[0].translate(_TO_PLAIN), unicodedata.normalize("NFKC", text)).casefold()
     return _WORD.findall(_STAND_IN_RUN.sub(_read_stand_ins, text))
 
 
@@ -44,7 +58,7 @@ class LexiconMatcher:
 
     A term is a word or phrase, or a stem if it ends in ``*``. It matches from the start of a word,
     unless it lies within one of the exception phrases. Where several terms start together, the
-    heaviest counts.
+    heaviest counts. The ``TWIN_LETTERS`` match each other.
     """
 
     def __init__(self, weights: Mapping[str, float], exceptions: Sequence[str] = ()):
@@ -53,23 +67,34 @@ class LexiconMatcher:
         for term, weight in [*lightest_first, *((phrase, None) for phrase in exceptions)]:
             if words := folded_words(term):
                 pattern = " ".join(["", *words]) + ("" if term.endswith(STEM_MARK) else " ")
-                self._automaton.add_word(pattern, (len(pattern), weight, term))
+                self._automaton.add_word(pattern.replace(*TWIN_LETTERS), (len(pattern), weight, term))
         self._automaton.make_automaton()
 
     def occurrences(self, words: list[str]) -> list[tuple[int, float, str]]:
         """The start, weight and term of every match among folded words that no exception covers."""
-        text, matches, exempt_until = " ".join(["", *words, ""]), [], {}
-        for end, (length, weight, term) in self._automaton.iter(text) if len(self._automaton) else ():
-            if weight is None:
-                exempt_until.update(dict.fromkeys(range(end - length, end), text.index(" ", end)))
-            else:
-                matches.append((end - length, end, weight, term))
+        matches, exempt_until = self._scan(words)
         return [(start, weight, term) for start, end, weight, term in matches if exempt_until.get(start, -1) < end]
 
+    def unexcused(self, words: list[str]) -> list[str]:
+        """The folded words that lie in no exception phrase."""
+        _, exempt_until = self._scan(words)
+        starts = accumulate((len(word) + 1 for word in words), initial=-1)
+        return [word for word, start in zip(words, starts) if exempt_until.get(start, -1) < start + len(word) + 2]
+
     def heaviest(self, words: list[str]) -> list[tuple[float, str]]:
         """The weight and term of the match that counts at each word that has one."""
         return list({start: (weight, term) for start, weight, term in sorted(self.occurrences(words))}.values())
 
+    def _scan(self, words: list[str]) -> tuple[list[tuple[int, int, float, str]], dict[int, int]]:
+        """All matches, and for each start within an exception phrase, where that phrase ends."""
+        text, matches, exempt_until = " ".join(["", *words, ""]).replace(*TWIN_LETTERS), [], {}
+        for end, (length, weight, term) in self._automaton.iter(text) if len(self._automaton) else ():
+            if weight is None:
+                exempt_until.update(dict.fromkeys(range(end - length, end), text.index(" ", end)))
+            else:
+                matches.append((end - length, end, weight, term))
+        return matches, exempt_until
+
 
 def _read_stand_ins(run: re.Match) -> str:
     text, (start, end) = run.string, run.span()

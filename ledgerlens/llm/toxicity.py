@@ -5,22 +5,22 @@ a stray word in a long text counts little, while a long text that is abusive thr
 than a short one. The score is ``density / (density + threshold)``, which is 0.5 at the threshold.
 """
 
-import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import bounded_sample, broadcast_if_small, staged, whole_text, with_fields
+from ledgerlens.llm.frames import broadcast_if_small, digest, match_keys, staged, whole_text, with_fields
 from ledgerlens.llm.labels import best_threshold, known_labels
-from ledgerlens.llm.lexicon import STEM_MARK, LexiconMatcher, folded_words
+from ledgerlens.llm.lexicon import STEM_MARK, TWIN_LETTERS, LexiconMatcher, folded_words
 from ledgerlens.llm.tasks import Columns, PerWorker, fields_per_row, map_batches, slices_by_bytes
+from ledgerlens.llm.term_choice import choose_terms
+from ledgerlens.operators.relational import top
 from ledgerlens.session import task_count
 
 # Everyday phrases in which a word that is also an insult is harmless.
@@ -33,8 +33,6 @@ STEM_LENGTHS = range(4, 9)
 # Each of its first few matches lets a chosen term explain this share of what was unexplained about a document.
 _EXPLAINED_PER_MATCH = 0.2
 _TELLING_MATCHES = 4
-# A term must explain about this many documents' worth to join the lexicon.
-_MIN_GAIN = 0.6
 _MIN_PRECISION = 0.7
 _COUNTED_AT_ONCE = 1 << 23
 
@@ -79,17 +77,23 @@ def learn_toxicity(
     of its uses that are in toxic ones. The telling terms, however many, are then thinned out on a
     sample of at most ``max_examples`` toxic texts: a term stays only if it explains something that
     stronger terms don't, which discards words that merely accompany abuse. The threshold is
-    calibrated on all labelled documents. Without examples of both kinds the lexicon is empty.
+    calibrated on all labelled documents, and only the chosen terms reach the driver. Without
+    examples of both kinds the lexicon is empty.
     """
     known = broadcast_if_small(known_labels(labels, "toxic").hint("rebalance"))
-    examples = staged(docs.select("doc_id", whole_text().alias("text")).join(known, "doc_id").drop("doc_id"))
-    if examples.select("is_positive").distinct().count() < 2:
+    labelled = docs.select("doc_id", whole_text().alias("text")).join(known, "doc_id").drop("doc_id")
+    identities = {"text_key": digest(F.col("text")), "serial": F.monotonically_increasing_id()}
+    examples = staged(labelled.withColumns(identities))
+    distinct = staged(examples.groupBy("text_key", "is_positive").agg(F.min("serial").alias("serial")))
+    sizes = dict(distinct.groupBy("is_positive").count().collect())
+    if len(sizes) < 2:
         return ToxicityModel({}, exceptions)
-    toxic = staged(bounded_sample(examples.where("is_positive").select("text"), max_examples))
-    toxic = toxic.repartition(task_count(docs.sparkSession))
-    candidates = _candidate_weights(examples, toxic)
-    chosen = _explaining_terms(toxic, candidates, exceptions)
-    model = ToxicityModel({term: candidates[term] for term in chosen}, exceptions)
+    telling = staged(_telling_patterns(match_keys(examples, F.col("serial"), distinct.select("serial"))))
+    # Digests are random, so the smallest ones make a fair sample of the distinct texts.
+    drawn = top(distinct.where("is_positive"), ["text_key"], max_examples).selectExpr("serial", "place - 1 AS example")
+    sample = examples.join(F.broadcast(drawn), "serial").repartition(task_count(docs.sparkSession), "example")
+    candidates = staged(_candidates(sample, telling, exceptions))
+    model = ToxicityModel(choose_terms(candidates, min(max_examples, sizes[True])), exceptions)
     cut = best_threshold(score_toxicity(examples, model))
     return replace(model, threshold=model.threshold * cut / (1 - cut))
 
@@ -107,62 +111,53 @@ def _assessment(spark: SparkSession, model: ToxicityModel) -> Column:
     return fields_per_row(assess, "score double, predicted int, matched_terms array<string>", whole_text())
 
 
-def _candidate_weights(examples: DataFrame, toxic: DataFrame) -> dict[str, float]:
-    """Every telling term that occurs in the sample ``toxic``. No other can explain any of it."""
-    weight = (F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)).alias("weight")
-    telling = _term_uses(examples.distinct()).where(weight >= _MIN_PRECISION)
-    sampled = _term_uses(toxic.withColumn("is_positive", F.lit(True))).select("term")
-    return dict(staged(telling.join(sampled, "term", "left_semi").select("term", weight)).collect())
-
-
-def _term_uses(examples: DataFrame) -> DataFrame:
+def _telling_patterns(examples: DataFrame) -> DataFrame:
     """A word is used once per text that holds it, and a stem as often as the words that begin with it."""
     totals = [F.sum(kind).alias(kind) for kind in ("toxic", "clean")]
-    words = map_batches(examples, _count_words, "word string, toxic long, clean long").groupBy("word").agg(*totals)
-    word, mark = F.col("word"), F.lit(STEM_MARK)
-    stems = (F.when(F.length(word) >= size, F.concat(word.substr(1, size), mark)) for size in STEM_LENGTHS)
-    forms = words.select(F.explode(F.array(word, *stems)).alias("term"), "toxic", "clean").dropna()
-    return forms.groupBy("term").agg(*totals)
+    counted = map_batches(examples.select("text", "is_positive"), _count_words, "word string, toxic long, clean long")
+    words = counted.groupBy("word").agg(*totals)
+    uses = words.withColumn("pattern", F.explode(_forms(_pattern("word")))).groupBy("pattern").agg(*totals)
+    weight = F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)
+    return uses.where(weight >= _MIN_PRECISION).select("pattern", weight.alias("weight"))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for part in (batch[rows] for batch in batches for rows in slices_by_bytes(batch["text"], _COUNTED_AT_ONCE)):
-        toxic, clean = Counter(), Counter()
-        for example in part.to_pylist():
-            (toxic if example["is_positive"] else clean).update(set(folded_words(example["text"])))
-        yield [*toxic, *clean], [*toxic.values()] + [0] * len(clean), [0] * len(toxic) + [*clean.values()]
+def _candidates(sample: DataFrame, telling: DataFrame, exceptions: Sequence[str]) -> DataFrame:
+    """Every telling term of the sample in its usual spelling, as ``choose_terms`` takes them."""
+    excuses = PerWorker(sample.sparkSession, partial(LexiconMatcher, {}, exceptions))
 
+    def count_words(text: str) -> tuple[list[tuple[str, int]]]:
+        return (list(Counter(excuses.get().unexcused(folded_words(text))).items()),)
 
-def _explaining_terms(toxic: DataFrame, candidates: dict[str, float], exceptions: Sequence[str]) -> list[str]:
-    """Choose terms greedily by how much they explain. Gains only fall, so a stale one is an upper bound."""
-    matcher = PerWorker(toxic.sparkSession, partial(LexiconMatcher, candidates, exceptions))
+    counted = fields_per_row(count_words, "words array<struct<word string, n int>>", F.col("text"))["words"]
+    terms = sample.select("example", F.inline(counted)).withColumn("term", F.explode(_forms(F.col("word"))))
+    share = 1 - F.pow(1 - _EXPLAINED_PER_MATCH, F.least(F.sum("n"), F.lit(_TELLING_MATCHES)))
+    uses = F.sort_array(F.collect_list(F.struct("example", "share"))).alias("uses")
+    stems = F.slice(_forms(F.substring_index("pattern", STEM_MARK, 1)), 2, len(STEM_LENGTHS))
+    return (
+        terms.withColumn("pattern", _pattern("term"))
+        .join(broadcast_if_small(telling), "pattern")
+        .groupBy("pattern", "weight", "example")
+        .agg(F.min("term").alias("term"), share.alias("share"))
+        .groupBy("pattern", "weight")
+        .agg(F.mode("term", deterministic=True).alias("term"), uses)
+        .select("term", "weight", "uses", F.array_prepend(stems, F.col("pattern")).alias("forms"))
+    )
 
-    def count_terms(text: str) -> tuple[list[tuple[str, int]]]:
-        return (list(Counter(term for _, _, term in matcher.get().occurrences(folded_words(text))).items()),)
 
-    counted = fields_per_row(count_terms, "uses array<struct<term string, n int>>", F.col("text"))["uses"]
-    uses = toxic.select(F.xxhash64("text").alias("example"), F.inline(counted)).toArrow().to_pandas()
-    distinct, examples = np.unique(uses["example"], return_inverse=True)
-    remains = (1 - _EXPLAINED_PER_MATCH) ** np.minimum(uses["n"].to_numpy(), _TELLING_MATCHES)
-    unexplained = np.ones(len(distinct))
-    rows_of = uses.groupby("term").indices
+def _forms(word: Column) -> Column:
+    """The word, and then its stems."""
+    stems = (F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit(STEM_MARK))) for size in STEM_LENGTHS)
+    return F.array_compact(F.array(word, *stems))
 
-    def ranked(term: str) -> tuple[float, bool, int, str]:
-        """Of equal gains, the narrowest term wins."""
-        rows = rows_of[term]
-        gain = candidates[term] ** 2 * math.fsum(unexplained[examples[rows]] * (1 - remains[rows]))
-        return -gain, term.endswith(STEM_MARK), -len(term), term
 
-    agenda, chosen = sorted(map(ranked, rows_of)), []
-    while agenda and -agenda[0][0] >= _MIN_GAIN:
-        term = agenda[0][-1]
-        if (current := ranked(term)) != heapq.heappop(agenda):
-            heapq.heappush(agenda, current)
-        elif not any(_covers(term, other) or _covers(other, term) for other in chosen):
-            chosen.append(term)
-            unexplained[examples[rows_of[term]]] *= remains[rows_of[term]]
-    return chosen
+def _pattern(term: str) -> Column:
+    """The same for all spellings that the matcher doesn't tell apart."""
+    return F.replace(term, *map(F.lit, TWIN_LETTERS))
 
 
-def _covers(term: str, other: str) -> bool:
-    return term.endswith(STEM_MARK) and other.startswith(term.removesuffix(STEM_MARK))
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for part in (batch[rows] for batch in batches for rows in slices_by_bytes(batch["text"], _COUNTED_AT_ONCE)):
+        toxic, clean = Counter(), Counter()
+        for example in part.to_pylist():
+            (toxic if example["is_positive"] else clean).update(set(folded_words(example["text"])))
+        yield [*toxic, *clean], [*toxic.values()] + [0] * len(clean), [0] * len(toxic) + [*clean.values()]

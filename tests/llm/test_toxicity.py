@@ -1,11 +1,14 @@
 """The insults and their disguises here are made up for the tests."""
 
+import math
 import zlib
 from itertools import product
 from random import Random
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
+from ledgerlens.llm import term_choice
 from ledgerlens.llm.jobs import toxicity_scores
 from ledgerlens.llm.labels import best_threshold, known_labels
 from ledgerlens.llm.lexicon import LexiconMatcher, folded_words
@@ -32,6 +35,65 @@ def test_disguises_fold_away(disguise):
     assert folded_words(f"you {disguise}.") == ["you", "idiot"]
 
 
+@pytest.mark.parametrize(
+    ("disguise", "term"),
+    [("ΜΟRΟΝ", "moron"), ("ΗΑΤΕ", "hate"), ("1oser", "loser"), ("ki11", "kill"), ("h\u0336ate", "hate")],
+)
+def test_capitals_ones_and_strokes_hide_no_term(disguise, term):
+    matcher = LexiconMatcher(dict.fromkeys(["moron", "hate", "loser", "kill"], 1.0))
+    assert matcher.heaviest(folded_words(f"you {disguise}.")) == [(1.0, term)]
+
+
+def test_scores_of_disguised_texts_equal_counting_the_plain_words(spark):
+    random, weights = Random(0), {"loser": 1.0, "trash": 0.5, "nitwit": 0.25}
+    disguises = {"l": "1IL", "o": "0оΟ", "s": "5ѕ", "e": "3еΕ", "t": "7Τ", "a": "4а", "h": "Ηһ", "n": "ΝN", "i": "1іl"}
+    lists = [random.choices([*weights, "can", "stone", "hello"], k=size) for size in [*range(40), 300_000]]
+    texts = ["".join(random.choice(letter + disguises.get(letter, "")) for letter in " ".join(own)) for own in lists]
+
+    def score(words):
+        counted = (word for word, following in zip(words, [*words[1:], ""]) if (word, following) != ("trash", "can"))
+        density = sum(weights.get(word, 0) for word in counted) / math.sqrt(len(words) or 1)
+        return density / (density + 0.1)
+
+    scored = score_toxicity(frame(spark, enumerate(texts)), ToxicityModel(weights)).select("doc_id", "score")
+    assert bag(scored) == bag(enumerate(map(score, lists)))
+
+
+def test_words_within_an_exception_are_not_learned_from():
+    words = "a trash can b trash trash bins c".split()
+    assert LexiconMatcher({}, ["trash can", "trash bin*"]).unexcused(words) == ["a", "b", "trash", "c"]
+
+
+@pytest.mark.parametrize("page_terms", [4, 1000])
+def test_terms_chosen_page_by_page_equal_the_plain_greedy_choice(spark, monkeypatch, page_terms):
+    monkeypatch.setattr(term_choice, "PAGE_TERMS", page_terms)
+    random, rows = Random(0), []
+    for term in [f"{stem}{ending}" for stem in "abcdefgh" for ending in ("*", "x", "y")]:
+        uses = [(example, random.random()) for example in sorted(random.sample(range(20), random.randint(1, 9)))]
+        rows.append((term, random.uniform(0.7, 1), uses, [term, f"{term[0]}*"]))
+    left, unexplained, expected = list(rows), [1.0] * 20, []
+
+    def gain(row):
+        return row[1] ** 2 * sum(unexplained[example] * share for example, share in row[2])
+
+    while gain(best := max(left, key=gain)) >= term_choice.MIN_GAIN:
+        expected.append(best[:2])
+        left = [row for row in left if best[0] not in row[3] and row[0] not in best[3]]
+        for example, share in best[2]:
+            unexplained[example] *= 1 - share
+    schema = "term string, weight double, uses array<struct<example int, share double>>, forms array<string>"
+    assert list(term_choice.choose_terms(frame(spark, rows, schema), 20).items()) == expected
+
+
+def test_three_very_long_labelled_texts_send_only_the_chosen_terms_to_the_driver(spark, monkeypatch):
+    random, collected = Random(0), []
+    filler = " ".join("".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(100_000))
+    to_arrow = DataFrame.toArrow
+    monkeypatch.setattr(DataFrame, "toArrow", lambda rows: collected.append(to_arrow(rows)) or collected[-1])
+    model = learn_from(spark, [f"{filler} {number}" for number in range(3)], ["good morning"])
+    assert 0 < sum(map(len, collected)) == len(model.weights) < 5
+
+
 def test_numbers_prices_and_accents_stay():
     assert folded_words("Route 455 costs $5, café! $tup!d") == ["route", "455", "costs", "5", "café", "stupid"]
 
