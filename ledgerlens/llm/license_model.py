@@ -1,9 +1,13 @@
-"""A calibrated logistic regression on word n-grams that tells the licence family of a paragraph."""
+"""Calibrated logistic regressions on word n-grams that tell which licence families a paragraph states.
+
+Each family is scored against the rest, so a paragraph can state several. One more output tells whether it
+states any licence at all, and so one of no known family.
+"""
 
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import cycle, islice, pairwise
+from itertools import cycle, islice
 from random import Random
 from typing import NamedTuple
 
@@ -13,20 +17,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ledgerlens.llm.arrays import binary_array, flat_bytes, is_run_start
-from ledgerlens.llm.license_templates import LOOK_ALIKES, OTHER_NOTICES, SYNONYMS, TEMPLATES
-
-NO_LICENSE = "none"
+from ledgerlens.llm.license_comparison import (
+    MIN_SIMILARITY,
+    USUAL_WORD,
+    WORD_BYTES,
+    speaks_of_licensing,
+    template_similarities,
+    words_of,
+)
+from ledgerlens.llm.license_templates import LOOK_ALIKES, MENTIONS, NAMES, NAMING_NOTICES, OTHER_NOTICES, TEMPLATES
+
+FAMILIES = tuple(TEMPLATES)
 UNKNOWN = "unknown"
-CLASSES = (NO_LICENSE, UNKNOWN, *TEMPLATES)
 LONGEST_NGRAM = 3
-# The share of a template's word pairs that a paragraph must hold to be confirmed by it.
-MIN_SIMILARITY = 0.6
 
-_CLASS_EXAMPLES = 160
-_TRAINING_STEPS = 120
-_WEIGHT_DECAY = 2e-5
-_WORD_BYTES = bytes(byte if bytes([byte]).isalnum() or byte > 127 else 32 for byte in bytes(range(256)).lower())
-_USUAL_WORD = {word: group[0] for group in SYNONYMS for word in group}
+_CLASS_EXAMPLES = 100
+_NAME_EXAMPLES = 8
+_TRAINING_STEPS = 60
+_WEIGHT_DECAY = 4e-6
 
 
 class Features(NamedTuple):
@@ -46,19 +54,21 @@ class Features(NamedTuple):
         order = np.argsort(self.columns, kind="stable")
         return Features(self.columns[order], self.rows[order], width)
 
+    def per_row(self) -> list[np.ndarray]:
+        return np.split(self.columns, np.searchsorted(self.rows, np.arange(self.height)))[1:]
 
-def words_of(text: str) -> list[str]:
-    """The words of a text without ASCII case and punctuation, each synonym as the usual word."""
-    return [_USUAL_WORD.get(word, word) for word in text.encode().translate(_WORD_BYTES).decode().split()]
+    @classmethod
+    def of(cls, per_row: Sequence[np.ndarray]) -> "Features":
+        return cls(np.repeat(np.arange(len(per_row)), list(map(len, per_row))), np.concatenate(per_row), len(per_row))
 
 
 class NgramIndex:
     """Numbers the word n-grams of some sentences, and finds them in paragraphs."""
 
     def __init__(self, sentences: Sequence[str]):
-        usual = sorted({word for sentence in sentences for word in words_of(sentence)} | {*_USUAL_WORD.values()})
+        usual = sorted({word for sentence in sentences for word in words_of(sentence)} | {*USUAL_WORD.values()})
         numbers = {word: number for number, word in enumerate(usual, 1)}
-        numbers |= {word: numbers[meant] for word, meant in _USUAL_WORD.items()}
+        numbers |= {word: numbers[meant] for word, meant in USUAL_WORD.items()}
         self._words, self._numbers = pa.array(numbers.keys(), pa.large_string()), np.array([*numbers.values()])
         self._ngrams = pd.Index(np.unique(self._ngrams_in(pa.array(sentences))[1]))
 
@@ -75,7 +85,7 @@ class NgramIndex:
     def _ngrams_in(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The paragraph and a number for each run of known words."""
         data, offsets = flat_bytes(paragraphs)
-        plain = binary_array(np.frombuffer(data.tobytes().translate(_WORD_BYTES), np.uint8), offsets)
+        plain = binary_array(np.frombuffer(data.tobytes().translate(WORD_BYTES), np.uint8), offsets)
         lists = pc.ascii_split_whitespace(plain.view(pa.large_string()))
         found = pc.index_in(lists.flatten(), self._words).fill_null(-1).to_numpy()
         places = np.flatnonzero(found >= 0)
@@ -98,81 +108,88 @@ class LicenseModel:
     min_probability: float
 
     def probabilities(self, paragraphs: pa.Array) -> np.ndarray:
-        """One row per paragraph, one column for each of ``CLASSES``."""
-        return _softmax(self.index.features(paragraphs).times(self.weights) + self.bias)
+        """One row per paragraph: that it states any licence, and then that it states each of ``FAMILIES``."""
+        return _logistic(self.index.features(paragraphs).times(self.weights) + self.bias)
+
+
+def template_index() -> NgramIndex:
+    """The n-grams of all the training wording. Their number doesn't depend on the corpus."""
+    named = (gaps.format(name, name) for gaps in NAMING_NOTICES + MENTIONS for own in NAMES.values() for name in own)
+    return NgramIndex([*sum(TEMPLATES.values(), ()), *OTHER_NOTICES, *LOOK_ALIKES, *named])
 
 
-def template_similarity(paragraph: str, family: str) -> float:
-    """The largest share of the word pairs of one of the family's templates that the paragraph holds."""
-    pairs = set(pairwise(words_of(paragraph)))
-    return max((len(template & pairs) / len(template) for template in _TEMPLATE_PAIRS.get(family, ())), default=0.0)
+def prose_features(paragraphs: Sequence[str], index: NgramIndex) -> list[np.ndarray]:
+    """The n-grams of each paragraph that is surely no notice. However long it is, they are at most the index."""
+    prose = [own for own in paragraphs if not _may_be_notice(own)]
+    return index.features(pa.array(prose, pa.large_string())).per_row()
 
 
-def train_license_model(prose: Sequence[str], seed: int = 0) -> LicenseModel:
-    """Train on reworded templates, alone and inside ``prose``, against the prose without them.
+def train_license_model(prose: Sequence[np.ndarray], seed: int = 0) -> LicenseModel:
+    """Train on reworded templates, alone and inside prose, against those ``prose_features`` without them.
 
     A fifth of the examples is held back to calibrate. Their likelihood sets the temperature of the
     probabilities, and those among them that name no known family set the probability a family needs.
     """
-    prose = [text for text in prose if not _may_be_notice(text)]
-    texts, classes = zip(*_examples([*prose, *LOOK_ALIKES], Random(seed)))
-    texts, classes = pa.array(texts), np.array([CLASSES.index(name) for name in classes])
-    held = len(texts) // 5
-    index = NgramIndex([*sum(TEMPLATES.values(), ()), *OTHER_NOTICES, *LOOK_ALIKES])
-    weights, bias = _fit(index.features(texts[held:]), classes[held:], len(index))
-
-    logits, truth = index.features(texts[:held]).times(weights) + bias, classes[:held]
-    scales = np.geomspace(0.5, 2, 21)
-    sharpness = scales[np.argmax([np.log(_softmax(logits * scale)[np.arange(held), truth]).sum() for scale in scales])]
-    false_claims = _softmax(logits * sharpness)[truth == CLASSES.index(UNKNOWN), 2:].max(axis=1)
+    index, random = template_index(), Random(seed)
+    texts, labels = zip(*_sentences(random))
+    prose = [*prose, *index.features(pa.array(LOOK_ALIKES)).per_row()]
+    alone = index.features(pa.array(texts)).per_row()
+    embedded = [np.union1d(own, random.choice(prose)) if random.random() < 0.3 else own for own in alone]
+    examples = [*zip(embedded, labels), *((own, ()) for own in prose)]
+    rows, labels = zip(*random.sample(examples, len(examples)))
+    targets, held = np.array([[bool(own), *(family in own for family in FAMILIES)] for own in labels]), len(rows) // 5
+    weights, bias = _fit(Features.of(rows[held:]), targets[held:], len(index))
+
+    logits, truth = Features.of(rows[:held]).times(weights) + bias, targets[:held]
+    margins, scales = np.where(truth, logits, -logits), np.geomspace(0.5, 2, 21)
+    sharpness = scales[np.argmin([np.logaddexp(0, -margins * scale).sum() for scale in scales])]
+    false_claims = _logistic(logits * sharpness)[truth.sum(axis=1) == 1, 1:].max(axis=1)
     return LicenseModel(index, weights * sharpness, bias * sharpness, max(0.5, np.quantile(false_claims, 0.95).item()))
 
 
-_TEMPLATE_PAIRS = {family: [set(pairwise(words_of(text))) for text in texts] for family, texts in TEMPLATES.items()}
-
-
 def _may_be_notice(paragraph: str) -> bool:
-    words = words_of(paragraph)
-    pairs, templates = set(pairwise(words)), (own for family in _TEMPLATE_PAIRS.values() for own in family)
-    return "license" in words or any(len(own & pairs) >= MIN_SIMILARITY * len(own) for own in templates)
+    return speaks_of_licensing(paragraph) or max(template_similarities(paragraph).values()) >= MIN_SIMILARITY
 
 
-def _examples(prose: Sequence[str], random: Random) -> list[tuple[str, str]]:
-    def varied(sentence: str) -> str:
-        name = "".join(random.choices(string.ascii_lowercase, k=7))
-        words = sentence.format(name).split()
+def _sentences(random: Random) -> list[tuple[str, Sequence[str]]]:
+    """Training sentences, each with the families that it states."""
+
+    def varied(sentence: str, *names: str) -> str:
+        words = sentence.format(*names, "".join(random.choices(string.ascii_lowercase, k=7))).split()
         if len(words) > 6:
             words = [word for word in words if len(word) > 3 or not word.islower() or random.random() > 0.15]
-        before, after = (random.choice(prose) if random.random() < 0.25 else "" for _ in range(2))
-        return " ".join([before, *words, after])
-
-    sentences = {NO_LICENSE: LOOK_ALIKES, UNKNOWN: OTHER_NOTICES, **TEMPLATES}
-    examples = [
-        (varied(sentence), name) for name, own in sentences.items() for sentence in islice(cycle(own), _CLASS_EXAMPLES)
-    ]
+        return " ".join(words)
+
+    fixed = {(): LOOK_ALIKES, (UNKNOWN,): OTHER_NOTICES, **{(family,): own for family, own in TEMPLATES.items()}}
+    examples = [(varied(text), label) for label, own in fixed.items() for text in islice(cycle(own), _CLASS_EXAMPLES)]
+    names = [(name, family) for family, own in NAMES.items() for name in islice(cycle(own), _NAME_EXAMPLES)]
+    for name, family in names:
+        for notice in NAMING_NOTICES:
+            chosen = [(name, family), *random.sample(names, notice.count("{}") - 1)]
+            examples.append((varied(notice, *(own for own, _ in chosen)), [own for _, own in chosen]))
+        examples += [(varied(mention, name), ()) for mention in MENTIONS]
     # The notices' own words in random order show that single words prove nothing.
-    words = " ".join(sum(sentences.values(), ())).split()
-    jumbles = [" ".join(random.choices(words, k=random.randrange(16))) for _ in range(4 * _CLASS_EXAMPLES)]
-    # Nor do their everyday phrases, which name nothing.
+    words = " ".join(sum(fixed.values(), ())).split()
+    jumbles = [" ".join(random.choices(words, k=random.randrange(16))) for _ in range(6 * _CLASS_EXAMPLES)]
+    # Nor do their everyday phrases, which name nothing, or a name that is a single word.
     runs = (" ".join(words[start : start + LONGEST_NGRAM]) for start in range(len(words)))
     phrases = sorted({run for run in runs if run.islower() and "licens" not in run})
-    examples += [(text, NO_LICENSE) for text in [*prose, *jumbles, *phrases]]
-    return random.sample(examples, len(examples))
+    return examples + [(text, ()) for text in [*jumbles, *phrases, *(name for name, _ in names if " " not in name)]]
 
 
-def _fit(features: Features, classes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Multinomial logistic regression with weight decay, by gradient descent with momentum."""
-    by_column, targets = features.transposed(width), np.eye(len(CLASSES), dtype=np.float32)[classes]
-    parameters = np.zeros((width + 1, len(CLASSES)), np.float32)
-    velocity = np.zeros_like(parameters)
+def _fit(features: Features, targets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """One logistic regression per output with weight decay, by gradient descent with momentum and adaptive steps."""
+    by_column = features.transposed(width)
+    parameters, velocity, spent = np.zeros((3, width + 1, targets.shape[1]), np.float32)
+    parameters[-1] = -6
     for _ in range(_TRAINING_STEPS):
-        errors = (_softmax(features.times(parameters) + parameters[-1]) - targets) / len(classes)
+        errors = (_logistic(features.times(parameters) + parameters[-1]) - targets) / len(targets)
         gradient = np.vstack([by_column.times(errors) + _WEIGHT_DECAY * parameters[:-1], errors.sum(axis=0)])
-        velocity = 0.9 * velocity - 3 * gradient
+        spent += gradient**2
+        velocity = 0.85 * velocity - 0.3 * gradient / (np.sqrt(spent) + 1e-3)
         parameters += velocity
     return parameters[:-1], parameters[-1]
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2

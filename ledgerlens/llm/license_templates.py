@@ -3,6 +3,9 @@
 # The customary end of a copyright line, also of one that a free licence follows.
 RESERVATION = "All rights reserved."
 
+# Words after which a wrapped notice goes on in the next line, even with a capital.
+OPEN_ENDS = ("the", "of", "under", "GNU", "Lesser", "Affero", "General", "Public")
+
 # For each family: titles and sentences of its public licence texts, and the notices that commonly apply them.
 TEMPLATES = {
     "AGPL": (
@@ -22,6 +25,10 @@ TEMPLATES = {
         "http://www.apache.org/licenses/",
         "SPDX-License-Identifier: Apache-2.0",
     ),
+    "Artistic": (
+        "Licensed under the Artistic License 2.0.",
+        "SPDX-License-Identifier: Artistic-2.0",
+    ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted"
         " provided that the following conditions are met.",
@@ -108,12 +115,134 @@ TEMPLATES = {
     ),
 }
 
+# What the families are called, without versions.
+NAMES = {
+    "AGPL": ("GNU Affero General Public License", "Affero General Public License", "Affero GPL", "AGPL"),
+    "Apache": ("Apache", "Apache Software License"),
+    "Artistic": ("Artistic",),
+    "BSD": ("BSD",),
+    "CC-BY": ("Creative Commons Attribution", "CC BY"),
+    "CC-BY-NC": (
+        "Creative Commons Attribution-NonCommercial", "Creative Commons Attribution Non Commercial", "CC BY-NC"
+    ),
+    "CC-BY-ND": (
+        "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution No Derivatives", "CC BY-ND"
+    ),
+    "CC-BY-SA": ("Creative Commons Attribution-ShareAlike", "Creative Commons Attribution Share Alike", "CC BY-SA"),
+    "GFDL": ("GNU Free Documentation License", "GNU FDL", "GFDL"),
+    "GPL": ("GNU General Public License", "General Public License", "GPL"),
+    "ISC": ("ISC",),
+    "LGPL": ("Lesser General Public License", "Library General Public License", "Lesser GPL", "LGPL"),
+    "MIT": ("MIT", "Expat"),
+    "MPL": ("Mozilla Public License", "MPL"),
+    "public-domain": ("CC0", "Unlicense", "Public Domain"),
+}
+
+# The words around a name by which a text applies that licence. ^ and $ are a paragraph's start and end.
+APPLYING_PHRASES = (
+    "under {}", "governed by {}", "covered by {}", "subject to {}", "licensed as {}", "identifier {}", "{} licensed",
+    "^ {} $",
+)
+# Words that may stand between a name and those phrases: links, versions and the months of their dates.
+FILLER_WORDS = frozenset(
+    "a an the of terms conditions either both and or dual license licenses gnu version only later clause style new"
+    " revised modified simplified international universal unported"
+    " january february march april may june july august september october november december".split()
+)
+
+# A clause applies no licence if one of DENIALS comes shortly before one of GRANTING_WORDS, or after one of ASIDES.
+DENIALS = ("not", "never", "no longer", "neither", "nor", "isn't", "aren't", "wasn't", "formerly", "previously")
+GRANTING_WORDS = (
+    "licensed", "licenced", "released", "distributed", "published", "available", "covered", "governed", "dedicated",
+    "placed", "subject", "under", "public domain",
+)
+ASIDES = (
+    "unlike", "compatible with", "incompatible with", "similar to", "such as", "instead of", "rather than",
+    "compared to", "compared with",
+)
+
+# For the licences whose full text is long: how its versions open, and how they or their appendices close.
+FULL_TEXTS = {
+    "AGPL": (
+        ("GNU Affero General Public License Version 3, 19 November 2007",),
+        ("End of terms and conditions", "how to apply and follow the GNU AGPL"),
+    ),
+    "Apache": (
+        ("Apache License Version 2.0, January 2004",),
+        ("End of terms and conditions", "limitations under the License"),
+    ),
+    "Artistic": (
+        ("The intent of this document is to state the conditions under which a Package may be copied",),
+        ("fitness for a particular purpose. The End",),
+    ),
+    "GFDL": (
+        (
+            "GNU Free Documentation License Version 1.2, November 2002",
+            "GNU Free Documentation License Version 1.3, 3 November 2008",
+        ),
+        ("to permit their use in free software",),
+    ),
+    "GPL": (
+        (
+            "GNU General Public License Version 1, February 1989",
+            "GNU General Public License Version 2, June 1991",
+            "GNU General Public License Version 3, 29 June 2007",
+        ),
+        ("End of terms and conditions", "That's all there is to it", "instead of this License"),
+    ),
+    "LGPL": (
+        (
+            "GNU Library General Public License Version 2, June 1991",
+            "GNU Lesser General Public License Version 2.1, February 1999",
+            "GNU Lesser General Public License Version 3, 29 June 2007",
+        ),
+        ("End of terms and conditions", "That's all there is to it", "to choose that version for the Library"),
+    ),
+    "MPL": (
+        ("Mozilla Public License Version 1.1, 1. Definitions", "Mozilla Public License Version 2.0, 1. Definitions"),
+        ("for Your Modifications", "as defined by the Mozilla Public License"),
+    ),
+    "public-domain": (("Creative Commons Legal Code CC0 1.0 Universal",), ("this CC0 or use of the Work",)),
+}
+
+# Notices for training, with gaps for one name or two.
+NAMING_NOTICES = (
+    "{} License",
+    "The {} License, Version 2.0",
+    "License: {}",
+    "License: {} 3.0 or later",
+    "{}-licensed.",
+    "Released under {}.",
+    "This work is licensed under the {} License.",
+    "You may use it under the terms of the {} license, version 2.",
+    "Use of this source code is governed by a {}-style license.",
+    "This file is subject to the {} license.",
+    "It is covered by the {} license.",
+    "SPDX-License-Identifier: {}",
+    "SPDX-License-Identifier: {} OR {}-2.0",
+    "License: {}-3 and {}",
+    "Dual licensed under the {} License and the {} License.",
+    "Licensed under either of {} or {}, at your option.",
+)
+# Sentences for training that name a licence without applying it.
+MENTIONS = (
+    "The {} license is a popular choice among developers.",
+    "We discussed the history of {} at the conference.",
+    "What does the {} License allow?",
+    "Critics say that the {} license is hard to read.",
+    "See the website to learn more about {}.",
+)
+
 # Words that notices exchange for one another. The first of each group stands for all of it.
 SYNONYMS = (
     ("licensed", "licenced", "released", "distributed", "published", "available", "provided"),
     ("license", "licence"),
     ("work", "program", "library", "software", "code", "file", "project", "text", "article", "content"),
     ("version", "v"),
+    ("gpl", "gplv2", "gplv3", "gpl2", "gpl3"),
+    ("lgpl", "lgplv2", "lgplv3"),
+    ("agpl", "agplv3"),
+    ("noderivatives", "noderivs"),
 )
 
 # Notices with a gap for the name of a licence that is in none of the families.

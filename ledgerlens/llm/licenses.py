@@ -1,57 +1,88 @@
 """Finding licence notices in documents, paragraph by paragraph."""
 
 import re
+from collections.abc import Iterator
 from itertools import zip_longest
+from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import offsets_of
 from ledgerlens.llm.frames import bounded_sample, whole_text, with_fields
-from ledgerlens.llm.license_model import (
-    CLASSES,
+from ledgerlens.llm.license_comparison import (
     MIN_SIMILARITY,
-    NO_LICENSE,
+    affirmed,
+    full_texts,
+    speaks_of_licensing,
+    template_similarities,
+    words_of,
+)
+from ledgerlens.llm.license_model import (
+    FAMILIES,
     UNKNOWN,
     LicenseModel,
-    template_similarity,
+    prose_features,
+    template_index,
     train_license_model,
-    words_of,
 )
-from ledgerlens.llm.license_templates import RESERVATION
-from ledgerlens.llm.tasks import Columns, PerWorker, computed_fields
+from ledgerlens.llm.license_templates import OPEN_ENDS, RESERVATION
+from ledgerlens.llm.tasks import Columns, PerWorker, computed_fields, map_batches, slices_by_bytes
 
-# A line feed ends a paragraph, unless the next line, after any comment marks, goes on in lower case.
-PARAGRAPH_BREAK = r"\n(?![ \t#*/]*[a-z])"
-# Longer paragraphs are scanned like all others, but aren't drawn as training examples.
-MAX_EXAMPLE_CHARS = 4000
+NO_LICENSE = "none"
 
+# A line feed ends a paragraph, unless its line has an open end or the next, after any comment marks, is in lower case.
+_PARAGRAPH_BREAK = re.compile(r"\n(?![ \t#*/]*[a-z])" + "".join(rf"(?<! {word}\n)" for word in OPEN_ENDS))
 _FINDINGS = (
     "license string, families array<string>,"
     " notices array<struct<start int, end int, family string, predicted string, probability double, similarity double>>"
 )
 
 
+class _Notice(NamedTuple):
+    start: int
+    end: int
+    family: str
+    predicted: str
+    probability: float
+    similarity: float
+
+
 def learn_licenses(docs: DataFrame, max_paragraphs: int = 2000, seed: int = 0) -> LicenseModel:
-    """Train the classifier. Its ordinary prose is one paragraph each of at most ``max_paragraphs`` random texts."""
-    texts = bounded_sample(docs.select(whole_text().alias("text")), max_paragraphs, seed)
-    short = F.filter(F.split("text", PARAGRAPH_BREAK), lambda paragraph: F.length(paragraph) <= MAX_EXAMPLE_CHARS)
-    drawn = F.get(short, F.pmod(F.hash("text"), F.greatest(F.size(short), F.lit(1))))
-    return train_license_model(sorted(texts.select(drawn).toArrow()[0].drop_null().to_pylist()), seed)
+    """Train the classifier. Its ordinary prose is one paragraph each of at most ``max_paragraphs`` random texts.
+
+    A paragraph may have any length, as only its sparse features reach the driver.
+    """
+    index = PerWorker(docs.sparkSession, template_index)
+
+    def drawn(text: str) -> str:
+        paragraphs = _PARAGRAPH_BREAK.split(text)
+        return paragraphs[crc32(text.encode()) % len(paragraphs)]
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for texts in (batch[0][part] for batch in batches for part in slices_by_bytes(batch[0])):
+            yield [prose_features(list(map(drawn, texts.to_pylist())), index.get())]
+
+    sample = bounded_sample(docs.select(whole_text().alias("text")), max_paragraphs, seed)
+    features = map_batches(sample, describe, "ngrams array<long>").toArrow()[0].to_pylist()
+    return train_license_model([np.array(own, np.int64) for own in sorted(features)], seed)
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Classify every paragraph, and add what was found.
 
-    ``notices`` has one element for each paragraph that more likely than not states a licence: its
-    range ``[start, end)`` in code points, the ``predicted`` class with its ``probability``, its
-    ``similarity`` to that family's nearest template, and the resulting ``family``. That is the
-    prediction if it is probable enough and a template confirms it, here or elsewhere in the text, and
-    otherwise ``unknown``. "All rights reserved" right above a licence is that licence's copyright
-    line, and no notice of its own. ``families`` lists the notices' families in sorted order.
-    ``license`` is the only one among them, ``multiple``, or ``none``, as for a null or empty text.
+    ``notices`` has an element for each licence that a paragraph more likely than not states: the paragraph's
+    range ``[start, end)`` in code points, the ``predicted`` family with its ``probability``, the ``similarity``
+    to that family's nearest template, and the resulting ``family``. That is the prediction if it is probable
+    enough and a template confirms it, here or elsewhere in the text, and otherwise ``unknown``. Each
+    confirmed family gets its own notice. Of unconfirmed ones that tie, the first by name is the prediction.
+
+    Clauses that deny a licence or compare with it don't count. "All rights reserved" right above a licence
+    is that licence's copyright line. The full text of a licence is one notice, whichever others it names.
+    ``families`` lists the notices' families in sorted order. ``license`` is the only one among them,
+    ``multiple``, or ``none``, as for a null or empty text.
 
     Every row is scanned on its own and whole, repeats too. Columns with the added names are replaced,
     all others pass through, and an empty table stays empty.
@@ -62,42 +93,49 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
 def _scan(texts: pa.Array, model: LicenseModel) -> Columns:
     texts = texts.to_pylist()
-    per_text = [re.split(PARAGRAPH_BREAK, text) for text in texts]
+    per_text = list(map(_PARAGRAPH_BREAK.split, texts))
     paragraphs = [paragraph for own in per_text for paragraph in own]
     firsts, starts = offsets_of(list(map(len, per_text))), offsets_of([len(paragraph) + 1 for paragraph in paragraphs])
-    probabilities = model.probabilities(pa.array(paragraphs, pa.large_string()))
+    # Setting clauses aside is slow, so it is done only where there seems to be a notice with them.
+    suspects = np.flatnonzero(model.probabilities(pa.array(paragraphs, pa.large_string())).max(axis=1) >= 0.5)
+    statements = [affirmed(paragraphs[place]) for place in suspects]
+    probabilities = model.probabilities(pa.array(statements, pa.large_string())).tolist()
     notices = [[] for _ in per_text]
-    for place in np.flatnonzero(probabilities[:, CLASSES.index(NO_LICENSE)] < 0.5):
-        paragraph, owner = paragraphs[place], np.searchsorted(firsts, place, "right") - 1
-        odds = {name: odds for name, odds in zip(CLASSES, probabilities[place].tolist()) if name != NO_LICENSE}
-        predicted = max(odds, key=odds.get)
-        similarity = template_similarity(paragraph, predicted)
-        is_confirmed = odds[predicted] >= model.min_probability and similarity >= MIN_SIMILARITY
+    for place, statement, own_probabilities in zip(suspects, statements, probabilities):
+        owner = np.searchsorted(firsts, place, "right") - 1
         start = starts[place] - starts[firsts[owner]]
-        notices[owner].append(
-            {
-                "start": start,
-                "end": start + len(paragraph),
-                "family": predicted if is_confirmed else UNKNOWN,
-                "predicted": predicted,
-                "probability": odds[predicted],
-                "similarity": similarity,
-            }
-        )
-    notices = list(map(_read_together, texts, notices))
-    families = [sorted({notice["family"] for notice in own}) for own in notices]
+        findings = _findings(statement, own_probabilities, model.min_probability)
+        notices[owner] += [_Notice(start, start + len(paragraphs[place]), *finding) for finding in findings]
+    notices = [_read_together(text, own) if own else own for text, own in zip(texts, notices)]
+    families = [sorted({notice.family for notice in own}) for own in notices]
     return ["multiple" if len(own) > 1 else own[0] if own else NO_LICENSE for own in families], families, notices
 
 
-def _read_together(text: str, notices: list[dict]) -> list[dict]:
+def _findings(statement: str, probabilities: list[float], min_probability: float) -> list[tuple]:
+    odds, similarities = dict(zip(FAMILIES, probabilities[1:])), template_similarities(statement)
+    confirmed = [own for own in FAMILIES if odds[own] >= min_probability and similarities[own] >= MIN_SIMILARITY]
+    if confirmed or probabilities[0] < 0.5 or not speaks_of_licensing(statement):
+        return [(family, family, odds[family], similarities[family]) for family in confirmed]
+    likeliest = max(sorted(odds), key=odds.get)
+    return [(UNKNOWN, likeliest, odds[likeliest], similarities[likeliest])]
+
+
+def _read_together(text: str, notices: list[_Notice]) -> list[_Notice]:
     """The notices of one text, each in the light of the others."""
-    confirmed = {notice["family"] for notice in notices}
-    notices = [own | {"family": own["predicted"]} if own["predicted"] in confirmed else own for own in notices]
+    for start, end, family in full_texts(text):
+        inside = {own for own in notices if own.start < end and own.end > start}
+        probability = max((own.probability for own in inside if own.predicted == family), default=0.0)
+        notices = sorted({*notices, _Notice(start, end, family, family, probability, 1.0)} - inside)
+    confirmed = {notice.family for notice in notices}
+    notices = [
+        own._replace(family=own.predicted) if own.predicted in confirmed and own.probability >= 0.5 else own
+        for own in notices
+    ]
     return [own for own, below in zip_longest(notices, notices[1:]) if not _is_copyright_line(text, own, below)]
 
 
-def _is_copyright_line(text: str, notice: dict, below: dict | None) -> bool:
-    if not below or notice["family"] != "proprietary" or below["family"] in ("proprietary", UNKNOWN):
+def _is_copyright_line(text: str, notice: _Notice, below: _Notice | None) -> bool:
+    if not below or notice.family != "proprietary" or below.family in ("proprietary", UNKNOWN):
         return False
     reservation = words_of(RESERVATION)
-    return words_of(text[notice["start"] : below["start"]])[-len(reservation) :] == reservation
+    return words_of(text[notice.start : below.start])[-len(reservation) :] == reservation

@@ -1,14 +1,22 @@
+import math
+from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
+from ledgerlens.llm import licenses
 from ledgerlens.llm.jobs import license_findings
-from ledgerlens.llm.license_model import MIN_SIMILARITY, template_similarity, train_license_model
-from ledgerlens.llm.license_templates import TEMPLATES
-from ledgerlens.llm.licenses import scan_licenses
+from ledgerlens.llm.license_comparison import MIN_SIMILARITY, template_similarity, words_of
+from ledgerlens.llm.license_model import prose_features, template_index, train_license_model
+from ledgerlens.llm.license_templates import FULL_TEXTS, TEMPLATES
+from ledgerlens.llm.licenses import learn_licenses, scan_licenses
 from tests.llm.corpora import by_id, frame, prose
 from tests.support import records
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 # None of these is among the training sentences. The companies and their licences are made up.
 UNSEEN_PARAGRAPHS = {
     "This project is distributed under the MIT licence; see the file COPYING.": "MIT",
@@ -31,7 +39,64 @@ UNSEEN_PARAGRAPHS = {
 
 @pytest.fixture(scope="module")
 def model():
-    return train_license_model([*prose(Random(0), 40_000).split("\n"), "Released under the MIT License."])
+    paragraphs = [*prose(Random(0), 40_000).split("\n"), "Released under the MIT License."]
+    return train_license_model(prose_features(paragraphs, template_index()))
+
+
+def families_of(spark, model, texts):
+    return {row.text: row.families for row in scan_licenses(frame(spark, enumerate(texts)), model).collect()}
+
+
+def test_short_forms_choices_denials_and_mentions(spark, model):
+    expected = {
+        "MIT License": ["MIT"],
+        "License: MIT": ["MIT"],
+        "Released under GPLv3.": ["GPL"],
+        "Apache License\nVersion 2.0, January 2004": ["Apache"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "Dual licensed under the MIT License and the GNU General Public License.": ["GPL", "MIT"],
+        "This code is not licensed under the MIT License.": [],
+        "This work is NOT dedicated to the public domain.": [],
+        "It is no longer released under the GPL, but is licensed under the BSD license.": ["BSD"],
+        "Licensed under the ISC license, which is similar to the MIT License.": ["ISC"],
+        "It is available under the terms of the GNU Lesser\nGeneral Public License.": ["LGPL"],
+        "The history of the MIT license is hard to trace.": [],
+        "MIT": [],
+    }
+    assert families_of(spark, model, expected) == expected
+
+
+def test_a_full_text_is_one_notice_whichever_licences_it_names(spark, model):
+    (opening, *_), (closing, *_) = FULL_TEXTS["GPL"]
+    whole = f"{opening}\nYou may combine it with works licensed under the GNU Affero General Public License.\n{closing}"
+    followed = f"{whole}\nThe icons are licensed under CC BY 4.0."
+    assert families_of(spark, model, [whole, followed]) == {whole: ["GPL"], followed: ["CC-BY", "GPL"]}
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system keeps no licence texts")
+def test_each_licence_text_of_the_system_gets_its_own_family(spark, model):
+    names = {file.read_text(): file.name.split("-")[0] for file in SYSTEM_LICENSES.iterdir()}
+    expected = {text: [name.replace("CC0", "public-domain")] for text, name in names.items()}
+    assert families_of(spark, model, expected) == expected
+
+
+def test_probabilities_equal_adding_the_weight_of_each_ngram(model):
+    for paragraph in UNSEEN_PARAGRAPHS:
+        words = words_of(paragraph)
+        ngrams = {" ".join(words[start : start + size]) for size in (1, 2, 3) for start in range(len(words))}
+        columns = {*model.index.features(pa.array(ngrams)).columns}
+        logits = model.bias + sum(model.weights[column] for column in columns)
+        expected = [1 / (1 + math.exp(-logit)) for logit in logits]
+        assert model.probabilities(pa.array([paragraph]))[0] == pytest.approx(expected, abs=1e-4)
+
+
+def test_very_long_paragraphs_are_learned_from_and_scanned_to_their_end(spark):
+    long = prose(Random(2), 200_000).replace("\n", " ")
+    docs = frame(spark, enumerate([f"{long} free of charge", f"{long}. Licensed under the MIT License."]))
+    with patch.object(licenses, "train_license_model", wraps=train_license_model) as training:
+        found = by_id(scan_licenses(docs, learn_licenses(docs)).drop("text"))
+    (example,), (ending,) = training.call_args.args[0], prose_features(["free of charge"], template_index())
+    assert {*ending} <= {*example} and [row.license for row in found] == ["none", "MIT"]
 
 
 def test_templates_and_unseen_paragraphs_get_their_families(spark, model):
