@@ -3,9 +3,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
+from ledgerlens.llm.jobs import source_mix
 from ledgerlens.llm.mixing import fixed_weights, mix_sources, poisson_quantiles, repetition_rates
-from tests.llm.corpora import frame
+from tests.llm.corpora import frame, mixed_texts, write_corpus
 from tests.support import bag
 
 SCHEMA = "doc_id long, text string, source string"
@@ -16,17 +18,41 @@ def sources(**sizes):
     return [(doc_id, "nine byte", name) for doc_id, name in enumerate(names)]
 
 
+def plain_quantile(uniform, rate):
+    count, mass = 0, math.exp(-rate)
+    while (uniform := uniform - mass) >= 0:
+        count += 1
+        mass *= rate / count
+    return count
+
+
+def plain_hash(*values):
+    """Spark's ``xxhash64``, in which the hash of each value seeds the next, and nulls are skipped."""
+    hashed = 42
+    for value in values:
+        hashed = hashed if value is None else xxh64_intdigest(value, hashed)
+    return hashed
+
+
+def test_job_equals_drawing_one_document_at_a_time(spark, tmp_path):
+    texts = [*mixed_texts(), "very long " * 300_000]
+    docs = [(doc_id, text, None, ["web", "web", "books", None][doc_id % 4]) for doc_id, text in enumerate(texts)]
+    volumes, expected = Counter(), []
+    for _, text, _, source in docs:
+        volumes[source] += len((text or "").encode()) + 1
+    for doc_id, text, _, source in docs:
+        rate = volumes.total() / math.sqrt(volumes[source]) / sum(map(math.sqrt, volumes.values()))
+        identity = plain_hash(bytes(4), doc_id.to_bytes(8, "little"), source and source.encode(), (text or "").encode())
+        for copy in range(plain_quantile((identity >> 11) / 2**53, rate)):
+            expected.append((plain_hash(identity.to_bytes(8, "little"), copy.to_bytes(8, "little")) >> 1, doc_id, text))
+    mixed = source_mix(spark, write_corpus(tmp_path, docs))
+    assert mixed.select("shuffle_key", "doc_id", "text").collect() == sorted(expected)
+
+
 @pytest.mark.parametrize("rate", [1e-9, 0.3, 1.0, 7.5, 300.0])
 def test_quantiles_equal_adding_up_the_masses(rate):
-    def quantile(uniform):
-        count, mass = 0, math.exp(-rate)
-        while (uniform := uniform - mass) >= 0:
-            count += 1
-            mass *= rate / count
-        return count
-
     uniforms = np.random.default_rng(0).random(500)
-    assert poisson_quantiles(uniforms, rate).tolist() == list(map(quantile, uniforms))
+    assert poisson_quantiles(uniforms, rate).tolist() == [plain_quantile(uniform, rate) for uniform in uniforms]
 
 
 def test_a_rate_whose_masses_underflow_keeps_its_mean_and_variance():

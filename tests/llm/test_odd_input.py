@@ -4,6 +4,8 @@ from random import Random
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from ledgerlens.llm.exact_dedup import TextIndex
 from ledgerlens.llm.importance import draw_by_score, learn_importance, score_importance
@@ -24,7 +26,7 @@ from tests.support import bag
 
 
 def labels_for(docs):
-    labels = [(1, 1, 0), (1, 1, 0), (2, 0, 1), (4, None, None), (None, 1, 1), (99, 0, 0)]
+    labels = [(1, 1, 0), (1, 1, 0), (2, 0, 1), (4, None, None), (6, 1, 1), (None, 1, 1), (99, 0, 0)]
     return frame(docs.sparkSession, labels, LABELS)
 
 
@@ -79,3 +81,34 @@ def test_odd_rows_and_columns_and_an_empty_table(docs, name):
 def test_repeated_rows_lose_their_passages_but_texts_that_only_share_an_id_do_not(docs):
     cut = remove_repeated_passages(docs.where("doc_id IN (1, 2)"))
     assert bag(cut.select("doc_id", F.length("kept_bytes") / F.octet_length("text"))) == bag([(1, 0.0), (2, 1.0)] * 2)
+
+
+@pytest.fixture(scope="module")
+def long_text():
+    """More bytes than a task works on at once."""
+    return prose(Random(5), 450_000)
+
+
+def test_a_very_long_text_is_tokenized_to_its_end(spark, long_text):
+    docs, names = frame(spark, [(1, long_text)], partitions=1), ("byte_bpe_50k.json", "word_bpe_49k.json", PIECE_MODEL)
+    counting, writing, pieces = map(read_vocabulary, names)
+    tokenizers = map(Tokenizer.from_buffer, (counting, writing))
+    counted, written = (tokenizer.encode(long_text, add_special_tokens=False) for tokenizer in tokenizers)
+    assert count_tokens(docs, counting).select("n_tokens").first()[0] == len(counted.ids)
+    assert write_token_files(docs, writing, 1).documents().first().ids == [*written.ids, 1]
+    encoded, library = encode_pieces(docs, pieces).first(), SentencePieceProcessor(model_proto=pieces)
+    assert encoded.model_ids == library.encode(long_text) and library.decode(encoded.ids) == long_text
+
+
+def test_very_long_texts_are_compared_to_their_ends(spark, long_text):
+    last_byte_differs = frame(spark, enumerate([f"{long_text}a", f"{long_text}b", f"{long_text} a"]))
+    report = TextIndex(spark).add(last_byte_differs).report()
+    assert bag(report.select("doc_id", "keep_id")) == bag(enumerate([2, 1, 2]))
+
+    other_half = f"{long_text[: len(long_text) // 2]} {prose(Random(6), 225_000)}"
+    groups = near_duplicate_groups(frame(spark, enumerate([long_text, other_half, f"one more {long_text}"])))
+    assert bag(groups.drop("fingerprint")) == bag(enumerate([0, 1, 0]))
+
+    size, ending = len(long_text.encode()), long_text[-500:]
+    cut = remove_repeated_passages(frame(spark, enumerate([long_text, ending]))).where("doc_id = 0")
+    assert cut.select("removed_spans").first()[0] == [(size - len(ending.encode()), size)]

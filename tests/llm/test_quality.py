@@ -1,11 +1,14 @@
+import math
 import re
+import string
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pytest
 
-from ledgerlens.llm.isolation_forest import IsolationForest
+from ledgerlens.llm.isolation_forest import HEIGHT, IsolationForest
 from ledgerlens.llm.jobs import quality_verdicts
 from ledgerlens.llm.labels import is_held_out
 from ledgerlens.llm.quality import judge_quality, learn_quality, measure_rules
@@ -40,6 +43,34 @@ def test_counts_equal_plain_counting(spark, tmp_path):
     assert not any(row.kept for row in rows if row.base_failed)
 
 
+def plain_anomaly_score(text, forest):
+    words, characters, symbols, duplicates, repeated, _ = rule_counts(text)
+    capitals, marks = (sum(map(text.count, kind)) for kind in (string.ascii_uppercase, string.punctuation))
+    lines, echoes = sum(bool(line.strip()) for line in text.split("\n")), sum(a == b for a, b in pairwise(text.split()))
+    shares = [(count, characters) for count in (words, symbols, capitals, marks)]
+    shares += [(duplicates, lines), (repeated, words), (echoes, words)]
+    point, lengths = [math.sqrt(part / max(whole, 1)) for part, whole in shares], []
+    for features, splits, path_lengths in zip(forest.features, forest.splits.tolist(), forest.path_lengths.tolist()):
+        node = 1
+        while splits[node] < math.inf:
+            node = 2 * node + (point[features[node]] > splits[node])
+        lengths.append(path_lengths[node << (HEIGHT + 1 - node.bit_length())])
+    return 2 ** (-sum(lengths) / len(lengths) / forest.usual_length)
+
+
+def test_scores_and_verdicts_equal_walking_each_tree(spark):
+    random = Random(2)
+    texts = [prose(random, size) for size in [*range(0, 300, 5), 60_000]]
+    texts += [text.replace(" ", " # ") for text in texts[::7]]
+    measured = materialize(measure_rules(frame(spark, enumerate(texts))))
+    labels = frame(spark, [(doc_id, int(doc_id <= 60)) for doc_id in range(len(texts))], LABELS)
+    model = learn_quality(measured, labels, trees=8)
+    scores = [plain_anomaly_score(text, model.forest) for text in texts]
+    verdicts = [score < model.threshold and not rule_counts(text)[-1] for text, score in zip(texts, scores)]
+    judged = judge_quality(measured, model).select("doc_id", "anomaly_score", "kept")
+    assert bag(judged) == bag(zip(range(len(texts)), scores, verdicts)) and 50 < sum(verdicts) < 61
+
+
 def test_points_far_from_the_rest_have_the_shortest_paths():
     points = np.random.default_rng(0).normal([0.3, 0.5, 0], [0.02, 0.02, 0], (1000, 3))
     forest = IsolationForest.grow(points, trees=64, points_per_tree=128, seed=0)
