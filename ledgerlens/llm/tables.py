@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -25,6 +26,13 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def files_checksum(spark: SparkSession, data_dir: str, table: str) -> int | None:
+    """A number that changes if a file with rows is added to the table, removed from it or written again."""
+    described = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = spark.read.parquet(f"{data_dir}/{table}.parquet").select(described.alias("file")).distinct()
+    return files.agg(F.bit_xor("file")).first()[0]
+
+
 def read_vocabulary(path: str) -> bytes:
     """A tokenizer's file, which is then broadcast. A relative path starts from ``TOKENIZER_DIR``."""
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()
