@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from ledgerlens.cli import main
 from ledgerlens.llm.exact_dedup import TextIndex
-from ledgerlens.llm.frames import staged
+from ledgerlens.llm.frames import shuffles_released
 from ledgerlens.llm.labels import is_held_out
 from ledgerlens.llm.mixing import mix_sources, repetition_rates
 from ledgerlens.llm.pieces import encode_pieces
 from ledgerlens.llm.simhash import drop_near_duplicates
-from ledgerlens.llm.tables import PIECE_MODEL, read_documents, read_labels, read_vocabulary
+from ledgerlens.llm.tables import PIECE_MODEL, files_checksum, read_documents, read_labels, read_vocabulary
 from ledgerlens.llm.toxicity import drop_toxic, learn_toxicity
+from ledgerlens.sources.scratch import scratch_area
+from ledgerlens.sources.store import Layout, Store
+
+_COMPRESSED = Layout(options={"compression": "zstd"})
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +58,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's input is a Parquet table in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES[:-1]:
-        docs = staged(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's input is a Parquet table, named after the stage before.
+
+    A stage's working tables are removed as soon as its result is stored. With an ``output`` folder, a run
+    that was stopped goes on after the last stage that it finished, unless its input files have changed.
+    """
+    store, docs = Store(spark, output), read_documents(spark, sf_dir)
+    inputs = output and [files_checksum(spark, sf_dir, table) for table in ("documents", "labels")]
+    finished = store.properties.get("finished", 0) if store.properties.get("inputs") == inputs else 0
+    for number, (name, stage) in enumerate(STAGES[:-1], 1):
+        if number > finished:
+            with scratch_area(spark), shuffles_released(spark), store.commit(inputs=inputs, finished=number) as commit:
+                commit.replace(name, stage(spark, docs, sf_dir), _COMPRESSED)
+        docs = store.read(name)
     _, last_stage = STAGES[-1]
     return last_stage(spark, docs, sf_dir)
 
