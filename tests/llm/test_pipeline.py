@@ -7,7 +7,7 @@ import corpus_pipeline
 from ledgerlens.llm.tables import PIECE_MODEL, read_documents, read_vocabulary
 from ledgerlens.sources.scratch import materialize
 from tests.llm.corpora import odd_documents, prose, write_corpus
-from tests.support import bag
+from tests.support import bag, stopped_at_commit
 
 
 def stage_results(spark, docs, data_dir):
@@ -40,3 +40,17 @@ def test_stages_keep_the_columns_they_are_given(spark, tmp_path, limit, counts):
     *cleaned, mixed, encoded = stage_results(spark, docs, write_corpus(tmp_path, []))
     assert all(result.dtypes == docs.dtypes for result in [*cleaned, mixed])
     assert [result.count() for result in cleaned] == counts and encoded.count() == mixed.count()
+
+
+def test_a_stopped_run_goes_on_after_its_last_stage_unless_the_input_changed(spark, tmp_path, output, monkeypatch):
+    ran = []
+
+    def dropping(doc_id):
+        return lambda spark, docs, data_dir: ran.append(doc_id) or materialize(docs).where(f"doc_id != {doc_id}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"without_{doc_id}", dropping(doc_id)) for doc_id in range(3)])
+    data_dir = write_corpus(tmp_path, zip(range(4)))
+    with stopped_at_commit(2):
+        corpus_pipeline.run(spark, data_dir, output)
+    assert corpus_pipeline.run(spark, data_dir, output).count() == 1 and ran == [0, 1, 1, 2]
+    assert corpus_pipeline.run(spark, write_corpus(tmp_path, zip(range(9))), output).count() == 6
