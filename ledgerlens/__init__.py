@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # Python code travels to the executors with its tasks, so the package needn't be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
