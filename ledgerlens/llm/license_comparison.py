@@ -13,6 +13,7 @@ from ledgerlens.llm.license_templates import (
     DENIALS,
     FILLER_WORDS,
     FULL_TEXTS,
+    GRANTING_PHRASES,
     GRANTING_WORDS,
     NAMES,
     SYNONYMS,
@@ -46,10 +47,10 @@ def affirmed(paragraph: str) -> str:
     return _SET_ASIDE.sub(" ", paragraph)
 
 
-def speaks_of_licensing(paragraph: str) -> bool:
-    """The least that a notice of no known family has in common with the templates."""
-    words = words_of(paragraph)
-    return "license" in words or ("licensed", "under") in pairwise(words)
+def grants_license(paragraph: str) -> bool:
+    """Whether the paragraph has a phrase that applies a licence, of whatever name."""
+    words = " ".join(["", *words_of(paragraph), ""])
+    return " licens" in words and any(f" {phrase} " in words for phrase in GRANTING_PHRASES)
 
 
 def template_similarity(paragraph: str, family: str) -> float:
@@ -91,8 +92,8 @@ def _named_and_applied(words: list[str]) -> tuple[set[str], set[str]]:
     ]
     runs, applied = [list(run) for _, run in groupby(tokens, NAMES.__contains__)], set()
     for before, families, after in zip(runs[::2], runs[1::2], runs[2::2]):
-        context = " ".join(["", *before[-2:], "{}", *after[:2], ""])
-        if any(f" {phrase} " in context for phrase in APPLYING_PHRASES):
+        context = " ".join(["", *before[-3:], "{}", *after[:2], ""])
+        if len(words) > 1 and any(f" {phrase} " in context for phrase in APPLYING_PHRASES):
             applied.update(families)
     return NAMES.keys() & tokens, applied
 

@@ -1,7 +1,7 @@
 """Calibrated logistic regressions on word n-grams that tell which licence families a paragraph states.
 
-Each family is scored against the rest, so a paragraph can state several. One more output tells whether it
-states any licence at all, and so one of no known family.
+The first output tells whether the paragraph is a notice at all. Given that it is, each family is scored
+against the rest, so a notice can state several, or none that is known.
 """
 
 import string
@@ -17,22 +17,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ledgerlens.llm.arrays import binary_array, flat_bytes, is_run_start
-from ledgerlens.llm.license_comparison import (
-    MIN_SIMILARITY,
-    USUAL_WORD,
-    WORD_BYTES,
-    speaks_of_licensing,
-    template_similarities,
-    words_of,
+from ledgerlens.llm.license_comparison import MIN_SIMILARITY, USUAL_WORD, WORD_BYTES, template_similarities, words_of
+from ledgerlens.llm.license_templates import (
+    LOOK_ALIKES,
+    MENTIONS,
+    NAME_ENDINGS,
+    NAMES,
+    NAMING_NOTICES,
+    OTHER_NOTICES,
+    TEMPLATES,
 )
-from ledgerlens.llm.license_templates import LOOK_ALIKES, MENTIONS, NAMES, NAMING_NOTICES, OTHER_NOTICES, TEMPLATES
 
 FAMILIES = tuple(TEMPLATES)
 UNKNOWN = "unknown"
 LONGEST_NGRAM = 3
 
 _CLASS_EXAMPLES = 100
-_NAME_EXAMPLES = 8
+_NAME_EXAMPLES = 10
 _TRAINING_STEPS = 60
 _WEIGHT_DECAY = 4e-6
 
@@ -108,7 +109,7 @@ class LicenseModel:
     min_probability: float
 
     def probabilities(self, paragraphs: pa.Array) -> np.ndarray:
-        """One row per paragraph: that it states any licence, and then that it states each of ``FAMILIES``."""
+        """One row per paragraph: that it is a notice, and then that as a notice it states each of ``FAMILIES``."""
         return _logistic(self.index.features(paragraphs).times(self.weights) + self.bias)
 
 
@@ -135,20 +136,31 @@ def train_license_model(prose: Sequence[np.ndarray], seed: int = 0) -> LicenseMo
     prose = [*prose, *index.features(pa.array(LOOK_ALIKES)).per_row()]
     alone = index.features(pa.array(texts)).per_row()
     embedded = [np.union1d(own, random.choice(prose)) if random.random() < 0.3 else own for own in alone]
-    examples = [*zip(embedded, labels), *((own, ()) for own in prose)]
-    rows, labels = zip(*random.sample(examples, len(examples)))
-    targets, held = np.array([[bool(own), *(family in own for family in FAMILIES)] for own in labels]), len(rows) // 5
+    examples = [*zip(embedded, map(_targets, labels)), *((own, _targets(())) for own in prose)]
+    # A notice stays one beside a sentence that only looks like a notice or mentions a licence.
+    decoys = [own for own, label in zip(alone, labels) if not label]
+    notices = [own for own, label in zip(alone, labels) if label and random.random() < 0.5]
+    examples += [(np.union1d(own, random.choice(decoys)), -_targets(())) for own in notices]
+    rows, targets = zip(*random.sample(examples, len(examples)))
+    targets, held = np.array(targets), len(rows) // 5
     weights, bias = _fit(Features.of(rows[held:]), targets[held:], len(index))
 
     logits, truth = Features.of(rows[:held]).times(weights) + bias, targets[:held]
-    margins, scales = np.where(truth, logits, -logits), np.geomspace(0.5, 2, 21)
+    margins, scales = (logits * truth)[truth != 0], np.geomspace(0.5, 2, 21)
     sharpness = scales[np.argmin([np.logaddexp(0, -margins * scale).sum() for scale in scales])]
-    false_claims = _logistic(logits * sharpness)[truth.sum(axis=1) == 1, 1:].max(axis=1)
+    false_claims = _logistic(logits * sharpness)[(truth == _targets([UNKNOWN])).all(axis=1), 1:].max(axis=1)
     return LicenseModel(index, weights * sharpness, bias * sharpness, max(0.5, np.quantile(false_claims, 0.95).item()))
 
 
+def _targets(families: Sequence[str]) -> np.ndarray:
+    """For each output 1 or -1, or 0 where an example teaches nothing: what is no notice says nothing of families."""
+    if not families:
+        return np.array([-1, *[0] * len(FAMILIES)], np.float32)
+    return np.array([1, *(1 if family in families else -1 for family in FAMILIES)], np.float32)
+
+
 def _may_be_notice(paragraph: str) -> bool:
-    return speaks_of_licensing(paragraph) or max(template_similarities(paragraph).values()) >= MIN_SIMILARITY
+    return "license" in words_of(paragraph) or max(template_similarities(paragraph).values()) >= MIN_SIMILARITY
 
 
 def _sentences(random: Random) -> list[tuple[str, Sequence[str]]]:
@@ -166,15 +178,18 @@ def _sentences(random: Random) -> list[tuple[str, Sequence[str]]]:
     for name, family in names:
         for notice in NAMING_NOTICES:
             chosen = [(name, family), *random.sample(names, notice.count("{}") - 1)]
-            examples.append((varied(notice, *(own for own, _ in chosen)), [own for _, own in chosen]))
+            spelled = (own + random.choice(NAME_ENDINGS) for own, _ in chosen)
+            examples.append((varied(notice, *spelled), [own for _, own in chosen]))
+        # A title has the fewest n-grams of all notices, and each is part of a mention too.
+        examples += [(f"{name} License", [family])] * len(MENTIONS)
         examples += [(varied(mention, name), ()) for mention in MENTIONS]
     # The notices' own words in random order show that single words prove nothing.
     words = " ".join(sum(fixed.values(), ())).split()
     jumbles = [" ".join(random.choices(words, k=random.randrange(16))) for _ in range(6 * _CLASS_EXAMPLES)]
-    # Nor do their everyday phrases, which name nothing, or a name that is a single word.
+    # Nor do their everyday phrases, which name nothing.
     runs = (" ".join(words[start : start + LONGEST_NGRAM]) for start in range(len(words)))
     phrases = sorted({run for run in runs if run.islower() and "licens" not in run})
-    return examples + [(text, ()) for text in [*jumbles, *phrases, *(name for name, _ in names if " " not in name)]]
+    return examples + [(text, ()) for text in [*jumbles, *phrases]]
 
 
 def _fit(features: Features, targets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +198,7 @@ def _fit(features: Features, targets: np.ndarray, width: int) -> tuple[np.ndarra
     parameters, velocity, spent = np.zeros((3, width + 1, targets.shape[1]), np.float32)
     parameters[-1] = -6
     for _ in range(_TRAINING_STEPS):
-        errors = (_logistic(features.times(parameters) + parameters[-1]) - targets) / len(targets)
+        errors = -targets * _logistic(-targets * (features.times(parameters) + parameters[-1])) / len(targets)
         gradient = np.vstack([by_column.times(errors) + _WEIGHT_DECAY * parameters[:-1], errors.sum(axis=0)])
         spent += gradient**2
         velocity = 0.85 * velocity - 0.3 * gradient / (np.sqrt(spent) + 1e-3)

@@ -109,6 +109,12 @@ TEMPLATES = {
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",
+        "No copyright is claimed, and this work is in the public domain.",
+        "This work is in the public domain.",
+        "This work has been put into the public domain.",
+        "This work is placed in the public domain.",
+        "To the extent possible under law, the authors have dedicated all copyright and related and neighboring"
+        " rights to this work to the public domain worldwide.",
         "This work is marked with CC0 1.0 Universal.",
         "CC0 1.0 Universal",
         "SPDX-License-Identifier: CC0-1.0",
@@ -117,7 +123,7 @@ TEMPLATES = {
 
 # What the families are called, without versions.
 NAMES = {
-    "AGPL": ("GNU Affero General Public License", "Affero General Public License", "Affero GPL", "AGPL"),
+    "AGPL": ("GNU Affero General Public License", "Affero General Public License", "Affero GPL", "GNU AGPL", "AGPL"),
     "Apache": ("Apache", "Apache Software License"),
     "Artistic": ("Artistic",),
     "BSD": ("BSD",),
@@ -130,9 +136,9 @@ NAMES = {
     ),
     "CC-BY-SA": ("Creative Commons Attribution-ShareAlike", "Creative Commons Attribution Share Alike", "CC BY-SA"),
     "GFDL": ("GNU Free Documentation License", "GNU FDL", "GFDL"),
-    "GPL": ("GNU General Public License", "General Public License", "GPL"),
+    "GPL": ("GNU General Public License", "General Public License", "GNU GPL", "GPL"),
     "ISC": ("ISC",),
-    "LGPL": ("Lesser General Public License", "Library General Public License", "Lesser GPL", "LGPL"),
+    "LGPL": ("Lesser General Public License", "Library General Public License", "Lesser GPL", "GNU LGPL", "LGPL"),
     "MIT": ("MIT", "Expat"),
     "MPL": ("Mozilla Public License", "MPL"),
     "public-domain": ("CC0", "Unlicense", "Public Domain"),
@@ -141,9 +147,11 @@ NAMES = {
 # The words around a name by which a text applies that licence. ^ and $ are a paragraph's start and end.
 APPLYING_PHRASES = (
     "under {}", "governed by {}", "covered by {}", "subject to {}", "licensed as {}", "identifier {}", "{} licensed",
-    "^ {} $",
+    "^ {} $", "work is in {}", "put into {}", "placed in {}", "licensed into {}",
 )
-# Words that may stand between a name and those phrases: links, versions and the months of their dates.
+# One of these, in the usual words, must confirm a notice of no known family.
+GRANTING_PHRASES = ("licensed under", "under the terms", "governed by", "license identifier")
+# Words that may stand between a name and the phrase that applies it: links, versions and the months of their dates.
 FILLER_WORDS = frozenset(
     "a an the of terms conditions either both and or dual license licenses gnu version only later clause style new"
     " revised modified simplified international universal unported"
@@ -215,6 +223,8 @@ NAMING_NOTICES = (
     "Released under {}.",
     "This work is licensed under the {} License.",
     "You may use it under the terms of the {} license, version 2.",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the {}.",
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the {}.",
     "Use of this source code is governed by a {}-style license.",
     "This file is subject to the {} license.",
     "It is covered by the {} license.",
@@ -224,6 +234,8 @@ NAMING_NOTICES = (
     "Dual licensed under the {} License and the {} License.",
     "Licensed under either of {} or {}, at your option.",
 )
+# What may follow a name.
+NAME_ENDINGS = ("", "", "", " version 2 or later", " 3.0", " 2.0", " v. 1.1")
 # Sentences for training that name a licence without applying it.
 MENTIONS = (
     "The {} license is a popular choice among developers.",
@@ -270,5 +282,7 @@ LOOK_ALIKES = (
     "The work is licensed under this License, and so is any later version of it.",
     "You may copy the program under the terms of this License.",
     "Any work that is distributed under the License keeps the terms of the License.",
+    "The report was leaked, so the story is in the public domain now.",
+    "Little about the talks has been put into the public domain.",
     "Each version of the License is published with a number.",
 )

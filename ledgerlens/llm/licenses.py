@@ -16,7 +16,7 @@ from ledgerlens.llm.license_comparison import (
     MIN_SIMILARITY,
     affirmed,
     full_texts,
-    speaks_of_licensing,
+    grants_license,
     template_similarities,
     words_of,
 )
@@ -97,7 +97,7 @@ def _scan(texts: pa.Array, model: LicenseModel) -> Columns:
     paragraphs = [paragraph for own in per_text for paragraph in own]
     firsts, starts = offsets_of(list(map(len, per_text))), offsets_of([len(paragraph) + 1 for paragraph in paragraphs])
     # Setting clauses aside is slow, so it is done only where there seems to be a notice with them.
-    suspects = np.flatnonzero(model.probabilities(pa.array(paragraphs, pa.large_string())).max(axis=1) >= 0.5)
+    suspects = np.flatnonzero(model.probabilities(pa.array(paragraphs, pa.large_string()))[:, 0] >= 0.5)
     statements = [affirmed(paragraphs[place]) for place in suspects]
     probabilities = model.probabilities(pa.array(statements, pa.large_string())).tolist()
     notices = [[] for _ in per_text]
@@ -112,9 +112,11 @@ def _scan(texts: pa.Array, model: LicenseModel) -> Columns:
 
 
 def _findings(statement: str, probabilities: list[float], min_probability: float) -> list[tuple]:
+    if probabilities[0] < 0.5:
+        return []
     odds, similarities = dict(zip(FAMILIES, probabilities[1:])), template_similarities(statement)
     confirmed = [own for own in FAMILIES if odds[own] >= min_probability and similarities[own] >= MIN_SIMILARITY]
-    if confirmed or probabilities[0] < 0.5 or not speaks_of_licensing(statement):
+    if confirmed or not grants_license(statement):
         return [(family, family, odds[family], similarities[family]) for family in confirmed]
     likeliest = max(sorted(odds), key=odds.get)
     return [(UNKNOWN, likeliest, odds[likeliest], similarities[likeliest])]

@@ -62,6 +62,9 @@ def test_short_forms_choices_denials_and_mentions(spark, model):
         "It is available under the terms of the GNU Lesser\nGeneral Public License.": ["LGPL"],
         "The history of the MIT license is hard to trace.": [],
         "MIT": [],
+        "The packaging is licensed under the GPL, see the website.": ["GPL"],
+        "This program is in the Public Domain.": ["public-domain"],
+        "The minister's letter is in the public domain.": [],
     }
     assert families_of(spark, model, expected) == expected
 
