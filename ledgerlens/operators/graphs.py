@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import graph_blocks
 from ledgerlens.operators.paths import NODE, is_value, propagate, sizes_of
-from ledgerlens.operators.relational import lookup, union_all
+from ledgerlens.operators.relational import union_all
 from ledgerlens.operators.replay import walk_keys
-from ledgerlens.operators.timelines import number_rows
+from ledgerlens.operators.timelines import Timelines, earlier_sum, number_rows
 from ledgerlens.sources.scratch import materialize, materialize_observed
 
 # A task takes about this many nodes and edges at once.
@@ -29,16 +29,16 @@ class Graphs:
     """``nodes`` are rows of a graph and a name, and ``edges`` of a graph, a child and its parent."""
 
     def __init__(self, nodes: DataFrame, edges: DataFrame):
-        self._rows = _dealt(materialize(union_all([nodes.toDF("graph", "node"), edges.toDF(*_EDGE)])))
+        self._rows, self._any_spans = _dealt(materialize(union_all([nodes.toDF("graph", "node"), edges.toDF(*_EDGE)])))
 
     def order(self) -> DataFrame:
         """In graphs without cycles, each ``node`` with the ``depth`` of its longest chain of parents.
 
         Its ``place`` is by depth and name, so parents come first.
         """
-        surveyed, any_spans = self._survey
+        surveyed = self._survey
         settled = surveyed.where(~_spans() & F.col("depth").isNotNull()).select("graph", "node", "depth", "place")
-        if not any_spans:
+        if not self._any_spans:
             return settled
         peeled = _peel(self._spanning_edges).where(~F.col("backwards"))
         depths = peeled.where(is_value()).select("graph", "node", (-F.col("cost")).try_cast("int").alias("depth"))
@@ -48,9 +48,9 @@ class Graphs:
 
     def cycles(self) -> DataFrame:
         """For each cyclic graph: how many nodes lie on cycles, and a shortest ``path`` from the first back to it."""
-        surveyed, any_spans = self._survey
+        surveyed = self._survey
         members = surveyed.where(~_spans() & F.col("component").isNotNull())
-        if any_spans:
+        if self._any_spans:
             edges = self._spanning_edges
             members = union_all([members, _with_steps(edges, _on_cycles(edges, surveyed))])
         steps = F.sort_array(F.collect_list(F.when(F.col("step").isNotNull(), F.struct("step", "node"))))
@@ -58,32 +58,15 @@ class Graphs:
         return paths.withColumn("path", F.array_append("path", F.get("path", 0)))
 
     def dependents(self) -> DataFrame:
-        """For each ``node``: how many others reach it directly, at all, and from how far.
-
-        The blocks of one graph pass each other sets of bits until none brings more nodes or a shorter way.
-        """
-        search = partial(graph_blocks.count_dependents, strip_nodes=graph_blocks.STRIP_NODES)
-        order, is_message = ["strip", "distance", "node", "parent"], F.col("strip").isNotNull()
-        sent = F.when(is_message, F.col("dependents"))
-        traffic = {"nodes": F.sum(sent), "ways": F.sum(sent * F.col("distance"))}
-
-        def search_blocks(rows: DataFrame) -> tuple[DataFrame, dict]:
-            searched = walk_keys(rows, _BLOCK, order, [*order, "bits"], search, graph_blocks.REACH)
-            return materialize_observed(searched, **traffic)
-
-        absent = {"strip": "string", "distance": "int", "bits": "binary"}
-        links = self._rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
-        (first, latest), before = search_blocks(links), dict.fromkeys(traffic)
-        last = first
-        while latest != before:
-            messages, before = last.where(is_message).withColumn("block", _block()), latest
-            last, latest = search_blocks(union_all([self._spanning_rows, messages]))
-        counted = union_all([first.where(~_spans()), last.where(_spans() & ~is_message)])
+        """For each ``node``: how many others reach it directly, at all, and from how far."""
+        counted, _ = _search_blocks(self._rows.where(~_spans()))
+        if self._any_spans:
+            counted = counted.unionByName(_search_across_blocks(self._spanning_rows.drop("block")))
         names = {"direct": "direct_dependents", "dependents": "all_dependents", "distance": "max_distance"}
         return counted.select("graph", "node", *(F.col(own).alias(name) for own, name in names.items()))
 
     @cached_property
-    def _survey(self) -> tuple[DataFrame, bool]:
+    def _survey(self) -> DataFrame:
         return _survey_blocks(self._rows)
 
     @cached_property
@@ -101,24 +84,58 @@ def reaching(edges: DataFrame, marked: DataFrame) -> DataFrame:
     return _cheapest(materialize(union_all([_links(edges.toDF(*_EDGE), cost=0), seeds]))).select("graph", "node")
 
 
-def _dealt(rows: DataFrame) -> DataFrame:
-    blocks = sizes_of(rows).select("graph", F.ceil(F.col("size") / BLOCK_ROWS).alias("blocks"))
-    return lookup(rows, blocks, "graph").withColumn("block", _block())
-
-
-def _block() -> Column:
-    return F.pmod(F.xxhash64("node"), "blocks")
+def _dealt(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows with their graph's number of ``blocks`` and their node's ``block``, and whether any has several."""
+    needed = sizes_of(rows).select("graph", F.ceil(F.col("size") / BLOCK_ROWS).alias("blocks"))
+    needed, counts = materialize_observed(needed, spanning=F.count_if(_spans()))
+    return rows.join(needed, "graph").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")), counts["spanning"] > 0
 
 
 def _spans() -> Column:
     return F.col("blocks") > 1
 
 
-def _survey_blocks(dealt: DataFrame) -> tuple[DataFrame, bool]:
-    """What each block knows of its nodes, and whether any graph spans several."""
-    walked = walk_keys(dealt, _BLOCK, _EDGE[1:], _EDGE[1:], graph_blocks.survey, graph_blocks.SURVEY)
-    surveyed, counts = materialize_observed(walked, spanning=F.count_if(_spans()))
-    return surveyed, counts["spanning"] > 0
+def _survey_blocks(dealt: DataFrame) -> DataFrame:
+    return materialize(walk_keys(dealt, _BLOCK, _EDGE[1:], _EDGE[1:], graph_blocks.survey, graph_blocks.SURVEY))
+
+
+def _search_blocks(dealt: DataFrame, *messages: DataFrame) -> tuple[DataFrame, dict]:
+    """The blocks' counts and messages, and in all how many nodes those carry and how far these have come."""
+    absent = {"strip": "string", "distance": "int", "bits": "binary"}
+    rows = union_all([dealt.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()}), *messages])
+    search = partial(graph_blocks.count_dependents, strip_nodes=graph_blocks.STRIP_NODES)
+    order, sent = ["strip", "distance", "node", "parent"], F.when(_is_message(), F.col("dependents"))
+    searched = walk_keys(rows, _BLOCK, order, [*order, "bits"], search, graph_blocks.REACH)
+    return materialize_observed(searched, nodes=F.sum(sent), ways=F.sum(sent * F.col("distance")))
+
+
+def _search_across_blocks(rows: DataFrame) -> DataFrame:
+    """The blocks pass each other sets of bits until none brings more nodes or a shorter way."""
+    blocks = _blocks_of_neighbours(rows)
+    dealt = materialize(rows.join(blocks, ["graph", "node"]))
+    (searched, traffic), before = _search_blocks(dealt), None
+    while traffic != before:
+        messages, before = searched.where(_is_message()).drop("block").join(blocks, ["graph", "node"]), traffic
+        searched, traffic = _search_blocks(dealt, messages)
+    return searched.where(~_is_message())
+
+
+def _blocks_of_neighbours(rows: DataFrame) -> DataFrame:
+    """Each crossing from block to block costs a pass, so blocks are cut from an order that keeps chains together.
+
+    That is by the least hash that a node reaches, and then by its distance from there: the high and the low
+    half of one cost.
+    """
+    priority = F.shiftleft(F.shiftrightunsigned(F.xxhash64("node"), 34), 32)
+    nearest = _cheapest(_links(rows.dropna(), cost=1), _seeds(rows, "node").withColumn("cost", priority))
+    sizes = materialize(rows.groupBy("graph", "node").count().join(nearest, ["graph", "node"]))
+    farthest_first = Timelines.of(sizes, ["graph"], [F.shiftright("cost", 32), -F.col("cost"), "node"])
+    placed = farthest_first.look_back(earlier=earlier_sum(F.col("count"))).rows
+    return materialize(placed.select("graph", "node", F.floor(F.col("earlier") / BLOCK_ROWS).alias("block")))
+
+
+def _is_message() -> Column:
+    return F.col("strip").isNotNull()
 
 
 def _on_cycles(edges: DataFrame, surveyed: DataFrame) -> DataFrame:
@@ -126,7 +143,8 @@ def _on_cycles(edges: DataFrame, surveyed: DataFrame) -> DataFrame:
     found, any_spans = [surveyed.where(_spans() & F.col("component").isNotNull())], True
     while any_spans:
         closed, edges = _split_by_labels(_between_cycles(_contracted(edges, surveyed.where(_spans()))))
-        surveyed, any_spans = _survey_blocks(_dealt(edges))
+        dealt, any_spans = _dealt(edges)
+        surveyed = _survey_blocks(dealt)
         found += [closed, surveyed.where(F.col("component").isNotNull())]
     return materialize(union_all(nodes.select("graph", "node") for nodes in found).distinct())
 

@@ -52,7 +52,16 @@ def test_a_chain_is_counted_without_a_row_per_pair(spark):
     with patch.object(graphs, "materialize_observed", wraps=graphs.materialize_observed) as passes:
         counted = Graphs(*one_graph(spark, names, zip(names, names[1:]))).dependents()
     assert bag(counted) == bag((1, name, min(place, 1), place, place) for place, name in enumerate(names))
-    assert [call.args[0].count() for call in passes.call_args_list] == [3000]
+    assert [call.args[0].count() for call in passes.call_args_list] == [1, 3000]
+
+
+def test_a_chain_across_blocks_takes_a_pass_per_block_and_not_per_link(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "BLOCK_ROWS", 200)
+    names = [f"n{number}" for number in Random(0).sample(range(400), 400)]
+    with patch.object(graphs, "walk_keys", wraps=graphs.walk_keys) as passes:
+        counted = Graphs(*one_graph(spark, names, zip(names, names[1:]))).dependents()
+    assert bag(counted) == bag((1, name, min(place, 1), place, place) for place, name in enumerate(names))
+    assert passes.call_count <= 5
 
 
 def test_bits_cross_blocks_until_every_distance_is_the_shortest(spark, monkeypatch):
