@@ -16,17 +16,18 @@ from ledgerlens.operators.timelines import SLICE, Timelines, descending, earlier
 from ledgerlens.sources.scratch import materialize_counted
 
 
-def cascaded_deletes(students: DataFrame, changes: DataFrame, group_deletes: DataFrame) -> DataFrame:
+def cascaded_deletes(students: DataFrame, changes: DataFrame, group_deletes: DataFrame, size: int) -> DataFrame:
     """A student DELETE for each cascade, with the ``seq``, user and time of the group's delete.
 
     ``changes`` are the student statements, and ``group_deletes`` those deletes that took effect.
+    All three together have at most ``size`` rows.
     """
     statements = union_all([changes.where(F.col("row_id").isNotNull()), as_first_inserts(students)])
-    doomed, _ = materialize_counted(_doomed(statements.select("row_id", "seq", "op", "group_id"), group_deletes))
-    of_endangered = lookup(statements, doomed.select("row_id").distinct(), "row_id", "left_semi")
+    doomed, _ = materialize_counted(_doomed(statements.select("row_id", "seq", "op", "group_id"), group_deletes, size))
+    of_endangered = lookup(statements, doomed.select("row_id").distinct(), "row_id", "left_semi", size)
     dated = union_all([of_endangered, doomed]).groupBy("row_id", "seq", "op").agg(F.max("doom").alias("doom"))
-    dated, size = materialize_counted(dated)
-    lives = slice_for_replay(dated, ["row_id"], ["seq"], size)
+    dated, count = materialize_counted(dated)
+    lives = slice_for_replay(dated, ["row_id"], ["seq"], count)
     continues = F.col("survived") & (F.col(SLICE) < lives.last_slice)
 
     def survivors(walked: DataFrame) -> DataFrame:
@@ -38,13 +39,13 @@ def cascaded_deletes(students: DataFrame, changes: DataFrame, group_deletes: Dat
     return removed.join(group_deletes.select("seq", "op", "db_user", "changed_at"), "seq")
 
 
-def _doomed(statements: DataFrame, group_deletes: DataFrame) -> DataFrame:
+def _doomed(statements: DataFrame, group_deletes: DataFrame, size: int) -> DataFrame:
     """The statements whose group is deleted later on, with the ``seq`` of the first such delete as ``doom``."""
     deletes = group_deletes.select(F.col("row_id").alias("group_id"), "seq", F.col("seq").alias("deleted_at"))
-    exposed = lookup(statements, deletes.select("group_id").distinct(), "group_id", "left_semi")
+    exposed = lookup(statements, deletes.select("group_id").distinct(), "group_id", "left_semi", size)
     latest_first = [*descending(F.col("seq")), "row_id"]
-    events, size = materialize_counted(union_all([exposed, deletes]))
-    timelines = Timelines.of(events, ["group_id"], latest_first, size=size)
+    events, count = materialize_counted(union_all([exposed, deletes]))
+    timelines = Timelines.of(events, ["group_id"], latest_first, size=count)
     dated = timelines.look_back(doom=earlier_value(F.col("deleted_at"))).rows
     return dated.dropna(subset=["row_id", "doom"]).select("row_id", "seq", "op", "doom")
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import task_count
+from ledgerlens.sources.scratch import fits_one_task
 
 Order = Sequence[Column | str]
 
@@ -16,13 +17,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "left", size: int | None = None
+) -> DataFrame:
     """Join rows, among which a key may be hot, to an aggregate on that key.
 
     Adaptive execution splits a skewed join only if both sides come straight out of a shuffle. An
-    aggregate is already partitioned by its key and would skip that shuffle, so it is given one.
+    aggregate is already partitioned by its key and would skip that shuffle, so it is given one, unless
+    the ``size`` of the rows is known to be small.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.join(summary if fits_one_task(size) else summary.hint("rebalance"), on, how)
 
 
 def salted(rows: DataFrame, key: str, spread_by: str, part_size: int, name: str) -> DataFrame:

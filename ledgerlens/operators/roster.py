@@ -95,7 +95,7 @@ def apply_statements(rows: DataFrame, statements: DataFrame, size: int) -> Appli
 
     student_statements = statements.where(is_entity(STUDENT))
     cascades, cascade_count = materialize_counted(
-        cascaded_deletes(students, student_statements, group_effects.where(is_op(DELETE)))
+        cascaded_deletes(students, student_statements, group_effects.where(is_op(DELETE)), size)
     )
     with_cascades = union_all([student_statements, cascades.withColumn("is_cascade", F.lit(True))])
     judged_students, student_count = materialize_counted(
@@ -122,7 +122,7 @@ def apply_statements(rows: DataFrame, statements: DataFrame, size: int) -> Appli
 
 
 def _judge_groups(groups: DataFrame, statements: DataFrame, size: int) -> DataFrame:
-    refused = refused_for_name(groups, statements)
+    refused = refused_for_name(groups, statements, size)
     allowed = judge_changes(groups, statements.join(refused, "seq", "left_anti"), "row_id", ["name"], size)
     return union_all([allowed, statements.join(refused, "seq").withColumn("outcome", F.lit("name_taken"))])
 

@@ -21,17 +21,17 @@ from ledgerlens.sources.scratch import materialize_counted
 _EXISTS, _HOLDERS = "EXISTS", "HOLDERS"
 
 
-def refused_for_name(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ``seq`` of each INSERT or UPDATE that would succeed but for its name."""
+def refused_for_name(table: DataFrame, changes: DataFrame, size: int) -> DataFrame:
+    """The ``seq`` of each INSERT or UPDATE that would succeed but for its name. ``size`` bounds both tables' rows."""
     table = table.select("row_id", "name")
     changes = changes.select("seq", "op", "row_id", "name").where(F.col("row_id").isNotNull())
     claims = table.unionByName(changes.where(is_op(INSERT, UPDATE)).select("row_id", "name")).dropna()
     contested = claims.groupBy("name").agg((F.min("row_id") < F.max("row_id")).alias("contested")).where("contested")
-    rivals = lookup(claims, contested, "name", "left_semi").select("row_id").distinct()
+    rivals = lookup(claims, contested, "name", "left_semi", size).select("row_id").distinct()
     events = union_all([changes, as_first_inserts(table)])
-    involved, size = materialize_counted(lookup(events, rivals, "row_id", "left_semi"))
+    involved, count = materialize_counted(lookup(events, rivals, "row_id", "left_semi", size))
 
-    statements = slice_for_replay(involved.where(F.col("seq").isNotNull()), [], ["seq"], size)
+    statements = slice_for_replay(involved.where(F.col("seq").isNotNull()), [], ["seq"], count)
     initial = involved.where(F.col("seq").isNull()).withColumn(SLICE, F.lit(-1))
     results = replay_slices(
         statements,

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.relational import last_per_key, with_keys, without_keys
-from ledgerlens.sources.scratch import materialize
+from ledgerlens.sources.scratch import empty_table, materialize
 from ledgerlens.sources.store import Commit, Store
-from ledgerlens.sources.tables import empty_table
 
 REMOVED = "_removed"
 _VERSION = "_version"

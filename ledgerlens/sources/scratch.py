@@ -15,6 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.sources.files import OwnFolder
 
@@ -31,6 +32,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_open_area.get() or _process_area(spark)}/{label}-{uuid4().hex}"
 
 
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and read it through ``spark`` or their own session."""
     spark = spark or rows.sparkSession
@@ -54,7 +61,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def fitted(rows: DataFrame, count: int) -> DataFrame:
     """Let the optimizer know if rows of a counted number are none, or few enough for one task."""
-    return rows if count > SINGLE_TASK_ROWS else rows.coalesce(1) if count else rows.limit(0)
+    return rows.limit(0) if not count else rows.coalesce(1) if fits_one_task(count) else rows
+
+
+def fits_one_task(count: int | None) -> bool:
+    return count is not None and count <= SINGLE_TASK_ROWS
 
 
 @contextmanager

@@ -29,7 +29,7 @@ from pyspark.sql.types import DateType, StructType, TimestampNTZType
 from ledgerlens.functions.times import since_epoch
 from ledgerlens.session import side_by_side
 from ledgerlens.sources.files import Folder
-from ledgerlens.sources.scratch import new_folder
+from ledgerlens.sources.scratch import empty_table, new_folder
 
 
 @dataclass(frozen=True)
@@ -121,7 +121,7 @@ class Tables:
         entry = self._manifest["tables"][name]
         schema = StructType.fromJson(entry["schema"])
         if not paths:
-            return self.spark.range(1).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            return empty_table(self.spark, schema)
         return self.spark.read.load(paths, entry["format"], schema, **entry["options"])
 
 

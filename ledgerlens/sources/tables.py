@@ -5,10 +5,10 @@ For batch reads, ``data_dir`` may also be another job's output folder that holds
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerlens.schemas import TABLE_SCHEMAS
 from ledgerlens.sources.files import Folder
+from ledgerlens.sources.scratch import empty_table
 from ledgerlens.sources.store import Store
 
 
@@ -36,12 +36,6 @@ def optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return empty_table(spark, TABLE_SCHEMAS[name])
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows, which the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema)
-    return spark.range(1).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
-
-
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 

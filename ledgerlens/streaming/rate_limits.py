@@ -18,9 +18,8 @@ from ledgerlens.functions.numbers import floor_divide
 from ledgerlens.functions.times import EPOCH, HOUR, MICROSECOND, moment, since_epoch
 from ledgerlens.operators.rate_limits import REQUEST_COLUMNS, RateLimit
 from ledgerlens.schemas import TABLE_SCHEMAS
-from ledgerlens.sources.scratch import materialize_observed, scratch_area
+from ledgerlens.sources.scratch import empty_table, materialize_observed, scratch_area
 from ledgerlens.sources.store import Commit, Store
-from ledgerlens.sources.tables import empty_table
 from ledgerlens.streaming.batches import commit_each_batch
 
 ALLOWED, DENIED, LATE = "allowed", "denied", "late"

@@ -9,9 +9,8 @@ from ledgerlens.operators.products import METRICS, product_sales, top_products
 from ledgerlens.operators.relational import union_all, upsert
 from ledgerlens.operators.revenue import REPORT_KEY, monthly_revenue
 from ledgerlens.sources.keyed_table import KeyedTable
-from ledgerlens.sources.scratch import materialize
+from ledgerlens.sources.scratch import empty_table, materialize
 from ledgerlens.sources.store import Commit, Store
-from ledgerlens.sources.tables import empty_table
 from ledgerlens.streaming.batches import commit_each_batch
 
 

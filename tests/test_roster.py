@@ -18,7 +18,15 @@ from ledgerlens.plans.roster.history import audit_gap_check, roster_restore, ros
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import read_table
 from tests import models, odd_tables
-from tests.support import assert_matches_sql, bag, records, stopped_at_commit, stored_rows_read, write_tables
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    counted_jobs,
+    records,
+    stopped_at_commit,
+    stored_rows_read,
+    write_tables,
+)
 
 NOON = datetime(2025, 7, 1, 12)
 
@@ -63,6 +71,12 @@ def test_trail_in_instalments_with_a_stop_equals_one_by_one(spark, odd_dir, outp
     assert Store(spark, output).version == 3
 
 
+def test_a_small_instalment_takes_some_forty_jobs(spark, small_dir):
+    with counted_jobs(spark) as jobs:
+        roster_audit_trail(spark, small_dir, instalments=3)
+    assert len(jobs) <= 122
+
+
 @pytest.mark.parametrize(
     ("job", "options", "expected"),
     [
