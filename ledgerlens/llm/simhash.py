@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from ledgerlens.llm import pigeonhole
 from ledgerlens.llm.arrays import bounded_slices, offsets_of, ranges
 from ledgerlens.llm.components import Links, as_stars, connected_components
-from ledgerlens.llm.frames import broadcast_if_small, digest, staged, text_bytes, unused_name
+from ledgerlens.llm.frames import broadcast_if_small, match_keys, row_digest, staged, text_bytes, unused_name
 from ledgerlens.llm.pigeonhole import BITS, SearchPlan, bit_matrix
 from ledgerlens.llm.tasks import fields_per_row, map_batches, total_counts
 from ledgerlens.operators.relational import lookup
@@ -67,14 +67,21 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """Keep exactly one row of each group: that with the smallest ``doc_id``, null last, then the smallest digest.
 
     Groups are those of ``near_duplicate_groups``. Of repeated rows one stays, and all columns stay as they are.
+    While the rows to drop are few enough to broadcast their keys, only the texts of repeated rows are shuffled.
     """
-    row_key = digest(F.concat(F.concat_ws("", "doc_id", F.lit(":")).cast("binary"), text_bytes()))
-    rank = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", row_key.alias("row_key"))
-    prints = docs.select(rank.alias("rank"), _fingerprint(shingle_words))
-    grouped = _with_components(staged(prints.groupBy("fingerprint").agg(F.min("rank").alias("rank"))), max_distance)
-    keepers = staged(grouped.groupBy("component").agg(F.min("rank").alias("rank")).select("rank.row_key"))
-    key = unused_name(docs, "_row_key")
-    return docs.withColumn(key, row_key).dropDuplicates([key]).join(keepers.toDF(key), key, "left_semi").drop(key)
+    prints = staged(docs.select("doc_id", row_digest().alias("row_key"), _fingerprint(shingle_words)))
+    rows = staged(prints.groupBy(*prints.columns).count())
+    rank = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "row_key")
+    grouped = _with_components(staged(rows.groupBy("fingerprint").agg(F.min(rank).alias("rank"))), max_distance)
+    keepers = grouped.groupBy("component").agg(F.min("rank")["row_key"].alias("row_key"))
+    fates = rows.join(keepers, "row_key", "left").withColumn("stays", F.col("component").isNotNull())
+    exceptions = staged(fates.where(~F.col("stays") | (F.col("count") > 1)).select("row_key", "stays"))
+    single = match_keys(docs, row_digest(), exceptions.select("row_key"), "left_anti")
+    if exceptions.where("stays").isEmpty():
+        return single
+    key, repeated = unused_name(docs, "_row_key"), exceptions.where("stays").select("row_key")
+    once = match_keys(docs, row_digest(), repeated).withColumn(key, row_digest()).dropDuplicates([key])
+    return single.union(once.drop(key))
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE) -> DataFrame:
