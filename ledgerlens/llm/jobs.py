@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.exact_dedup import TextIndex
 from ledgerlens.llm.filter_audit import audit_cleaning_rules
-from ledgerlens.llm.frames import staged, text_bytes
+from ledgerlens.llm.frames import broadcast_if_small, digest, join_fields, staged, text_bytes
 from ledgerlens.llm.importance import draw_by_score, learn_importance, score_importance
 from ledgerlens.llm.jaccard import JaccardJoin
 from ledgerlens.llm.labels import is_held_out
@@ -18,11 +18,12 @@ from ledgerlens.llm.mixing import mix_sources, repetition_rates
 from ledgerlens.llm.pieces import encode_pieces
 from ledgerlens.llm.quality import STATISTICS, judge_quality, learn_quality, measure_rules
 from ledgerlens.llm.simhash import near_duplicate_groups
-from ledgerlens.llm.substring_dedup import remove_repeated_passages
+from ledgerlens.llm.substring_dedup import count_repeated_words, remove_repeated_passages
 from ledgerlens.llm.tables import PIECE_MODEL, read_benchmark, read_documents, read_labels, read_vocabulary
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.llm.token_files import write_token_files
 from ledgerlens.llm.toxicity import learn_toxicity, score_toxicity
+from ledgerlens.sources.store import Store
 
 
 def source_mix(
@@ -54,16 +55,28 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted", "matched_terms")
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, window: int = 400) -> DataFrame:
-    """What each document loses when all strings of ``window`` bytes that occur twice in the corpus are removed."""
-    size = F.length(text_bytes()).cast("long")
-    return remove_repeated_passages(read_documents(spark, data_dir), window).select(
+def repeated_passages(
+    spark: SparkSession, data_dir: str, window: int = 400, passage_words: int = 51, output: str | None = None
+) -> DataFrame:
+    """What each document loses when all strings of ``window`` bytes that occur twice in the corpus are removed.
+
+    ``n_repeated_words`` also reports the repeated passages of at least ``passage_words`` words, however few
+    bytes they have. With ``output``, what remains of each text is stored there as the table ``remainders``.
+    """
+    docs = read_documents(spark, data_dir)
+    size, text_key = F.length(text_bytes()).cast("long").alias("n_bytes"), digest(text_bytes()).alias("text_key")
+    cut = remove_repeated_passages(docs, window).select("doc_id", size, text_key, "removed_spans", "kept_bytes")
+    report = (Store(spark, output).publish("remainders", cut) if output else cut).select(
         "doc_id",
-        size.alias("n_bytes"),
-        (size - F.length("kept_bytes")).alias("n_removed"),
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "removed_spans",
+        "text_key",
     )
+    worded = join_fields(report, F.col("text_key"), broadcast_if_small(count_repeated_words(docs, passage_words)))
+    return worded.drop("text_key").fillna({"n_repeated_words": 0})
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

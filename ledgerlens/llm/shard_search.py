@@ -4,6 +4,7 @@ Both steps yield rows of ``FINDINGS``. A row is either a repeated byte range of
 compressed run of sorted windows that is on its way to the task that merges its bucket.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import attrgetter, itemgetter
@@ -34,9 +35,12 @@ class Passage(NamedTuple):
 
 
 class Shard:
-    """Passages under one suffix array, in which equal windows are neighbours."""
+    """Passages under one suffix array, in which equal windows are neighbours. Of equal passages, one stands for all."""
 
     def __init__(self, passages: Sequence[Passage], window: int):
+        copies = Counter(passage.data for passage in passages)
+        self._copied = [passage for passage in passages if copies[passage.data] > 1]
+        passages = list({passage.data: passage for passage in passages}.values())
         self._window = window
         self._data, self._offsets = flat_bytes(pa.array([passage.data for passage in passages]))
         self._keys = np.array([passage.text_key for passage in passages], "V16")
@@ -48,11 +52,14 @@ class Shard:
         self._is_repeated = np.empty(len(symbols), bool)
         self._is_repeated[self._order] = self._equals_previous | np.append(self._equals_previous[1:], False)
 
-    def repeats(self) -> Columns:
+    def repeats(self) -> Iterator[Columns]:
         """The ranges covered by windows that occur twice within the shard."""
         firsts, stops = np.flatnonzero(np.diff(self._is_repeated, prepend=False)).reshape(-1, 2).T
         owners, _, starts = self._locate(firsts)
-        return _range_rows(self._keys[owners], starts, starts + (stops - firsts) + (self._window - 1))
+        yield _range_rows(self._keys[owners], starts, starts + (stops - firsts) + (self._window - 1))
+        if self._copied:
+            keys, starts, ends = zip(*((own.text_key, own.start, own.start + len(own.data)) for own in self._copied))
+            yield _range_rows(np.array(keys, "V16"), np.array(starts), np.array(ends))
 
     def sorted_windows(self) -> np.ndarray:
         """One record for each distinct window, in the order of the suffix array."""
@@ -122,7 +129,8 @@ def search_shards(batches: Iterator[pa.RecordBatch], window: int, shard_bytes: i
             yield from _search_large_home(group, home, buckets, window, shard_bytes)
         else:
             small_homes = (list(own) for _, own in groupby(group, attrgetter("home")))
-            yield from (Shard(shard, window).repeats() for shard in _pack(small_homes, shard_bytes))
+            for members in _pack(small_homes, shard_bytes):
+                yield from Shard(members, window).repeats()
 
 
 def merge_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
@@ -146,7 +154,7 @@ def _search_large_home(
     merger = RunMerger()
     for members in _pack(([passage] for passage in passages), shard_bytes):
         shard = Shard(members, window)
-        yield shard.repeats()
+        yield from shard.repeats()
         yield from merger.add(shard.sorted_windows())
         if len(merger) >= _MAX_HELD_WINDOWS:
             yield from merger.send_on(home, buckets)

@@ -3,7 +3,7 @@
 A *window* is a string of so many bytes within one text. Comparing every shard with every other
 would be quadratic, so shards are formed in a way that brings equal windows together:
 
-1. The *anchor* of a window is the smallest hash among its substrings of two thirds its length.
+1. The *anchor* of a window is the smallest hash among its substrings of a shorter, fixed length.
    Equal windows have equal anchors, so a window whose anchor occurs once in the corpus is unique.
 2. Each other anchor gets a *home*: one of the text blocks where it occurs. Consecutive windows with
    the same home travel there as one *passage*.
@@ -13,20 +13,24 @@ would be quadratic, so shards are formed in a way that brings equal windows toge
    windows, are merged by binary search, in buckets of bounded size.
 
 Hashes only route the bytes. Whether two windows are equal is always decided by comparing them.
+
+Passages can also be measured in words. The same search then runs on a short code for each word.
+Texts without a repeat are never shuffled, as long as the others are few enough to broadcast their keys.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import flat_bytes, is_run_start
-from ledgerlens.llm.frames import broadcast_if_small, digest, join_fields, staged, text_bytes, with_fields
+from ledgerlens.llm.frames import broadcast_if_small, digest, is_small, join_fields, staged, text_bytes, with_fields
 from ledgerlens.llm.shard_search import FINDINGS, Passage, merge_shards, search_shards
 from ledgerlens.llm.suffix_arrays import MAX_SYMBOLS, RollingHash, sliding_minimum
 from ledgerlens.llm.tasks import Columns, fields_per_row, map_batches, slices_by_bytes
@@ -34,8 +38,11 @@ from ledgerlens.session import task_count
 
 # A home is a block of this many bytes, and a passage has at most twice as many windows.
 BLOCK_BYTES = 4096
+# A word's code has this many bytes. Only the first has its high bit set, so codes match only in step.
+WORD_CODE_BYTES = 3
 
 _BLOCK_NUMBER_BITS = 20
+_LEAST_BUCKETS = 64
 _WINDOWS_PER_STRETCH = 1 << 16
 
 
@@ -51,28 +58,63 @@ def remove_repeated_passages(docs: DataFrame, window: int = 400, shard_bytes: in
     A null text is empty, and ``doc_id`` plays no part. Columns with the added names are replaced, all
     others pass through, and an empty table stays empty.
     """
+    ranges = staged(_ranges_per_text(docs, F.col, window, max(1, window // 3), shard_bytes))
+    per_text = broadcast_if_small(ranges, "ranges").withColumnRenamed("ranges", "removed_spans")
+    schema = "removed_spans array<struct<start long, end long>>, kept_bytes binary"
+    affected = F.when(F.col("removed_spans").isNotNull(), text_bytes())
+    remainder = fields_per_row(_cut_out, schema, affected, F.col("removed_spans"))
+    cut = with_fields(join_fields(docs, digest(text_bytes()), per_text), remainder)
+    return cut.withColumn("kept_bytes", F.coalesce("kept_bytes", text_bytes()))
+
+
+def count_repeated_words(docs: DataFrame, words: int = 51, shard_bytes: int = 1 << 16) -> DataFrame:
+    """For each text that has any: its ``text_key`` and ``n_repeated_words``, those in a run of ``words`` that recurs.
+
+    A passage of short words can be too short for a window of bytes, and one may be wrapped differently
+    each time. Words end at ASCII white space, and the other rules are those of ``remove_repeated_passages``.
+    Two different words have the same code with a chance of one in two million. The key is the text's ``digest``.
+    """
+    window = words * WORD_CODE_BYTES
+
+    def coded(texts: str) -> Column:
+        return fields_per_row(lambda text: (_word_codes(text),), "codes binary", F.col(texts))["codes"]
+
+    def covered(sorted_ranges: list[list[int]]) -> tuple[int]:
+        whole_words = [(-(-start // WORD_CODE_BYTES), end // WORD_CODE_BYTES) for start, end in sorted_ranges]
+        return (sum(end - start for start, end in _merged(whole_words)),)
+
+    per_text = _ranges_per_text(docs, coded, window, window * 2 // 3, shard_bytes)
+    counted = fields_per_row(covered, "n_repeated_words long", F.col("ranges"))
+    return staged(per_text.select("text_key", F.inline(F.array(counted))))
+
+
+def _ranges_per_text(
+    docs: DataFrame, read: Callable[[str], Column], window: int, choices: int, shard_bytes: int
+) -> DataFrame:
+    """The sorted repeated ``ranges`` of the bytes that ``read`` makes of each text. An anchor is one of ``choices``."""
     if window < 1 or shard_bytes < 2 or 2 * max(shard_bytes, window + 2 * BLOCK_BYTES) > MAX_SYMBOLS:
         raise ValueError(f"the window and the shard size must be positive and well below {MAX_SYMBOLS // 2} bytes")
     texts = docs.select(digest(text_bytes()).alias("text_key"), text_bytes().alias("data"))
-    found = _repeated_ranges(_candidate_passages(texts, window), window, shard_bytes)
-    per_text = staged(found.groupBy("text_key").agg(F.collect_set(F.array("start", "end")).alias("removed_spans")))
-    schema = "removed_spans array<struct<start long, end long>>, kept_bytes binary"
-    remainder = fields_per_row(_cut_out, schema, text_bytes(), F.sort_array("removed_spans"))
-    return with_fields(join_fields(docs, digest(text_bytes()), per_text), remainder)
+    wanted = _routed_runs(texts.withColumn("data", read("data")), window, choices)
+    if is_small(wanted):
+        affected = F.broadcast(wanted.select(F.xxhash64("text_key").alias("affected")))
+        texts = texts.join(affected, F.xxhash64("text_key") == F.col("affected"), "left_semi")
+    thinned = map_batches(texts.withColumn("data", read("data")), _thin_batches, texts.schema.toNullable())
+    schema = "home long, text_key binary, start long, data binary"
+    cut = map_batches(thinned.hint("merge").join(wanted, "text_key"), partial(_cut_passages, window=window), schema)
+    found = _repeated_ranges(staged(cut.withColumn("serial", F.monotonically_increasing_id())), window, shard_bytes)
+    return found.groupBy("text_key").agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("ranges"))
 
 
-def _candidate_passages(texts: DataFrame, window: int) -> DataFrame:
-    """The passages made of all windows whose anchor occurs more than once."""
+def _routed_runs(texts: DataFrame, window: int, choices: int) -> DataFrame:
+    """For each text that has any, the ``runs`` of windows whose anchor occurs more than once, with their homes."""
     schema = "anchor long, text_key binary, start int, stop int, occurrences byte"
-    runs = staged(map_batches(texts, partial(_anchor_runs, window=window), schema))
+    runs = staged(map_batches(texts, partial(_anchor_runs, window=window, choices=choices), schema))
     block = F.shiftleft(F.xxhash64("text_key"), _BLOCK_NUMBER_BITS).bitwiseOR(F.floor(F.col("start") / BLOCK_BYTES))
     anchors = runs.groupBy("anchor").agg(F.sum("occurrences").alias("total"), F.min(block).alias("home"))
     homes = staged(anchors.where(F.col("total") > 1).drop("total"))
     routed = runs.join(homes, "anchor").groupBy("text_key")
-    wanted = staged(routed.agg(F.sort_array(F.collect_set(F.struct("start", "stop", "home"))).alias("runs")))
-    schema = "home long, text_key binary, start long, data binary"
-    passages = map_batches(texts.join(wanted, "text_key"), partial(_cut_passages, window=window), schema)
-    return staged(passages.withColumn("serial", F.monotonically_increasing_id()))
+    return staged(routed.agg(F.sort_array(F.collect_set(F.struct("start", "stop", "home"))).alias("runs")))
 
 
 def _repeated_ranges(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
@@ -82,7 +124,7 @@ def _repeated_ranges(passages: DataFrame, window: int, shard_bytes: int) -> Data
     # With a full order, a task that is run again packs the same shards, so the two attempts' outputs may be mixed.
     dealt = (
         passages.join(large_homes, "home", "left")
-        .withColumn("buckets", F.coalesce(F.col("shards") * 2, F.lit(0)))
+        .withColumn("buckets", F.nvl2("shards", F.greatest(F.col("shards") * 2, F.lit(_LEAST_BUCKETS)), F.lit(0)))
         .repartition(tasks, "home", F.pmod(F.xxhash64("serial"), "shards"))
         .select(*Passage._fields)
         .sortWithinPartitions("buckets", "home", "text_key", "start")
@@ -92,12 +134,11 @@ def _repeated_ranges(passages: DataFrame, window: int, shard_bytes: int) -> Data
     return map_batches(by_bucket, partial(merge_shards, window=window), FINDINGS)
 
 
-def _anchor_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
+def _anchor_runs(batches: Iterator[pa.RecordBatch], window: int, choices: int) -> Iterator[Columns]:
     """The runs of consecutive windows of a text that have the same anchor.
 
     A run counts as two occurrences if its anchor comes up again inside it, as in periodic text.
     """
-    choices = max(1, window // 3)
     hash_all = RollingHash(_WINDOWS_PER_STRETCH + window)
     for batch in batches:
         data, offsets = flat_bytes(batch["data"])
@@ -119,7 +160,7 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Col
 
 def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
     """Join each text's adjacent runs that have the same home, and cut their bytes out of the text."""
-    for part in (batch[rows] for batch in map(_two_of_each, batches) for rows in slices_by_bytes(batch["data"])):
+    for part in (batch[rows] for batch in map(_thinned, batches) for rows in slices_by_bytes(batch["data"])):
         keys, texts = part["text_key"].to_pylist(), part["data"].to_pylist()
         owners = np.repeat(np.arange(len(part)), part["runs"].value_lengths())
         starts, stops, homes = (field.to_numpy() for field in part["runs"].flatten().flatten())
@@ -133,7 +174,11 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Co
         yield list(zip(*passages))
 
 
-def _two_of_each(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _thin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    return (_thinned(batch).columns for batch in batches)
+
+
+def _thinned(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Ranges are found per text and hold for all its copies, and two copies repeat all that more would."""
     copies, wanted = Counter(), []
     for key in batch["text_key"].to_pylist():
@@ -142,13 +187,23 @@ def _two_of_each(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.filter(wanted)
 
 
-def _cut_out(data: bytes, sorted_ranges: list[list[int]] | None) -> tuple[list[tuple[int, int]], bytes]:
-    spans, kept, reached = [], [], 0
-    for start, end in sorted_ranges or ():
-        if spans and start <= reached:
-            start = spans.pop()[0]
-        else:
-            kept.append(data[reached:start])
-        reached = max(reached, end)
-        spans.append((start, reached))
-    return spans, b"".join([*kept, data[reached:]])
+def _word_codes(text: bytes) -> bytes:
+    checksums = np.fromiter(map(crc32, text.split()), "<u4") & 0x7F7F7F7F | 0x80
+    return checksums.view(np.uint8).reshape(-1, 4)[:, :WORD_CODE_BYTES].tobytes()
+
+
+def _merged(sorted_ranges: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
+    spans = []
+    for start, end in sorted_ranges:
+        if spans and start <= spans[-1][1]:
+            start, end = spans[-1][0], max(end, spans.pop()[1])
+        spans.append((start, end))
+    return spans
+
+
+def _cut_out(data: bytes | None, sorted_ranges: list[list[int]] | None) -> tuple[list[tuple[int, int]], bytes | None]:
+    if data is None:
+        return [], None
+    spans = _merged(sorted_ranges)
+    gaps = pairwise([(None, 0), *spans, (len(data), None)])
+    return spans, b"".join(data[start:end] for (_, start), (end, _) in gaps)

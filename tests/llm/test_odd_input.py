@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerlens.llm.exact_dedup import TextIndex
+from ledgerlens.llm.frames import digest
 from ledgerlens.llm.importance import draw_by_score, learn_importance, score_importance
 from ledgerlens.llm.jaccard import JaccardJoin
 from ledgerlens.llm.licenses import learn_licenses, scan_licenses
@@ -15,7 +16,7 @@ from ledgerlens.llm.mixing import mix_sources, repetition_rates
 from ledgerlens.llm.pieces import encode_pieces
 from ledgerlens.llm.quality import judge_quality, learn_quality, measure_rules
 from ledgerlens.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from ledgerlens.llm.substring_dedup import remove_repeated_passages
+from ledgerlens.llm.substring_dedup import count_repeated_words, remove_repeated_passages
 from ledgerlens.llm.tables import PIECE_MODEL, read_vocabulary
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.llm.token_files import write_token_files
@@ -112,3 +113,9 @@ def test_very_long_texts_are_compared_to_their_ends(spark, long_text):
     size, ending = len(long_text.encode()), long_text[-500:]
     cut = remove_repeated_passages(frame(spark, enumerate([long_text, ending]))).where("doc_id = 0")
     assert cut.select("removed_spans").first()[0] == [(size - len(ending.encode()), size)]
+
+
+def test_repeated_rows_repeat_all_their_words_and_an_empty_table_none(docs):
+    repeated = count_repeated_words(docs.where("doc_id IS DISTINCT FROM 6"))
+    assert bag(repeated) == bag(docs.where("doc_id = 1").select(digest(F.col("text")), F.lit(200)).distinct())
+    assert not count_repeated_words(docs.limit(0)).collect()

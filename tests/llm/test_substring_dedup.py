@@ -14,7 +14,8 @@ from ledgerlens.llm.arrays import flat_bytes
 from ledgerlens.llm.jobs import repeated_passages
 from ledgerlens.llm.substring_dedup import remove_repeated_passages
 from ledgerlens.llm.suffix_arrays import common_prefixes, sliding_minimum, suffix_array, terminated
-from tests.llm.corpora import by_id, frame, prose
+from ledgerlens.sources.store import Store
+from tests.llm.corpora import by_id, frame, prose, write_corpus
 from tests.support import bag
 
 
@@ -52,12 +53,30 @@ def test_sliding_minimum(width):
     assert sliding_minimum(values, width).tolist() == [min(values[i : i + width]) for i in range(301 - width)]
 
 
-def test_job_equals_counting_windows(spark, corpus_dir, texts):
+def by_counting_runs(texts, words):
+    """How many words of each text lie in a run that occurs twice."""
+    lists = [text.encode().split() for text in texts]
+    runs = [[tuple(own[start : start + words]) for start in range(len(own) - words + 1)] for own in lists]
+    counts = Counter(run for own in runs for run in own)
+    starts = ([start for start, run in enumerate(own) if counts[run] > 1] for own in runs)
+    return [len({start + step for start in own for step in range(words)}) for own in starts]
+
+
+def test_job_equals_counting_windows(spark, corpus_dir, texts, output):
+    sizes, cuts = [len(text.encode()) for text in texts], list(by_counting_windows(texts, 400))
     expected = (
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, (text, (spans, kept)) in enumerate(zip(texts, by_counting_windows(texts, 400)))
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest(), spans, words)
+        for doc_id, (size, (spans, kept), words) in enumerate(zip(sizes, cuts, by_counting_runs(texts, 51)))
     )
-    assert bag(repeated_passages(spark, corpus_dir)) == bag(expected)
+    assert bag(repeated_passages(spark, corpus_dir, output=output)) == bag(expected)
+    assert [row.kept_bytes for row in by_id(Store(spark, output).read("remainders"))] == [kept for _, kept in cuts]
+
+
+def test_a_passage_of_over_fifty_short_words_is_reported_though_no_window_fits_it(spark, tmp_path):
+    long, short = [str(number) for number in range(51)], [f"w{number}" for number in range(50)]
+    texts = [f"{before} {gap.join(own)} {before}" for own in (long, short) for before, gap in [("a", " "), ("b", "\n")]]
+    report = repeated_passages(spark, write_corpus(tmp_path, enumerate([*texts, None])))
+    assert [(row.n_removed, row.n_repeated_words) for row in by_id(report)] == [(0, 51)] * 2 + [(0, 0)] * 3
 
 
 def test_a_repeat_needs_the_whole_window_within_one_text(spark):
