@@ -22,7 +22,7 @@ from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.llm.token_files import write_token_files
 from ledgerlens.llm.toxicity import learn_toxicity, score_toxicity
 from ledgerlens.sources.scratch import materialize
-from tests.llm.corpora import LABELS, RESULT_NAMES, WORKING_NAMES, frame, odd_documents
+from tests.llm.corpora import LABELS, RESULT_NAMES, WORKING_NAMES, frame, odd_documents, prose
 from tests.support import bag
 
 
