@@ -5,7 +5,7 @@ statements are stored too, so a run handles exactly those whose ``seq`` is new.
 can touch are shuffled, and only the parts of the roster that it changes are rewritten.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.constraints import GROUP, ROW_KEY, STUDENT, ids_after, is_entity
@@ -52,11 +52,7 @@ def change_roster(
             _open(commit, initial, earlier_audit)
         elif may_replay and store.folders(STATEMENTS.name, lambda folder: folder.overlaps("seq", batch["first"])):
             statements = statements.unionByName(_roll_back(commit, batch["first"]))
-        highest = {entity: F.greatest(_highest_id(entity), F.lit(last)) for entity, last in last_ids.items()}
-        statements, sequences = materialize_observed(statements, size=F.count("*"), **highest)
-        size = sequences.pop("size")
-        commit.properties["sequences"] = sequences
-        _apply(commit, fitted(statements, size), size)
+        _apply(commit, *_store_statements(commit, statements, last_ids))
 
 
 def extend_audit_trail(
@@ -90,15 +86,23 @@ def _roll_back(commit: Commit, seq: int) -> DataFrame:
     return statements
 
 
+def _store_statements(commit: Commit, statements: DataFrame, last_ids: dict[str, int]) -> tuple[DataFrame, int]:
+    """Append the statements and move the sequences past their ids. Returns them as stored, and their number."""
+    highest, seen = (F.greatest(_highest_id(own), F.lit(last_ids[own])).alias(own) for own in _ENTITIES), Observation()
+    watched = statements.observe(seen, F.count("*").alias("size"), *highest)
+    stored = commit.append(STATEMENTS.name, watched, STATEMENTS.marks)
+    commit.properties["sequences"] = {entity: seen.get[entity] for entity in _ENTITIES}
+    return fitted(stored, seen.get["size"]), seen.get["size"]
+
+
 def _apply(commit: Commit, statements: DataFrame, size: int) -> None:
     rows, row_count = materialize_counted(rows_in_play(ROWS.read(commit), statements))
     batch = apply_statements(rows, statements, size + row_count)
     last_id, last_time = (commit.highest(AUDIT.name, mark) for mark in LOG_MARKS)
     records = continue_log(batch.audit, audit_order(), last_id, last_time, batch.audit_size)
-    logged, *_ = side_by_side(
+    logged, _ = side_by_side(
         commit.spark,
         lambda: AUDIT.append(commit, records.select(*AUDIT.read(commit).columns), batch.audit_size),
-        lambda: STATEMENTS.append(commit, statements, size),
         lambda: FAILED.append(commit, batch.failed, size),
     )
     _store_images(commit, last_per_key(touches(fitted(logged, batch.audit_size)), ROW_KEY, ["audit_id"]), "after")
