@@ -7,7 +7,7 @@ from ledgerlens.functions.sql_text import text_of
 from ledgerlens.operators.catalog import DEV, TABLE, foreign_key_edges, on_side
 from ledgerlens.operators.graphs import Graphs
 
-_GRAPH_TERMS = {"graph": "pair_id", "node": "table_name", "place": "sort_order"}
+_GRAPH_TERMS = {"graph": "pair_id", "node": "table_name", "place": "sort_order", "component": "cycle_group"}
 
 
 class Dependencies:
@@ -27,6 +27,16 @@ class Dependencies:
             text_of("Circular dependency detected: ", F.array_join("path", " -> ")).alias("details"),
         )
 
+    def deferred_references(self) -> DataFrame:
+        """The references to leave out until all tables exist, so that no cycle is left, with their ``cycle_group``."""
+        return self._graphs.closing_edges().toDF("pair_id", "child_table", "parent_table", "cycle_group")
+
+    def order_after_deferring(self) -> DataFrame:
+        """The ``creation_order`` of every schema without those references, and the group of each table on a cycle."""
+        graphs = self._graphs
+        ordered = graphs.without(graphs.closing_edges()).order()
+        return ordered.join(graphs.components(), ["graph", "node"], "left").withColumnsRenamed(_GRAPH_TERMS)
+
     def impact(self) -> DataFrame:
         """For each table, how many others depend on it and from how far away."""
         return self._graphs.dependents().withColumnsRenamed(_GRAPH_TERMS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import graph_blocks
 from ledgerlens.operators.paths import NODE, is_value, propagate, sizes_of
-from ledgerlens.operators.relational import union_all
+from ledgerlens.operators.relational import lookup, union_all
 from ledgerlens.operators.replay import walk_keys
 from ledgerlens.operators.timelines import Timelines, earlier_sum, number_rows
 from ledgerlens.sources.scratch import materialize, materialize_observed
@@ -23,6 +23,7 @@ BLOCK_ROWS = 100_000
 
 _EDGE = ["graph", "node", "parent"]
 _BLOCK = ["graph", "blocks", "block"]
+_MEMBER = ["graph", "node", "component"]
 
 
 class Graphs:
@@ -48,15 +49,31 @@ class Graphs:
 
     def cycles(self) -> DataFrame:
         """For each cyclic graph: how many nodes lie on cycles, and a shortest ``path`` from the first back to it."""
-        surveyed = self._survey
-        members = surveyed.where(~_spans() & F.col("component").isNotNull())
+        members = self._survey.where(~_spans() & F.col("component").isNotNull())
         if self._any_spans:
-            edges = self._spanning_edges
-            members = union_all([members, _with_steps(edges, _on_cycles(edges, surveyed))])
+            members = union_all([members, _with_steps(self._spanning_edges, self._spanning_members)])
         steps = F.sort_array(F.collect_list(F.when(F.col("step").isNotNull(), F.struct("step", "node"))))
         paths = members.groupBy("graph").agg(F.count("*").alias("nodes_on_cycles"), steps["node"].alias("path"))
         return paths.withColumn("path", F.array_append("path", F.get("path", 0)))
 
+    def components(self) -> DataFrame:
+        """Each ``node`` on a cycle with its strongly connected ``component``, which is named after its first member."""
+        members = _members(self._survey.where(~_spans()))
+        return members.unionByName(self._spanning_members) if self._any_spans else members
+
+    def closing_edges(self) -> DataFrame:
+        """The edges that lead to a later name within their ``component``. Without them, no cycle is left.
+
+        Each lies on a cycle, and every cycle has one. They needn't be the fewest, as finding those is NP-hard.
+        """
+        members, rising = self.components(), self._rows.where(F.col("node") < F.col("parent"))
+        of_parent = members.withColumnRenamed("node", "parent")
+        return rising.join(members, ["graph", "node"]).join(of_parent, of_parent.columns).select(*_EDGE, "component")
+
+    def without(self, edges: DataFrame) -> "Graphs":
+        nodes = self._rows.where(F.col("parent").isNull()).select("graph", "node")
+        return Graphs(nodes, self._rows.select(*_EDGE).dropna().join(edges, _EDGE, "left_anti"))
+
     def dependents(self) -> DataFrame:
         """For each ``node``: how many others reach it directly, at all, and from how far."""
         counted, _ = _search_blocks(self._rows.where(~_spans()))
@@ -73,6 +90,10 @@ class Graphs:
     def _spanning_rows(self) -> DataFrame:
         return materialize(self._rows.where(_spans()))
 
+    @cached_property
+    def _spanning_members(self) -> DataFrame:
+        return _components_across_blocks(self._spanning_edges, self._survey)
+
     @property
     def _spanning_edges(self) -> DataFrame:
         return self._spanning_rows.select(*_EDGE).dropna()
@@ -138,15 +159,25 @@ def _is_message() -> Column:
     return F.col("strip").isNotNull()
 
 
-def _on_cycles(edges: DataFrame, surveyed: DataFrame) -> DataFrame:
-    """The nodes on cycles of the graphs that span blocks. A contracted component goes by one member's name."""
-    found, any_spans = [surveyed.where(_spans() & F.col("component").isNotNull())], True
+def _members(surveyed: DataFrame) -> DataFrame:
+    return surveyed.select(*_MEMBER).dropna()
+
+
+def _components_across_blocks(edges: DataFrame, surveyed: DataFrame) -> DataFrame:
+    """The members of the components of graphs that span blocks. A contracted one goes by its first member's name."""
+    members, any_spans = _members(surveyed.where(_spans())), True
     while any_spans:
         closed, edges = _split_by_labels(_between_cycles(_contracted(edges, surveyed.where(_spans()))))
         dealt, any_spans = _dealt(edges)
         surveyed = _survey_blocks(dealt)
-        found += [closed, surveyed.where(F.col("component").isNotNull())]
-    return materialize(union_all(nodes.select("graph", "node") for nodes in found).distinct())
+        members = _merged(members, closed.unionByName(_members(surveyed)))
+    return members
+
+
+def _merged(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the members ``found`` in the contracted graph. One that stands for a component takes all of it along."""
+    moved = members.join(found.toDF("graph", "component", "merged"), ["graph", "component"], "left")
+    return materialize(found.union(moved.select("graph", "node", F.coalesce("merged", "component"))).distinct())
 
 
 def _contracted(edges: DataFrame, surveyed: DataFrame) -> DataFrame:
@@ -166,7 +197,7 @@ def _between_cycles(edges: DataFrame) -> DataFrame:
 
 
 def _split_by_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edges that surely lie on cycles, and those that still may. This goes on where no block holds a cycle.
+    """The members of some whole components, and the edges that may lie in others, where no block holds a cycle.
 
     Each node is labelled with the least hash that it reaches, and the least that reaches it. The nodes
     whose two labels are one and the same are strongly connected. An edge whose ends differ is on no cycle.
@@ -178,7 +209,9 @@ def _split_by_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     of_parent = labels.withColumnRenamed("node", "parent")
     alike = materialize(edges.join(labels, ["graph", "node"]).join(of_parent, of_parent.columns))
     is_closed = F.col("ahead") == F.col("behind")
-    return alike.where(is_closed).select(*_EDGE), alike.where(~is_closed).select(*_EDGE)
+    closed = alike.where(is_closed).select("graph", "node", "ahead").distinct()
+    names = closed.groupBy("graph", "ahead").agg(F.min("node").alias("component"))
+    return lookup(closed, names, ["graph", "ahead"]).select(*_MEMBER), alike.where(~is_closed).select(*_EDGE)
 
 
 def _with_steps(edges: DataFrame, members: DataFrame) -> DataFrame:

@@ -22,6 +22,23 @@ def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dependencies(read_table(spark, data_dir, "schema_objects")).cycles()
 
 
+def deferred_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The references to add only after all tables exist, so that a schema with cycles can be created.
+
+    Tables that all depend on each other form a ``cycle_group``, named after the first of them. Within a
+    group, each reference to a table of a later name is deferred. None outside a cycle ever is.
+    """
+    return Dependencies(read_table(spark, data_dir, "schema_objects")).deferred_references()
+
+
+def deferred_creation_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables of every schema, cyclic or not, in an order that meets all references but the deferred ones.
+
+    Those are listed by ``deferred_foreign_keys``. A schema without cycles keeps its ``dependency_order``.
+    """
+    return Dependencies(read_table(spark, data_dir, "schema_objects")).order_after_deferring()
+
+
 def dependency_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every table, how many others depend on it, directly or through others."""
     return Dependencies(read_table(spark, data_dir, "schema_objects")).impact()

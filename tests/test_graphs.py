@@ -78,3 +78,18 @@ def test_marks_spread_to_children_across_blocks(spark, monkeypatch):
     marked, table = one_graph(spark, names[:3], edges)
     expected = [name for name in names if {name, *shortest_paths(edges, name)} & {*names[:3]}]
     assert bag(reaching(table, marked).select("node")) == bag(zip(expected))
+
+
+@pytest.mark.parametrize("block_rows", [50, graphs.BLOCK_ROWS], ids=["many blocks", "one block"])
+def test_components_are_whole_and_their_closing_edges_break_every_cycle(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(graphs, "BLOCK_ROWS", block_rows)
+    names = [f"n{number:02d}" for number in Random(2).sample(range(70), 70)]
+    ring, both_ways, tail = names[:25], names[25:60], names[60:]
+    edges = [*zip(names, names[1:]), (ring[-1], ring[0]), *zip(both_ways[1:], both_ways), (tail[5], tail[3])]
+    solved = Graphs(*one_graph(spark, names, edges))
+    expected = {name: min(group) for group in (ring, both_ways, tail[3:6]) for name in group}
+    assert bag(solved.components().drop("graph")) == bag(expected.items())
+
+    closing = {(edge.node, edge.parent) for edge in solved.closing_edges().collect()}
+    assert all(expected[node] == expected[parent] for node, parent in closing)
+    assert not any(name in shortest_paths(sorted({*edges} - closing), name) for name in names)
