@@ -92,6 +92,9 @@ class Tables:
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._manifest["tables"]))
+
     def contents(self, name: str) -> dict[str, Contents]:
         """The table's folders below the root, and what each holds. A table never written has none."""
         entry = self._manifest["tables"].get(name, {})
@@ -213,6 +216,13 @@ class Commit(Tables):
         self._list(name, {folder: own for folder, own in self.contents(name).items() if not only(own)})
         return taken
 
+    def merge(self, name: str, folders: Mapping[str, Contents]) -> None:
+        """Rewrite some appended folders as one per part. Either all of them belong to parts, or none does."""
+        rows, first = self._load(name, [f"{self.root}/{folder}" for folder in folders]), next(iter(folders.values()))
+        part = F.regexp_extract("_metadata.file_path", rf"{_PART}=(-?\d+)/[^/]*$", 1).cast("bigint")
+        self._list(name, {folder: own for folder, own in self.contents(name).items() if folder not in folders})
+        self.append(name, rows, [*first.spans], None if first.part is None else part, order=[*first.spans])
+
     def drop(self, name: str) -> None:
         self._manifest["tables"].pop(name, None)
 

@@ -5,9 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerlens.sources.compaction import compact
 from ledgerlens.sources.scratch import scratch_area
 from ledgerlens.sources.store import Commit, Store
 
+# After each so many batches, the small folders that they have appended are merged.
+BATCHES_PER_COMPACTION = 64
+
 
 def commit_each_batch(
     stream: DataFrame, store: Store, apply_batch: Callable[[DataFrame, Commit], None]
@@ -25,6 +29,8 @@ def commit_each_batch(
         if batch_id > committed:
             with scratch_area(store.spark), store.commit(batch_id=batch_id) as commit:
                 apply_batch(batch, commit)
+                if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                    compact(commit)
 
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{store.root}/_checkpoint")
 
