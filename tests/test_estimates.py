@@ -7,6 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from ledgerlens.operators import purchases
 from ledgerlens.operators.segments import SegmentModel
 from ledgerlens.plans.shop.customers import rfm_quantiles_approx, rfm_segments
 from ledgerlens.plans.shop.recommendations import learned_recommendations, similar_user_counts_approx
@@ -44,7 +45,9 @@ def assert_close(estimates, truth):
     assert all(abs(estimates[key] - true) <= max(0.05 * true, 2) for key, true in truth.items())
 
 
-def test_similar_user_counts(spark, data_dir):
+@pytest.mark.parametrize("many", [10, purchases.MANY_PURCHASES], ids=["heavy buyers", "no heavy buyer"])
+def test_similar_user_counts(spark, data_dir, monkeypatch, many):
+    monkeypatch.setattr(purchases, "MANY_PURCHASES", many)
     buyers, reached = defaultdict(set), defaultdict(set)
     for order, item in lines_of(data_dir):
         buyers[item.product_id].add(order.user_id)
