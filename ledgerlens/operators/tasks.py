@@ -40,11 +40,8 @@ def decode_tasks(messages: DataFrame) -> DataFrame:
     and null or absent ones read as empty. A long message that the parser rejects gets a second
     reading, in case an ignored member merely exceeds one of its limits.
     """
-    is_suspect = F.col("_parsed").isNull() & (F.length("message") >= SHORTEST_BEYOND_LIMITS)
-    second_reading = _parse_wrapped(within_parser_limits(F.when(is_suspect, F.col("message"))))
     members = (
-        messages.withColumn("_parsed", _parse_wrapped(F.col("message")))
-        .withColumn("_wrapped", F.coalesce("_parsed", second_reading))
+        _parsed(messages, "_wrapped")
         .withColumns({f"_{name}": _member("_wrapped", f"$[0].{name}") for name in ("id", "type", "payload")})
         .withColumns(
             {
@@ -88,6 +85,14 @@ def hourly_backlog(queue_log: DataFrame) -> DataFrame:
     return hours.withColumn("backlog", F.sum(F.col("pushed") - F.col("consumed")).over(so_far))
 
 
+def _parsed(messages: DataFrame, name: str) -> DataFrame:
+    """Add each message as parsed. Those that need a second reading branch off, so no others reach Python."""
+    message = F.col("message")
+    is_suspect = ((F.length(message) >= SHORTEST_BEYOND_LIMITS) & _parse_wrapped(message).isNull()).eqNullSafe(True)
+    read_again = messages.where(is_suspect).withColumn(name, _parse_wrapped(within_parser_limits(message)))
+    return messages.where(~is_suspect).withColumn(name, _parse_wrapped(message)).unionByName(read_again)
+
+
 def _parse_wrapped(message: Column) -> Column:
     """Parse ``[message, end mark]``.
 

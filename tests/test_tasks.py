@@ -4,7 +4,9 @@ import json
 from uuid import UUID
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.operators import tasks
 from ledgerlens.operators.tasks import TASK_COLUMNS, decode_tasks
 from ledgerlens.plans.traffic.tasks import queue_worker_stream, task_push, task_worker_stream
 from ledgerlens.sources.queues import QueueFolder
@@ -65,6 +67,19 @@ def test_ignored_members_may_exceed_the_parser_s_limits(spark):
     assert {row.log_message for row in decoded if row.route == "log"} == {"[1{ 22"}
 
 
+def test_only_long_rejected_messages_reach_python(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count_rows(texts):
+        seen.add(len(texts))
+        return texts
+
+    monkeypatch.setattr(tasks, "within_parser_limits", F.pandas_udf(count_rows, "string"))
+    messages = [None, "{cut", "{}", json.dumps({"id": "a" * 2000}), "{" * 2000]
+    decoded = decode_tasks(spark.createDataFrame(zip(messages), "message string"))
+    assert bag(decoded) == bag((message, *route_task(message or "")) for message in messages) and seen.value == 1
+
+
 def test_pushed_tasks_reach_a_restarted_worker_once(spark, tables, tmp_path, output):
     queues = str(tmp_path / "queues")
     pushed = task_push(spark, tables(outgoing_tasks=[EMAIL, LOG]), queues)
