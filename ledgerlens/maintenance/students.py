@@ -15,7 +15,7 @@ from ledgerlens.operators.history import LOG_MARKS, audit_images, continue_log
 from ledgerlens.operators.relational import without_keys
 from ledgerlens.operators.roster import STUDENT_VALUES
 from ledgerlens.session import side_by_side
-from ledgerlens.sources.parted_table import Journal, PartedTable
+from ledgerlens.sources.parted_table import REVISION, Journal, PartedTable
 from ledgerlens.sources.scratch import materialize, materialize_counted
 from ledgerlens.sources.store import Commit, Store
 
@@ -42,6 +42,18 @@ def change_students(store: Store, initial: DataFrame, changes: DataFrame, audite
             _go_on(store, commit, pending, size, audited)
 
 
+def corrections(store: Store) -> DataFrame:
+    """Each outcome that a late statement overturned, with the ``revision`` that gave it, beside the one that stands.
+
+    The columns ``was_*`` hold the revoked outcome and old image. Only the parts of those students are read.
+    """
+    revoked = store.read(OUTCOMES.revoked, store.read(OUTCOMES.name, only=lambda folder: False))
+    effect = {"outcome": F.col("outcome"), **{f"old_{name}": F.col("old")[name] for name in STUDENT_VALUES}}
+    before = revoked.select("seq", REVISION, *(value.alias(f"was_{name}") for name, value in effect.items()))
+    standing = OUTCOMES.near(store, revoked, within="seq").withColumns(effect)
+    return standing.select("seq", "op", "row_id", *effect).join(before, "seq")
+
+
 def _start(commit: Commit, initial: DataFrame, statements: DataFrame, audited: bool) -> None:
     size, initial_size = side_by_side(commit.spark, statements.count, initial.count)
     judged = OUTCOMES.append(commit, judge_changes(initial, statements, "row_id", STUDENT_VALUES, size), size)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.maintenance.roster import change_roster, extend_audit_trail, highest_ids
-from ledgerlens.maintenance.students import AUDIT, OUTCOMES, change_students
+from ledgerlens.maintenance.students import AUDIT, OUTCOMES, change_students, corrections
 from ledgerlens.operators.constraints import STUDENT, cascade_fates, is_entity
 from ledgerlens.operators.history import AUDIT_COLUMNS
 from ledgerlens.operators.roster import groups_of, recounted_groups, students_of
@@ -50,6 +50,15 @@ def audit_log_capture(
     return log if stored_ids or store.version == 1 else number_rows(log, [], ["seq"], "audit_id")
 
 
+def statement_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statements whose outcome or old image changed when an earlier one turned up late, before and after.
+
+    ``data_dir`` is the output folder of ``keyed_changes_apply`` or ``audit_log_capture``. Whoever acted on
+    the result of run number ``revision`` learns here what to take back.
+    """
+    return corrections(Store(spark, data_dir))
+
+
 def roster_changes_apply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply all new statements with automatic ids, unique ids and names, cascades, counters and auditing.
 

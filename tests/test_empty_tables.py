@@ -15,7 +15,14 @@ ROWS_WITHOUT_INPUT = {
     "synthetic_orders": 50_000,
     "table_counts": len(TABLE_SCHEMAS),
 }
-NEED_OTHER_ARGUMENTS = {"csv_import", "queue_worker_stream", "roster_restore", "stock_on_date", "stored_table"}
+NEED_OTHER_ARGUMENTS = {
+    "csv_import",
+    "queue_worker_stream",
+    "roster_restore",
+    "statement_corrections",
+    "stock_on_date",
+    "stored_table",
+}
 JOBS = {name: job for name, job in all_jobs().items() if name not in NEED_OTHER_ARGUMENTS}
 
 

@@ -13,6 +13,7 @@ from ledgerlens.plans.roster.changes import (
     keyed_changes_apply,
     roster_audit_trail,
     roster_changes_apply,
+    statement_corrections,
 )
 from ledgerlens.plans.roster.history import audit_gap_check, roster_restore, roster_restore_by_offset
 from ledgerlens.sources.store import Store
@@ -169,6 +170,19 @@ def test_a_late_statement_reads_only_the_later_statements_near_its_key(spark, ta
     assert store.read("students").count() == 299 and store.read("outcomes").count() == 902
 
 
+def test_corrections_list_every_overturned_outcome_beside_the_standing_one(spark, tables, output):
+    def corrections_after(seq, op):
+        statement = seq, "STUDENT", op, 1, None, f"name {seq}", None, "ann", NOON
+        keyed_changes_apply(spark, tables(roster_rows=[(1, "STUDENT", 5, "Lev")], roster_changes=[statement]), output)
+        return bag(statement_corrections(spark, output))
+
+    assert not corrections_after(30, "UPDATE")
+    first, second = (1, "updated", 5, "Lev"), (2, "not_found", None, None)
+    assert corrections_after(10, "DELETE") == bag([(30, "UPDATE", 1, "not_found", None, None, *first)])
+    standing = 30, "UPDATE", 1, "updated", None, "name 20"
+    assert corrections_after(20, "INSERT") == bag([(*standing, *first), (*standing, *second)])
+
+
 def test_late_statements_roll_the_roster_back_only_to_their_turn(spark, tables, output, tiny_parts):
     roster = odd_tables.roster(Random(6), statements=150)
     changes = sorted(change for change in roster["roster_changes"] if change[3] is not None)
