@@ -17,7 +17,7 @@ even for texts of 50,000 words.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 from itertools import islice
 
 import numpy as np
@@ -94,14 +94,31 @@ class JaccardJoin:
 
         Unlike that of ``groups``, this result can be quadratic in the size of a group.
         """
-        visits = staged(self._fitting(self._cells(), self._tile_index(self._cells())).select(*_VISIT).distinct())
         schema = "one long, other long, intersection long, union long"
-        links = self._compared(self._own_labels(), visits, set_tiles.similar_pairs, schema)
+        links = self._compared(self._own_labels(), self._all_visits, set_tiles.similar_pairs, schema)
         for end in ("one", "other"):
             links = links.join(self._classes.select("set_id", "class_id").toDF(end, f"{end}_id"), end)
         ids = F.array_sort(F.array("one_id", "other_id"))
         return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "intersection", "union")
 
+    def link_counts(self) -> DataFrame:
+        """For every row: ``doc_id``, ``n_shingles`` and ``n_links``, the number of other rows that it is linked with.
+
+        Copies count, but are compared once. A tile passes on one count per visitor and no pairs, though it has
+        to compare all the different sets of a group with each other, which ``groups`` is spared.
+        """
+        weights = self._rows.groupBy("set_key").agg(F.count("*").alias("weight"))
+        classes = staged(self._classes.join(weights, "set_key"))
+        labels = classes.select("set_id", F.col("set_id").alias("label"), "weight")
+        per_tile = self._compared(labels, self._all_visits, set_tiles.linked_weights, "set_id long, linked long")
+        counted = classes.join(per_tile.groupBy("set_id").agg(F.sum("linked").alias("linked")), "set_id", "left")
+        links = F.col("weight") - 1 + F.coalesce("linked", F.lit(0))
+        return self._per_row(counted.withColumn("n_links", links), "n_links", if_alone=F.lit(0))
+
+    @cached_property
+    def _all_visits(self) -> DataFrame:
+        return staged(self._fitting(self._cells(), self._tile_index(self._cells())).select(*_VISIT).distinct())
+
     def _linkable_classes(self) -> DataFrame:
         holders = self._rows.select("serial", F.explode("counted").alias("shingle")).groupBy("shingle")
         private = holders.agg(F.count("*").alias("holders"), F.min("serial").alias("serial")).where("holders = 1")
@@ -178,7 +195,7 @@ class JaccardJoin:
         copies = parties.drop("set_id").distinct().join(self._filed.select("tile", "set_id"), "tile")
         seats = parties.withColumn("visits", F.lit(True)).unionByName(copies.withColumn("visits", F.lit(False)))
         seated = seats.join(labels, "set_id").join(self._sets.hint("merge"), "set_id")
-        member, visits = F.struct("label", "shingles"), F.col("visits")
+        member, visits = F.struct(*labels.drop("set_id").columns, "shingles"), F.col("visits")
         meetings = (
             seated.repartition(task_count(seated.sparkSession), "tile", "part")
             .groupBy("tile", "part")
@@ -187,9 +204,9 @@ class JaccardJoin:
         )
         return map_batches(meetings, partial(set_tiles.compare_meetings, compare, self._percent), schema)
 
-    def _per_row(self, classes: DataFrame, name: str) -> DataFrame:
+    def _per_row(self, classes: DataFrame, name: str, if_alone: Column | str = "doc_id") -> DataFrame:
         named = lookup(self._rows.select("set_key", "doc_id", "size"), classes.select("set_key", name), "set_key")
-        return named.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce(name, "doc_id").alias(name))
+        return named.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce(name, if_alone).alias(name))
 
 
 def _described(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from ledgerlens.llm.arrays import offsets_of
+from ledgerlens.llm.arrays import offsets_of, ranges
 from ledgerlens.llm.tasks import Columns
 
 _BITS_PER_ELEMENT = 4
@@ -19,18 +19,20 @@ _ROWS_AT_ONCE = 1 << 14
 
 
 class Sets(NamedTuple):
-    """Sorted arrays of hashes, one after the other, each with a label."""
+    """Sorted arrays of hashes, one after the other, each with a label and a weight, which by default is 1."""
 
     labels: np.ndarray
+    weights: np.ndarray
     sizes: np.ndarray
     offsets: np.ndarray
     elements: np.ndarray
 
     @classmethod
     def of(cls, members: pa.StructArray) -> "Sets":
-        labels, arrays = members.flatten()
+        labels, arrays = members.field("label").to_numpy().copy(), members.field("shingles")
+        weights = members.field("weight").to_numpy() if "weight" in members.type.names else np.ones_like(labels)
         sizes = arrays.value_lengths().to_numpy().astype(np.int64)
-        return cls(labels.to_numpy().copy(), sizes, offsets_of(sizes), arrays.flatten().to_numpy())
+        return cls(labels, weights, sizes, offsets_of(sizes), arrays.flatten().to_numpy())
 
     def at(self, place: int) -> np.ndarray:
         return self.elements[self.offsets[place] : self.offsets[place + 1]]
@@ -46,10 +48,18 @@ class Sets(NamedTuple):
 def similar_pairs(visitors: Sets, filed: Sets, percent: int) -> Iterator[tuple[int, int, int, int]]:
     """Both labels, the intersection and the union of every similar pair in which the visitor's label is the larger."""
     for visitor, candidates in bounded_candidates(visitors, filed, percent):
-        for other in candidates[filed.labels[candidates] < visitors.labels[visitor]]:
-            shared, union = _intersection_and_union(visitors.at(visitor), filed.at(other))
-            if 100 * shared >= percent * union:
-                yield filed.labels[other], visitors.labels[visitor], shared, union
+        earlier = candidates[filed.labels[candidates] < visitors.labels[visitor]]
+        for other, shared, union in zip(*_verified(visitors.at(visitor), filed, earlier, percent)):
+            yield filed.labels[other], visitors.labels[visitor], shared, union
+
+
+def linked_weights(visitors: Sets, filed: Sets, percent: int) -> Iterator[tuple[int, int]]:
+    """Each visitor's label with the total weight of the similar sets of other labels, if there are any."""
+    for visitor, candidates in bounded_candidates(visitors, filed, percent):
+        others = candidates[filed.labels[candidates] != visitors.labels[visitor]]
+        similar, _, _ = _verified(visitors.at(visitor), filed, others, percent)
+        if len(similar):
+            yield visitors.labels[visitor], filed.weights[similar].sum()
 
 
 def connecting_pairs(visitors: Sets, filed: Sets, percent: int) -> Iterator[tuple[int, int]]:
@@ -91,6 +101,20 @@ def compare_meetings(compare: Callable, percent: int, batches: Iterator[pa.Recor
         yield np.array(found, np.int64).T
 
 
+def _verified(own: np.ndarray, filed: Sets, candidates: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """The candidates that are similar to a set, their intersections and their unions, from one search for all."""
+    sizes = filed.sizes[candidates]
+    hits_before = offsets_of(_is_in(filed.elements[ranges(filed.offsets[candidates], sizes)], own))
+    shared = np.diff(hits_before[offsets_of(sizes)])
+    union = sizes + len(own) - shared
+    is_similar = 100 * shared >= percent * union
+    return candidates[is_similar], shared[is_similar], union[is_similar]
+
+
 def _intersection_and_union(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
-    shared = np.count_nonzero(right.take(np.searchsorted(right, left), mode="clip") == left)
+    shared = np.count_nonzero(_is_in(left, right))
     return shared, len(left) + len(right) - shared
+
+
+def _is_in(elements: np.ndarray, sorted_set: np.ndarray) -> np.ndarray:
+    return sorted_set.take(np.searchsorted(sorted_set, elements), mode="clip") == elements

@@ -62,6 +62,16 @@ def test_groups_classes_and_pairs_equal_comparing_all_pairs(spark, length, perce
     assert (bag(join.groups()), bag(join.classes()), bag(join.pairs())) == compare_all_pairs(texts, length, percent)
 
 
+def test_link_counts_equal_comparing_every_row_with_every_other(spark):
+    docs = list(enumerate(drifting_texts(Random(0), 200) + mixed_texts()))
+    docs += [*docs[:20], (None, docs[0][1]), (None, None)]
+    sets = [plain_shingles(text, 5) for _, text in docs]
+    links = [sum(100 * len(own & other) >= 80 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    counted = JaccardJoin(frame(spark, docs), tile_shingles=400).link_counts()
+    assert bag(counted) == bag((doc_id, len(own), count) for (doc_id, _), own, count in zip(docs, sets, links))
+    assert not JaccardJoin(frame(spark, [])).link_counts().collect()
+
+
 def test_the_threshold_is_inclusive_and_very_long_texts_are_compared_whole(spark):
     def counting(start, shingles):
         return " ".join(map(str, range(start, start + shingles + 4)))
