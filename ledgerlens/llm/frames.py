@@ -1,20 +1,15 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import floor_divide
 from ledgerlens.session import task_count
-from ledgerlens.sources.scratch import new_folder
+from ledgerlens.sources.scratch import new_folder, shuffles_released
 
 # A narrow table of up to this many rows is broadcast. A larger one is joined through a shuffle.
 MAX_BROADCAST_ROWS = 500_000
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def whole_text() -> Column:
     """The text as valid Unicode: empty for null, and with U+FFFD in place of bytes that aren't UTF-8."""
@@ -115,17 +110,6 @@ def range_starts(spark: SparkSession, first: Column, last: Column) -> Column:
     return F.transform(F.sequence(_owner(first, tasks), _owner(last, tasks)), start)
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of each write in the block as it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-
-
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a tightly compressed table in the shared folder, and read that."""
     spark = rows.sparkSession
